@@ -1,0 +1,11 @@
+"""Plain DuckDB statements of what queries return, for checking them with a second engine."""
+
+from collections.abc import Callable
+from importlib import resources
+
+
+def duckdb_sql(query: Callable) -> str | None:
+    """The text of ``sql/<function name>.sql`` beside the query's module, if there is one."""
+    package = query.__module__.rpartition(".")[0]
+    statement = resources.files(package) / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.is_file() else None
