@@ -13,8 +13,9 @@ READING_HOURS = READING_MINUTES / 60
 READING_KEY = ("reading_ts", "equipment_id")
 MACHINE = ("equipment_id",)
 
-SENSORS = ("throughput_tph", "power_kw", "temperature_c", "pressure_kpa")
+RATES = ("throughput_tph", "power_kw")
 CONDITION_SENSORS = ("temperature_c", "pressure_kpa")
+SENSORS = (*RATES, *CONDITION_SENSORS)
 
 # Lowest and highest plausible value of each telemetry column, both included.
 VALID_RANGES = {

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orelens.functions.clock import day_of, minutes, period_start
-from orelens.functions.measures import has_key
-from orelens.functions.numbers import clamp
+from orelens.functions.measures import RATES, has_key
+from orelens.functions.numbers import clamp, without_noise
 from orelens.functions.text import tidy_reason
 from orelens.models.power import huber_lines, line_kw, load_points
 from orelens.operators.lookups import daily_assays, join_daily
@@ -58,15 +58,25 @@ def _hourly_excess(readings: DataFrame) -> DataFrame:
     hours = materialize(
         load_points(readings.where(has_key()))
         .groupBy("equipment_id", period_start("reading_ts", 60).alias("hour_ts"))
-        .agg(F.avg("throughput_tph").alias("throughput_tph"), F.avg("power_kw").alias("power_kw"))
+        .agg(*(F.avg(rate).alias(rate) for rate in RATES))
+        .withColumn("day", day_of("hour_ts"))
     )
-    lines = huber_lines(hours, min_rows=2 * _MIN_DAYS_PER_SIDE * _MIN_HOURS_PER_DAY)
+    # Moving all days onto one centre lets only the variation within days set the slope. Otherwise
+    # a shift that coincides with a change of load would tilt the line.
+    machine, day = Window.partitionBy("equipment_id"), Window.partitionBy("equipment_id", "day")
+    centred = hours.withColumns(
+        {
+            rate: F.avg(rate).over(machine) + without_noise(F.col(rate) - F.avg(rate).over(day))
+            for rate in RATES
+        }
+    )
+    lines = huber_lines(centred, min_rows=2 * _MIN_DAYS_PER_SIDE * _MIN_HOURS_PER_DAY)
     # A machine that only ever ran at one throughput has no line, and needs none.
-    expected = F.coalesce(line_kw(), F.avg("power_kw").over(Window.partitionBy("equipment_id")))
+    expected = F.coalesce(line_kw(), F.avg("power_kw").over(machine))
     return hours.join(lines, "equipment_id", "left").select(
         "equipment_id",
         "hour_ts",
-        day_of("hour_ts").alias("day"),
+        "day",
         (100 * F.try_divide("power_kw", expected) - 100).alias("excess_pct"),
     )
 

@@ -169,18 +169,20 @@ def _carry_totals(
     sliced: DataFrame, keys: Sequence[str], within: WindowSpec, columns: Mapping[str, Cumulative]
 ) -> DataFrame:
     """Start each slice's aggregates from the totals of the slices before it."""
+    totals = sliced.groupBy(*keys, "_slice").agg(
+        *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
+    )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carries, results = [], {}
     for name, spec in columns.items():
         whole_group = spec.until == Window.unboundedFollowing
         frame = across.rowsBetween(Window.unboundedPreceding, spec.until if whole_group else -1)
-        carries.append(spec.aggregate(name).over(frame).alias(f"_carry_{name}"))
+        # A sum of decimal sums is so wide that adding to it would round away its last digit.
+        total = spec.aggregate(name).over(frame).cast(totals.schema[name].dataType)
+        carries.append(total.alias(f"_carry_{name}"))
         carry = F.col(f"_carry_{name}")
         results[name] = carry if whole_group else spec.combine(carry, spec.over(within))
 
-    totals = sliced.groupBy(*keys, "_slice").agg(
-        *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
-    )
     piece = F.struct(*keys, "_slice")
     carried = totals.select(piece.alias("_piece"), *carries)
     return sliced.withColumn("_piece", piece).join(carried, "_piece").withColumns(results)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orelens.functions.clock import day_of, midnight, minutes, minutes_between, period_start
 from orelens.functions.measures import (
     MACHINE,
+    RATES,
     READING_KEY,
     READING_MINUTES,
     has_key,
@@ -20,7 +21,6 @@ from orelens.functions.numbers import finite, holds
 from orelens.operators.ordered import Scan, following, per_group, running_sum, trailing
 from orelens.operators.selection import per_sensor
 
-RATES = ("throughput_tph", "power_kw")
 SERIES_ORDER = ("reading_ts", *RATES, "status")
 ROLLING_ROWS = 12
 DASHBOARD_MIN_VALUES = 3

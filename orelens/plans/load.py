@@ -49,6 +49,8 @@ class FullLoad:
         self._batch = Batch(f"load {self.load_id}")
         self._store = Store(spark, location)
         self._inbox_folder = str(inbox)
+        if not SharedPath(spark, inbox).exists():
+            raise MissingInputError(f"{inbox} does not exist")
         self._inbox = CsvInbox.open(spark, inbox)
         if missing := self._inbox.missing_files():
             problem = f"{inbox} lacks {', '.join(missing)}"
@@ -120,6 +122,11 @@ def load_to_daily_kpis(
     return daily_kpis(spark, location, day)
 
 
+def misfit_report(spark: SparkSession, inbox: str) -> DataFrame:
+    """How many values of each input column a load would find missing, or unfit for their type."""
+    return CsvInbox.open(spark, inbox).misfit_report()
+
+
 def row_counts(spark: SparkSession, location: str) -> DataFrame:
     """The number of rows that each of the seven plant tables holds now."""
     store = Store(spark, location)

@@ -1 +1 @@
-SELECT * REPLACE (nullif(duration_min, 'NaN'::DOUBLE) AS duration_min) FROM downtime_events
+SELECT * REPLACE (if(isnan(duration_min), NULL, duration_min) AS duration_min) FROM downtime_events

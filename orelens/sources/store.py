@@ -88,7 +88,7 @@ class Table:
 
     def read(self) -> DataFrame:
         if not self.exists():
-            raise TableMissingError(self.path)
+            raise TableMissingError(f"there is no table at {self.path}")
         return self._scan(self.version.folders, T.StructType.fromJson(self.version.schema))
 
     def create_if_absent(self, schema: T.StructType) -> None:

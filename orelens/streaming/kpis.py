@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orelens.functions.clock import day_of, minutes
-from orelens.functions.measures import MACHINE, READING_KEY, has_key, is_valid, specific_energy
+from orelens.functions.measures import (
+    MACHINE,
+    RATES,
+    READING_KEY,
+    has_key,
+    is_valid,
+    specific_energy,
+)
 from orelens.functions.numbers import finite, holds
 from orelens.operators.kpis import judge_against_targets, machine_days
-from orelens.operators.series import DASHBOARD_MIN_VALUES, RATES, ROLLING_ROWS
+from orelens.operators.series import DASHBOARD_MIN_VALUES, ROLLING_ROWS
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
 from orelens.sources.updates import merge_into, upsert_into

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in plain Python."""
 
+import io
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -45,6 +47,12 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         )
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 def _as_table(rows: DataFrame | pa.Table) -> pa.Table:
     return rows.toArrow() if isinstance(rows, DataFrame) else rows
 
