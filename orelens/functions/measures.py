@@ -1,8 +1,5 @@
 """What a reading means: its valid ranges, and the measures that every report is built from."""
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +26,17 @@ VALID_RANGES = {
 
 def has_key() -> Column:
     """Whether a reading has both a time and a machine."""
-    return F.col("reading_ts").isNotNull() & F.col("equipment_id").isNotNull()
+    return F.expr("reading_ts IS NOT NULL AND equipment_id IS NOT NULL")
 
 
 def is_running() -> Column:
-    return F.col("status") == 1
+    return F.expr("status = 1")
 
 
 def is_valid(*sensors: str) -> Column:
     """Whether all these sensors have a value within their range."""
-    return reduce(and_, (F.col(sensor).between(*VALID_RANGES[sensor]) for sensor in sensors))
+    tests = ("{0} >= {1} AND {0} <= {2}".format(name, *VALID_RANGES[name]) for name in sensors)
+    return F.expr(" AND ".join(tests))
 
 
 def valid(sensor: str) -> Column:

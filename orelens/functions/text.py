@@ -1,29 +1,33 @@
 """Typing raw text fields, and writing values as text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orelens.functions.numbers import ColumnLike, as_column, finite
+from orelens.functions.numbers import ColumnLike, as_column
 
 # What loggers and spreadsheets write in a CSV field that has no value.
 MISSING_MARKS = ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")
 
-# Spark's casts also take text such as "1d", "Infinity" or "2024", so the shape is checked first.
-_NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
+# Spark's casts also take text such as "1d", "Infinity" or "2024", so the shape is checked too.
+_NOT_IN_NUMBER = "[^0-9.eE +-]"
 _DATE = r"\A\d{4}-\d\d-\d\d\z"
 _TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?)(?:Z|[+-]\d\d:\d\d)?\z"
 
 
 def unless_missing(field: ColumnLike) -> Column:
     field = as_column(field)
-    return F.when(~field.isin(*MISSING_MARKS), field)
+    marks = F.expr(f"array{MISSING_MARKS}")
+    return F.when(~F.array_contains(marks, field), field)
 
 
 def parse_number(field: ColumnLike) -> Column:
     """A finite decimal, or null."""
     field = as_column(field)
-    return F.when(field.rlike(_NUMBER), finite(field.try_cast("double")))
+    number = field.try_cast("double")
+    return F.when((F.abs(number) < math.inf) & ~field.rlike(_NOT_IN_NUMBER), number)
 
 
 def parse_whole_number(field: ColumnLike, data_type: T.DataType) -> Column:

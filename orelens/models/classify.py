@@ -18,7 +18,8 @@ _SYMPTOM_STEPS = (0.5, 2.0, 5.0)
 def feature_array(features: Sequence[Column]) -> Column:
     """The features as one ``features`` column. An unknown one reads 0."""
     values = F.array(*features).cast("array<double>")
-    return F.transform(values, lambda value: F.coalesce(finite(value), F.lit(0.0))).alias("features")
+    known = F.transform(values, lambda value: F.coalesce(finite(value), F.lit(0.0)))
+    return known.alias("features")
 
 
 def symptom(score: str) -> list[Column]:

@@ -38,12 +38,13 @@ def throughput_forecast(readings: DataFrame, day: Day) -> DataFrame:
         agreement = F.sum(weight * tph * wave) - level * F.sum(weight * wave)
         return 2 * agreement / (F.sum(weight) + _FLAT_PRIOR_HOURS)
 
+    hours_of_day = F.collect_list(F.when(age == 0, F.struct(hour_ts, tph)))
     machines = hours.groupBy("equipment_id").agg(
         F.bool_or(age == 1).alias("reported_day_before"),
         level.alias("level"),
         amplitude(F.sin(angle)).alias("sine"),
         amplitude(F.cos(angle)).alias("cosine"),
-        F.map_from_entries(F.collect_list(F.when(age == 0, F.struct(hour_ts, tph)))).alias("actual"),
+        F.map_from_entries(hours_of_day).alias("actual"),
     )
     forecast = F.col("level") + F.col("sine") * F.sin(angle) + F.col("cosine") * F.cos(angle)
     return (

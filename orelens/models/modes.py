@@ -78,8 +78,8 @@ def _regroup(points: DataFrame, old: Column, new: Column) -> tuple[dict[int, Cen
 
 
 def _distances(centres: Sequence[Centre]) -> Column:
-    squares = (f"pow(relative_tph - {tph}D, 2) + pow(relative_kw - {kw}D, 2)" for tph, kw in centres)
-    return F.array(*map(F.expr, squares))
+    squared = "pow(relative_tph - {}D, 2) + pow(relative_kw - {}D, 2)"
+    return F.array(*(F.expr(squared.format(*centre)) for centre in centres))
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:

@@ -160,6 +160,7 @@ def _reweight_in_passes(points: DataFrame, min_rows: int, huber_kw: float) -> Da
     tph, kw = F.col("throughput_tph") - F.col("mean_tph"), F.col("power_kw")
     miss = F.abs(kw - line_kw())
     within = F.least(miss, F.lit(huber_kw))
+    loss = within * (miss - within / 2)
     weight = F.col("copies") * huber_kw / F.greatest(miss, F.lit(huber_kw))
 
     def weighted(value: Column) -> Column:
@@ -169,7 +170,7 @@ def _reweight_in_passes(points: DataFrame, min_rows: int, huber_kw: float) -> Da
         weighted(tph * kw) - weighted(tph) * weighted(kw), weighted(tph * tph) - weighted(tph) ** 2
     )
     measured = [
-        (F.sum(F.col("copies") * within * (miss - within / 2)) / F.sum("copies")).alias("mean_loss"),
+        (F.sum(F.col("copies") * loss) / F.sum("copies")).alias("mean_loss"),
         (weighted(kw) - slope * (weighted(tph) + F.col("mean_tph"))).alias("next_idle"),
         slope.alias("next_slope"),
     ]

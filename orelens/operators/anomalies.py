@@ -1,6 +1,7 @@
 """Readings that do not fit their own machine's usual behaviour while it runs."""
 
 from collections.abc import Sequence
+from datetime import timedelta
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -17,10 +18,9 @@ from orelens.functions.measures import (
     valid,
 )
 from orelens.functions.numbers import varies, without_noise
-from orelens.operators.ordered import Scan, per_group
 from orelens.operators.selection import per_sensor
-from orelens.operators.series import sliding_sums
 from orelens.operators.skew import join_lookup
+from orelens.operators.sliding import coarse_and_fine, sliding_sums
 
 Z_LIMIT = 3.0
 # A chi-squared value with four degrees of freedom exceeds this once in a thousand times.
@@ -88,33 +88,14 @@ def rolling_zscore_anomalies(
 ) -> DataFrame:
     """Temperatures far from the machine's own preceding hours, so that slow drift passes."""
 
-    def trailing_sums(rows: DataFrame, scan: Scan) -> DataFrame:
-        exact = F.col("temperature_c").cast("decimal(12,9)")
-        moments = rows.groupBy(*READING_KEY).agg(
-            F.count("*").alias("copies"),
-            F.sum(exact).alias("degrees"),
-            F.sum(exact * exact).alias("degrees_sq"),
-            F.min("temperature_c").alias("coolest"),
-            F.max("temperature_c").alias("warmest"),
-        )
-        values = {
-            "baseline_rows": F.col("copies"),
-            "total": F.col("degrees"),
-            "squares": F.col("degrees_sq"),
-        }
-        return sliding_sums(moments, scan, 60 * hours, values, include_now=False)
-
     def score(temperature: str) -> Column:
         return F.try_divide(F.col(temperature) - F.col("baseline_mean"), "baseline_std")
 
     used = readings.where(has_key() & is_running() & is_valid("temperature_c"))
     used = used.select("equipment_id", "reading_ts", "temperature_c")
-    rows = F.col("baseline_rows")
     suspect_moments = (
-        per_group(used, MACHINE, trailing_sums)
-        .where(rows >= min_rows)
-        .withColumn("baseline_mean", F.try_divide(F.col("total").cast("double"), rows))
-        .withColumn("baseline_std", _deviation(rows, F.col("total"), F.col("squares")))
+        _trailing_baselines(used, timedelta(hours=hours))
+        .where(F.col("baseline_rows") >= min_rows)
         .where(F.greatest(-score("coolest"), score("warmest")) > z_limit)
         .where(F.col("baseline_std") > MIN_DEVIATION)
         .select(*READING_KEY, "baseline_rows", "baseline_mean", "baseline_std")
@@ -181,15 +162,28 @@ def temperature_cusum(
     return machines.select("equipment_id", F.inline(F.aggregate("hours", start, advance)["alarms"]))
 
 
-def _deviation(count: Column, total: Column, squares: Column) -> Column:
-    """Sample standard deviation from exact sums, which are centred before they are rounded."""
-    total = total.cast("decimal(24,9)")
-    hundredths = F.floor(F.try_divide(total.cast("double"), count) * 100)
-    centre = hundredths.cast("decimal(5,0)") * F.lit("0.01").cast("decimal(2,2)")
-    offset = total - count.cast("decimal(12,0)") * centre
-    about_centre = (squares - centre * (total + offset)).cast("double")
-    about_mean = about_centre - F.try_divide(F.pow(offset.cast("double"), 2), count)
-    return F.sqrt(F.try_divide(F.greatest(about_mean, F.lit(0.0)), count - 1))
+def _trailing_baselines(used: DataFrame, period: timedelta) -> DataFrame:
+    """Per machine and time, its extreme temperatures and the statistics of the period before."""
+    coarse, fine = coarse_and_fine("temperature_c")
+    values = {
+        "baseline_rows": F.lit(1),
+        "coarse": coarse,
+        "fine": fine,
+        "coarse_squares": coarse * coarse,
+        "fine_squares": (2 * coarse + fine) * fine,
+    }
+    extremes = {"coolest": F.min("temperature_c"), "warmest": F.max("temperature_c")}
+    # n times the sum of squares, less the squared sum. The large terms cancel first, and exactly.
+    spread = """(baseline_rows * coarse_squares - coarse * coarse)
+        + (baseline_rows * fine_squares - (2 * coarse + fine) * fine)"""
+    pairs = "baseline_rows * (baseline_rows - 1D)"
+    return sliding_sums(used, period, values, include_now=False, own=extremes).selectExpr(
+        *READING_KEY,
+        *extremes,
+        "baseline_rows",
+        "try_divide(coarse + fine, baseline_rows) AS baseline_mean",
+        f"sqrt(try_divide(greatest({spread}, 0), {pairs})) AS baseline_std",
+    )
 
 
 def _factored_covariances(used: DataFrame, min_rows: int) -> DataFrame:

@@ -41,17 +41,19 @@ def as_findings(rows: DataFrame, table_name: Column, key: Column, check_name: Co
 
 
 def reading_findings(readings: DataFrame, check_name: Column) -> DataFrame:
-    """One finding per distinct key of these readings."""
-    key = record_key(*READING_KEY)
-    return as_findings(readings, F.lit(TELEMETRY.name), key, check_name).distinct()
+    """One finding for each of these rows, under its time and machine."""
+    return as_findings(readings, F.lit(TELEMETRY.name), record_key(*READING_KEY), check_name)
 
 
 def audit_duplicate_keys(readings: DataFrame) -> DataFrame:
+    """One finding per key that several readings share."""
     return reading_findings(check_duplicates(readings, READING_KEY), F.lit("duplicate_key"))
 
 
 def audit_out_of_range(readings: DataFrame, rules: RangeRules = VALID_RANGES) -> DataFrame:
-    return reading_findings(readings.where(breaks_any_rule(readings, rules)), F.lit("out_of_range"))
+    """One finding per key, however many of its readings break however many rules."""
+    keys = readings.where(breaks_any_rule(readings, rules)).select(*READING_KEY).distinct()
+    return reading_findings(keys, F.lit("out_of_range"))
 
 
 def audit_readings(readings: DataFrame, rules: RangeRules = VALID_RANGES) -> DataFrame:
@@ -113,7 +115,7 @@ def check_constraints(
 
 
 def audit_downtime(events: DataFrame) -> DataFrame:
-    """Each event once per check that it fails: incomplete, reversed, wrong_duration, overlapping."""
+    """Each event once per failed check: incomplete, reversed, wrong_duration or overlapping."""
 
     def overlapping(intervals: DataFrame, scan: Scan) -> DataFrame:
         # In start order, an event overlaps an earlier one exactly when their greatest end passes

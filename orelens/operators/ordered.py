@@ -48,6 +48,15 @@ class Cumulative:
         frame = window.rowsBetween(Window.unboundedPreceding, self.until)
         return self.aggregate(self.value).over(frame)
 
+    def of_slice(self) -> Column:
+        """The aggregate over a whole slice, whose rows come in any order."""
+        return self.aggregate(self.value)
+
+
+class _LastKnown(Cumulative):
+    def of_slice(self) -> Column:
+        return F.max_by(self.value, F.when(F.isnotnull(self.value), F.col("_rank")))
+
 
 class Scan(Protocol):
     """Adds the named columns to rows that are grouped by ``keys`` and sorted by ``order``."""
@@ -62,6 +71,9 @@ class Scan(Protocol):
     ) -> DataFrame: ...
 
 
+Job = Callable[[DataFrame, Scan], DataFrame]
+
+
 def previous(value: ColumnLike) -> Nearby:
     return Nearby(F.lag(value).over, before=1)
 
@@ -92,6 +104,12 @@ def max_before(value: ColumnLike) -> Cumulative:
     return Cumulative(F.max, F.greatest, value, until=-1)
 
 
+def last_before(value: ColumnLike) -> Cumulative:
+    """The nearest value of an earlier row that is not null, however far back."""
+    last_known = partial(F.last, ignorenulls=True)
+    return _LastKnown(last_known, lambda older, newer: F.coalesce(newer, older), value, until=-1)
+
+
 def group_sum(value: ColumnLike) -> Cumulative:
     return Cumulative(F.sum, _add_skipping_nulls, value, until=Window.unboundedFollowing)
 
@@ -102,12 +120,12 @@ def row_position() -> Cumulative:
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], job: Callable[[DataFrame, Scan], DataFrame]
+    rows: DataFrame, keys: Sequence[str], job: Job, large_job: Job | None = None
 ) -> DataFrame:
     """Run a job that treats each group by itself, handing it the scan that suits the groups' size.
 
     Ordinary groups are shuffled once, up front. Aggregates and scans in the job whose keys include
-    ``keys`` then need no further shuffle.
+    ``keys`` then need no further shuffle. ``large_job`` takes the job's place for large groups.
     """
     large = find_large_groups(rows, keys)
     if not large:
@@ -116,7 +134,7 @@ def per_group(
     slices = min(max(large.tasks_needed, partitions), partitions * _SLICES_PER_PARTITION)
     ordinary_rows, large_rows = large.split(rows)
     return job(_gathered(ordinary_rows, keys), _scan_whole).unionByName(
-        job(large_rows, partial(_scan_sliced, slices))
+        (large_job or job)(large_rows, partial(_scan_sliced, slices))
     )
 
 
@@ -152,9 +170,11 @@ def _scan_sliced(
     sliced = materialize(
         rows.withColumn("_tie", F.monotonically_increasing_id())
         .repartitionByRange(slices, *keys, *order, "_tie")
-        .withColumn("_slice", F.spark_partition_id())
+        .sortWithinPartitions(*order)
+        .withColumns({"_slice": F.spark_partition_id(), "_rank": F.monotonically_increasing_id()})
+        .drop("_tie")
     )
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order, "_tie")
+    within = Window.partitionBy("_slice", *keys).orderBy("_rank")
     cumulative = {name: spec for name, spec in columns.items() if isinstance(spec, Cumulative)}
     nearby = {name: spec for name, spec in columns.items() if isinstance(spec, Nearby)}
     if cumulative:
@@ -170,7 +190,7 @@ def _carry_totals(
 ) -> DataFrame:
     """Start each slice's aggregates from the totals of the slices before it."""
     totals = sliced.groupBy(*keys, "_slice").agg(
-        *(spec.aggregate(spec.value).alias(name) for name, spec in columns.items())
+        *(spec.of_slice().alias(name) for name, spec in columns.items())
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carries, results = [], {}
@@ -183,8 +203,9 @@ def _carry_totals(
         carry = F.col(f"_carry_{name}")
         results[name] = carry if whole_group else spec.combine(carry, spec.over(within))
 
+    # There is a row per slice and one more per large group, and both numbers are bounded.
     piece = F.struct(*keys, "_slice")
-    carried = totals.select(piece.alias("_piece"), *carries)
+    carried = F.broadcast(totals.select(piece.alias("_piece"), *carries))
     return sliced.withColumn("_piece", piece).join(carried, "_piece").withColumns(results)
 
 

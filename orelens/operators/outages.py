@@ -7,12 +7,13 @@ swept in order, so the work grows with their sum and not with their product.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orelens.functions.clock import day_of, midnight, minutes, minutes_between
+from orelens.functions.clock import day_of, midnight, minutes, minutes_between, period_start
 from orelens.functions.measures import MACHINE, SENSORS, has_key, is_running, valid
 from orelens.functions.numbers import finite, holds, percent
 from orelens.operators.ordered import (
     Scan,
     group_sum,
+    last_before,
     max_before,
     per_group,
     row_position,
@@ -20,6 +21,7 @@ from orelens.operators.ordered import (
     running_min,
     running_sum,
 )
+from orelens.scratch import materialize
 
 EVENT_KEY = ("equipment_id", "start_ts", "end_ts")
 
@@ -41,6 +43,15 @@ def split_at_midnight(intervals: DataFrame, start: str, end: str) -> DataFrame:
     )
 
 
+def in_hours_of(readings: DataFrame, periods: DataFrame, start: str, end: str) -> DataFrame:
+    """The readings in any clock hour that one of their machine's periods touches."""
+    hours = periods.withColumn("hour", period_start(start, 60)).select(
+        "equipment_id", F.explode(F.sequence("hour", end, minutes(60))).alias("hour")
+    )
+    by_hour = readings.withColumn("hour", period_start("reading_ts", 60))
+    return by_hour.join(hours, ["equipment_id", "hour"], "left_semi").drop("hour")
+
+
 def downtime_split_at_midnight(events: DataFrame) -> DataFrame:
     """Each event cut into one piece per day; repeated and overlapping events stay as they are."""
     return split_at_midnight(events, "start_ts", "end_ts").select(
@@ -175,19 +186,20 @@ def reading_before_downtime(
                 ),
             ).alias("reading"),
         )
-        stops = scan(moments, MACHINE, ["at"], last=max_before("reading")).where("has_stop")
+        stops = scan(moments, MACHINE, ["at"], last=last_before("reading")).where("has_stop")
         is_recent = F.col("last.reading_ts") >= F.col("at") - minutes(lookback_min)
         return stops.withColumn("last", F.when(is_recent, F.col("last"))).select(
             "equipment_id", F.col("at").alias("start_ts"), "last.*"
         )
 
-    running = readings.where(has_key() & is_running()).select(
-        "equipment_id", F.col("reading_ts").alias("at"), F.lit(False).alias("is_stop"), *SENSORS
+    starts = events.selectExpr("equipment_id", "start_ts AS at", "true AS is_stop").dropna()
+    # Most readings lie nowhere near a stop, and are left behind before anything is sorted.
+    lookbacks = starts.withColumn("since", F.col("at") - minutes(lookback_min))
+    running = in_hours_of(readings.where(is_running()), lookbacks, "since", "at").selectExpr(
+        "equipment_id", "reading_ts AS at", "false AS is_stop", *SENSORS
     )
-    starts = events.select(
-        "equipment_id", F.col("start_ts").alias("at"), F.lit(True).alias("is_stop")
-    ).dropna()
-    return per_group(running.unionByName(starts, allowMissingColumns=True), MACHINE, look_back)
+    timeline = materialize(running.unionByName(starts, allowMissingColumns=True))
+    return per_group(timeline, MACHINE, look_back)
 
 
 def _event_bounds() -> Column:

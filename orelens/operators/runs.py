@@ -1,86 +1,100 @@
-"""Stretches of time in which a signal keeps one value."""
+"""Stretches of time in which a signal keeps one value. Gaps and midnight do not break them."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orelens.functions.measures import MACHINE, SENSORS, has_key, is_running
+from orelens.functions.measures import MACHINE, READING_KEY, SENSORS, has_key, is_running
 from orelens.functions.numbers import finite
-from orelens.operators.ordered import Scan, following, per_group, previous, row_position
-from orelens.operators.selection import sensor_values
+from orelens.operators.ordered import (
+    Scan,
+    following,
+    last_before,
+    per_group,
+    previous,
+    row_position,
+    running_sum,
+)
+from orelens.operators.selection import per_sensor
 
 
 def status_runs(readings: DataFrame) -> DataFrame:
     """Each machine's alternating running and stopped periods. At one time, running wins."""
 
     def find_runs(rows: DataFrame, scan: Scan) -> DataFrame:
-        states = rows.groupBy("equipment_id", "reading_ts").agg(F.max("status").alias("value"))
-        return _equal_value_runs(states, scan, MACHINE)
+        marked = scan(
+            rows.groupBy(*READING_KEY).agg(F.max("status").alias("status")),
+            MACHINE,
+            ["reading_ts"],
+            position=row_position(),
+            previous_status=previous("status"),
+            next_status=following("status"),
+            next_ts=following("reading_ts"),
+        ).selectExpr(
+            *READING_KEY,
+            "status",
+            "NOT status <=> previous_status AS opens",
+            "if(status <=> next_status, NULL, (reading_ts, position, next_ts)) AS close",
+        )
+        # Only the rows that open or close a run go on to the second scan, which pairs them up.
+        ends = marked.where("opens OR close IS NOT NULL")
+        return (
+            scan(ends, MACHINE, ["reading_ts"], before=previous("close"), after=following("close"))
+            .where("opens")
+            .withColumn("close", F.coalesce("close", "after"))
+            .selectExpr(
+                "equipment_id",
+                "reading_ts AS first_ts",
+                "close.reading_ts AS last_ts",
+                "status",
+                "close.position - coalesce(before.position, 0) AS samples",
+                "close.next_ts",
+            )
+        )
 
     signal = readings.where(has_key() & F.col("status").isin(0, 1))
-    runs = per_group(signal.select("equipment_id", "reading_ts", "status"), MACHINE, find_runs)
-    return runs.select(
-        "equipment_id", "first_ts", "last_ts", F.col("value").alias("status"), "samples", "next_ts"
-    )
+    return per_group(signal.select(*READING_KEY, "status"), MACHINE, find_runs)
 
 
 def stuck_sensors(readings: DataFrame, min_samples: int = 12) -> DataFrame:
-    """Runs in which a sensor of a running machine repeats one value other than zero."""
-
-    def find_runs(rows: DataFrame, scan: Scan) -> DataFrame:
-        greatest = (F.max(finite(sensor)).alias(sensor) for sensor in SENSORS)
-        moments = rows.groupBy("equipment_id", "reading_ts").agg(*greatest)
-        values = sensor_values(moments, SENSORS, ["equipment_id", "reading_ts"], usable=F.col)
-        return _equal_value_runs(values, scan, ["equipment_id", "sensor"], min_samples)
-
-    running = readings.where(has_key() & is_running())
-    runs = per_group(running.select("equipment_id", "reading_ts", *SENSORS), MACHINE, find_runs)
-    return runs.where(F.col("value") != 0).select(
-        "equipment_id",
-        "sensor",
-        "first_ts",
-        "last_ts",
-        F.col("value").alias("stuck_value"),
-        "samples",
-    )
+    """Runs in which a sensor of a running machine repeats one value other than zero.
 
+    One scan serves all four sensors. Only the few values that repeat their predecessor are then
+    taken apart by sensor and chained into runs.
+    """
 
-def _equal_value_runs(
-    signal: DataFrame, scan: Scan, keys: Sequence[str], min_samples: int = 1
-) -> DataFrame:
-    """Longest runs of one ``value`` in a signal that has one row per key and ``reading_ts``.
+    def repeat(sensor: str) -> list[Column]:
+        return [
+            F.expr(f"if({sensor} = {sensor}_before, {sensor}, NULL) AS stuck_value"),
+            F.col(f"{sensor}_before_ts").alias("before_ts"),
+            F.col(f"{sensor}_position").alias("position"),
+        ]
 
-    Only the rows that open or close a run go on to the second scan, which pairs them up.
-    """
-    value = F.col("value")
-    marked = scan(
-        signal,
-        keys,
-        ["reading_ts"],
-        position=row_position(),
-        previous_value=previous("value"),
-        next_value=following("value"),
-        next_ts=following("reading_ts"),
-    ).withColumns(
-        {
-            "opens": ~value.eqNullSafe(F.col("previous_value")),
-            "closes": ~value.eqNullSafe(F.col("next_value")),
-        }
-    )
-    ends = marked.where("opens OR closes" if min_samples <= 1 else "opens != closes")
-    here = F.struct("reading_ts", "position", "next_ts")
-    last = F.when(F.col("closes"), here).otherwise(F.col("next_end"))
-    return (
-        scan(ends, keys, ["reading_ts"], next_end=following(here))
-        .where("opens")
-        .select(
-            *keys,
-            "value",
-            F.col("reading_ts").alias("first_ts"),
-            last["reading_ts"].alias("last_ts"),
-            (last["position"] - F.col("position") + 1).alias("samples"),
-            last["next_ts"].alias("next_ts"),
+    def find_runs(rows: DataFrame, scan: Scan) -> DataFrame:
+        moments = rows.groupBy(*READING_KEY).agg(*(F.max(finite(s)).alias(s) for s in SENSORS))
+        lookback = {}
+        for sensor in SENSORS:
+            has_value = F.isnotnull(sensor)
+            lookback[f"{sensor}_before"] = last_before(sensor)
+            lookback[f"{sensor}_before_ts"] = last_before(F.when(has_value, F.col("reading_ts")))
+            lookback[f"{sensor}_position"] = running_sum(has_value.cast("int"))
+        repeats = (
+            scan(moments, MACHINE, ["reading_ts"], **lookback)
+            .where(" OR ".join(f"{sensor} = {sensor}_before" for sensor in SENSORS))
+            .select(*READING_KEY, per_sensor(SENSORS, repeat))
+            .where("stuck_value != 0")
         )
-        .where(F.col("samples") >= min_samples)
-    )
+        # Neighbouring repeats all lie the same distance from their place among the repeats.
+        return (
+            scan(repeats, [*MACHINE, "sensor"], ["position"], place=row_position())
+            .groupBy(*MACHINE, "sensor", F.expr("position - place AS run"))
+            .agg(
+                F.min("before_ts").alias("first_ts"),
+                F.max("reading_ts").alias("last_ts"),
+                F.max("stuck_value").alias("stuck_value"),
+                (F.count("*") + 1).alias("samples"),
+            )
+        )
+
+    running = readings.where(has_key() & is_running()).select(*READING_KEY, *SENSORS)
+    runs = per_group(running, MACHINE, find_runs)
+    return runs.where(F.col("samples") >= min_samples).drop("run")

@@ -33,7 +33,7 @@ def default_day(readings: DataFrame) -> Day:
 
 
 def busiest_machine_day(readings: DataFrame) -> DataFrame:
-    """The day and machine with the most readings; ties go to the earliest day, then the least id."""
+    """The day and machine with the most readings. Ties go to the least day, then id."""
     return (
         readings.where(has_key())
         .groupBy(day_of("reading_ts").alias("day"), "equipment_id")

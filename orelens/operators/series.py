@@ -1,6 +1,6 @@
 """Time series per machine: rolling energy per ton, regular grids and chart data."""
 
-from collections.abc import Mapping
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,21 +18,20 @@ from orelens.functions.measures import (
     valid,
 )
 from orelens.functions.numbers import finite, holds
-from orelens.operators.ordered import Scan, following, per_group, running_sum, trailing
+from orelens.operators.ordered import Scan, following, per_group, trailing
 from orelens.operators.selection import per_sensor
+from orelens.operators.sliding import coarse_and_fine, sliding_sums
 
 SERIES_ORDER = ("reading_ts", *RATES, "status")
 ROLLING_ROWS = 12
 DASHBOARD_MIN_VALUES = 3
 
-# Sliding sums add and later subtract each value. In decimals that leaves no rounding behind.
-_EXACT_SUM = "decimal(28,12)"
-
 
 def with_interval_quantities(readings: DataFrame) -> DataFrame:
     """The readings' rates, with the tons and kWh that each stands for."""
     rates = readings.select(*READING_KEY, *(finite(rate).alias(rate) for rate in RATES), "status")
-    return rates.withColumns({"tons": per_reading("throughput_tph"), "kwh": per_reading("power_kw")})
+    quantities = {"tons": per_reading("throughput_tph"), "kwh": per_reading("power_kw")}
+    return rates.withColumns(quantities)
 
 
 def rolling_totals(
@@ -81,61 +80,20 @@ def dashboard_series(readings: DataFrame) -> DataFrame:
     return rolling_energy(readings, "roll_kwhpt", min_values=DASHBOARD_MIN_VALUES)
 
 
-def sliding_sums(
-    samples: DataFrame,
-    scan: Scan,
-    length_min: float,
-    values: Mapping[str, Column],
-    include_now: bool,
-) -> DataFrame:
-    """Add to each sample the sums of ``values`` over its machine's last ``length_min`` minutes.
-
-    With ``include_now`` the period holds the sample's own time but not its far end; without, the
-    other way round. ``samples`` has one row per machine and time.
-
-    A range frame would add up the whole period again for every row, which is quadratic for a fast
-    logger. Here a sample enters a running sum at its time and leaves it one period later.
-    """
-    time = F.col("reading_ts")
-    moves = F.stack(F.lit(2), time, F.lit(1), time + minutes(length_min), F.lit(-1))
-    enters = F.col("sign") == 1
-    sums = {
-        name: running_sum(F.when(enters, F.col(f"own_{name}")).otherwise(-F.col(f"own_{name}")))
-        for name in values
-    }
-    timeline = samples.withColumns({f"own_{name}": value for name, value in values.items()})
-    timeline = timeline.select("*", moves.alias("at", "sign"))
-    order = ["at", F.asc("sign") if include_now else F.desc("sign")]
-    totals = (
-        F.col(name) if include_now else (F.col(name) - F.col(f"own_{name}")).alias(name)
-        for name in values
-    )
-    return scan(timeline, MACHINE, order, **sums).where(enters).select(*samples.columns, *totals)
-
-
 def rolling_hour_energy(readings: DataFrame) -> DataFrame:
     """Mean throughput, mean power and energy per ton over the clock hour up to each reading."""
-
-    def slide(rows: DataFrame, scan: Scan) -> DataFrame:
-        moments = rows.groupBy(*READING_KEY).agg(
-            F.count("*").alias("copies"), *(F.sum(rate).alias(rate) for rate in RATES)
-        )
-        values = {
-            "samples": F.col("copies"),
-            "tph": F.col("throughput_tph").cast(_EXACT_SUM),
-            "kw": F.col("power_kw").cast(_EXACT_SUM),
-        }
-        return sliding_sums(moments, scan, 60, values, include_now=True)
-
+    values = {"samples": F.lit(1), "loaded": (F.col("throughput_tph") > 0).cast("int")}
+    values["tph"], values["tph_fine"] = coarse_and_fine("throughput_tph")
+    values["kw"], values["kw_fine"] = coarse_and_fine("power_kw")
     used = readings.where(has_key() & is_valid(*RATES)).select(*READING_KEY, *RATES)
     return (
-        per_group(used, MACHINE, slide)
-        .select(
+        sliding_sums(used, timedelta(hours=1), values, include_now=True)
+        .selectExpr(
             "equipment_id",
             "reading_ts",
             "samples",
-            (F.col("tph").cast("double") / F.col("samples")).alias("avg_tph"),
-            (F.col("kw").cast("double") / F.col("samples")).alias("avg_kw"),
+            "if(loaded = 0, 0, tph + tph_fine) / samples AS avg_tph",
+            "(kw + kw_fine) / samples AS avg_kw",
         )
         .withColumn("roll_kwhpt", specific_energy("avg_kw", "avg_tph"))
     )

@@ -4,7 +4,6 @@ Each reads the store at ``location`` and writes to the one at ``output``, which
 """
 
 from functools import partial, reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +41,7 @@ REFER_TO_EQUIPMENT = (TELEMETRY, DOWNTIME, BENCHMARKS)
 
 
 def append_findings(store: Store, findings: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Add findings to the audit log, with the next free ids and the time in UTC, and return them."""
+    """Log the findings with the next free ids and the time in UTC, and return the new entries."""
     last_id = store.read_or_empty(AUDIT_LOG).agg(F.max("dq_id")).first()[0] or 0
     entries = _numbered(findings, "dq_id", last_id + 1).withColumn("created_ts", utc_now())
     return store.write(AUDIT_LOG, entries.select(*AUDIT_LOG.columns), "append", batch=batch)
@@ -127,7 +126,8 @@ def _numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
         rows.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
     parts = placed.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
-    starts = accumulate((size for _, _, size in parts), initial=first)
-    shifts = (f"{part}, {start - least}L" for (part, least, _), start in zip(parts, starts))
-    shift = F.expr(f"CAST(map({', '.join(shifts)}) AS map<int, bigint>)[_part]")
-    return placed.withColumn(name, F.col("_id") + shift).drop("_part", "_id")
+    shifts = [0] * (1 + max((part for part, _, _ in parts), default=0))
+    for part, least_id, size in parts:
+        shifts[part], first = first - least_id, first + size
+    number = F.expr(f"_id + array({', '.join(map(str, shifts))})[_part]")
+    return placed.withColumn(name, number).drop("_part", "_id")

@@ -128,7 +128,7 @@ def dashboard_refresh(
     panels["days"] = panels["days"].withColumnRenamed("day", "available_day")
 
     target = Store.for_output(spark, output, "dashboard")
-    writes = (partial(target.table(f"dashboard_{name}").write, rows) for name, rows in panels.items())
+    writes = (partial(target.table(f"dashboard_{name}").write, panels[name]) for name in panels)
     published = dict(zip(panels, run_concurrently(spark, writes), strict=True))
     return published["header"].select(
         "day",

@@ -11,6 +11,7 @@ from orelens.functions.measures import READING_KEY, has_key, per_reading, specif
 from orelens.functions.numbers import finite
 from orelens.operators.quality import TIE_BREAKERS, best_per_key
 from orelens.operators.selection import without_nan
+from orelens.scratch import materialize
 from orelens.sources.schemas import RESENDS, TELEMETRY
 from orelens.sources.store import Batch, Store, with_day
 from orelens.sources.updates import merge_into
@@ -124,15 +125,13 @@ def compact_telemetry(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(*READING_KEY, F.struct(*values).alias(name))
-
-    values = [name for name in incoming.columns if name not in READING_KEY]
-    old, new = F.col("old"), F.col("new")
-    updated = F.when(new["load_ts"] > old["load_ts"], new.withField("outcome", F.lit("updated")))
-    return (
-        packed(stored, "old")
-        .join(packed(incoming, "new"), list(READING_KEY), "full")
-        .withColumn("winner", F.coalesce(updated, old, new))
-        .select(*READING_KEY, "winner.*")
+    """The stored rows only ever probe the incoming keys, so a small merge does not shuffle them."""
+    key = list(READING_KEY)
+    rivals = stored.join(incoming, key, "left_semi").selectExpr(*key, "load_ts AS rival_ts")
+    winners = materialize(
+        incoming.join(rivals, key, "left")
+        .where("rival_ts IS NULL OR load_ts > rival_ts")
+        .withColumn("outcome", F.expr("if(rival_ts IS NULL, outcome, 'updated')"))
+        .drop("rival_ts")
     )
+    return winners.unionByName(stored.join(winners, key, "left_anti"))

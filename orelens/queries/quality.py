@@ -44,13 +44,13 @@ def check_ranges(
 
 
 def audit_duplicate_keys(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:
-    """Repeated telemetry keys as high-severity findings."""
-    return audits.audit_duplicate_keys(Store(spark, location).read(TELEMETRY, day))
+    """Repeated telemetry keys as high-severity findings, one per key text."""
+    return audits.audit_duplicate_keys(Store(spark, location).read(TELEMETRY, day)).distinct()
 
 
 def audit_out_of_range(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:
-    """Telemetry keys with any value out of range as medium-severity findings."""
-    return audits.audit_out_of_range(Store(spark, location).read(TELEMETRY, day))
+    """Telemetry keys with any value out of range as medium-severity findings, one per key text."""
+    return audits.audit_out_of_range(Store(spark, location).read(TELEMETRY, day)).distinct()
 
 
 def audit_downtime(spark: SparkSession, location: str) -> DataFrame:

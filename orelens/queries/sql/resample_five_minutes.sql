@@ -1,5 +1,6 @@
 WITH slots AS (
-    SELECT equipment_id, time_bucket(INTERVAL 5 MINUTE, reading_ts) AS slot_ts, count(*) AS own_rows,
+    SELECT equipment_id, time_bucket(INTERVAL 5 MINUTE, reading_ts) AS slot_ts,
+        count(*) AS own_rows,
         avg(throughput_tph) FILTER (throughput_tph BETWEEN 0 AND 1000) AS tph,
         avg(power_kw) FILTER (power_kw BETWEEN 0 AND 5000) AS kw
     FROM telemetry

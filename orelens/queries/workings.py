@@ -202,8 +202,7 @@ def readings_out_of_range(spark: SparkSession, location: str, day: Day | None =
 
 def range_finding_per_reading(spark: SparkSession, location: str) -> DataFrame:
     """A finding for every such reading, before those of one key are reduced to one."""
-    failing, key = readings_out_of_range(spark, location), record_key(*READING_KEY)
-    return audits.as_findings(failing, F.lit(TELEMETRY.name), key, F.lit("out_of_range"))
+    return audits.reading_findings(readings_out_of_range(spark, location), F.lit("out_of_range"))
 
 
 def pending_findings(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:

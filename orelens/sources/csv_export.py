@@ -40,8 +40,8 @@ def export_daily_csv(rows: DataFrame, folder: str, name: str, sort_by: Sequence[
 
 def read_daily_csv(spark: SparkSession, folder: str, name: str, schema: T.StructType) -> DataFrame:
     """All of a folder's daily exports, with the ``day`` from each file's name in front."""
-    # No field holds this mark, so a quoted empty field stays text and only a bare one is null.
-    files = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n", nullValue="\0")
-    rows = files.csv(str(folder), schema, pathGlobFilter=f"*_{name}.csv")
+    files = spark.read.options(header=True, escape='"', multiLine=True, lineSep="\n")
+    # With a null mark that no field holds, only a bare empty field is null, not a quoted one.
+    rows = files.csv(str(folder), schema, nullValue="\0", pathGlobFilter=f"*_{name}.csv")
     day = F.substring_index("_metadata.file_name", "_", 1).cast("date")
     return rows.select(day.alias("day"), "*")

@@ -8,30 +8,35 @@ Files are read as lines, so a large file is shared among many tasks. Only irregu
 those with a line break inside a quoted field, need a shuffle to put their records together.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import DataType
 
-from orelens.functions.numbers import holds
+from orelens.functions.numbers import named, quoted
 from orelens.functions.text import parse_as, unless_missing
 from orelens.operators.ordered import Scan, per_group, running_sum
 from orelens.operators.skew import Lookup
-from orelens.scratch import materialize
-from orelens.sources.schemas import INPUT_TABLES, TableSpec
+from orelens.sources.schemas import INPUT_TABLES, TEXT, TableSpec
 
 # More header names than this mean that files without a header have been dropped into the inbox.
 MAX_HEADER_NAMES = 2_000
 
 _FILE = ["source_file"]
-_ORIGIN = ("source_file", "file_name", "load_ts")
+_ORIGIN = ("source_file", "load_ts")
 _RESERVED_NAMES = ("source_file", "load_ts", "day", "_write")
 
+_RECORD_TEXT = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
+_HAS_TEXT = r"line NOT IN ('', '\r')"
+_QUOTES = """if(contains(line, '"'), octet_length(line) - octet_length(replace(line, '"')), 0)"""
+
 # Possessive quantifiers keep Java's matcher from recursing once per character of a long field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
 
 
 def csv_lines(
@@ -60,26 +65,10 @@ class CsvInbox:
     def __init__(self, lines: DataFrame, tables: Sequence[TableSpec]):
         self._lines = lines
         self._tables = tables
-        files = materialize(_inspect_files(lines, tables))
-        irregular = files.where(~F.col("regular"))
-        self._irregular_names = [row[0] for row in irregular.groupBy("file_name").count().collect()]
-        if self._irregular_names:
-            candidates = lines.where(F.col("file_name").isin(self._irregular_names))
-            self._stitched = materialize(_stitch_records(candidates, irregular))
-            headers = self._stitched.where("is_header").withColumnRenamed("record", "header")
-            headers = headers.withColumn("regular", F.lit(False)).select(*files.columns)
-            files = files.where("regular").unionByName(headers)
-
-        files = files.withColumn("names", _split_fields(F.col("header")))
-        self._headers = _header_names(files)
-        self._all_headers = sorted({name for names in self._headers.values() for name in names})
-        positions = F.transform(
-            F.lit(self._all_headers).cast("array<string>"),
-            lambda name: F.array_position("names", name).cast("int") - 1,
-        )
-        self._layouts = Lookup(
-            files.select("source_file", "regular", "header", positions.alias("positions")), _FILE
-        )
+        self._declared = sorted({header for spec in tables for header in spec.csv_headers.values()})
+        self._learn_layouts(_inspect_files(lines, tables))
+        if any(name is None for _, name, _ in self._layouts):
+            self._learn_layouts(_complete_headers(lines, self._files.entries))
 
     @classmethod
     def open(
@@ -89,56 +78,59 @@ class CsvInbox:
 
     def missing_files(self) -> list[str]:
         """The expected file names of which there is no file, or none with even a header."""
-        return [spec.csv_name for spec in self._tables if spec.csv_name not in self._headers]
+        found = {file_name for file_name, _, _ in self._layouts}
+        return [spec.csv_name for spec in self._tables if spec.csv_name not in found]
 
     def read(self, spec: TableSpec) -> DataFrame:
         """Every record of the table's files: its columns, ``source_file``, and any extra columns.
 
         A missing value, or one that does not fit its type, becomes null. Extra columns stay text.
         """
-        typed = {name: parse_as(name, spec.columns[name]) for name in spec.csv_headers}
-        return self.read_text(spec).withColumns(typed)
-
-    def read_text(self, spec: TableSpec) -> DataFrame:
-        """As ``read``, but with the values still as they were written."""
         declared = spec.csv_headers
-        found = self._headers.get(spec.csv_name, [])
-        extra = _extra_columns(
-            (header for header in found if header not in declared.values()),
-            taken=(*declared, *_RESERVED_NAMES),
-        )
-        return (
-            self._records(spec)
-            .withColumn("fields", _split_fields(F.col("record")))
-            .select(
-                *(self._field(header).alias(name) for name, header in declared.items()),
-                *(name for name in spec.columns if name not in declared),
-                "source_file",
-                *(self._field(header).alias(name) for name, header in extra.items()),
-            )
-        )
+        found = {name for file_name, name, _ in self._layouts if file_name == spec.csv_name}
+        extra = _extra_columns(found - set(declared.values()), taken=(*declared, *_RESERVED_NAMES))
+        values = {name: _value(name, spec.columns.get(name, TEXT)) for name in declared | extra}
+        rows = self._fields(spec, declared | extra).withColumns(values)
+        return rows.selectExpr(*spec.columns, "source_file", *map(quoted, extra))
 
     def misfit_report(self) -> DataFrame:
         """Per input column, how many values were missing and how many did not fit their type."""
         return reduce(DataFrame.unionByName, map(self._misfits, self._tables))
 
+    def _learn_layouts(self, files: DataFrame) -> None:
+        """Keep each file's column positions, and fetch the header names that shape the tables."""
+        positions = ", ".join(f"int(array_position(names, '{name}'))" for name in self._declared)
+        files = files.withColumn("names", F.transform(_split_fields("header"), _single_quotes))
+        self._files = Lookup(files.withColumn("positions", F.expr(f"array({positions})")), _FILE)
+        layouts = self._files.entries.select("file_name", F.explode_outer("names"), "regular")
+        self._layouts = layouts.distinct().take(MAX_HEADER_NAMES + 1)
+        if len(self._layouts) > MAX_HEADER_NAMES:
+            raise ValueError(f"over {MAX_HEADER_NAMES} column names; do some files lack a header?")
+
     def _records(self, spec: TableSpec) -> DataFrame:
-        in_table = F.col("file_name") == spec.csv_name
-        lines = self._lines.where(in_table & _has_text()).select(*_ORIGIN, _record_text())
-        records = self._layouts.join_onto(lines).where("regular AND record != header")
-        if spec.csv_name in self._irregular_names:
-            stitched = self._stitched.where(in_table & ~F.col("is_header")).drop("is_header")
-            records = records.unionByName(self._layouts.join_onto(stitched))
+        lines = self._lines.where(F.col("file_name") == spec.csv_name)
+        records = lines.where(_HAS_TEXT).selectExpr(*_ORIGIN, f"{_RECORD_TEXT} AS record")
+        records = self._files.join_onto(records).where("regular AND record != header")
+        if any(name == spec.csv_name and not regular for name, _, regular in self._layouts):
+            stitched = _stitch_records(lines, self._files.entries.where("NOT regular"))
+            stitched = stitched.where("NOT is_header").drop("is_header")
+            records = records.unionByName(self._files.join_onto(stitched))
         return records
 
-    def _field(self, header: str) -> Column:
-        if header not in self._all_headers:
-            return F.lit(None).cast("string")
-        return unless_missing(F.expr(f"get(fields, positions[{self._all_headers.index(header)}])"))
+    def _fields(self, spec: TableSpec, headers: Mapping[str, str]) -> DataFrame:
+        """The raw text under each header, by column name; null where a file or record lacks it."""
+
+        def field(header: str) -> Column:
+            if header in self._declared:
+                return F.expr(f"get(fields, positions[{self._declared.index(header)}] - 1)")
+            return F.get("fields", F.array_position("names", header).cast("int") - 1)
+
+        records = self._records(spec).withColumn("fields", _split_fields("record"))
+        return records.select(*_ORIGIN, *(field(headers[name]).alias(name) for name in headers))
 
     def _misfits(self, spec: TableSpec) -> DataFrame:
         def tally(name: str, header: str) -> Column:
-            records, present = F.count("*"), F.count(name)
+            records, present = F.count("*"), F.count(unless_missing(name))
             return F.struct(
                 F.lit(header).alias("column_name"),
                 records.alias("records"),
@@ -147,63 +139,67 @@ class CsvInbox:
             )
 
         tallies = F.array(*(tally(name, header) for name, header in spec.csv_headers.items()))
-        counted = self.read_text(spec).agg(tallies.alias("tallies"))
+        counted = self._fields(spec, spec.csv_headers).agg(tallies.alias("tallies"))
         return counted.select(F.lit(spec.name).alias("table_name"), F.inline("tallies"))
 
 
-def _has_text() -> Column:
-    return ~F.col("line").isin("", "\r")
-
-
-def _record_text() -> Column:
-    return F.rtrim("line", F.lit("\r")).alias("record")
-
+def _split_fields(name: str) -> Column:
+    """A record's fields without their outer quotes. Inner quotes are still doubled."""
+    record = F.col(name)
+    with_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_CONTENT), 1)
+    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
-def _quote_count() -> Column:
-    return F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))
 
+def _single_quotes(field: Column) -> Column:
+    return F.replace(field, F.lit('""'), F.lit('"'))
 
-def _split_fields(record: Column) -> Column:
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-    with_quotes = F.transform(raw_fields, unquoted)
-    return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
+def _value(name: str, kind: DataType) -> Column:
+    """No missing mark is a number, date or time, so only text has to be compared with them."""
+    field = named(name)
+    return _single_quotes(unless_missing(field)) if kind == TEXT else parse_as(field, kind)
 
 
 def _inspect_files(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
-    """One row per file with text: its ``header``, and whether it is ``regular``.
+    """One row per file with text: its ``header`` if that is plain, and whether it is ``regular``.
 
     In a regular file every line is a whole record, and the header can be told by its text alone.
-    Only lines that mention a known column are kept as candidates, so that the rest are merely
-    counted and never sorted or shuffled.
+    Only lines that mention one of the table's columns are kept as candidates, so that all others
+    are merely counted, and never sorted or shuffled.
     """
-    known = "|".join(sorted({header for spec in tables for header in spec.csv_headers.values()}))
-    candidate = F.when(F.col("line").rlike(known), _record_text())
+
+    def mentions_column(spec: TableSpec) -> str:
+        tests = " OR ".join(f"contains(line, '{name}')" for name in spec.csv_headers.values())
+        return f"WHEN '{spec.csv_name}' THEN {tests}"
+
+    may_be_header = f"CASE file_name {' '.join(map(mentions_column, tables))} END"
     return (
-        lines.where(_has_text())
+        lines.where(_HAS_TEXT)
         .withColumn("position", F.monotonically_increasing_id())
-        .groupBy("source_file", "file_name", "block", candidate.alias("candidate"))
+        .withColumn("closed", F.expr(f"{_QUOTES} % 2 = 0"))
+        .withColumn("candidate", F.expr(f"if(closed AND {may_be_header}, {_RECORD_TEXT}, NULL)"))
+        .groupBy("source_file", "file_name", "block", "candidate")
         .agg(
             F.min("position").alias("position"),
             F.count("*").alias("copies"),
-            F.bool_and(_quote_count() % 2 == 0).alias("closed"),
-        )
-        .repartition("source_file")
-        .groupBy("source_file", "file_name", "candidate")
-        .agg(
-            F.min(F.struct("block", "position")).alias("place"),
-            F.sum("copies").alias("copies"),
             F.bool_and("closed").alias("closed"),
         )
+        .withColumn("copies", F.expr("sum(copies) OVER (PARTITION BY source_file, candidate)"))
         .groupBy("source_file", "file_name")
         .agg(
-            F.min_by("candidate", "place").alias("header"),
-            (F.bool_and("closed") & (F.min_by("copies", "place") == 1)).alias("regular"),
+            F.expr("min_by(candidate, (block, position)) AS header"),
+            F.expr("every(closed) AND min_by(copies, (block, position)) = 1 AS regular"),
         )
-        .withColumn("regular", holds(F.col("regular") & F.col("header").isNotNull()))
+    )
+
+
+def _complete_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Fill in the headers that span several lines or name none of their table's columns."""
+    files = files.select("source_file", "file_name", "header", "regular")
+    lacking = files.where("header IS NULL")
+    found = _stitch_records(lines, lacking).where("is_header").join(lacking, "source_file")
+    return files.where("header IS NOT NULL").union(
+        found.select("source_file", "file_name", "record", F.lit(False))
     )
 
 
@@ -212,11 +208,11 @@ def _stitch_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     order = ["block", "position"]
 
     def stitch(rows: DataFrame, scan: Scan) -> DataFrame:
-        counted = scan(rows, _FILE, order, quotes_so_far=running_sum(_quote_count()))
-        starts = _has_text() & ((F.col("quotes_so_far") - _quote_count()) % 2 == 0)
+        counted = scan(rows, _FILE, order, quotes_so_far=running_sum(F.expr(_QUOTES)))
+        starts = F.expr(f"int({_HAS_TEXT} AND (quotes_so_far - {_QUOTES}) % 2 = 0)")
         pieces = F.sort_array(F.collect_list(F.struct(*order, "line")))
         return (
-            scan(counted, _FILE, order, record_no=running_sum(starts.cast("int")))
+            scan(counted, _FILE, order, record_no=running_sum(starts))
             .groupBy(*_ORIGIN, "record_no")
             .agg(F.array_join(pieces["line"], "\n").alias("text"))
         )
@@ -231,22 +227,11 @@ def _stitch_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def _header_names(files: DataFrame) -> dict[str, list[str]]:
-    """The distinct header names per file name, from which the tables' columns follow."""
-    pairs = files.select("file_name", F.explode("names")).distinct().take(MAX_HEADER_NAMES + 1)
-    if len(pairs) > MAX_HEADER_NAMES:
-        raise ValueError(f"the files name over {MAX_HEADER_NAMES} columns; do some lack a header?")
-    names: dict[str, list[str]] = {}
-    for file_name, name in sorted(pairs):
-        names.setdefault(file_name, []).append(name)
-    return names
-
-
 def _extra_columns(headers: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
     """Header by column name. Spark ignores case, so a name that would clash gets a prefix."""
     used = {"", *(name.lower() for name in taken)}
     columns = {}
-    for header in headers:
+    for header in sorted(headers):
         name = header
         while name.lower() in used:
             name = f"extra_{name}"

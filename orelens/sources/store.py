@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orelens.functions.clock import Day, day_of
-from orelens.functions.numbers import named
+from orelens.functions.numbers import quoted
 from orelens.operators.selection import only_day
 from orelens.scratch import scratch_folder
 from orelens.sources.files import SharedPath
@@ -169,7 +169,7 @@ class Table:
             return empty_rows(self._spark, schema)
         reader = self._spark.read.schema(schema).option("basePath", str(self._data))
         files = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
-        return files.select(*map(named, schema.names))
+        return files.selectExpr(*map(quoted, schema.names))
 
 
 class Store:

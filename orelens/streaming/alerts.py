@@ -8,7 +8,7 @@ from orelens.functions.clock import Moment, day_of, minutes, moment, period_star
 from orelens.functions.measures import CONDITION_SENSORS, READING_KEY, has_key, is_running
 from orelens.functions.numbers import holds
 from orelens.operators.anomalies import score_against, sensor_baselines
-from orelens.operators.outages import EVENT_KEY, is_interval, running_during_downtime
+from orelens.operators.outages import EVENT_KEY, in_hours_of, is_interval, running_during_downtime
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
 from orelens.sources.updates import merge_into, upsert_into
@@ -74,8 +74,8 @@ def start_downtime_conflicts(
         seen.write(new_events, "append", batch=batch)
 
         affected = materialize(_events_around(seen.read(), new_times).unionByName(new_events))
-        conflicts = running_during_downtime(_times_around(times.read(), affected), affected)
-        conflicts = conflicts.withColumn("day", day_of("start_ts"))
+        nearby = materialize(_times_around(times.read(), affected))
+        conflicts = running_during_downtime(nearby, affected).withColumn("day", day_of("start_ts"))
         upsert_into(store.table(CONFLICTS_TABLE), conflicts, EVENT_KEY, batch)
 
     running = readings.where(has_key() & is_running()).select(*READING_KEY)
@@ -151,7 +151,13 @@ def _events_around(events: DataFrame, times: DataFrame) -> DataFrame:
 
 
 def _times_around(times: DataFrame, events: DataFrame) -> DataFrame:
-    """The stored times from the first to the last day of these events, of their machines only."""
+    """The stored times that these events may cover.
+
+    An event of up to a day asks for its clock hours. A longer one, which may be a mistyped year,
+    asks for all of its machine's times. Only the events' own range of days is read.
+    """
     first, last = events.agg(day_of(F.min("start_ts")), day_of(F.max("end_ts"))).first()
-    days = times.where(F.col("day").between(F.lit(first), F.lit(last)))
-    return days.join(events, "equipment_id", "left_semi")
+    times = times.where(F.col("day").between(F.lit(first), F.lit(last)))
+    is_short = F.col("end_ts") <= F.col("start_ts") + minutes(24 * 60)
+    near_short = in_hours_of(times, events.where(is_short), "start_ts", "end_ts")
+    return near_short.unionByName(times.join(events.where(~is_short), "equipment_id", "left_semi"))

@@ -45,7 +45,7 @@ def start_audit(readings: DataFrame, store: Store, every: str | None = None) ->
     """Log repeated keys and out-of-range readings as they arrive, each finding once."""
 
     def log_new_findings(failing: DataFrame, batch: Batch) -> None:
-        findings = reading_findings(materialize(failing), F.col("check_name"))
+        findings = reading_findings(materialize(failing), F.col("check_name")).distinct()
         logged = store.read(AUDIT_LOG)
         new = findings.join(logged, ["table_name", "record_key", "check_name"], "left_anti")
         append_findings(store, new, batch)

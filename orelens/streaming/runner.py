@@ -13,6 +13,8 @@ from pyspark.sql.streaming import StreamingQuery
 from orelens.sources.schemas import TableSpec
 from orelens.sources.store import Batch, Store
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # Used unless the session sets them.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,24 +52,37 @@ def start_stream(
     With ``every``, such as "5 minutes", the stream keeps running. Without, it catches up and ends.
     Its checkpoint lies in the store, so starting it again on that store resumes it.
     """
+    spark = rows.sparkSession
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
+
+    def handle_batch(changes: DataFrame, number: int) -> None:
+        # A stateful stream switches adaptive execution off, but the handler's joins and writes are
+        # ordinary batch work that relies on it.
+        with _settings(changes.sparkSession, adaptive):
+            handle(changes, Batch(f"stream {name}", number))
+
     writer = (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", f"{store.location}/_streams/{name}")
-        .foreachBatch(lambda changes, number: handle(changes, Batch(f"stream {name}", number)))
+        .foreachBatch(handle_batch)
     )
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _defaults(rows.sparkSession, _STATE_SETTINGS):
+    unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
+    # A stream copies the session's settings as it starts, so they can be taken back afterwards.
+    with _settings(spark, unset):
         return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """A stream copies the session's settings as it starts, so they can be taken back after."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,7 +12,7 @@ from orelens.streaming.runner import parquet_stream
 
 
 def watch_inbox(spark: SparkSession, inbox: str, location: str, every: str | None = None) -> None:
-    """Append new telemetry CSV files to the store: once, or ``every`` so often, such as "1 hour"."""
+    """Append new telemetry CSV files to the store: once, or ``every`` "1 hour", for instance."""
     _await_all([ingest.start_csv_ingest(inbox, Store(spark, location), every)])
 
 

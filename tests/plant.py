@@ -137,9 +137,8 @@ def awkward_tables(seed: int) -> dict[TableSpec, Rows]:
         if minute > 5700 and machine == "A":
             row |= {"temperature_c": 110.0, "load_ts": at(9000)}
         odd_sensors = dict.fromkeys(SENSORS, [*non_values, -120.0, 0.0, -0.0, 120.0, 6000.0])
-        return spoil(
-            row, 0.03, reading_ts=[None], area=[None, "", "Mill"], status=[None, 0, 2], **odd_sensors
-        )
+        odd_labels = {"reading_ts": [None], "area": [None, "", "Mill"], "status": [None, 0, 2]}
+        return spoil(row, 0.03, **odd_labels, **odd_sensors)
 
     def odd_event(machine: str | None) -> dict:
         start = pick([0, 1380, 1440, 2800]) + 5 * chance.randint(0, 40)
@@ -167,6 +166,7 @@ def awkward_tables(seed: int) -> dict[TableSpec, Rows]:
         for _ in range(pick([0, 1, 1, 1, 1, 2]))
     ]
     telemetry += chance.sample(telemetry, 200) + [reading(None)] * 60 + [reading(-9e6, "D")]
+    telemetry += [reading(1400, machine, tph=-3.0) for machine in ("null", None)] * 2
     chance.shuffle(telemetry)
     events = [odd_event(pick(["A"] * 5 + machines)) for _ in range(260)]
     keys = ["t|A", "t|A|fact_telemetry", "t|null", "t|", "bare", "2024-03-09 00:05:00.5|B|x"]

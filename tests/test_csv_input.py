@@ -43,7 +43,8 @@ def read(spark, folder, files, spec=DOWNTIME):
 
 
 def random_downtime_file(chance: random.Random) -> str:
-    notes = ["plain", " padded ", "a,b", 'say "hi"', '"', "NA", "", "größer 🔧", "#1", "c:\\", "reason"]
+    notes = ["plain", " padded ", "a,b", 'say "hi"', '"', "NA", ""]
+    notes += ["größer 🔧", "#1", "c:\\", "reason"]
     if chance.random() < 0.5:
         notes += ["two\nlines", "two\r\nlines", "\nfirst", "last,\n", "gap\n\nhere", "ends\r"]
     values = {
@@ -55,7 +56,8 @@ def random_downtime_file(chance: random.Random) -> str:
         chance.choice(["shift", "crew, lead", "long\nname"]): notes,
     }
     header = chance.sample(list(values), chance.randint(1, len(values)))
-    records = [[chance.choice(values[name]) for name in header] for _ in range(chance.randint(0, 60))]
+    length = chance.randint(0, 60)
+    records = [[chance.choice(values[name]) for name in header] for _ in range(length)]
     records = [chance.choice([row] * 30 + [row[:1], [*row, "beyond"], header]) for row in records]
     quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
     line_ends = chance.choice([["\n"], ["\r\n"], ["\n", "\r\n"]])
@@ -76,11 +78,10 @@ def test_values_fit_their_type_or_become_null(spark, kind):
 
 
 @pytest.mark.parametrize("split", [False, True], ids=["whole files", "files split among tasks"])
-def test_random_files_read_as_pythons_csv_module_reads_them(spark, tmp_path, request, split):
+def test_random_files_read_as_with_pythons_csv_module(spark, tmp_path, request, configure, split):
     if split:
         request.getfixturevalue("as_if_huge")
-        splits = {"spark.sql.files.maxPartitionBytes": "900", "spark.sql.files.openCostInBytes": "1"}
-        request.getfixturevalue("configure")(splits)
+        configure({"spark.sql.files.maxPartitionBytes": 900, "spark.sql.files.openCostInBytes": 1})
     chance = random.Random(split)
     files = {f"{n}/downtime_events.csv": random_downtime_file(chance) for n in range(30)}
     expected = [tuple(r.values()) for text in files.values() for r in typed_records(text, DOWNTIME)]

@@ -188,7 +188,7 @@ def test_a_merge_survives_a_stop_and_leaves_other_days_alone(spark, store, fail_
 
     fail_to_publish(upkeep.KEYED_TABLE, lambda: merge("resent"))
     merged = merge("resent")
-    assert [(row.throughput_tph, row.outcome) for row in merged.orderBy("reading_ts").collect()] == [
+    assert merged.orderBy("reading_ts").select("throughput_tph", "outcome").collect() == [
         (None, "updated"),
         (120, "kept"),
         (120, "kept"),

@@ -22,7 +22,8 @@ SMALL_FILES = {
     "JC-1,Crushing,2019-06-01,500\n",
     "downtime_events.csv": "equipment_id,start_ts,end_ts,duration_min,reason\n"
     "JC-1,2024-05-06T23:50:00,2024-05-07T00:20:00,30.0,Liner change\n",
-    "lab_assays.csv": "date,ore_grade_pct,moisture_pct,bond_work_index_kwhpt\n2024-05-06,0.6,0.07,15\n",
+    "lab_assays.csv": "date,ore_grade_pct,moisture_pct,bond_work_index_kwhpt\n"
+    "2024-05-06,0.6,0.07,15\n",
     "power_prices.csv": "date,usd_per_mwh\n2024-05-06,61.5\n",
     "benchmarks.csv": "equipment_id,max_specific_energy_kwhpt,min_throughput_tph\nJC-1,12,250\n",
 }

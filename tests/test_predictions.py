@@ -90,7 +90,7 @@ def test_stop_models_cope_with_nothing_to_learn_from(spark, earlier_reason):
 def test_the_forecast_beats_repeating_the_day_before(spark, medium_plant):
     used = read_export(medium_plant).query("0 <= throughput_tph <= 1000")
     hourly = used.groupby(["equipment_id", used.reading_ts.dt.floor("h")]).throughput_tph.mean()
-    machines = {machine for machine, hour in hourly.index if hour.floor("D") == FORECAST_DAY - ONE_DAY}
+    machines = {m for m, hour in hourly.index if hour.floor("D") == FORECAST_DAY - ONE_DAY}
     hours = [(machine, FORECAST_DAY + n * HOUR) for machine in sorted(machines) for n in range(24)]
 
     result = condition.throughput_forecast(spark, medium_plant).orderBy("equipment_id", "hour_ts")
@@ -148,7 +148,7 @@ def test_only_lasting_shifts_in_power_are_change_points(spark):
     for machine, factor in factors.items():
         tph = chance.uniform(100, 300, len(minute)) + 150 * (day >= 5)
         kw = (400 + 3 * tph * hardness[day] / 15) * factor * chance.normal(1, 0.02, len(minute))
-        readings += [reading(float(m), machine, x, y) for m, x, y in zip(minute, tph, kw, strict=True)]
+        readings += [reading(float(m), machine, tph[n], kw[n]) for n, m in enumerate(minute)]
     assays = [
         {"assay_date": at(1440 * n).date(), "bond_work_index_kwhpt": value}
         for n, value in enumerate(hardness)

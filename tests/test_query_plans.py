@@ -58,7 +58,7 @@ def test_a_timeline_is_shuffled_once_and_stays_in_the_jvm(spark, awkward_plant,
         series.dashboard_timeseries,
     ],
 )
-def test_nothing_that_grows_with_the_fleet_must_be_broadcast(spark, awkward_plant, configure, query):
+def test_no_broadcast_is_forced_on_a_fleet_sized_table(spark, awkward_plant, configure, query):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = plan_of(query(spark, awkward_plant))
     assert "Broadcast" not in plan

@@ -71,7 +71,8 @@ def assert_least_huber_loss(lines, points):
             return least_of_convex(lambda idle: huber_loss(rest - idle), rest.min(), rest.max())
 
         assert line.samples == len(tph)
-        assert line.mean_loss == pytest.approx(huber_loss(kw - line.idle_kw - line.kw_per_tph * tph))
+        residuals = kw - line.idle_kw - line.kw_per_tph * tph
+        assert line.mean_loss == pytest.approx(huber_loss(residuals))
         assert line.mean_loss <= 1.0001 * least_of_convex(best_at_slope, -200, 200) + 1e-9
 
 

@@ -158,13 +158,13 @@ def test_a_late_reading_unites_two_stops_across_midnight(feed, store, crash_afte
 
 
 def test_alerts_need_three_anomalies_in_an_hour(spark, feed, store):
-    history = [reading(n, temperature_c=40.0 + change) for n, change in enumerate([1, -1] * 15 + [0])]
+    history = [reading(0, temperature_c=degrees) for degrees in [39.0, 41.0] * 15 + [40.0]]
     history.append(reading(0, temperature_c=119.0, load_ts=at(9000)))
     alerts.store_baselines(frame(spark, history), store, arrived_before=at(100))
     start = partial(alerts.start_zscore_alerts, store=store)
     feed.play(start, [reading(120, temperature_c=44.0), reading(179, temperature_c=30.0)])
     assert alerts.read_zscore_alerts(store).isEmpty()
-    feed.play(start, [reading(minute, temperature_c=44.0, pressure_kpa=9.0) for minute in (130, 180)])
+    feed.play(start, [reading(n, temperature_c=44.0, pressure_kpa=9.0) for n in (130, 180)])
     assert_same_rows(alerts.read_zscore_alerts(store), [("A", "temperature_c", at(120), 3, 10)])
 
 
@@ -180,7 +180,7 @@ def test_all_live_tables_end_up_as_if_computed_at_once(spark, awkward_plant, tmp
 
     assert_same_rows(kpis.read_daily_kpis(store), daily_kpis(spark, awkward_plant))
     log = store.read(AUDIT_LOG).drop("dq_id", "created_ts")
-    assert_same_rows(log, audit_readings(whole.read(TELEMETRY)))
+    assert_same_rows(log, audit_readings(whole.read(TELEMETRY)).distinct())
 
     running = {(r["equipment_id"], r["reading_ts"]) for r in tables[TELEMETRY] if r["status"] == 1}
     logged = {(e["equipment_id"], e["start_ts"], e["end_ts"]) for e in [*tables[DOWNTIME], endless]}
