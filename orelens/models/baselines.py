@@ -9,7 +9,7 @@ from orelens.functions.measures import CONDITION_SENSORS, is_running
 from orelens.functions.numbers import holds, varies
 from orelens.operators.selection import sensor_values
 from orelens.operators.skew import find_large_groups
-from orelens.scratch import materialize
+from orelens.scratch import materialize, materialize_large
 
 _GROUP = ["equipment_id", "sensor"]
 _RESULT = (
@@ -29,7 +29,8 @@ def sigma_clipped_baseline(
     """
     running = readings.where(F.col("equipment_id").isNotNull() & is_running())
     values = sensor_values(running, CONDITION_SENSORS, ["equipment_id"])
-    histograms = materialize(values.groupBy(*_GROUP, "value").agg(F.count("*").alias("copies")))
+    counts = values.groupBy(*_GROUP, "value").agg(F.count("*").alias("copies"))
+    histograms = materialize_large(counts)
     large = find_large_groups(histograms, _GROUP)
     short, long = large.split(histograms)
     baselines = _clip_in_tasks(short, sigmas, max_rounds)

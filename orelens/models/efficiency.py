@@ -18,7 +18,7 @@ _MIN_DAYS_PER_SIDE = 3
 _NOISE_MULTIPLE = 4
 # Smaller changes of hardness between two days are too noisy to learn its effect from.
 _MIN_HARDNESS_STEP = 0.3
-# A stop may explain a shift when it ended within this many hours of it.
+# A stop may explain a shift when it ended in the same hour or up to this many before.
 _STOP_REACH_HOURS = 3
 
 
@@ -33,7 +33,7 @@ def efficiency_change_points(
 
     ``before_pct`` and ``after_pct`` say how far above its own power line the machine ran on the
     days before and from ``change_ts``. ``direction`` is worse or better. The longest stop that
-    ended around that hour is attached as the likely damage or repair.
+    had just ended is attached, as a lead to the damage or repair.
 
     Medians over several days are compared, so one bad day or slow wear is no shift. All of this
     works on hourly means, of which a machine has at most 24 a day.
@@ -171,9 +171,9 @@ def _attach_stops(changes: DataFrame, events: DataFrame) -> DataFrame:
         .agg(F.max(stop).alias("stop"))
     )
     change, reach = F.col("change_ts"), minutes(60 * _STOP_REACH_HOURS)
-    hours_around = F.sequence(change - reach, change + reach, minutes(60))
+    hours_before = F.sequence(change - reach, change, minutes(60))
     return (
-        changes.withColumn("hour_ts", F.explode(hours_around))
+        changes.withColumn("hour_ts", F.explode(hours_before))
         .join(longest_per_hour, ["equipment_id", "hour_ts"], "left")
         .groupBy(*changes.columns)
         .agg(F.max("stop").alias("stop"))

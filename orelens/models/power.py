@@ -16,7 +16,7 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import clamp, varies
 from orelens.operators.skew import find_large_groups, join_lookup
-from orelens.scratch import materialize
+from orelens.scratch import materialize, materialize_large
 
 HUBER_KW = 20.0
 # Reweighting stops once a pass lowers the loss by less than this share of it.
@@ -156,7 +156,7 @@ def _reweight_in_tasks(points: DataFrame, min_rows: int, huber_kw: float) -> Dat
 
 def _reweight_in_passes(points: DataFrame, min_rows: int, huber_kw: float) -> DataFrame:
     """The state has one row per large machine. Their number is bounded, so it is broadcast."""
-    distinct = materialize(points.groupBy(*points.columns).agg(F.count("*").alias("copies")))
+    distinct = materialize_large(points.groupBy(*points.columns).agg(F.count("*").alias("copies")))
     tph, kw = F.col("throughput_tph") - F.col("mean_tph"), F.col("power_kw")
     miss = F.abs(kw - line_kw())
     within = F.least(miss, F.lit(huber_kw))

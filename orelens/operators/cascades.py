@@ -77,19 +77,16 @@ def _find_parents(stops: DataFrame) -> DataFrame:
         .agg(F.max("start_ts").alias("parent_ts"))
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= 2)
+        .groupBy(*_BLOCK)
+        .agg(F.collect_list(F.struct("parent_id", "parent_ts")).alias("candidates"))
     )
-    candidate = F.struct(
-        (F.col("start_ts") - F.col("parent_ts")).alias("lead"),
-        F.struct(
-            F.col("parent_id").alias("equipment_id"), F.col("parent_ts").alias("start_ts")
-        ).alias("stop"),
-    )
-    nearest = F.min(F.when(F.col("parent_id") != F.col("equipment_id"), candidate))
+    parent = F.expr("struct(parent_id AS equipment_id, parent_ts AS start_ts)")
+    distance = F.expr("if(parent_id != equipment_id, (start_ts - parent_ts, parent_id), NULL)")
     return (
-        levels.withColumn("block", own_block)
-        .join(candidates, list(_BLOCK), "left")
+        join_lookup(levels.withColumn("block", own_block), candidates, _BLOCK, "left")
+        .select("*", F.inline_outer("candidates"))
         .groupBy(F.struct(*_STOP).alias("stop"), "area")
-        .agg(nearest["stop"].alias("parent"))
+        .agg(F.min_by(parent, distance).alias("parent"))
     )
 
 

@@ -11,7 +11,7 @@ total and a few edge rows per slice are brought together. Both ways give the sam
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -20,10 +20,7 @@ from pyspark.sql import functions as F
 
 from orelens.functions.numbers import ColumnLike
 from orelens.operators.skew import find_large_groups
-from orelens.scratch import materialize
-
-# Slices per shuffle partition, at most. More than one evens out their hashing onto tasks.
-_SLICES_PER_PARTITION = 4
+from orelens.scratch import materialize_large
 
 
 @dataclass(frozen=True)
@@ -52,12 +49,27 @@ class Cumulative:
         """The aggregate over a whole slice, whose rows come in any order."""
         return self.aggregate(self.value)
 
+    def carried(self, slice_total: str, across: WindowSpec) -> Column:
+        """What a slice starts from, given the totals of all slices."""
+        return self.aggregate(slice_total).over(across.rowsBetween(Window.unboundedPreceding, -1))
+
+    def resumed(self, carried: Column, within: WindowSpec) -> Column:
+        return self.combine(carried, self.over(within))
+
 
 class _LastKnown(Cumulative):
     def of_slice(self) -> Column:
         return F.max_by(self.value, F.when(F.isnotnull(self.value), F.col("_rank")))
 
 
+class _WholeGroup(Cumulative):
+    def carried(self, slice_total: str, across: WindowSpec) -> Column:
+        return replace(self, value=slice_total).over(across)
+
+    def resumed(self, carried: Column, within: WindowSpec) -> Column:
+        return carried
+
+
 class Scan(Protocol):
     """Adds the named columns to rows that are grouped by ``keys`` and sorted by ``order``."""
 
@@ -111,7 +123,7 @@ def last_before(value: ColumnLike) -> Cumulative:
 
 
 def group_sum(value: ColumnLike) -> Cumulative:
-    return Cumulative(F.sum, _add_skipping_nulls, value, until=Window.unboundedFollowing)
+    return _WholeGroup(F.sum, _add_skipping_nulls, value, until=Window.unboundedFollowing)
 
 
 def row_position() -> Cumulative:
@@ -130,8 +142,7 @@ def per_group(
     large = find_large_groups(rows, keys)
     if not large:
         return job(_gathered(rows, keys), _scan_whole)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    slices = min(max(large.tasks_needed, partitions), partitions * _SLICES_PER_PARTITION)
+    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordinary_rows, large_rows = large.split(rows)
     return job(_gathered(ordinary_rows, keys), _scan_whole).unionByName(
         (large_job or job)(large_rows, partial(_scan_sliced, slices))
@@ -165,48 +176,44 @@ def _scan_sliced(
     /,
     **columns: Nearby | Cumulative,
 ) -> DataFrame:
-    # The tie-breaker lets a cut fall between equal rows. It and the cuts differ from one
-    # evaluation to the next, so the slices are fixed before anything is derived from them.
-    sliced = materialize(
-        rows.withColumn("_tie", F.monotonically_increasing_id())
+    # Breaking ties by a row's present task lets a cut fall between equal rows, and a repeated task
+    # still routes its rows the same way. The cuts differ from one evaluation to the next, so the
+    # slices are fixed before anything is derived from them.
+    stored = materialize_large(
+        rows.withColumn("_tie", F.spark_partition_id())
         .repartitionByRange(slices, *keys, *order, "_tie")
         .sortWithinPartitions(*order)
         .withColumns({"_slice": F.spark_partition_id(), "_rank": F.monotonically_increasing_id()})
         .drop("_tie")
     )
+    # One task per slice: hashing would put several together, and so would adaptive coalescing.
+    sliced = stored.repartitionById(slices, "_slice")
     within = Window.partitionBy("_slice", *keys).orderBy("_rank")
     cumulative = {name: spec for name, spec in columns.items() if isinstance(spec, Cumulative)}
     nearby = {name: spec for name, spec in columns.items() if isinstance(spec, Nearby)}
     if cumulative:
-        sliced = _carry_totals(sliced, keys, within, cumulative)
+        # There is a row per slice and one more per large group, and both numbers are bounded.
+        carried = F.broadcast(_carried_totals(stored, keys, cumulative))
+        sliced = sliced.withColumn("_piece", F.struct(*keys, "_slice")).join(carried, "_piece")
+        sliced = sliced.withColumns(
+            {name: spec.resumed(F.col("_carry")[name], within) for name, spec in cumulative.items()}
+        )
     if nearby:
         sliced = _mend_edges(sliced, keys, within, nearby)
     schema = _scan_whole(rows, keys, order, **columns).schema
     return sliced.select(*schema.names).to(schema.toNullable())
 
 
-def _carry_totals(
-    sliced: DataFrame, keys: Sequence[str], within: WindowSpec, columns: Mapping[str, Cumulative]
+def _carried_totals(
+    sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Cumulative]
 ) -> DataFrame:
-    """Start each slice's aggregates from the totals of the slices before it."""
+    """Per group and slice, what the group's other slices contribute to each column."""
     totals = sliced.groupBy(*keys, "_slice").agg(
         *(spec.of_slice().alias(name) for name, spec in columns.items())
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
-    carries, results = [], {}
-    for name, spec in columns.items():
-        whole_group = spec.until == Window.unboundedFollowing
-        frame = across.rowsBetween(Window.unboundedPreceding, spec.until if whole_group else -1)
-        # A sum of decimal sums is so wide that adding to it would round away its last digit.
-        total = spec.aggregate(name).over(frame).cast(totals.schema[name].dataType)
-        carries.append(total.alias(f"_carry_{name}"))
-        carry = F.col(f"_carry_{name}")
-        results[name] = carry if whole_group else spec.combine(carry, spec.over(within))
-
-    # There is a row per slice and one more per large group, and both numbers are bounded.
-    piece = F.struct(*keys, "_slice")
-    carried = F.broadcast(totals.select(piece.alias("_piece"), *carries))
-    return sliced.withColumn("_piece", piece).join(carried, "_piece").withColumns(results)
+    carry = F.struct(*(spec.carried(name, across).alias(name) for name, spec in columns.items()))
+    return totals.select(F.struct(*keys, "_slice").alias("_piece"), carry.alias("_carry"))
 
 
 def _mend_edges(

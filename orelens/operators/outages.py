@@ -21,7 +21,7 @@ from orelens.operators.ordered import (
     running_min,
     running_sum,
 )
-from orelens.scratch import materialize
+from orelens.scratch import materialize_large
 
 EVENT_KEY = ("equipment_id", "start_ts", "end_ts")
 
@@ -198,7 +198,7 @@ def reading_before_downtime(
     running = in_hours_of(readings.where(is_running()), lookbacks, "since", "at").selectExpr(
         "equipment_id", "reading_ts AS at", "false AS is_stop", *SENSORS
     )
-    timeline = materialize(running.unionByName(starts, allowMissingColumns=True))
+    timeline = materialize_large(running.unionByName(starts, allowMissingColumns=True))
     return per_group(timeline, MACHINE, look_back)
 
 

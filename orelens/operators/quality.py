@@ -113,6 +113,7 @@ def judge_readings(readings: DataFrame, equipment: DataFrame) -> DataFrame:
     """
 
     def keep_one_per_key(rows: DataFrame, scan: Scan) -> DataFrame:
+        # Rows that have no verdict yet sort first.
         order = ["verdict", *_greatest_first(["load_ts", *TIE_BREAKERS])]
         ranked = scan(rows, READING_KEY, order, place=row_position())
         by_place = F.when(F.col("place") == 1, "clean").otherwise("superseded")

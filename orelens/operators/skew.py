@@ -4,7 +4,6 @@ Plain aggregates need no help, because Spark combines them before the shuffle. W
 fits and joins onto raw readings do, and they get it here.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -14,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orelens.functions.numbers import named, sum_or_zero
+from orelens.functions.numbers import named, quoted
 from orelens.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.orelens.maxGroupRows"
@@ -33,7 +32,6 @@ class LargeGroups:
 
     keys: Sequence[str]
     hashes: Sequence[int]
-    tasks_needed: int
 
     def __bool__(self) -> bool:
         return bool(self.hashes)
@@ -61,8 +59,7 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
         .orderBy(F.desc("count"))
         .take(_MOST_LARGE_GROUPS)
     )
-    tasks = math.ceil(sum(group["count"] for group in largest) / probes_at_limit)
-    return LargeGroups(keys, [group["hash"] for group in largest], tasks)
+    return LargeGroups(keys, [group["hash"] for group in largest])
 
 
 class Lookup:
@@ -112,9 +109,12 @@ def _fits_broadcast(lookup: DataFrame) -> bool:
     threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
     if threshold < 0:
         return False
-    texts = (column.name for column in lookup.schema if isinstance(column.dataType, T.StringType))
-    size = sum(
-        (sum_or_zero(F.octet_length(named(text))) for text in texts),
-        start=F.count("*") * (_BYTES_PER_FIELD * len(lookup.columns)),
-    )
-    return lookup.agg(size).first()[0] <= threshold
+    size = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in lookup.schema)
+    return lookup.selectExpr(f"coalesce(sum({size}), 0)").first()[0] <= threshold
+
+
+def _bytes_of(column: str, kind: T.DataType) -> str:
+    """SQL for a generous size of one value. Nested values are measured by their text."""
+    if isinstance(kind, T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType):
+        return f"{_BYTES_PER_FIELD}L + coalesce(octet_length(CAST({column} AS string)), 0)"
+    return f"{_BYTES_PER_FIELD}L"

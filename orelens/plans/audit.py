@@ -13,7 +13,7 @@ from orelens.functions.measures import MACHINE, READING_KEY
 from orelens.operators import audits
 from orelens.operators.quality import judge_readings
 from orelens.plans.concurrently import run_concurrently
-from orelens.scratch import materialize
+from orelens.scratch import materialize, materialize_large
 from orelens.sources.schemas import (
     ASSAYS,
     AUDIT_LOG,
@@ -99,8 +99,8 @@ def telemetry_quarantine(
     Returns both tables together, each row with its verdict.
     """
     source, target = Store(spark, location), Store.for_output(spark, output, "quarantine")
-    judged = with_day(judge_readings(source.read(TELEMETRY), source.read(EQUIPMENT)), TELEMETRY)
-    judged = materialize(judged)
+    judged = judge_readings(source.read(TELEMETRY), source.read(EQUIPMENT))
+    judged = with_day(materialize_large(judged), TELEMETRY)
     is_clean = F.col("verdict") == "clean"
     clean, quarantine = target.table(CLEAN_TABLE), target.table(QUARANTINE_TABLE)
     parts = {clean: judged.where(is_clean).drop("verdict"), quarantine: judged.where(~is_clean)}

@@ -19,6 +19,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_large(rows: DataFrame) -> DataFrame:
+    """As ``materialize``, but as Parquet: slower to start, a fraction of the size, and columnar."""
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext

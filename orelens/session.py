@@ -14,6 +14,7 @@ DEFAULT_SETTINGS = {
     # Recording where in Python each column was made takes most of the time of building a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

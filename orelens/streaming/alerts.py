@@ -9,7 +9,7 @@ from orelens.functions.measures import CONDITION_SENSORS, READING_KEY, has_key,
 from orelens.functions.numbers import holds
 from orelens.operators.anomalies import score_against, sensor_baselines
 from orelens.operators.outages import EVENT_KEY, in_hours_of, is_interval, running_during_downtime
-from orelens.scratch import materialize
+from orelens.scratch import materialize, materialize_large
 from orelens.sources.store import Batch, Store
 from orelens.sources.updates import merge_into, upsert_into
 from orelens.streaming.runner import start_stream
@@ -74,7 +74,7 @@ def start_downtime_conflicts(
         seen.write(new_events, "append", batch=batch)
 
         affected = materialize(_events_around(seen.read(), new_times).unionByName(new_events))
-        nearby = materialize(_times_around(times.read(), affected))
+        nearby = materialize_large(_times_around(times.read(), affected))
         conflicts = running_during_downtime(nearby, affected).withColumn("day", day_of("start_ts"))
         upsert_into(store.table(CONFLICTS_TABLE), conflicts, EVENT_KEY, batch)
 

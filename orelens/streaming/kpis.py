@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orelens.functions.clock import day_of, minutes
+from orelens.functions.clock import day_of, minutes, period_start
 from orelens.functions.measures import (
     MACHINE,
     RATES,
@@ -19,7 +19,7 @@ from orelens.operators.series import DASHBOARD_MIN_VALUES, ROLLING_ROWS
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
 from orelens.sources.updates import merge_into, upsert_into
-from orelens.streaming.runner import start_stream
+from orelens.streaming.runner import first_sightings, start_stream
 
 DAILY_KPIS_TABLE = "live_daily_kpis"
 ROLLING_ENERGY_TABLE = "live_rolling_energy"
@@ -72,37 +72,36 @@ def read_rolling_energy(store: Store) -> DataFrame:
 def start_sliding_energy(
     readings: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each area's hourly means current, one per quarter hour, ignoring resent readings."""
+    """Keep each area's hourly sums current, one per quarter hour, ignoring resent readings."""
 
-    def publish(periods: DataFrame, batch: Batch) -> None:
-        upsert_into(store.table(SLIDING_ENERGY_TABLE), periods, ["area", "period_start"], batch)
+    def add_up(periods: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("readings", *RATES))
+        day = day_of("period_start").alias("day")
+        return periods.groupBy("area", "period_start", day).agg(*sums)
 
-    means = (
-        readings.where(has_key() & F.col("area").isNotNull() & is_valid(*RATES))
-        # State compares bytes. Adding zero turns -0.0 into 0.0, so that the two are equal.
-        .select(*READING_KEY, "area", *((F.col(rate) + 0.0).alias(rate) for rate in RATES))
-        .dropDuplicates()
-        .groupBy("area", F.window("reading_ts", "1 hour", "15 minutes"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.avg("throughput_tph").alias("avg_tph"),
-            F.avg("power_kw").alias("avg_kw"),
-        )
-        .select(
-            "area",
-            F.col("window.start").alias("period_start"),
-            "readings",
-            "avg_tph",
-            "avg_kw",
-            specific_energy("avg_kw", "avg_tph").alias("specific_energy_kwhpt"),
-            day_of("window.start").alias("day"),
-        )
-    )
-    return start_stream(means, store, SLIDING_ENERGY_TABLE, publish, every)
+    def publish(fresh: DataFrame, batch: Batch) -> None:
+        quarters = add_up(fresh.withColumn("period_start", period_start("reading_ts", 15)))
+        hour = F.window("period_start", "1 hour", "15 minutes")
+        hours = quarters.withColumn("period_start", hour.start)
+        table = store.table(SLIDING_ENERGY_TABLE)
+        merge_into(table, add_up(hours), lambda old, new: add_up(new.unionByName(old)), batch)
+
+    used = readings.where(has_key() & F.col("area").isNotNull() & is_valid(*RATES))
+    fresh = first_sightings(used.select(*READING_KEY, "area", *RATES))
+    fresh = fresh.withColumn("readings", F.lit(1))
+    return start_stream(fresh, store, SLIDING_ENERGY_TABLE, publish, every)
 
 
 def read_sliding_energy(store: Store) -> DataFrame:
-    return store.table(SLIDING_ENERGY_TABLE).read().drop("day")
+    """Mean throughput, mean power and energy per ton of every period, unfinished ones too."""
+    return store.table(SLIDING_ENERGY_TABLE).read().select(
+        "area",
+        "period_start",
+        "readings",
+        F.try_divide("throughput_tph", "readings").alias("avg_tph"),
+        F.try_divide("power_kw", "readings").alias("avg_kw"),
+        specific_energy("power_kw", "throughput_tph").alias("specific_energy_kwhpt"),
+    )
 
 
 def start_equipment_state(

@@ -8,8 +8,10 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orelens.functions.numbers import varies
 from orelens.sources.schemas import TableSpec
 from orelens.sources.store import Batch, Store
 
@@ -40,6 +42,16 @@ def parquet_stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFra
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
+def first_sightings(rows: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first holds it.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines
+    them first. In a stream the current time is the batch's, so a new row has been seen at only one.
+    """
+    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
+    return sightings.agg((~varies("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
+
+
 def start_stream(
     rows: DataFrame,
     store: Store,

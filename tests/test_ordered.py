@@ -72,9 +72,8 @@ def test_scans_match_a_loop_whatever_the_slices(rows, groups, configure, limit):
     assert_same_rows(ordered.per_group(rows, ["key"], scan_everything), scan_by_hand(groups))
 
 
-def test_identical_rows_are_spread_over_tasks_and_still_numbered_once(spark, as_if_huge, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    copies = spark.range(2000).selectExpr("'same' AS key", "id DIV 2000 AS step")
+def test_identical_rows_are_spread_over_tasks_and_still_numbered_once(spark, as_if_huge):
+    copies = spark.range(0, 2000, 1, 16).selectExpr("'same' AS key", "id DIV 2000 AS step")
 
     def number(rows, scan):
         return scan(rows, ["key"], ["step"], place=ordered.row_position())
@@ -82,7 +81,7 @@ def test_identical_rows_are_spread_over_tasks_and_still_numbered_once(spark, as_
     numbered = ordered.per_group(copies, ["key"], number).withColumn("task", F.spark_partition_id())
     result = numbered.toPandas()
     assert sorted(result.place) == list(range(1, 2001))
-    assert result.task.value_counts().max() < 1000
+    assert result.task.value_counts().max() <= 500
 
 
 def test_only_groups_above_the_limit_are_large(rows, as_if_huge):

@@ -123,12 +123,11 @@ def test_a_late_reading_takes_its_place_among_the_last_twelve(feed, store):
     assert_same_rows(kpis.read_rolling_energy(store), expected)
 
 
-def test_sliding_hours_ignore_a_reading_sent_twice(feed, store):
-    feed.play(
-        partial(kpis.start_sliding_energy, store=store),
-        [reading(0, tph=0.0), reading(0, area=None)],
-        [reading(0, tph=-0.0, status=0), reading(15)],
-    )
+def test_sliding_hours_ignore_a_reading_sent_twice(feed, store, crash_after_write):
+    start = partial(kpis.start_sliding_energy, store=store)
+    feed.play(start, [reading(0, tph=0.0), reading(0, tph=0.0), reading(0, area=None)])
+    crash_after_write(feed.play, start, [reading(0, tph=-0.0, status=0), reading(15)])
+    feed.play(start, [reading(15)])
     shared = [("Crushing", at(start), 2, 60, 600, 10) for start in (-30, -15, 0)]
     own = [("Crushing", at(-45), 1, 0, 600, None), ("Crushing", at(15), 1, 120, 600, 5)]
     assert_same_rows(kpis.read_sliding_energy(store), shared + own)
