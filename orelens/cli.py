@@ -13,7 +13,7 @@ from orelens.queries import condition, downtime, kpis, quality, series, workings
 from orelens.session import build_session
 from orelens.sources.sql_access import sql_query
 from orelens.sources.store import TableMissingError
-from orelens.streaming.watch import watch_inbox, watch_readings
+from orelens.streaming import watch
 
 _QUERY_MODULES = (kpis, downtime, series, quality, condition, workings)
 _JOBS = (
@@ -34,9 +34,13 @@ _JOBS = (
     audit.telemetry_quarantine,
     upkeep.telemetry_upsert,
     upkeep.compact_telemetry,
-    watch_inbox,
-    watch_readings,
+    watch.watch_inbox,
+    watch.watch_readings,
+    watch.learn_baselines,
+    watch.show_live,
 )
+# Parameters that take Python objects, and keep their defaults here.
+_PYTHON_ONLY = ("table", "keys", "rules")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -94,7 +98,7 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(flag, type=json.loads, default=default, metavar="JSON")
     elif parameter.annotation is bool:
         command.add_argument(flag, action="store_true")
-    elif name not in ("table", "keys", "rules"):
+    elif name not in _PYTHON_ONLY:
         kind = parameter.annotation if parameter.annotation in (int, float) else str
         hint = None if default is None else f"default: {default}"
         command.add_argument(flag, type=kind, default=default, help=hint)

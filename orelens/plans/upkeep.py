@@ -3,6 +3,8 @@
 Every job here can be run again after a stop and then has the effect of a single run.
 """
 
+from hashlib import blake2s
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,7 +58,8 @@ def add_batch(store: Store, readings: DataFrame, batch_no: int) -> None:
 
 def read_summary(store: Store) -> DataFrame:
     """The daily summary of all batches added so far."""
-    return store.table(SUMMARY_TABLE).read().select(
+    sums = store.table(SUMMARY_TABLE).read()
+    return sums.select(
         "day",
         "equipment_id",
         "readings",
@@ -98,7 +101,9 @@ def telemetry_upsert(spark: SparkSession, location: str, output: str | None = No
     """Store telemetry with one row per key, merge the resent readings into it, and return it."""
     source, target = Store(spark, location), Store.for_output(spark, output, "upsert")
     for spec in (TELEMETRY, RESENDS):
-        merge_id = f"{spec.name} {source.revision(spec)}"
+        # The same rows get the same id, so a rerun skips them. It is short, as rows carry it.
+        origin = f"{source.location}/{spec.name} {source.revision(spec)}"
+        merge_id = blake2s(origin.encode(), digest_size=8).hexdigest()
         merge_readings(target, source.read(spec), merge_id)
     return read_merged(target, merge_id)
 
@@ -107,7 +112,8 @@ def compact_telemetry(spark: SparkSession, location: str) -> DataFrame:
     """Rewrite the many small files of arrivals as daily files sorted by machine and time.
 
     The new files take the place of the old only once they are complete and their row count is
-    confirmed. Returns one row per day of the rewritten table.
+    confirmed. Each row is filed under the day of its reading, wherever it lay before. Returns one
+    row per day of the rewritten table.
     """
     table = Store(spark, location).table(TELEMETRY.name)
     arrived = table.read()

@@ -31,7 +31,9 @@ _RESERVED_NAMES = ("source_file", "load_ts", "day", "_write")
 
 _RECORD_TEXT = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
 _HAS_TEXT = r"line NOT IN ('', '\r')"
-_QUOTES = """if(contains(line, '"'), octet_length(line) - octet_length(replace(line, '"')), 0)"""
+# A quote that opens, closes or is doubled touches a comma, another quote or an end of the line.
+# One amid other text, as in 5" pipe, is just a character and is not counted.
+_QUOTES = r"""if(contains(line, '"'), regexp_count(line, '(?<![^,"])"|"(?![^,"\r])'), 0)"""
 
 # Possessive quantifiers keep Java's matcher from recursing once per character of a long field.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
@@ -100,7 +102,7 @@ class CsvInbox:
     def _learn_layouts(self, files: DataFrame) -> None:
         """Keep each file's column positions, and fetch the header names that shape the tables."""
         positions = ", ".join(f"int(array_position(names, '{name}'))" for name in self._declared)
-        files = files.withColumn("names", F.transform(_split_fields("header"), _single_quotes))
+        files = files.withColumn("names", F.transform(_split_fields("header"), _undouble_quotes))
         self._files = Lookup(files.withColumn("positions", F.expr(f"array({positions})")), _FILE)
         layouts = self._files.entries.select("file_name", F.explode_outer("names"), "regular")
         self._layouts = layouts.distinct().take(MAX_HEADER_NAMES + 1)
@@ -150,14 +152,14 @@ def _split_fields(name: str) -> Column:
     return F.when(record.contains('"'), with_quotes).otherwise(F.split(record, ","))
 
 
-def _single_quotes(field: Column) -> Column:
+def _undouble_quotes(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
 def _value(name: str, kind: DataType) -> Column:
     """No missing mark is a number, date or time, so only text has to be compared with them."""
     field = named(name)
-    return _single_quotes(unless_missing(field)) if kind == TEXT else parse_as(field, kind)
+    return _undouble_quotes(unless_missing(field)) if kind == TEXT else parse_as(field, kind)
 
 
 def _inspect_files(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
@@ -218,7 +220,7 @@ def _stitch_records(lines: DataFrame, files: DataFrame) -> DataFrame:
         )
 
     numbered = lines.withColumn("position", F.monotonically_increasing_id())
-    # A stray quote, as in 5" pipe, chains lines that are records of their own. This parts them.
+    # A stray quote that ends a field chains lines that are records of their own. This parts them.
     records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
     return (
         per_group(numbered.join(files, _FILE, "left_semi"), _FILE, stitch)

@@ -94,7 +94,8 @@ def start_sliding_energy(
 
 def read_sliding_energy(store: Store) -> DataFrame:
     """Mean throughput, mean power and energy per ton of every period, unfinished ones too."""
-    return store.table(SLIDING_ENERGY_TABLE).read().select(
+    sums = store.table(SLIDING_ENERGY_TABLE).read()
+    return sums.select(
         "area",
         "period_start",
         "readings",

@@ -4,14 +4,14 @@ No job sets a watermark, because readings arrive days late and must still count.
 RocksDB or in stored tables, so it is bounded by disk and not by memory.
 """
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orelens.functions.numbers import varies
+from orelens.session import temporary_settings
 from orelens.sources.schemas import TableSpec
 from orelens.sources.store import Batch, Store
 
@@ -62,7 +62,8 @@ def start_stream(
     """Hand each batch's new or changed rows to ``handle``, which writes them under that ``Batch``.
 
     With ``every``, such as "5 minutes", the stream keeps running. Without, it catches up and ends.
-    Its checkpoint lies in the store, so starting it again on that store resumes it.
+    Its checkpoint lies in the store, so starting it again on that store resumes it. The first
+    start fixes the number of state stores at ``spark.sql.shuffle.partitions``.
     """
     spark = rows.sparkSession
     adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
@@ -70,7 +71,7 @@ def start_stream(
     def handle_batch(changes: DataFrame, number: int) -> None:
         # A stateful stream switches adaptive execution off, but the handler's joins and writes are
         # ordinary batch work that relies on it.
-        with _settings(changes.sparkSession, adaptive):
+        with temporary_settings(changes.sparkSession, adaptive):
             handle(changes, Batch(f"stream {name}", number))
 
     writer = (
@@ -81,20 +82,5 @@ def start_stream(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     unset = {key: value for key, value in _STATE_SETTINGS.items() if not spark.conf.get(key, None)}
     # A stream copies the session's settings as it starts, so they can be taken back afterwards.
-    with _settings(spark, unset):
+    with temporary_settings(spark, unset):
         return writer.start()
-
-
-@contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -1,12 +1,14 @@
 """Running the streaming jobs on watched folders, as the command line does."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from orelens.sources.schemas import BENCHMARKS, DOWNTIME, TELEMETRY
-from orelens.sources.store import Store
+from orelens.functions.clock import Moment
+from orelens.sources.schemas import BENCHMARKS, DOWNTIME, EQUIPMENT, TELEMETRY
+from orelens.sources.store import Store, TableMissingError
 from orelens.streaming import alerts, ingest, kpis
 from orelens.streaming.runner import parquet_stream
 
@@ -25,7 +27,7 @@ def watch_readings(
 ) -> None:
     """Keep all live tables current from Parquet files that land in the ``readings`` folder.
 
-    Conflicts need a folder of downtime ``events`` too, and alerts need stored baselines.
+    Conflicts need a folder of downtime ``events`` too, and alerts need ``learn_baselines``.
     """
     store, arriving = Store(spark, location), parquet_stream(spark, readings, TELEMETRY)
     streams = [
@@ -44,6 +46,29 @@ def watch_readings(
     _await_all(streams)
 
 
+def learn_baselines(spark: SparkSession, location: str, arrived_before: Moment) -> None:
+    """Store the baselines for live alerts, from the store's readings that arrived before then."""
+    store = Store(spark, location)
+    alerts.store_baselines(store.read(TELEMETRY), store, arrived_before)
+
+
+def show_live(spark: SparkSession, location: str, view: str) -> DataFrame:
+    """One live table: kpis, rolling, sliding, machines, stops, conflicts or alerts."""
+    store = Store(spark, location)
+    readers = {
+        "kpis": kpis.read_daily_kpis,
+        "rolling": kpis.read_rolling_energy,
+        "sliding": kpis.read_sliding_energy,
+        "machines": partial(kpis.read_equipment_state, equipment=store.read_or_empty(EQUIPMENT)),
+        "stops": alerts.read_stop_sessions,
+        "conflicts": alerts.read_downtime_conflicts,
+        "alerts": alerts.read_zscore_alerts,
+    }
+    if view not in readers:
+        raise TableMissingError(f"there is no live table {view}; choose from {', '.join(readers)}")
+    return readers[view](store)
+
+
 def _await_all(streams: Sequence[StreamingQuery]) -> None:
     """Wait until all have ended. If one fails, stop the others and raise its error."""
     running = list(streams)

@@ -1,10 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from orelens.operators.skew import MAX_GROUP_ROWS_SETTING
-from orelens.session import build_session
+from orelens.session import build_session, temporary_settings
 from orelens.sources.store import Store
 from tests.plant import awkward_tables, write_exports
 
@@ -29,19 +30,8 @@ def spark():
 @pytest.fixture
 def configure(spark):
     """Sets session options until the test ends."""
-    earlier = {}
-
-    def set_options(options):
-        for key, value in options.items():
-            earlier.setdefault(key, spark.conf.get(key, None))
-            spark.conf.set(key, value)
-
-    yield set_options
-    for key, value in earlier.items():
-        if value is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, value)
+    with ExitStack() as applied:
+        yield lambda options: applied.enter_context(temporary_settings(spark, options))
 
 
 @pytest.fixture

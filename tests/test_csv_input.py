@@ -109,10 +109,11 @@ def test_extra_columns_are_kept_and_never_shadow_others(spark, tmp_path):
     )
 
 
-def test_a_stray_quote_swallows_no_records(spark, tmp_path):
-    text = 'equipment_id,reason\nA,5" pipe\nB,belt\nC,"chute, upper"\n'
+def test_stray_quotes_swallow_no_records(spark, tmp_path):
+    text = 'equipment_id,reason\nA,5" pipe\nB,"two\nlines"\nC,gap of 2"\nD,"chute, upper"\n'
     rows = read(spark, tmp_path, {"downtime_events.csv": text}).select("equipment_id", "reason")
-    assert_same_rows(rows, [("A", '5" pipe'), ("B", "belt"), ("C", "chute, upper")])
+    reasons = ['5" pipe', "two\nlines", 'gap of 2"', "chute, upper"]
+    assert_same_rows(rows, list(zip("ABCD", reasons, strict=True)))
 
 
 def test_files_without_records_and_strays_give_no_rows(spark, tmp_path):
