@@ -9,6 +9,7 @@ READING_MINUTES = 5
 READING_HOURS = READING_MINUTES / 60
 READING_KEY = ("reading_ts", "equipment_id")
 MACHINE = ("equipment_id",)
+MACHINE_DAY = ("day", "equipment_id")
 
 RATES = ("throughput_tph", "power_kw")
 CONDITION_SENSORS = ("temperature_c", "pressure_kpa")

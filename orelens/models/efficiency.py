@@ -10,7 +10,7 @@ from orelens.functions.text import tidy_reason
 from orelens.models.power import huber_lines, line_kw, load_points
 from orelens.operators.lookups import daily_assays, join_daily
 from orelens.operators.outages import is_interval
-from orelens.scratch import materialize
+from orelens.scratch import materialize, materialize_large
 
 _MIN_HOURS_PER_DAY = 4
 _MIN_DAYS_PER_SIDE = 3
@@ -55,7 +55,7 @@ def efficiency_change_points(
 
 def _hourly_excess(readings: DataFrame) -> DataFrame:
     """Per machine and hour, the percentage by which power exceeds the machine's robust line."""
-    hours = materialize(
+    hours = materialize_large(
         load_points(readings.where(has_key()))
         .groupBy("equipment_id", period_start("reading_ts", 60).alias("hour_ts"))
         .agg(*(F.avg(rate).alias(rate) for rate in RATES))

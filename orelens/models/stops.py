@@ -12,7 +12,7 @@ from orelens.functions.measures import SENSORS, has_key, is_running, valid
 from orelens.functions.numbers import finite
 from orelens.functions.text import tidy_reason
 from orelens.models.classify import feature_array, fit_classifier, symptom
-from orelens.scratch import materialize
+from orelens.scratch import materialize_large
 
 # An hour's closing readings say the most about the next hour.
 _CLOSING_FROM_MINUTE = 40
@@ -27,7 +27,7 @@ def stop_risk(readings: DataFrame, events: DataFrame, cutoff: Moment) -> DataFra
     The model learns from the time before ``cutoff``, and an hour's features look only backwards.
     What really happened is returned beside the estimate.
     """
-    examples = materialize(_hour_examples(readings, events))
+    examples = materialize_large(_hour_examples(readings, events))
     outcome_known = F.col("hour_ts") + minutes(120) <= moment(cutoff)
     training = examples.where(outcome_known).withColumn(
         "label", F.col("stops_next_hour").cast("int")
@@ -45,7 +45,7 @@ def suggest_reasons(
 
     The suggestion rests on the stop's length and on the readings just before it.
     """
-    stops = materialize(_stop_examples(events, readings))
+    stops = materialize_large(_stop_examples(events, readings))
     earlier = stops.where(F.col("start_ts") < moment(cutoff)).dropna(subset="logged_reason")
     frequent = earlier.groupBy("logged_reason").count().orderBy(F.desc("count"), "logged_reason")
     names = [row.logged_reason for row in frequent.take(classes)]

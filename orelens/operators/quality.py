@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orelens.functions.clock import day_of, minutes, minutes_between, period_start
 from orelens.functions.measures import (
     MACHINE,
+    MACHINE_DAY,
     READING_KEY,
     READING_MINUTES,
     SENSORS,
@@ -21,7 +22,7 @@ from orelens.functions.numbers import finite, nan_to_null, percent
 from orelens.operators.integrity import breaks_any_rule
 from orelens.operators.ordered import Scan, per_group, row_position
 from orelens.operators.selection import without_nan
-from orelens.operators.skew import join_lookup
+from orelens.operators.skew import join_lookup, shuffled_once
 
 SLOTS_PER_DAY = 24 * 60 // READING_MINUTES
 LATE_AFTER_MIN = 120
@@ -39,23 +40,27 @@ def quality_scorecard(readings: DataFrame) -> DataFrame:
     }
     slot = F.floor((F.hour("reading_ts") * 60 + F.minute("reading_ts")) / READING_MINUTES)
     slots_filled = _count_distinct_below(F.col("slot"), SLOTS_PER_DAY)
-    return (
-        readings.where(has_key())
-        .groupBy(*READING_KEY)
-        .agg(
-            F.count("*").alias("copies"),
-            *(F.count_if(problem).alias(name) for name, problem in problems.items()),
-        )
-        .withColumn("slot", slot.cast("int"))
-        .groupBy(day_of("reading_ts").alias("day"), "equipment_id")
-        .agg(
-            F.sum("copies").alias("readings"),
-            slots_filled.alias("slots_filled"),
-            percent(slots_filled, F.lit(SLOTS_PER_DAY)).alias("completeness_pct"),
-            F.sum(F.col("copies") - 1).alias("surplus_rows"),
-            *(F.sum(name).alias(name) for name in problems),
+
+    def tally(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("day", *READING_KEY)
+            .agg(
+                F.count("*").alias("copies"),
+                *(F.count_if(name).alias(name) for name in problems),
+            )
+            .withColumn("slot", slot.cast("int"))
+            .groupBy(*MACHINE_DAY)
+            .agg(
+                F.sum("copies").alias("readings"),
+                slots_filled.alias("slots_filled"),
+                percent(slots_filled, F.lit(SLOTS_PER_DAY)).alias("completeness_pct"),
+                F.sum(F.col("copies") - 1).alias("surplus_rows"),
+                *(F.sum(name).alias(name) for name in problems),
+            )
         )
-    )
+
+    flagged = readings.where(has_key()).withColumns({"day": day_of("reading_ts"), **problems})
+    return shuffled_once(flagged, MACHINE_DAY, tally)
 
 
 def cadence_gaps(readings: DataFrame) -> DataFrame:
@@ -64,14 +69,17 @@ def cadence_gaps(readings: DataFrame) -> DataFrame:
     No gap fits within a five-minute slot, so each slot is first reduced to its earliest and latest
     time. The window then sees at most 288 rows per machine and day, however fast the logger.
     """
-    slots = (
-        readings.where(has_key())
-        .groupBy("equipment_id", period_start("reading_ts", READING_MINUTES))
-        .agg(F.min("reading_ts").alias("gap_end"), F.max("reading_ts").alias("latest"))
-    )
     gap_start = F.lag("latest").over(Window.partitionBy("equipment_id").orderBy("gap_end"))
+
+    def pair_slots(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("equipment_id", period_start("reading_ts", READING_MINUTES))
+            .agg(F.min("reading_ts").alias("gap_end"), F.max("reading_ts").alias("latest"))
+            .select("equipment_id", gap_start.alias("gap_start"), "gap_end")
+        )
+
     return (
-        slots.select("equipment_id", gap_start.alias("gap_start"), "gap_end")
+        shuffled_once(readings.where(has_key()), MACHINE, pair_slots)
         .where(F.col("gap_end") > F.col("gap_start") + minutes(READING_MINUTES))
         .withColumn("gap_min", minutes_between("gap_start", "gap_end"))
         .withColumn("missed_readings", F.ceil(F.col("gap_min") / READING_MINUTES) - 1)
@@ -86,22 +94,24 @@ def cleaned_kpi_comparison(readings: DataFrame) -> DataFrame:
         "clean_tons": F.avg(valid("throughput_tph")),
         "clean_kwh": F.avg(valid("power_kw")),
     }
-    return (
-        readings.where(has_key())
-        .groupBy(*READING_KEY)
-        .agg(*(rate.alias(name) for name, rate in rates.items()))
-        .groupBy(day_of("reading_ts").alias("day"), "equipment_id")
-        .agg(*(per_reading(F.sum(name)).alias(name) for name in rates))
-        .select(
-            "day",
-            "equipment_id",
-            "raw_tons",
-            "raw_kwh",
-            specific_energy("raw_kwh", "raw_tons").alias("raw_kwhpt"),
-            "clean_tons",
-            "clean_kwh",
-            specific_energy("clean_kwh", "clean_tons").alias("clean_kwhpt"),
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy("day", *READING_KEY)
+            .agg(*(rate.alias(name) for name, rate in rates.items()))
+            .groupBy(*MACHINE_DAY)
+            .agg(*(per_reading(F.sum(name)).alias(name) for name in rates))
         )
+
+    keyed = readings.where(has_key()).withColumn("day", day_of("reading_ts"))
+    return shuffled_once(keyed, MACHINE_DAY, add_up).select(
+        *MACHINE_DAY,
+        "raw_tons",
+        "raw_kwh",
+        specific_energy("raw_kwh", "raw_tons").alias("raw_kwhpt"),
+        "clean_tons",
+        "clean_kwh",
+        specific_energy("clean_kwh", "clean_tons").alias("clean_kwhpt"),
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orelens.functions.clock import day_of, midnight, minutes, minutes_between, period_start
 from orelens.functions.measures import (
     MACHINE,
+    MACHINE_DAY,
     RATES,
     READING_KEY,
     READING_MINUTES,
@@ -20,6 +21,7 @@ from orelens.functions.measures import (
 from orelens.functions.numbers import finite, holds
 from orelens.operators.ordered import Scan, following, per_group, trailing
 from orelens.operators.selection import per_sensor
+from orelens.operators.skew import shuffled_once
 from orelens.operators.sliding import coarse_and_fine, sliding_sums
 
 SERIES_ORDER = ("reading_ts", *RATES, "status")
@@ -42,7 +44,6 @@ def rolling_totals(
     The window counts rows, so it stretches over gaps. A sum is null with fewer than ``min_values``
     values. Readings that share a time are ordered by their values, which makes the result stable.
     """
-    machine_day = ["day", "equipment_id"]
 
     def roll(rows: DataFrame, scan: Scan) -> DataFrame:
         windows = {
@@ -50,7 +51,7 @@ def rolling_totals(
             for name in ("tons", "kwh")
             for aggregate in (F.sum, F.count)
         }
-        return scan(rows, machine_day, SERIES_ORDER, **windows)
+        return scan(rows, MACHINE_DAY, SERIES_ORDER, **windows)
 
     def total(name: str) -> Column:
         enough = F.col(f"{name}_count") >= min_values if min_values > 1 else F.lit(True)
@@ -58,7 +59,7 @@ def rolling_totals(
 
     series = with_interval_quantities(readings.where(has_key()))
     series = series.select(day_of("reading_ts").alias("day"), "*")
-    return per_group(series, machine_day, roll).select(*series.columns, total("tons"), total("kwh"))
+    return per_group(series, MACHINE_DAY, roll).select(*series.columns, total("tons"), total("kwh"))
 
 
 def rolling_energy(
@@ -125,33 +126,14 @@ def resample_five_minutes(readings: DataFrame, max_fill_slots: int = 6) -> DataF
     Each slot that has readings also produces the empty slots after it, and a day's first slot the
     ones before it. The window sees at most 288 rows per machine and day, and no grid is joined.
     """
-    step = minutes(READING_MINUTES)
-    slots = (
-        readings.where(has_key())
-        .groupBy("equipment_id", period_start("reading_ts", READING_MINUTES).alias("own_ts"))
-        .agg(F.count("*").alias("rows"), *(F.avg(valid(rate)).alias(rate) for rate in RATES))
-    )
-    in_order = Window.partitionBy("equipment_id").orderBy("own_ts")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    own_ts, slot_ts, day = F.col("own_ts"), F.col("slot_ts"), day_of("own_ts")
-    continues_day = day_of(F.lag("own_ts").over(in_order)) == day
-    next_ts = F.least(F.lead("own_ts").over(in_order), midnight(F.date_add(day, 1)))
-
-    def own(rate: str) -> Column:
-        value = F.struct(own_ts.alias("at"), F.col(rate).alias("value"))
-        return F.when(F.col(rate).isNotNull(), value)
+    own_ts, slot_ts, step = F.col("own_ts"), F.col("slot_ts"), minutes(READING_MINUTES)
 
     def source(rate: str) -> Column:
-        nearest = F.coalesce(F.when(slot_ts >= own_ts, own(rate)), f"earlier_{rate}")
+        nearest = F.coalesce(F.when(slot_ts >= own_ts, F.col(f"own_{rate}")), f"earlier_{rate}")
         return F.when(nearest["at"] >= slot_ts - step * max_fill_slots, nearest)
 
-    grid = slots.withColumns(
-        {
-            "from_ts": F.when(continues_day, own_ts).otherwise(midnight(day)),
-            "to_ts": next_ts - step,
-            **{f"earlier_{r}": F.last(own(r), ignorenulls=True).over(earlier) for r in RATES},
-        }
-    ).withColumn("slot_ts", F.explode(F.sequence("from_ts", "to_ts", step)))
+    slots = shuffled_once(readings.where(has_key()), MACHINE, _occupied_slots)
+    grid = slots.withColumn("slot_ts", F.explode(F.sequence("from_ts", "to_ts", step)))
     return grid.withColumns({f"source_{rate}": source(rate) for rate in RATES}).select(
         "equipment_id",
         "slot_ts",
@@ -189,3 +171,28 @@ def chart_downsample(readings: DataFrame, period_min: int = 60) -> DataFrame:
         .select("equipment_id", per_sensor(RATES, lambda rate: ["hour_ts", f"{rate}.*"]))
         .where(F.col("samples") > 0)
     )
+
+
+def _occupied_slots(readings: DataFrame) -> DataFrame:
+    """Each slot with readings: its means, the last ones before it, and the slots that it covers."""
+    own_ts, day = F.col("own_ts"), day_of("own_ts")
+    in_order = Window.partitionBy("equipment_id").orderBy("own_ts")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    continues_day = day_of(F.lag("own_ts").over(in_order)) == day
+    next_ts = F.least(F.lead("own_ts").over(in_order), midnight(F.date_add(day, 1)))
+
+    def dated_mean(rate: str) -> Column:
+        mean = F.avg(valid(rate))
+        return F.when(mean.isNotNull(), F.struct(own_ts.alias("at"), mean.alias("value")))
+
+    return (
+        readings.withColumn("own_ts", period_start("reading_ts", READING_MINUTES))
+        .groupBy("equipment_id", "own_ts")
+        .agg(F.count("*").alias("rows"), *(dated_mean(r).alias(f"own_{r}") for r in RATES))
+        .select(
+            "*",
+            F.when(continues_day, own_ts).otherwise(midnight(day)).alias("from_ts"),
+            (next_ts - minutes(READING_MINUTES)).alias("to_ts"),
+            *(F.last_value(f"own_{r}", True).over(earlier).alias(f"earlier_{r}") for r in RATES),
+        )
+    )

@@ -4,7 +4,7 @@ Plain aggregates need no help, because Spark combines them before the shuffle. W
 fits and joins onto raw readings do, and they get it here.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -38,8 +38,9 @@ class LargeGroups:
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary groups and those of the large ones."""
-        hashes = ", ".join(map(str, self.hashes))
-        is_large = F.expr(f"_group IN ({hashes})") if self else F.lit(False)
+        if not self:
+            return rows, rows.limit(0)
+        is_large = F.expr(f"_group IN ({', '.join(map(str, self.hashes))})")
         hashed = rows.withColumn("_group", _key_hash(self.keys))
         return hashed.where(~is_large).drop("_group"), hashed.where(is_large).drop("_group")
 
@@ -62,6 +63,20 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     return LargeGroups(keys, [group["hash"] for group in largest])
 
 
+def shuffled_once(
+    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run steps that first aggregate finely within each group and then work on the whole group.
+
+    The fine aggregate hardly shrinks an ordinary group, so both steps would shuffle all its rows.
+    Such groups are gathered once instead. Large groups, which it does shrink, keep both shuffles.
+    """
+    large = find_large_groups(rows, keys)
+    ordinary_rows, large_rows = large.split(rows)
+    result = steps(ordinary_rows.repartition(*keys))
+    return result.unionByName(steps(large_rows)) if large else result
+
+
 class Lookup:
     """A table with one row per key, ready to be joined onto many rows per key.
 
@@ -76,7 +91,7 @@ class Lookup:
         self._fits_broadcast = _fits_broadcast(self.entries)
 
     def join_onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows with the columns of their entry. Null keys match each other."""
+        """The rows with their entry's columns. Keys must have the same types; nulls match."""
         if self._fits_broadcast:
             return self._join(rows, F.broadcast(self.entries), how)
         large = find_large_groups(rows, self._keys)

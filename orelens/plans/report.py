@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from orelens.functions.clock import Day
 from orelens.operators import kpis, production, series, sketches
-from orelens.operators.selection import only_day, only_machine, only_machines, only_registered
+from orelens.operators.selection import only_machine, only_machines, only_registered
 from orelens.plans.concurrently import run_concurrently
 from orelens.scratch import materialize
 from orelens.sources.csv_export import export_daily_csv, read_daily_csv
@@ -73,7 +73,7 @@ def read_series(spark: SparkSession, output: str, day: Day, machine: str) -> Dat
     Only that day's folder is opened, and in it only the row groups that hold the machine. A folder
     per machine would do the same at the price of one tiny file for every machine and day.
     """
-    rows = only_machine(only_day(Store(spark, output).table(SERIES_TABLE).read(), day), machine)
+    rows = only_machine(Store(spark, output).table(SERIES_TABLE).read([day]), machine)
     return rows.orderBy(*series.SERIES_ORDER)
 
 

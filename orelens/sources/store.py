@@ -35,6 +35,8 @@ log = logging.getLogger(__name__)
 WriteMode = Literal["replace", "append", "fail", "replace_days"]
 
 _WRITE_COLUMN = "_write"
+# What Spark writes for a null in the name of a partition folder.
+_NULL_DAY = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableMissingError(LookupError):
@@ -86,10 +88,15 @@ class Table:
     def has(self, batch: Batch) -> bool:
         return self.version.batches.get(batch.source, -1) >= batch.number
 
-    def read(self) -> DataFrame:
+    def read(self, days: Collection[Day | None] | None = None) -> DataFrame:
+        """All rows, or those of the given days, for which no other folder is even listed."""
         if not self.exists():
             raise TableMissingError(f"there is no table at {self.path}")
-        return self._scan(self.version.folders, T.StructType.fromJson(self.version.schema))
+        folders = self.version.folders
+        if days is not None:
+            wanted = {_NULL_DAY if day is None else str(day) for day in days}
+            folders = [folder for folder in folders if _day_of_folder(folder) in wanted]
+        return self._scan(folders, T.StructType.fromJson(self.version.schema))
 
     def create_if_absent(self, schema: T.StructType) -> None:
         if not self.exists():
@@ -143,8 +150,8 @@ class Table:
 
     def _kept_folders(self, mode: WriteMode, new_folders: Sequence[str]) -> Sequence[str]:
         if mode == "replace_days":
-            days = {folder.partition("/")[2] for folder in new_folders}
-            return [old for old in self.version.folders if old.partition("/")[2] not in days]
+            days = set(map(_day_of_folder, new_folders))
+            return [old for old in self.version.folders if _day_of_folder(old) not in days]
         return self.version.folders if mode == "append" else ()
 
     def _widened(self, schema: T.StructType) -> T.StructType:
@@ -203,16 +210,17 @@ class Store:
     def has(self, spec: TableSpec) -> bool:
         return self.revision(spec) is not None
 
-    def read_all_columns(self, spec: TableSpec) -> DataFrame:
+    def read_all_columns(self, spec: TableSpec, day: Day | None = None) -> DataFrame:
         """A plant table with its ``day``, if it has one, and any extra columns from its files."""
         table = self.table(spec.name)
         if table.exists() or not (export := self._export(spec)).exists():
-            return table.read()
-        return with_day(self.spark.read.schema(spec.schema).parquet(str(export)), spec)
+            return table.read(None if day is None else [day])
+        exported = self.spark.read.schema(spec.schema).parquet(str(export))
+        return only_day(with_day(exported, spec), day)
 
     def read(self, spec: TableSpec, day: Day | None = None) -> DataFrame:
         """A plant table's declared columns, for all days or one. An invalid day matches nothing."""
-        return only_day(self.read_all_columns(spec), day).selectExpr(*spec.columns)
+        return self.read_all_columns(spec, day).selectExpr(*spec.columns)
 
     def read_or_empty(self, spec: TableSpec, day: Day | None = None) -> DataFrame:
         return self.read(spec, day) if self.has(spec) else empty_rows(self.spark, spec.schema)
@@ -251,3 +259,7 @@ def with_day(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def empty_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
     return spark.createDataFrame([], schema.toNullable()).limit(0)
+
+
+def _day_of_folder(folder: str) -> str:
+    return folder.partition("/day=")[2]

@@ -1,26 +1,13 @@
 """Changing some rows of a stored table by rewriting only the days that they fall on."""
 
 from collections.abc import Callable, Sequence
-from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Table, empty_rows
 
 
-def days_in(rows: DataFrame) -> list[date | None]:
-    """The distinct values of ``day``. The calendar keeps this list short."""
-    return [row.day for row in rows.select("day").distinct().collect()]
-
-
-def on_days(rows: DataFrame, days: Sequence[date | None]) -> DataFrame:
-    """The rows of these days. On a stored table, no other day's files are opened."""
-    listed = F.col("day").isin([day for day in days if day is not None])
-    return rows.where(listed | F.col("day").isNull() if None in days else listed)
-
-
 def merge_into(
     table: Table,
     changes: DataFrame,
@@ -40,7 +27,7 @@ def merge_into(
     if not table.exists():
         stored = empty_rows(changes.sparkSession, changes.schema)
     else:
-        stored = on_days(table.read(), days_in(changes)) if by_day else table.read()
+        stored = table.read(_days_in(changes) if by_day else None)
     mode = "replace_days" if by_day else "replace"
     table.write(combine(stored, changes), mode, batch=batch, sort_by=sort_by)
 
@@ -52,3 +39,8 @@ def upsert_into(table: Table, changes: DataFrame, keys: Sequence[str], batch: Ba
         return fresh.unionByName(stored.join(fresh, list(keys), "left_anti"))
 
     merge_into(table, changes, swap, batch)
+
+
+def _days_in(rows: DataFrame) -> list[str | None]:
+    """The distinct values of ``day``. The calendar keeps this list short."""
+    return [day for (day,) in rows.selectExpr("string(day)").distinct().collect()]

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orelens.functions.clock import day_of, minutes, period_start
 from orelens.functions.measures import (
     MACHINE,
+    MACHINE_DAY,
     RATES,
     READING_KEY,
     has_key,
@@ -26,8 +27,6 @@ ROLLING_ENERGY_TABLE = "live_rolling_energy"
 SLIDING_ENERGY_TABLE = "live_sliding_energy"
 EQUIPMENT_STATE_TABLE = "live_equipment_state"
 
-_MACHINE_DAY = ("day", "equipment_id")
-
 
 def start_daily_kpis(
     readings: DataFrame, benchmarks: DataFrame, store: Store, every: str | None = None
@@ -36,7 +35,7 @@ def start_daily_kpis(
 
     def publish(days: DataFrame, batch: Batch) -> None:
         judged = judge_against_targets(materialize(days), benchmarks)
-        upsert_into(store.table(DAILY_KPIS_TABLE), judged, _MACHINE_DAY, batch)
+        upsert_into(store.table(DAILY_KPIS_TABLE), judged, MACHINE_DAY, batch)
 
     return start_stream(machine_days(readings), store, DAILY_KPIS_TABLE, publish, every)
 
@@ -54,7 +53,7 @@ def start_rolling_energy(
     """
 
     def extend(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return _rolling_state(new.unionByName(stored).select(*_MACHINE_DAY, F.inline("last_rows")))
+        return _rolling_state(new.unionByName(stored).select(*MACHINE_DAY, F.inline("last_rows")))
 
     def publish(rows: DataFrame, batch: Batch) -> None:
         merge_into(store.table(ROLLING_ENERGY_TABLE), _rolling_state(rows), extend, batch)
@@ -140,13 +139,13 @@ def read_equipment_state(
 def _rolling_state(rows: DataFrame) -> DataFrame:
     """One row per machine and day. Spark cuts each task's rows to twelve before the shuffle."""
     reading = ("reading_ts", *RATES)
-    newest_first = Window.partitionBy(*_MACHINE_DAY).orderBy(*map(F.desc, reading))
+    newest_first = Window.partitionBy(*MACHINE_DAY).orderBy(*map(F.desc, reading))
     enough = F.least(*map(F.count, RATES)) >= DASHBOARD_MIN_VALUES
     ratio = specific_energy(F.sum("power_kw"), F.sum("throughput_tph"))
     return (
         rows.withColumn("age", F.row_number().over(newest_first))
         .where(F.col("age") <= ROLLING_ROWS)
-        .groupBy(*_MACHINE_DAY)
+        .groupBy(*MACHINE_DAY)
         .agg(
             F.max("reading_ts").alias("last_ts"),
             F.count("*").alias("samples"),

@@ -36,10 +36,14 @@ SENSITIVE_TO_SIZE = [
     downtime.status_downtime_agreement,
     downtime.status_runs,
     quality.audit_downtime,
+    quality.cadence_gaps,
+    quality.cleaned_kpi_comparison,
     quality.mark_duplicates,
+    quality.quality_scorecard,
     quality.stuck_sensors,
     series.dashboard_timeseries,
     series.fetch_timeseries,
+    series.resample_five_minutes,
     series.rolling_hour_energy,
     series.time_weighted_totals,
 ]

@@ -13,10 +13,10 @@ from tests.plant import DAY, benchmark, frame, reading
 def test_a_daily_query_reads_one_day_and_only_the_columns_it_needs(spark, store):
     store.write(TELEMETRY, frame(spark, [reading(0), reading(1440)]))
     store.write(BENCHMARKS, frame(spark, [benchmark()], BENCHMARKS))
-    plan = plan_of(kpis.daily_kpis(spark, store.location, DAY), "formatted")
-    (pruning,) = (line for line in plan.splitlines() if line.startswith("PartitionFilters"))
-    assert f"= {DAY}" in pruning
-    assert "temperature_c" not in plan
+    table = kpis.daily_kpis(spark, store.location, DAY)
+    (file,) = (file for file in table.inputFiles() if TELEMETRY.name in file)
+    assert f"/day={DAY}/" in file
+    assert "temperature_c" not in plan_of(table, "formatted")
 
 
 def test_a_machine_lookup_is_pushed_into_the_scan(spark, awkward_plant):
@@ -36,7 +36,11 @@ def test_all_range_rules_share_one_scan_and_no_shuffle(spark, awkward_plant):
         downtime.equipment_reliability,
         downtime.status_downtime_agreement,
         downtime.status_runs,
+        quality.cadence_gaps,
+        quality.cleaned_kpi_comparison,
+        quality.quality_scorecard,
         quality.stuck_sensors,
+        series.resample_five_minutes,
         series.rolling_hour_energy,
         series.time_weighted_totals,
     ],

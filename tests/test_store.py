@@ -47,6 +47,8 @@ def test_a_day_is_read_alone_and_an_invalid_one_is_empty(filled):
     assert machines(filled, DAY) == ["A"]
     assert machines(filled, str(DAY + timedelta(days=1))) == ["B"]
     assert machines(filled, "junk") == machines(filled, "") == machines(filled, "2024-02-30") == []
+    chosen = filled.table(TELEMETRY.name).read([DAY, None])
+    assert sorted(chosen.select("equipment_id", "day").collect()) == [("A", DAY), ("C", None)]
 
 
 def test_missing_tables_are_created_and_others_left_alone(filled):
