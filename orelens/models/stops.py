@@ -64,7 +64,7 @@ def suggest_reasons(
 def _departures(observed: str, history: WindowSpec) -> dict[str, Column]:
     """Scores of the ``<observed><sensor>`` columns against the ``<sensor>`` columns in history.
 
-    Power is judged by what is left of it once throughput is allowed for.
+    Power is scored by what is left of it once throughput is allowed for.
     """
     offsets = {s: F.col(f"{observed}{s}") - F.avg(s).over(history) for s in SENSORS}
     variances = {s: F.var_pop(s).over(history) for s in SENSORS}

@@ -93,28 +93,26 @@ def _find_parents(stops: DataFrame) -> DataFrame:
 def _follow_to_roots(parents: DataFrame) -> DataFrame:
     """Pointer doubling: each pass swaps a stop's ancestor for that ancestor's ancestor.
 
-    A chain of n links takes about log2(n) passes, and stops that have reached their root sit out.
+    A chain of n links takes about log2(n) passes. Most stops are roots, and those take no part.
     """
-    has_parent = F.col("parent").isNotNull()
-    links = materialize(
-        parents.select(
+    stops = materialize(
+        parents.selectExpr(
             "stop",
             "area",
-            F.coalesce("parent", "stop").alias("ancestor"),
-            has_parent.cast("int").alias("depth"),
-            (~has_parent).alias("at_root"),
+            "coalesce(parent, stop) AS ancestor",
+            "int(parent IS NOT NULL) AS depth",
+            "parent IS NULL AS at_root",
         )
     )
-    while not (climbing := links.where(~F.col("at_root"))).isEmpty():
-        ahead = links.select(
-            F.col("stop").alias("ancestor"), F.struct("ancestor", "depth", "at_root").alias("next")
-        )
-        climbed = climbing.join(ahead, "ancestor").select(
+    links = stops.where("NOT at_root")
+    while not (climbing := links.where("NOT at_root")).isEmpty():
+        ahead = links.selectExpr("stop AS via", "struct(ancestor, depth, at_root) AS next")
+        climbed = climbing.join(ahead, F.expr("ancestor = via"), "left").selectExpr(
             "stop",
             "area",
-            "next.ancestor",
-            (F.col("depth") + F.col("next.depth")).alias("depth"),
-            "next.at_root",
+            "coalesce(next.ancestor, ancestor) AS ancestor",
+            "depth + coalesce(next.depth, 0) AS depth",
+            "coalesce(next.at_root, true) AS at_root",
         )
         links = materialize(links.where("at_root").unionByName(climbed))
-    return links
+    return stops.where("at_root").unionByName(links)

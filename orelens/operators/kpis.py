@@ -95,7 +95,7 @@ def target_flags() -> list[Column]:
     ]
 
 
-def judge_against_targets(
+def compare_with_targets(
     days: DataFrame, benchmarks: DataFrame, keep_unbenchmarked: bool = False
 ) -> DataFrame:
     """Turn rows of ``machine_days`` into the daily KPI table."""
@@ -120,7 +120,7 @@ def daily_kpis(
     readings: DataFrame, benchmarks: DataFrame, keep_unbenchmarked: bool = False
 ) -> DataFrame:
     """Each machine's daily figures and whether they meet its two thresholds."""
-    return judge_against_targets(machine_days(readings), benchmarks, keep_unbenchmarked)
+    return compare_with_targets(machine_days(readings), benchmarks, keep_unbenchmarked)
 
 
 def equipment_kpis(readings: DataFrame, equipment: DataFrame, benchmarks: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def cleaned_kpi_comparison(readings: DataFrame) -> DataFrame:
     )
 
 
-def judge_readings(readings: DataFrame, equipment: DataFrame) -> DataFrame:
+def assign_verdicts(readings: DataFrame, equipment: DataFrame) -> DataFrame:
     """Every reading with the first ``verdict`` that applies to it.
 
     These are missing_key, unknown_equipment, out_of_range, superseded and clean. Of the valid

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from orelens.functions.clock import Day, utc_now
 from orelens.functions.measures import MACHINE, READING_KEY
 from orelens.operators import audits
-from orelens.operators.quality import judge_readings
+from orelens.operators.quality import assign_verdicts
 from orelens.plans.concurrently import run_concurrently
 from orelens.scratch import materialize, materialize_large
 from orelens.sources.schemas import (
@@ -99,11 +99,11 @@ def telemetry_quarantine(
     Returns both tables together, each row with its verdict.
     """
     source, target = Store(spark, location), Store.for_output(spark, output, "quarantine")
-    judged = judge_readings(source.read(TELEMETRY), source.read(EQUIPMENT))
-    judged = with_day(materialize_large(judged), TELEMETRY)
+    verdicts = assign_verdicts(source.read(TELEMETRY), source.read(EQUIPMENT))
+    verdicts = with_day(materialize_large(verdicts), TELEMETRY)
     is_clean = F.col("verdict") == "clean"
     clean, quarantine = target.table(CLEAN_TABLE), target.table(QUARANTINE_TABLE)
-    parts = {clean: judged.where(is_clean).drop("verdict"), quarantine: judged.where(~is_clean)}
+    parts = {clean: verdicts.where(is_clean).drop("verdict"), quarantine: verdicts.where(~is_clean)}
     run_concurrently(
         spark,
         (partial(table.write, rows, sort_by=TELEMETRY.sort_order) for table, rows in parts.items()),

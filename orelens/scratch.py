@@ -5,6 +5,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orelens.sources.files import SharedPath
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -21,9 +23,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def materialize_large(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but as Parquet: slower to start, a fraction of the size, and columnar."""
-    folder = scratch_folder(rows.sparkSession, "rows")
+    spark = rows.sparkSession
+    folder = str(SharedPath(spark, _shared_folder(spark)).folder_until_exit() / "rows")
     rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -67,6 +67,13 @@ class SharedPath:
         )
         context.rename(self._path, target._path, options)
 
+    def folder_until_exit(self) -> SharedPath:
+        """A new folder inside this one, which is removed when the application ends."""
+        folder = self / f"temporary-{uuid4().hex}"
+        self._file_system.mkdirs(folder._path)
+        self._file_system.deleteOnExit(folder._path)
+        return folder
+
     @contextmanager
     def staging_folder(self) -> Iterator[SharedPath]:
         """A new hidden folder inside this one, which is removed again after use."""

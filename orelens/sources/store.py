@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Literal, NamedTuple, get_args
 from uuid import uuid4
@@ -60,6 +60,8 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Version:
+    """The content of a version file. Number 0 stands for a table that does not exist yet."""
+
     number: int = 0
     schema: dict = field(default_factory=lambda: T.StructType().jsonValue())
     folders: Sequence[str] = ()
@@ -118,6 +120,8 @@ class Table:
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
+        if mode == "replace_days" and "day" not in rows.columns:
+            raise ValueError("only rows with a day can replace days")
         if batch is not None and self.has(batch):
             return self._scan([], rows.schema)
         if mode == "fail" and self.exists():
@@ -132,10 +136,17 @@ class Table:
         return written
 
     def unused_folders(self) -> list[str]:
-        """Write folders that this version does not use, for a retention job to clear."""
-        used = {folder.partition("/")[0] for folder in self.version.folders}
-        writes = self._data.names(_WRITE_COLUMN)
-        return [f"{self._data}/{name}" for name in writes if name not in used]
+        """Folders that this version does not use, for a retention job to clear."""
+        used = set(self.version.folders)
+        partly_used = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for write in self._data.names(_WRITE_COLUMN):
+            if write in partly_used:
+                days = (f"{write}/{day}" for day in (self._data / write).names("day="))
+                unused += [day for day in days if day not in used]
+            else:
+                unused.append(write)
+        return [f"{self._data}/{folder}" for folder in unused]
 
     def _write_files(self, rows: DataFrame, sort_by: Sequence[str]) -> list[str]:
         folder = f"{_WRITE_COLUMN}=w{uuid4().hex}"
@@ -166,7 +177,9 @@ class Table:
 
     def _publish(self, schema: T.StructType, folders: Sequence[str], batch: Batch | None) -> None:
         """Raises ``FileExistsError`` if another writer has published since this one last looked."""
-        batches = {**self.version.batches, **dict([batch] if batch else [])}
+        batches = dict(self.version.batches)
+        if batch is not None:
+            batches[batch.source] = batch.number
         version = Version(self.version.number + 1, schema.jsonValue(), folders, batches)
         (self._versions / f"{version.number:010d}.json").create(json.dumps(asdict(version)))
         self.version = version

@@ -15,7 +15,7 @@ from orelens.functions.measures import (
     specific_energy,
 )
 from orelens.functions.numbers import finite, holds
-from orelens.operators.kpis import judge_against_targets, machine_days
+from orelens.operators.kpis import compare_with_targets, machine_days
 from orelens.operators.series import DASHBOARD_MIN_VALUES, ROLLING_ROWS
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
@@ -34,8 +34,8 @@ def start_daily_kpis(
     """Keep the daily KPI table current. A late reading corrects its own, earlier day."""
 
     def publish(days: DataFrame, batch: Batch) -> None:
-        judged = judge_against_targets(materialize(days), benchmarks)
-        upsert_into(store.table(DAILY_KPIS_TABLE), judged, MACHINE_DAY, batch)
+        table_rows = compare_with_targets(materialize(days), benchmarks)
+        upsert_into(store.table(DAILY_KPIS_TABLE), table_rows, MACHINE_DAY, batch)
 
     return start_stream(machine_days(readings), store, DAILY_KPIS_TABLE, publish, every)
 

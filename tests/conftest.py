@@ -17,9 +17,12 @@ def spark():
         # A zone with daylight saving shows up any step that leaves the plant's zone-less clock.
         "spark.sql.session.timeZone": "America/Denver",
         "spark.driver.memory": "4g",
-        # The tests run thousands of tiny jobs, which the JVM's quick compiler serves best.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.artifact.isolation.enabled": "false",
+        # Spark keeps the plans and stages of recent queries in memory even without its web page.
+        "spark.sql.ui.retainedExecutions": "10",
+        "spark.ui.retainedJobs": "10",
+        "spark.ui.retainedStages": "10",
+        "spark.sql.ui.explainMode": "simple",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

@@ -82,6 +82,15 @@ def test_a_reader_keeps_its_rows_while_the_table_is_replaced(spark, filled):
     assert all(unused in file for file in before.inputFiles())
 
 
+def test_only_the_replaced_day_becomes_unused(spark, filled):
+    filled.write(TELEMETRY, frame(spark, [reading(5, "N")]), "replace_days")
+    (unused,) = filled.table(TELEMETRY.name).unused_folders()
+    assert unused.endswith(f"/day={DAY}")
+    assert not any(unused in file for file in filled.read(TELEMETRY).inputFiles())
+    with pytest.raises(ValueError, match="with a day"):
+        filled.table("undated").write(spark.range(1), "replace_days")
+
+
 def test_a_writer_with_a_stale_view_cannot_undo_another(spark, filled):
     stale = filled.table(TELEMETRY.name)
     filled.write(TELEMETRY, frame(spark, [reading(5, "N")]), "append")
