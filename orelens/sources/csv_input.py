@@ -132,12 +132,13 @@ class CsvInbox:
 
     def _misfits(self, spec: TableSpec) -> DataFrame:
         def tally(name: str, header: str) -> Column:
-            records, present = F.count("*"), F.count(unless_missing(name))
+            field = unless_missing(name)
+            records, present = F.count("*"), F.count(field)
             return F.struct(
                 F.lit(header).alias("column_name"),
                 records.alias("records"),
                 (records - present).alias("missing"),
-                (present - F.count(parse_as(name, spec.columns[name]))).alias("misfits"),
+                (present - F.count(parse_as(field, spec.columns[name]))).alias("misfits"),
             )
 
         tallies = F.array(*(tally(name, header) for name, header in spec.csv_headers.items()))

@@ -133,10 +133,15 @@ def test_the_report_tells_missing_values_from_misfits(spark, tmp_path):
     files = {
         "a/power_prices.csv": 'date,usd_per_mwh\n2024-03-10,"41,7"\nsoon,NA\n2024-03-11\n',
         "b/power_prices.csv": "usd_per_mwh\n-900\n",
+        "b/equipment_metadata.csv": 'equipment_id,area,nameplate_tph\n"N/A",ERR,1.5\n',
     }
     report = CsvInbox.open(spark, write_files(tmp_path, files)).misfit_report().collect()
     assert len(report) == 27
     assert sorted(row for row in report if any(row[2:])) == [
+        ("dim_equipment", "area", 1, 0, 0),
+        ("dim_equipment", "commissioned_date", 1, 1, 0),
+        ("dim_equipment", "equipment_id", 1, 1, 0),
+        ("dim_equipment", "nameplate_tph", 1, 0, 1),
         ("fact_power_price", "date", 4, 1, 1),
         ("fact_power_price", "usd_per_mwh", 4, 2, 1),
     ]
