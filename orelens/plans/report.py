@@ -53,14 +53,13 @@ def daily_report(
     The list defaults to the register. A rerun replaces the series of the days that it covers.
     """
     source, target = Store(spark, location), Store.for_output(spark, output, "report")
-    readings = only_machines(source.read(TELEMETRY, day), machines)
-    if machines is None:
-        readings = only_registered(readings, source.read(EQUIPMENT))
 
     def write_series() -> DataFrame:
+        rows = series.report_series(only_machines(source.read(TELEMETRY, day), machines))
+        if machines is None:
+            rows = only_registered(rows, source.read(EQUIPMENT))
         order = ["equipment_id", *series.SERIES_ORDER]
-        table = target.table(SERIES_TABLE)
-        return table.write(series.report_series(readings), _rerun_mode(day), sort_by=order)
+        return target.table(SERIES_TABLE).write(rows, _rerun_mode(day), sort_by=order)
 
     export_summary = partial(daily_summary, spark, location, target.location, day)
     written, _ = run_concurrently(spark, [write_series, export_summary])

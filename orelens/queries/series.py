@@ -29,7 +29,8 @@ def dashboard_timeseries(
     """The dashboard's series for every registered machine and day, or for the chosen ones."""
     store = Store(spark, location)
     readings = only_machine(store.read(TELEMETRY, day), machine)
-    return series.dashboard_series(only_registered(readings, store.read(EQUIPMENT)))
+    # The join drops few rows, and ahead of the window it would also run to size the groups.
+    return only_registered(series.dashboard_series(readings), store.read(EQUIPMENT))
 
 
 def rolling_hour_energy(spark: SparkSession, location: str) -> DataFrame:
