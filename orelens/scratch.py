@@ -1,35 +1,50 @@
 """Working space in the cluster's shared checkpoint folder, which outlives any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orelens.session import temporary_settings
 from orelens.sources.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once rows are written, nothing needs the shuffles that made them, so their disk space is freed.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
-    return f"{_shared_folder(spark).rstrip('/')}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, with its scheme."""
+    return str(shared_folder(spark) / f"{purpose}-{uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows now, keep them in the shared folder and cut their lineage."""
-    _shared_folder(rows.sparkSession)
+    shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
 def materialize_large(rows: DataFrame) -> DataFrame:
     """As ``materialize``, but as Parquet: slower to start, a fraction of the size, and columnar."""
-    spark = rows.sparkSession
-    folder = str(SharedPath(spark, _shared_folder(spark)).folder_until_exit() / "rows")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _written(rows, shared_folder(rows.sparkSession).folder_until_exit())
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Gives a function like ``materialize_large`` whose tables last only for the ``with`` block."""
+
+    def store(rows: DataFrame) -> DataFrame:
+        with temporary_settings(spark, _FREE_SHUFFLES):
+            return _written(rows, folder)
 
+    with shared_folder(spark).staging_folder() as folder:
+        yield store
 
-def _shared_folder(spark: SparkSession) -> str:
+
+def shared_folder(spark: SparkSession) -> SharedPath:
     """The session's checkpoint folder. Only a single-machine session may do without one."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
@@ -40,4 +55,10 @@ def _shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="orelens-")
     if in_use is None:
         context.setCheckpointDir(folder)
-    return folder
+    return SharedPath(spark, folder).qualified()
+
+
+def _written(rows: DataFrame, parent: SharedPath) -> DataFrame:
+    folder = f"{parent}/rows-{uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -24,6 +24,10 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text}/{name}")
 
+    def qualified(self) -> SharedPath:
+        """This path with its scheme and host, so that it means the same to readers beside Spark."""
+        return SharedPath(self._spark, self._file_system.makeQualified(self._path).toString())
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
@@ -46,11 +50,11 @@ class SharedPath:
         with closing(self._file_system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def create(self, text: str) -> None:
+    def create(self, content: str | bytes) -> None:
         """Make a new file that appears whole or not at all."""
         draft = SharedPath(self._spark, f"{self._text.rpartition('/')[0]}/.{uuid4().hex}")
         with closing(self._file_system.create(draft._path, False)) as stream:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         if self.exists() or not self._file_system.rename(draft._path, self._path):
             raise FileExistsError(self._text)
 
