@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,46 +21,69 @@ DEFAULT_MAX_GROUP_ROWS = 250_000
 
 # Sizes are estimated from about this many rows per full group, which is right to a few percent.
 _PROBES_PER_GROUP = 1_000
-# A group that is not among this many largest holds a negligible share of the table.
-_MOST_LARGE_GROUPS = 20_000
 _BYTES_PER_FIELD = 16
 
 
+class _Measured:
+    """Entries that are computed once, and then measured against the broadcast threshold."""
+
+    def __init__(self, entries: DataFrame, keys: Sequence[str]):
+        self.entries = materialize(entries)
+        self._keys = keys
+        size = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in entries.schema)
+        self.count, total = self.entries.selectExpr("count(*)", f"sum({size})").first()
+        threshold = entries.sparkSession._jconf.autoBroadcastJoinThreshold()
+        self._fits_broadcast = not self.count or total <= threshold
+
+
+class LargeGroupLookup(_Measured):
+    """Entries for keys that each have very many rows.
+
+    Within ``spark.sql.autoBroadcastJoinThreshold`` they are broadcast. Beyond that each entry is
+    copied once per salt, and a key's rows take their salt from the task that they come from.
+    """
+
+    def join_onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """The rows with their entry's columns. Keys must have the same types; nulls match."""
+        if self._fits_broadcast:
+            return _join(rows, F.broadcast(self.entries), self._keys, how)
+        spark = rows.sparkSession
+        # Copying an entry more often than its group has rows would cost more than it spreads.
+        salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _max_group_rows(spark))
+        copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(salts))))
+        salted = rows.withColumn("_salt", F.spark_partition_id() % salts + 1)
+        return _join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
+
+
 @dataclass(frozen=True)
 class LargeGroups:
-    """The groups that are too large for one task, known by the hashes of their keys."""
+    """The groups that are too large for one task, known by a table of the hashes of their keys."""
 
     keys: Sequence[str]
-    hashes: Sequence[int]
+    hashes: LargeGroupLookup
 
     def __bool__(self) -> bool:
-        return bool(self.hashes)
+        return self.hashes.count > 0
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary groups and those of the large ones."""
         if not self:
             return rows, rows.limit(0)
-        is_large = F.expr(f"_group IN ({', '.join(map(str, self.hashes))})")
         hashed = rows.withColumn("_group", _key_hash(self.keys))
-        return hashed.where(~is_large).drop("_group"), hashed.where(is_large).drop("_group")
+        ordinary, large = (self.hashes.join_onto(hashed, how) for how in ("anti", "semi"))
+        return ordinary.drop("_group"), large.drop("_group")
 
 
 def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
-    """Run a job over the key columns to find the groups above ``spark.orelens.maxGroupRows``.
+    """Run a job over the key columns to find all groups above ``spark.orelens.maxGroupRows``.
 
     The sizes are estimates. They only decide which of two exact methods a group goes through.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = _max_group_rows(rows.sparkSession)
     probes_at_limit = min(limit, _PROBES_PER_GROUP)
-    largest = (
-        rows.sample(probes_at_limit / limit, seed=0)
-        .groupBy(_key_hash(keys).alias("hash"))
-        .count()
-        .where(F.col("count") > probes_at_limit)
-        .orderBy(F.desc("count"))
-        .take(_MOST_LARGE_GROUPS)
-    )
-    return LargeGroups(keys, [group["hash"] for group in largest])
+    sizes = rows.sample(probes_at_limit / limit, seed=0).groupBy(_key_hash(keys).alias("_group"))
+    large = sizes.count().where(F.col("count") > probes_at_limit).select("_group")
+    return LargeGroups(keys, LargeGroupLookup(large, ["_group"]))
 
 
 def shuffled_once(
@@ -77,36 +100,27 @@ def shuffled_once(
     return result.unionByName(steps(large_rows)) if large else result
 
 
-class Lookup:
-    """A table with one row per key, ready to be joined onto many rows per key.
+class Lookup(_Measured):
+    """A table with a row, or a few, per key, ready to be joined onto many rows per key.
 
-    It is computed once and measured. Within ``spark.sql.autoBroadcastJoinThreshold`` it is
-    broadcast. Beyond that a join shuffles, except for the large groups: their rows stay where they
-    are and receive their few lookup rows by broadcast.
+    Within ``spark.sql.autoBroadcastJoinThreshold`` it is broadcast. Beyond that a join shuffles,
+    except for the large groups, which receive their entries through a ``LargeGroupLookup``.
     """
 
-    def __init__(self, entries: DataFrame, keys: Sequence[str]):
-        self.entries = materialize(entries)
-        self._keys = keys
-        self._fits_broadcast = _fits_broadcast(self.entries)
+    def join_onto(self, rows: DataFrame, how: str = "inner", strategy: str = "merge") -> DataFrame:
+        """The rows with their entry's columns. Keys must have the same types; nulls match.
 
-    def join_onto(self, rows: DataFrame, how: str = "inner") -> DataFrame:
-        """The rows with their entry's columns. Keys must have the same types; nulls match."""
+        ``strategy`` is the hint for the part that shuffles: ``merge`` or ``shuffle_hash``.
+        """
         if self._fits_broadcast:
-            return self._join(rows, F.broadcast(self.entries), how)
+            return _join(rows, F.broadcast(self.entries), self._keys, how)
         large = find_large_groups(rows, self._keys)
-        if not large:
-            return self._join(rows, self.entries, how)
         ordinary_rows, large_rows = large.split(rows)
-        ordinary_entries, large_entries = large.split(self.entries)
-        return self._join(ordinary_rows, ordinary_entries, how).unionByName(
-            self._join(large_rows, F.broadcast(large_entries), how)
-        )
-
-    def _join(self, rows: DataFrame, entries: DataFrame, how: str) -> DataFrame:
-        aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(self._keys)}
-        same = reduce(and_, (named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
-        return rows.join(entries.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+        joined = _join(ordinary_rows, self.entries.hint(strategy), self._keys, how)
+        if not large:
+            return joined
+        _, large_entries = large.split(self.entries)
+        return joined.union(LargeGroupLookup(large_entries, self._keys).join_onto(large_rows, how))
 
 
 def join_lookup(
@@ -116,16 +130,18 @@ def join_lookup(
     return Lookup(entries, keys).join_onto(rows, how)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(named, keys)) if keys else F.lit(0)
+def _join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
+    same = reduce(and_, (named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
+    return rows.join(entries.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+
 
+def _max_group_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
-def _fits_broadcast(lookup: DataFrame) -> bool:
-    threshold = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
-    if threshold < 0:
-        return False
-    size = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in lookup.schema)
-    return lookup.selectExpr(f"coalesce(sum({size}), 0)").first()[0] <= threshold
+
+def _key_hash(keys: Sequence[str]) -> Column:
+    return F.xxhash64(*map(named, keys)) if keys else F.lit(0)
 
 
 def _bytes_of(column: str, kind: T.DataType) -> str:
