@@ -42,7 +42,9 @@ def map_batches(
             arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
-    return rows.mapInArrow(run, struct)
+    # PySpark would read a dot in a column's name as a path.
+    names = (name if name.isidentifier() else f"column {n}" for n, name in enumerate(rows.columns))
+    return rows.toDF(*names).mapInArrow(run, struct)
 
 
 def map_rows(
