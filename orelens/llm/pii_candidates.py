@@ -67,7 +67,7 @@ GENERATORS = (
     ),
     Generator(
         "local_phone",
-        r"(?<![\w+.-])\(?[0-9]{2,5}+\)?(?:[ ./-]?[0-9]){6,10}+(?!\w)",
+        r"(?<![\w+.-])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){6,10}+(?!\w)",
         "has_digit",
     ),
     Generator("national_id", r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])", "has_digit"),
