@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orelens.functions.measures import CONDITION_SENSORS, is_running
 from orelens.functions.numbers import holds, varies
 from orelens.operators.selection import sensor_values
-from orelens.operators.skew import find_large_groups
+from orelens.operators.skew import LargeGroupLookup, find_large_groups
 from orelens.scratch import materialize, materialize_large
 
 _GROUP = ["equipment_id", "sensor"]
@@ -70,7 +70,7 @@ def _clip_in_tasks(histograms: DataFrame, sigmas: float, max_rounds: int) -> Dat
 
 
 def _clip_in_passes(histograms: DataFrame, sigmas: float, max_rounds: int) -> DataFrame:
-    """The state has one row per large group. Their number is bounded, so it is broadcast."""
+    """The state has one row per large group, and each pass joins it onto the histograms."""
     value, mean, copies = F.col("value"), F.col("baseline_mean"), F.col("copies")
     allowed = sigmas * F.col("baseline_std")
 
@@ -93,14 +93,15 @@ def _clip_in_passes(histograms: DataFrame, sigmas: float, max_rounds: int) -> Da
         F.percentile_approx(value, 0.5, 100).alias("centre"),
         F.lit(0).alias("rounds"),
     )
-    state = materialize(describe(histograms.join(F.broadcast(start), _GROUP)))
+    state = materialize(describe(LargeGroupLookup(start, _GROUP).join_onto(histograms)))
     farthest = F.greatest(F.col("greatest") - mean, mean - F.col("least"))
     has_outliers = holds((F.col("least") < F.col("greatest")) & (farthest > allowed))
     stays = value.between(F.col("least"), F.col("greatest")) & (F.abs(value - mean) <= allowed)
     for _ in range(max_rounds):
-        unsettled = state.where(has_outliers).withColumn("rounds", F.col("rounds") + 1)
-        if unsettled.isEmpty():
+        advanced = state.where(has_outliers).withColumn("rounds", F.col("rounds") + 1)
+        unsettled = LargeGroupLookup(advanced, _GROUP)
+        if not unsettled.count:
             break
-        clipped = describe(histograms.join(F.broadcast(unsettled), _GROUP).where(stays))
+        clipped = describe(unsettled.join_onto(histograms).where(stays))
         state = materialize(state.where(~has_outliers).unionByName(clipped))
     return state

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orelens.functions.measures import MACHINE
 from orelens.models.power import load_points
 from orelens.operators.skew import join_lookup
+from orelens.scratch import materialize_large
 
 # Relative throughputs at which the first guess passes from one mode to the next.
 FIRST_CUTS = (0.3, 0.85)
@@ -21,10 +22,11 @@ def operating_modes(
     """Every running reading, relative to its machine's means, with its mode from 1 upwards.
 
     This is k-means. It starts from cuts that an operator would draw and not from random points,
-    so the result is repeatable and never worse than those cuts. Each pass is one aggregate that
-    returns a row per mode. It ends when a pass would move at most ``settled_share`` of the rows.
+    so the result is repeatable and never worse than those cuts. The points are stored once, and
+    each pass is one aggregate over them that returns a row per mode. It ends when a pass would
+    move at most ``settled_share`` of the rows.
     """
-    points = _relative_points(readings, min_rows)
+    points = materialize_large(_relative_points(readings, min_rows))
     wanted = len(FIRST_CUTS) + 1
     label = sum((F.col("relative_tph") >= cut).cast("int") for cut in FIRST_CUTS)
     centres, _ = _regroup(points, label, label)

@@ -15,7 +15,7 @@ from orelens.functions.measures import (
     valid,
 )
 from orelens.functions.numbers import clamp, varies
-from orelens.operators.skew import find_large_groups, join_lookup
+from orelens.operators.skew import LargeGroupLookup, find_large_groups, join_lookup
 from orelens.scratch import materialize, materialize_large
 
 HUBER_KW = 20.0
@@ -155,41 +155,45 @@ def _reweight_in_tasks(points: DataFrame, min_rows: int, huber_kw: float) -> Dat
 
 
 def _reweight_in_passes(points: DataFrame, min_rows: int, huber_kw: float) -> DataFrame:
-    """The state has one row per large machine. Their number is bounded, so it is broadcast."""
-    distinct = materialize_large(points.groupBy(*points.columns).agg(F.count("*").alias("copies")))
-    tph, kw = F.col("throughput_tph") - F.col("mean_tph"), F.col("power_kw")
-    miss = F.abs(kw - line_kw())
-    within = F.least(miss, F.lit(huber_kw))
-    loss = within * (miss - within / 2)
-    weight = F.col("copies") * huber_kw / F.greatest(miss, F.lit(huber_kw))
-
-    def weighted(value: Column) -> Column:
-        return F.sum(weight * value) / F.sum(weight)
-
-    slope = F.try_divide(
-        weighted(tph * kw) - weighted(tph) * weighted(kw), weighted(tph * tph) - weighted(tph) ** 2
-    )
-    measured = [
-        (F.sum(F.col("copies") * loss) / F.sum("copies")).alias("mean_loss"),
-        (weighted(kw) - slope * (weighted(tph) + F.col("mean_tph"))).alias("next_idle"),
-        slope.alias("next_slope"),
-    ]
-    next_line = {
-        "idle_kw": F.col("next_idle"),
-        "kw_per_tph": F.col("next_slope"),
-        "previous_loss": F.col("mean_loss"),
-    }
-    improving = F.col("previous_loss") - F.col("mean_loss") > _SETTLED * F.col("mean_loss")
-    improving = improving & F.col("next_slope").isNotNull()
-    carried = [*MACHINE, "samples", "mean_tph", *next_line]
+    """Each pass measures two proposed lines per machine and goes on from the better one.
 
-    def measure(lines: DataFrame) -> DataFrame:
-        joined = distinct.join(F.broadcast(lines.select(*carried)), "equipment_id")
-        return joined.groupBy(*carried).agg(*measured)
+    Reweighting always lowers the loss, but slowly. Newton's step may overshoot at first, and lands
+    on the optimum as soon as the same points stay within the Huber bound.
+    """
+    distinct = materialize_large(points.groupBy(*points.columns).agg(F.count("*").alias("copies")))
+    tph, residual = F.col("throughput_tph") - F.col("mean_tph"), F.col("power_kw") - line_kw()
+    pull = clamp(residual, -huber_kw, huber_kw)
+
+    def total(value: Column) -> Column:
+        return F.sum(F.col("copies") * value)
+
+    def proposal(weight: Column) -> Column:
+        centre = F.try_divide(total(weight * tph), total(weight))
+        spread = total(weight * tph * tph) - centre * total(weight * tph)
+        tilt = F.try_divide(total(pull * tph) - centre * total(pull), spread)
+        lift = F.try_divide(total(pull), total(weight)) - tilt * (centre + F.col("mean_tph"))
+        idle, slope = F.col("idle_kw") + lift, F.col("kw_per_tph") + tilt
+        return F.struct(idle.alias("idle_kw"), slope.alias("kw_per_tph"))
+
+    reweighted = proposal(huber_kw / F.greatest(F.abs(residual), F.lit(huber_kw)))
+    newton = proposal((F.abs(residual) <= huber_kw).cast("double"))
+    carried = [*MACHINE, "samples", "mean_tph", "previous_loss"]
+
+    def measure(lines: LargeGroupLookup) -> DataFrame:
+        loss = (total(pull * (residual - pull / 2)) / F.sum("copies")).alias("mean_loss")
+        line = F.struct(loss, "idle_kw", "kw_per_tph", F.array(reweighted, newton).alias("next"))
+        each = lines.join_onto(distinct).groupBy(*carried, "idle_kw", "kw_per_tph")
+        best = each.agg(line.alias("line")).groupBy(*carried).agg(F.min("line").alias("line"))
+        return best.select(*carried, "line.*")
 
     start = _least_squares(points, min_rows).where("has_slope")
-    state = materialize(measure(start.withColumn("previous_loss", F.lit(np.inf))))
-    while not (unsettled := state.where(improving)).isEmpty():
-        improved = measure(unsettled.withColumns(next_line))
-        state = materialize(state.where(~improving).unionByName(improved))
-    return state
+    lines = LargeGroupLookup(start.withColumn("previous_loss", F.lit(np.inf)), MACHINE)
+    state = materialize(measure(lines))
+    improving = F.col("previous_loss") - F.col("mean_loss") > _SETTLED * F.col("mean_loss")
+    improving = improving & F.col("next")[0]["kw_per_tph"].isNotNull()
+    while True:
+        unsettled = state.where(improving).withColumn("previous_loss", F.col("mean_loss"))
+        lines = LargeGroupLookup(unsettled.select(*carried, F.inline("next")).dropna(), MACHINE)
+        if not lines.count:
+            return state
+        state = materialize(state.where(~improving).unionByName(measure(lines)))

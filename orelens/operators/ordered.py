@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orelens.functions.numbers import ColumnLike
-from orelens.operators.skew import find_large_groups
+from orelens.operators.skew import LargeGroupLookup, find_large_groups
 from orelens.scratch import materialize_large
 
 
@@ -132,14 +132,19 @@ def row_position() -> Cumulative:
 
 
 def per_group(
-    rows: DataFrame, keys: Sequence[str], job: Job, large_job: Job | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    job: Job,
+    large_job: Job | None = None,
+    sized_by: DataFrame | None = None,
 ) -> DataFrame:
     """Run a job that treats each group by itself, handing it the scan that suits the groups' size.
 
     Ordinary groups are shuffled once, up front. Aggregates and scans in the job whose keys include
     ``keys`` then need no further shuffle. ``large_job`` takes the job's place for large groups.
+    The groups are sized on ``sized_by``, if a superset of the rows is cheaper to scan.
     """
-    large = find_large_groups(rows, keys)
+    large = find_large_groups(rows if sized_by is None else sized_by, keys)
     if not large:
         return job(_gathered(rows, keys), _scan_whole)
     slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -186,15 +191,15 @@ def _scan_sliced(
         .withColumns({"_slice": F.spark_partition_id(), "_rank": F.monotonically_increasing_id()})
         .drop("_tie")
     )
+    cumulative = {name: spec for name, spec in columns.items() if isinstance(spec, Cumulative)}
+    nearby = {name: spec for name, spec in columns.items() if isinstance(spec, Nearby)}
+    if cumulative:
+        carried = LargeGroupLookup(_carried_totals(stored, keys, cumulative), [*keys, "_slice"])
+        stored = carried.join_onto(stored)
     # One task per slice: hashing would put several together, and so would adaptive coalescing.
     sliced = stored.repartitionById(slices, "_slice")
     within = Window.partitionBy("_slice", *keys).orderBy("_rank")
-    cumulative = {name: spec for name, spec in columns.items() if isinstance(spec, Cumulative)}
-    nearby = {name: spec for name, spec in columns.items() if isinstance(spec, Nearby)}
     if cumulative:
-        # There is a row per slice and one more per large group, and both numbers are bounded.
-        carried = F.broadcast(_carried_totals(stored, keys, cumulative))
-        sliced = sliced.withColumn("_piece", F.struct(*keys, "_slice")).join(carried, "_piece")
         sliced = sliced.withColumns(
             {name: spec.resumed(F.col("_carry")[name], within) for name, spec in cumulative.items()}
         )
@@ -213,7 +218,7 @@ def _carried_totals(
     )
     across = Window.partitionBy(*keys).orderBy("_slice")
     carry = F.struct(*(spec.carried(name, across).alias(name) for name, spec in columns.items()))
-    return totals.select(F.struct(*keys, "_slice").alias("_piece"), carry.alias("_carry"))
+    return totals.select(*keys, "_slice", carry.alias("_carry"))
 
 
 def _mend_edges(

@@ -48,11 +48,16 @@ class LargeGroupLookup(_Measured):
         if self._fits_broadcast:
             return _join(rows, F.broadcast(self.entries), self._keys, how)
         spark = rows.sparkSession
+        tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
         # Copying an entry more often than its group has rows would cost more than it spreads.
-        salts = min(int(spark.conf.get("spark.sql.shuffle.partitions")), _max_group_rows(spark))
+        salts = min(tasks, _max_group_rows(spark))
+        spot = F.struct(*map(named, self._keys), "_salt")
         copies = self.entries.withColumn("_salt", F.explode(F.sequence(F.lit(1), F.lit(salts))))
+        copies = copies.withColumn("_spot", spot).drop(*self._keys, "_salt")
         salted = rows.withColumn("_salt", F.spark_partition_id() % salts + 1)
-        return _join(salted, copies, [*self._keys, "_salt"], how).drop("_salt")
+        # A stated number of tasks keeps adaptive execution from putting the salts together again.
+        spread = salted.withColumn("_spot", spot).repartition(tasks, "_spot")
+        return spread.join(copies, "_spot", how).drop("_spot", "_salt")
 
 
 @dataclass(frozen=True)
@@ -69,9 +74,9 @@ class LargeGroups:
         """The rows of the ordinary groups and those of the large ones."""
         if not self:
             return rows, rows.limit(0)
-        hashed = rows.withColumn("_group", _key_hash(self.keys))
-        ordinary, large = (self.hashes.join_onto(hashed, how) for how in ("anti", "semi"))
-        return ordinary.drop("_group"), large.drop("_group")
+        marked = self.hashes.join_onto(rows.withColumn("_group", _key_hash(self.keys)), "left")
+        ordinary, large = marked.where("_large IS NULL"), marked.where("_large")
+        return ordinary.drop("_group", "_large"), large.drop("_group", "_large")
 
 
 def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
@@ -82,7 +87,7 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     limit = _max_group_rows(rows.sparkSession)
     probes_at_limit = min(limit, _PROBES_PER_GROUP)
     sizes = rows.sample(probes_at_limit / limit, seed=0).groupBy(_key_hash(keys).alias("_group"))
-    large = sizes.count().where(F.col("count") > probes_at_limit).select("_group")
+    large = sizes.count().where(F.col("count") > probes_at_limit).selectExpr("_group", "true AS _large")
     return LargeGroups(keys, LargeGroupLookup(large, ["_group"]))
 
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orelens.operators import ordered
+from orelens.operators.selection import only_registered
 from orelens.operators.skew import MAX_GROUP_ROWS_SETTING, find_large_groups, join_lookup
 from tests.compare import assert_same_rows, plan_of
 
@@ -96,6 +97,26 @@ def test_a_large_group_is_found_from_estimated_sizes(spark):
     assert large.distinct().collect() == [(-1,)]
 
 
+def test_any_number_of_large_groups_is_split_without_a_broadcast(spark, configure):
+    configure({MAX_GROUP_ROWS_SETTING: "2", "spark.sql.autoBroadcastJoinThreshold": "1KB"})
+    rows = spark.range(75_002).selectExpr("id DIV 3 AS key")
+    ordinary, large = find_large_groups(rows, ["key"]).split(rows)
+    assert (ordinary.count(), large.distinct().count()) == (2, 25_000)
+    assert "Broadcast" not in plan_of(large)
+
+
+def test_no_task_gets_all_of_a_busy_machine_when_the_register_is_shuffled(
+    spark, as_if_huge, configure
+):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    ids = "if(id % 3 = 0, 'busy', nullif(string(id % 300), '1')) AS equipment_id"
+    readings = spark.range(0, 3_000, 1, 16).selectExpr(ids)
+    register = spark.createDataFrame([("busy",), ("busy",), ("2",), (None,)], "equipment_id string")
+    kept = only_registered(readings, register).withColumn("task", F.spark_partition_id()).toPandas()
+    assert kept.equipment_id.value_counts(dropna=False).to_dict() == {"busy": 1_000, "2": 10}
+    assert kept.task.value_counts().max() < 500
+
+
 @pytest.mark.parametrize("threshold", ["10MB", "100b", "-1"])
 def test_a_lookup_is_broadcast_only_within_the_threshold(spark, rows, configure, threshold):
     configure({"spark.sql.autoBroadcastJoinThreshold": threshold})
