@@ -18,6 +18,7 @@ from orelens.plans.audit import append_findings
 from orelens.plans.concurrently import run_concurrently
 from orelens.queries.kpis import daily_kpis
 from orelens.sources.csv_input import CsvInbox
+from orelens.sources.deliveries import audit_deliveries
 from orelens.sources.files import SharedPath
 from orelens.sources.schemas import AUDIT_LOG, INPUT_TABLES, PLANT_TABLES, TELEMETRY, TableSpec
 from orelens.sources.store import Batch, Store
@@ -127,6 +128,11 @@ def misfit_report(spark: SparkSession, inbox: str) -> DataFrame:
     return CsvInbox.open(spark, inbox).misfit_report()
 
 
+def inbox_audit(spark: SparkSession, inbox: str) -> DataFrame:
+    """Before a load: which files are strays, empty, sent twice, cut off or have a changed header."""
+    return audit_deliveries(spark, inbox)
+
+
 def row_counts(spark: SparkSession, location: str) -> DataFrame:
     """The number of rows that each of the seven plant tables holds now."""
     store = Store(spark, location)

@@ -8,37 +8,37 @@ Files are read as lines, so a large file is shared among many tasks. Only irregu
 those with a line break inside a quoted field, need a shuffle to put their records together.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import DataType
 
-from orelens.functions.numbers import named, quoted
 from orelens.functions.text import parse_as, unless_missing
 from orelens.operators.ordered import Scan, per_group, running_sum
-from orelens.operators.skew import Lookup
+from orelens.operators.skew import Lookup, join_lookup
 from orelens.sources.schemas import INPUT_TABLES, TEXT, TableSpec
 
-# More header names than this mean that files without a header have been dropped into the inbox.
-MAX_HEADER_NAMES = 2_000
+# The map of a record's values under headers that its table does not declare.
+EXTRA_FIELDS = "extra_fields"
 
 _FILE = ["source_file"]
 _ORIGIN = ("source_file", "load_ts")
-_RESERVED_NAMES = ("source_file", "load_ts", "day", "_write")
 
 _RECORD_TEXT = r"if(endswith(line, '\r'), left(line, length(line) - 1), line)"
 _HAS_TEXT = r"line NOT IN ('', '\r')"
 # A quote that opens, closes or is doubled touches a comma, another quote or an end of the line.
 # One amid other text, as in 5" pipe, is just a character and is not counted.
-_QUOTES = r"""if(contains(line, '"'), regexp_count(line, '(?<![^,"])"|"(?![^,"\r])'), 0)"""
+_QUOTES = r"""if(contains(line, '"'), regexp_count(line, r'(?<![^,"])"|"(?=[,"]|\r?\z)'), 0)"""
 
 # Possessive quantifiers keep Java's matcher from recursing once per character of a long field.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?[^,\r\n]*+'
-_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+# A carriage return belongs to the field unless the line ends with it.
+_FIELD = r'(?:"(?:[^"]++|"")*+")?(?:[^,\r\n]++|\r(?!\n|\z))*+'
+_RECORD = rf"(?!\r?(?:\n|\z)){_FIELD}(?:,{_FIELD})*+"
 _FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^,]*+)[^,]*+'
+_NUMBER_OR_TIME = r'(?:^|,)"? *[-+.]?[0-9][-+.:0-9TZ ]*+"?(?:,|$)'
 
 
 def csv_lines(
@@ -69,7 +69,7 @@ class CsvInbox:
         self._tables = tables
         self._declared = sorted({header for spec in tables for header in spec.csv_headers.values()})
         self._learn_layouts(_inspect_files(lines, tables))
-        if any(name is None for _, name, _ in self._layouts):
+        if not all(layout.has_header for layout in self._layouts):
             self._learn_layouts(_complete_headers(lines, self._files.entries))
 
     @classmethod
@@ -80,55 +80,66 @@ class CsvInbox:
 
     def missing_files(self) -> list[str]:
         """The expected file names of which there is no file, or none with even a header."""
-        found = {file_name for file_name, _, _ in self._layouts}
+        found = {layout.file_name for layout in self._layouts}
         return [spec.csv_name for spec in self._tables if spec.csv_name not in found]
 
+    def headers(self) -> DataFrame:
+        """``source_file`` and its header's ``names``, for every file that has any text."""
+        return self._files.entries.select("source_file", "names")
+
+    def records(self, spec: TableSpec) -> DataFrame:
+        """The raw ``fields`` of every record of the table's files, beside its file's layout."""
+        lines = self._lines.where(F.col("file_name") == spec.csv_name)
+        records = lines.where(_HAS_TEXT).selectExpr(*_ORIGIN, f"{_RECORD_TEXT} AS record")
+        records = self._files.join_onto(records).where("regular AND record != header")
+        if not all(layout.regular for layout in self._layouts_of(spec)):
+            stitched = _stitch_records(lines, self._files.entries.where("NOT regular"))
+            stitched = stitched.where("NOT is_header").drop("is_header")
+            records = records.unionByName(self._files.join_onto(stitched))
+        return records.withColumn("fields", _split_fields("record"))
+
     def read(self, spec: TableSpec) -> DataFrame:
-        """Every record of the table's files: its columns, ``source_file``, and any extra columns.
+        """Every record of the table's files: its columns, ``source_file`` and ``extra_fields``.
 
-        A missing value, or one that does not fit its type, becomes null. Extra columns stay text.
+        A missing value, or one that does not fit its type, becomes null. ``extra_fields`` maps each
+        other header of the record's own file to its text, and is null if the file has none.
         """
-        declared = spec.csv_headers
-        found = {name for file_name, name, _ in self._layouts if file_name == spec.csv_name}
-        extra = _extra_columns(found - set(declared.values()), taken=(*declared, *_RESERVED_NAMES))
-        values = {name: _value(name, spec.columns.get(name, TEXT)) for name in declared | extra}
-        rows = self._fields(spec, declared | extra).withColumns(values)
-        return rows.selectExpr(*spec.columns, "source_file", *map(quoted, extra))
+        typed = {name: _value(F.col(name), spec.columns[name]) for name in spec.csv_headers}
+        extra = F.lit(None).cast("map<string, string>")
+        if any(layout.has_extras for layout in self._layouts_of(spec)):
+            texts = F.transform_values("extras", lambda _, at: _value(F.get("fields", at), TEXT))
+            extra = F.when(F.size("extras") > 0, texts)
+        rows = self._fields(spec).withColumns(typed)
+        return rows.select(*spec.columns, "source_file", extra.alias(EXTRA_FIELDS))
 
     def misfit_report(self) -> DataFrame:
         """Per input column, how many values were missing and how many did not fit their type."""
         return reduce(DataFrame.unionByName, map(self._misfits, self._tables))
 
     def _learn_layouts(self, files: DataFrame) -> None:
-        """Keep each file's column positions, and fetch the header names that shape the tables."""
+        """Keep each file's column positions, and fetch which kinds of file each table has."""
         positions = ", ".join(f"int(array_position(names, '{name}'))" for name in self._declared)
+        undeclared = F.array_except("names", declared_headers(self._tables))
+        places = F.transform(undeclared, lambda name: F.array_position("names", name) - 1)
         files = files.withColumn("names", F.transform(_split_fields("header"), _undouble_quotes))
-        self._files = Lookup(files.withColumn("positions", F.expr(f"array({positions})")), _FILE)
-        layouts = self._files.entries.select("file_name", F.explode_outer("names"), "regular")
-        self._layouts = layouts.distinct().take(MAX_HEADER_NAMES + 1)
-        if len(self._layouts) > MAX_HEADER_NAMES:
-            raise ValueError(f"over {MAX_HEADER_NAMES} column names; do some files lack a header?")
-
-    def _records(self, spec: TableSpec) -> DataFrame:
-        lines = self._lines.where(F.col("file_name") == spec.csv_name)
-        records = lines.where(_HAS_TEXT).selectExpr(*_ORIGIN, f"{_RECORD_TEXT} AS record")
-        records = self._files.join_onto(records).where("regular AND record != header")
-        if any(name == spec.csv_name and not regular for name, _, regular in self._layouts):
-            stitched = _stitch_records(lines, self._files.entries.where("NOT regular"))
-            stitched = stitched.where("NOT is_header").drop("is_header")
-            records = records.unionByName(self._files.join_onto(stitched))
-        return records
-
-    def _fields(self, spec: TableSpec, headers: Mapping[str, str]) -> DataFrame:
-        """The raw text under each header, by column name; null where a file or record lacks it."""
-
-        def field(header: str) -> Column:
-            if header in self._declared:
-                return F.expr(f"get(fields, positions[{self._declared.index(header)}] - 1)")
-            return F.get("fields", F.array_position("names", header).cast("int") - 1)
-
-        records = self._records(spec).withColumn("fields", _split_fields("record"))
-        return records.select(*_ORIGIN, *(field(headers[name]).alias(name) for name in headers))
+        layout = {
+            "positions": F.expr(f"array({positions})"),
+            "extras": F.map_from_arrays(undeclared, places.cast("array<int>")),
+        }
+        self._files = Lookup(files.withColumns(layout), _FILE)
+        traits = "regular", "header IS NOT NULL AS has_header", "size(extras) > 0 AS has_extras"
+        self._layouts = self._files.entries.selectExpr("file_name", *traits).distinct().collect()
+
+    def _layouts_of(self, spec: TableSpec) -> list[Row]:
+        return [layout for layout in self._layouts if layout.file_name == spec.csv_name]
+
+    def _fields(self, spec: TableSpec) -> DataFrame:
+        """The records with the raw text of each column; null where a file or record lacks it."""
+        fields = {
+            name: F.expr(f"get(fields, positions[{self._declared.index(header)}] - 1)")
+            for name, header in spec.csv_headers.items()
+        }
+        return self.records(spec).withColumns(fields)
 
     def _misfits(self, spec: TableSpec) -> DataFrame:
         def tally(name: str, header: str) -> Column:
@@ -142,10 +153,31 @@ class CsvInbox:
             )
 
         tallies = F.array(*(tally(name, header) for name, header in spec.csv_headers.items()))
-        counted = self._fields(spec, spec.csv_headers).agg(tallies.alias("tallies"))
+        counted = self._fields(spec).agg(tallies.alias("tallies"))
         return counted.select(F.lit(spec.name).alias("table_name"), F.inline("tallies"))
 
 
+def declared_headers(tables: Sequence[TableSpec]) -> Column:
+    """The headers that the table of the row's ``file_name`` declares; null for any other name."""
+    cases = " ".join(
+        f"WHEN '{spec.csv_name}' THEN array{tuple(spec.csv_headers.values())}" for spec in tables
+    )
+    return F.expr(f"CASE file_name {cases} END")
+
+
+def may_be_header(tables: Sequence[TableSpec]) -> Column:
+    """Whether one of the line's fields is a column's name, and none is a number or a time."""
+
+    def names_column(spec: TableSpec) -> str:
+        names = spec.csv_headers.values()
+        mentions = " OR ".join(f"contains(line, '{name}')" for name in names)
+        whole_field = f'(?:^|,)"?(?:{"|".join(names)})"?(?:,|$)'
+        return f"WHEN '{spec.csv_name}' THEN ({mentions}) AND line RLIKE '{whole_field}'"
+
+    names_one = F.expr(f"CASE file_name {' '.join(map(names_column, tables))} END")
+    return names_one & ~F.col("line").rlike(_NUMBER_OR_TIME)
+
+
 def _split_fields(name: str) -> Column:
     """A record's fields without their outer quotes. Inner quotes are still doubled."""
     record = F.col(name)
@@ -157,9 +189,8 @@ def _undouble_quotes(field: Column) -> Column:
     return F.replace(field, F.lit('""'), F.lit('"'))
 
 
-def _value(name: str, kind: DataType) -> Column:
+def _value(field: Column, kind: DataType) -> Column:
     """No missing mark is a number, date or time, so only text has to be compared with them."""
-    field = named(name)
     return _undouble_quotes(unless_missing(field)) if kind == TEXT else parse_as(field, kind)
 
 
@@ -167,20 +198,15 @@ def _inspect_files(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     """One row per file with text: its ``header`` if that is plain, and whether it is ``regular``.
 
     In a regular file every line is a whole record, and the header can be told by its text alone.
-    Only lines that mention one of the table's columns are kept as candidates, so that all others
-    are merely counted, and never sorted or shuffled.
+    Only lines that may be a header are kept as candidates, so that all others are merely counted,
+    and never sorted or shuffled.
     """
-
-    def mentions_column(spec: TableSpec) -> str:
-        tests = " OR ".join(f"contains(line, '{name}')" for name in spec.csv_headers.values())
-        return f"WHEN '{spec.csv_name}' THEN {tests}"
-
-    may_be_header = f"CASE file_name {' '.join(map(mentions_column, tables))} END"
+    is_candidate = F.col("closed") & may_be_header(tables)
     return (
         lines.where(_HAS_TEXT)
         .withColumn("position", F.monotonically_increasing_id())
         .withColumn("closed", F.expr(f"{_QUOTES} % 2 = 0"))
-        .withColumn("candidate", F.expr(f"if(closed AND {may_be_header}, {_RECORD_TEXT}, NULL)"))
+        .withColumn("candidate", F.when(is_candidate, F.expr(_RECORD_TEXT)))
         .groupBy("source_file", "file_name", "block", "candidate")
         .agg(
             F.min("position").alias("position"),
@@ -224,20 +250,7 @@ def _stitch_records(lines: DataFrame, files: DataFrame) -> DataFrame:
     # A stray quote that ends a field chains lines that are records of their own. This parts them.
     records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
     return (
-        per_group(numbered.join(files, _FILE, "left_semi"), _FILE, stitch)
+        per_group(join_lookup(numbered, files.select(*_FILE), _FILE, "semi"), _FILE, stitch)
         .select("*", records.alias("part", "record"))
         .selectExpr(*_ORIGIN, "record", "record_no = 1 AND part = 0 AS is_header")
     )
-
-
-def _extra_columns(headers: Iterable[str], taken: Iterable[str]) -> dict[str, str]:
-    """Header by column name. Spark ignores case, so a name that would clash gets a prefix."""
-    used = {"", *(name.lower() for name in taken)}
-    columns = {}
-    for header in sorted(headers):
-        name = header
-        while name.lower() in used:
-            name = f"extra_{name}"
-        used.add(name.lower())
-        columns[name] = header
-    return columns

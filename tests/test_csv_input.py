@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orelens.functions.text import parse_as
-from orelens.sources.csv_input import CsvInbox
+from orelens.plans.load import inbox_audit, load_all
+from orelens.sources.csv_input import CsvInbox, csv_lines, may_be_header
 from orelens.sources.schemas import DOWNTIME, PRICES, TELEMETRY
+from orelens.streaming.watch import watch_inbox
 from tests.compare import assert_same_rows
 from tests.plain_csv import typed_records
 from tests.plant import write_files
@@ -103,10 +105,37 @@ def test_extra_columns_are_kept_and_never_shadow_others(spark, tmp_path):
         "b/telemetry.csv": "status,equipment_id\n1,B\n",
     }
     rows = read(spark, tmp_path, files, TELEMETRY)
-    assert_same_rows(
-        rows.select("equipment_id", "status", "gateway", "extra_Status", "extra_day", "`v1.2`"),
-        [("A", None, "gw1", "up", "Monday", "x"), ("B", 1, None, None, None, None)],
-    )
+    assert sorted(rows.select("equipment_id", "status", "extra_fields").collect()) == [
+        ("A", None, {"gateway": "gw1", "Status": "up", "day": "Monday", "v1.2": "x"}),
+        ("B", 1, None),
+    ]
+
+
+def test_thousands_of_extra_headers_load_and_stream_with_their_values(spark, tmp_path, store):
+    sites = {f"S{site}": {f"s{site}_{n}": str(n) for n in range(50)} for site in range(60)}
+    files = {
+        f"{site}/telemetry.csv": f"equipment_id,{','.join(own)}\n{site},{','.join(own.values())}\n"
+        for site, own in sites.items()
+    }
+    inbox = write_files(tmp_path / "inbox", files)
+    load_all(spark, inbox, store.location, allow_missing=True)
+    watch_inbox(spark, inbox, store.location)
+    stored = store.read_all_columns(TELEMETRY).select("equipment_id", "extra_fields").collect()
+    assert len(stored) == 2 * len(sites)
+    assert all(extra == sites[site] for site, extra in stored)
+
+
+@pytest.mark.parametrize("other", ["plain", '"two\nlines"'])
+def test_a_bare_carriage_return_ends_no_record(spark, tmp_path, other):
+    text = f"equipment_id,reason\nA,x\ry\r\n\rB,z\r\r\nC,{other}\n"
+    rows = read(spark, tmp_path, {"downtime_events.csv": text}).select("equipment_id", "reason")
+    assert_same_rows(rows, [("A", "x\ry"), ("\rB", "z\r"), ("C", other.strip('"'))])
+
+
+def test_readings_that_mention_a_column_are_not_taken_for_headers(spark, tmp_path):
+    text = 'power_kw,"area"\r\n600,North area\r\n1.5,area\r\nNA,status unknown\r\n'
+    lines = csv_lines(spark.read, write_files(tmp_path, {"telemetry.csv": text}), [TELEMETRY])
+    assert [row.line for row in lines.where(may_be_header([TELEMETRY])).collect()] == [text[:16]]
 
 
 def test_stray_quotes_swallow_no_records(spark, tmp_path):
@@ -125,7 +154,7 @@ def test_files_without_records_and_strays_give_no_rows(spark, tmp_path):
         "c/old_downtime_events.csv": "equipment_id\nA\n",
     }
     rows = read(spark, tmp_path, files)
-    assert rows.columns == [*DOWNTIME.columns, "source_file"]
+    assert rows.columns == [*DOWNTIME.columns, "source_file", "extra_fields"]
     assert rows.isEmpty()
 
 
@@ -145,3 +174,24 @@ def test_the_report_tells_missing_values_from_misfits(spark, tmp_path):
         ("fact_power_price", "date", 4, 1, 1),
         ("fact_power_price", "usd_per_mwh", 4, 2, 1),
     ]
+
+
+def test_every_delivered_file_gets_the_first_verdict_that_applies(spark, tmp_path):
+    header, both = "date,usd_per_mwh\n", "date,usd_per_mwh"
+    cases = {
+        header + '2024-03-10,1\n\n"a\nb",2\n': ("ok", 2, 0, "", ""),
+        header + '"a\nb",2\n\n2024-03-10,1\n': ("ok", 2, 0, "", ""),
+        header + "2024-03-10,1\n2024-03": ("cut_off", 2, 1, "", ""),
+        "b,date,B,b\n1,2,3,4,5\n": ("changed_header", 1, 0, "usd_per_mwh", "B,b"),
+        header: ("empty", 0, 0, "", ""),
+        "\ufeff": ("empty", 0, 0, both, ""),
+        "": ("empty", 0, 0, both, ""),
+    }
+    texts = [*cases, next(iter(cases)), ""]
+    files = {f"site {n}/power_prices.csv": text for n, text in enumerate(texts)}
+    inbox = write_files(tmp_path, files | {"site 9/Power_Prices.csv": header})
+    rows = sorted(inbox_audit(spark, inbox).collect(), key=lambda row: row.file.split("/")[-2])
+    expected = [("fact_power_price", *figures, None) for figures in cases.values()]
+    expected.append(("fact_power_price", "copy", 2, 0, "", "", rows[0].file))
+    expected.append(("fact_power_price", "empty", 0, 0, both, "", rows[6].file))
+    assert [row[1:] for row in rows] == [*expected, (None, "stray", *[None] * 5)]
