@@ -42,9 +42,12 @@ REFER_TO_EQUIPMENT = (TELEMETRY, DOWNTIME, BENCHMARKS)
 
 def append_findings(store: Store, findings: DataFrame, batch: Batch | None = None) -> DataFrame:
     """Log the findings with the next free ids and the time in UTC, and return the new entries."""
-    last_id = store.read_or_empty(AUDIT_LOG).agg(F.max("dq_id")).first()[0] or 0
-    entries = _numbered(findings, "dq_id", last_id + 1).withColumn("created_ts", utc_now())
-    return store.write(AUDIT_LOG, entries.select(*AUDIT_LOG.columns), "append", batch=batch)
+    last_id = store.table(AUDIT_LOG.name).version.last_id
+    if last_id is None:
+        last_id = store.read_or_empty(AUDIT_LOG).agg(F.max("dq_id")).first()[0] or 0
+    entries, last_id = _numbered(findings, "dq_id", last_id + 1)
+    entries = entries.withColumn("created_ts", utc_now()).select(*AUDIT_LOG.columns)
+    return store.write(AUDIT_LOG, entries, "append", batch=batch, last_id=last_id)
 
 
 def audit_append(spark: SparkSession, location: str, output: str | None = None) -> DataFrame:
@@ -120,8 +123,8 @@ def _with_audit_log(source: Store, output: str | None) -> Store:
     return target
 
 
-def _numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
-    """Consecutive numbers without a sort: each partition starts where those before it end."""
+def _numbered(rows: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
+    """Consecutive numbers, and the last of them. Each partition starts where the one before ends."""
     placed = materialize(
         rows.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )
@@ -130,4 +133,4 @@ def _numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
     for part, least_id, size in parts:
         shifts[part], first = first - least_id, first + size
     number = F.expr(f"_id + array({', '.join(map(str, shifts))})[_part]")
-    return placed.withColumn(name, number).drop("_part", "_id")
+    return placed.withColumn(name, number).drop("_part", "_id"), first - 1

@@ -1,8 +1,8 @@
 """A folder of named Parquet tables whose writes become visible all at once.
 
 Spark's own overwrite empties a folder before it fills it, and its append repeats rows when a job
-is run again. Here each write goes to a new folder, and a small version file then names the
-folders that make up the table::
+is run again. Here each write goes to a new folder, and a small version file then makes that folder
+a part of the table::
 
     fact_telemetry/data/_write=5f3a.../day=2024-03-12/part-....parquet
     fact_telemetry/versions/0000000003.json
@@ -13,22 +13,23 @@ Nothing is ever deleted. Each table is meant to have one writer at a time.
 
 from __future__ import annotations
 
-import json
 import logging
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from typing import Literal, NamedTuple, get_args
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orelens.functions.clock import Day, day_of
 from orelens.functions.numbers import quoted
-from orelens.operators.selection import only_day
+from orelens.operators.selection import NO_DAY, only_day
 from orelens.scratch import scratch_folder
 from orelens.sources.files import SharedPath
 from orelens.sources.schemas import PLANT_TABLES, TableSpec
+from orelens.sources.versions import Version, VersionLog
 
 log = logging.getLogger(__name__)
 
@@ -58,16 +59,6 @@ class Batch(NamedTuple):
     number: int = 0
 
 
-@dataclass(frozen=True)
-class Version:
-    """The content of a version file. Number 0 stands for a table that does not exist yet."""
-
-    number: int = 0
-    schema: dict = field(default_factory=lambda: T.StructType().jsonValue())
-    folders: Sequence[str] = ()
-    batches: Mapping[str, int] = field(default_factory=dict)
-
-
 class Table:
     """A stored table as it was when opened or last written through this object.
 
@@ -75,14 +66,15 @@ class Table:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         self._data = SharedPath(spark, f"{path}/data")
         self._versions = SharedPath(spark, f"{path}/versions")
+        self._log = VersionLog(self._versions)
         self.path = path
-        latest = self._versions.last_name("*.json")
-        self.version = (
-            Version(**json.loads((self._versions / latest).read_text())) if latest else Version()
-        )
+
+    @property
+    def version(self) -> Version:
+        return self._log.latest
 
     def exists(self) -> bool:
         return self.version.number > 0
@@ -90,15 +82,25 @@ class Table:
     def has(self, batch: Batch) -> bool:
         return self.version.batches.get(batch.source, -1) >= batch.number
 
+    def days(self) -> list[str]:
+        """The days that have rows, known from the names of the folders alone."""
+        return sorted({_day_of_folder(folder) for folder in self.version.folders} - {_NULL_DAY, ""})
+
     def read(self, days: Collection[Day | None] | None = None) -> DataFrame:
         """All rows, or those of the given days, for which no other folder is even listed."""
         if not self.exists():
             raise TableMissingError(f"there is no table at {self.path}")
         folders = self.version.folders
         if days is not None:
-            wanted = {_NULL_DAY if day is None else str(day) for day in days}
+            wanted = _folder_days(days)
             folders = [folder for folder in folders if _day_of_folder(folder) in wanted]
-        return self._scan(folders, T.StructType.fromJson(self.version.schema))
+        return self._scan(folders, self._schema())
+
+    def read_removed(self, number: int) -> DataFrame:
+        """The rows in the folders that the version of this number took out of the table."""
+        before, after = (VersionLog(self._versions, n).latest for n in (number - 1, number))
+        folders = sorted(set(before.folders) - set(after.folders))
+        return self._scan(folders, T.StructType.fromJson(before.schema))
 
     def create_if_absent(self, schema: T.StructType) -> None:
         if not self.exists():
@@ -112,11 +114,14 @@ class Table:
         batch: Batch | None = None,
         sort_by: Sequence[str] = (),
         expect_rows: int | None = None,
+        days: Collection[Day] = (),
+        last_id: int | None = None,
     ) -> DataFrame:
         """Store the rows and return them as read back, so that counting them reads only footers.
 
-        ``replace_days`` replaces the days that occur in ``rows`` and keeps the files of all others.
-        A batch that the table already has stores nothing. New columns widen the table.
+        ``replace_days`` replaces the ``days``, even by nothing, and those that occur in ``rows``.
+        A batch that the table already has stores nothing. New columns widen the table. A writer
+        that numbers its rows may leave the ``last_id`` for the next.
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -132,9 +137,15 @@ class Table:
         written = self._scan(folders, rows.schema)
         if expect_rows is not None and (found := written.count()) != expect_rows:
             raise RowCountError(f"{self.path}: wrote {found} rows, expected {expect_rows}")
-        self._publish(schema, [*self._kept_folders(mode, folders), *folders], batch)
+        replaced = [*days, *map(_day_of_folder, folders)] if mode == "replace_days" else []
+        kept = [] if mode == "replace" else self._folders_outside(replaced)
+        self._publish(schema, [*kept, *folders], batch, last_id)
         return written
 
+    def remove_days(self, days: Collection[Day], batch: Batch) -> None:
+        """Publish a version without these days. Their files stay until they are cleared."""
+        self._publish(self._schema(), self._folders_outside(days), batch)
+
     def unused_folders(self) -> list[str]:
         """Folders that this version does not use, for a retention job to clear."""
         used = set(self.version.folders)
@@ -159,14 +170,15 @@ class Table:
         rows.write.partitionBy(*by_day).parquet(str(target))
         return [f"{folder}/{day}" for day in target.names("day=")] if by_day else [folder]
 
-    def _kept_folders(self, mode: WriteMode, new_folders: Sequence[str]) -> Sequence[str]:
-        if mode == "replace_days":
-            days = set(map(_day_of_folder, new_folders))
-            return [old for old in self.version.folders if _day_of_folder(old) not in days]
-        return self.version.folders if mode == "append" else ()
+    def _folders_outside(self, days: Collection[Day]) -> list[str]:
+        unwanted = _folder_days(days)
+        return [old for old in self.version.folders if _day_of_folder(old) not in unwanted]
+
+    def _schema(self) -> T.StructType:
+        return T.StructType.fromJson(self.version.schema)
 
     def _widened(self, schema: T.StructType) -> T.StructType:
-        columns = {old.name.lower(): old for old in T.StructType.fromJson(self.version.schema)}
+        columns = {old.name.lower(): old for old in self._schema()}
         if columns and ("day" in columns) != ("day" in schema.names):
             raise TypeError(f"{self.path}: rows must have a day exactly if the table has one")
         for new in schema:
@@ -175,19 +187,21 @@ class Table:
                 raise TypeError(f"{self.path}: {new.name} is stored as {stored}")
         return T.StructType(list(columns.values()))
 
-    def _publish(self, schema: T.StructType, folders: Sequence[str], batch: Batch | None) -> None:
-        """Raises ``FileExistsError`` if another writer has published since this one last looked."""
-        batches = dict(self.version.batches)
-        if batch is not None:
-            batches[batch.source] = batch.number
-        version = Version(self.version.number + 1, schema.jsonValue(), folders, batches)
-        (self._versions / f"{version.number:010d}.json").create(json.dumps(asdict(version)))
-        self.version = version
+    def _publish(
+        self,
+        schema: T.StructType,
+        folders: Sequence[str],
+        batch: Batch | None,
+        last_id: int | None = None,
+    ) -> None:
+        batches = {**self.version.batches, **dict([batch] if batch else [])}
+        changes = {"schema": schema.jsonValue(), "folders": folders, "last_id": last_id}
+        self._log.publish(replace(self.version, batches=batches, **changes))
 
     def _scan(self, folders: Sequence[str], schema: T.StructType) -> DataFrame:
         if not folders:
-            return empty_rows(self._spark, schema)
-        reader = self._spark.read.schema(schema).option("basePath", str(self._data))
+            return empty_rows(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(self._data))
         files = reader.parquet(*(f"{self._data}/{folder}" for folder in folders))
         return files.selectExpr(*map(quoted, schema.names))
 
@@ -235,6 +249,18 @@ class Store:
         """A plant table's declared columns, for all days or one. An invalid day matches nothing."""
         return self.read_all_columns(spec, day).selectExpr(*spec.columns)
 
+    def days(self, spec: TableSpec) -> DataFrame:
+        """Each ``day`` that has rows. A written table names them; only an export is scanned."""
+        table = self.table(spec.name)
+        if table.exists() or not self.has(spec):
+            days = F.lit(table.days()).cast("array<date>")
+            return self.spark.range(1, numPartitions=1).select(F.explode(days).alias("day"))
+        return self.read_all_columns(spec).select("day").dropna().distinct()
+
+    def latest_day(self, spec: TableSpec) -> Day:
+        """The day that reports show unless another is chosen."""
+        return self.days(spec).agg(F.max("day")).first()[0] or NO_DAY
+
     def read_or_empty(self, spec: TableSpec, day: Day | None = None) -> DataFrame:
         return self.read(spec, day) if self.has(spec) else empty_rows(self.spark, spec.schema)
 
@@ -245,15 +271,21 @@ class Store:
         mode: WriteMode = "replace",
         *,
         batch: Batch | None = None,
+        last_id: int | None = None,
     ) -> DataFrame:
         """Write a plant table and return the written rows. See ``Table.write``."""
+        if mode == "fail" and self.has(spec):
+            raise TableExistsError(f"{self.location}/{spec.name}")
+        table = self.table(spec.name) if mode == "replace" else self.adopt(spec)
+        rows = with_day(rows, spec)
+        return table.write(rows, mode, batch=batch, sort_by=spec.sort_order, last_id=last_id)
+
+    def adopt(self, spec: TableSpec) -> Table:
+        """The table, ready to be changed. It takes over the rows of an export that it would hide."""
         table = self.table(spec.name)
-        if mode != "replace" and not table.exists() and self._export(spec).exists():
-            if mode == "fail":
-                raise TableExistsError(str(self._export(spec)))
-            # The export's rows are taken over first, because the new table will hide it.
+        if not table.exists() and self._export(spec).exists():
             table.write(self.read_all_columns(spec), sort_by=spec.sort_order)
-        return table.write(with_day(rows, spec), mode, batch=batch, sort_by=spec.sort_order)
+        return table
 
     def ensure_tables(self, tables: Sequence[TableSpec] = PLANT_TABLES) -> None:
         """Create the plant tables, empty, leaving those that exist alone."""
@@ -276,3 +308,7 @@ def empty_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
 
 def _day_of_folder(folder: str) -> str:
     return folder.partition("/day=")[2]
+
+
+def _folder_days(days: Collection[Day | None]) -> set[str]:
+    return {_NULL_DAY if day is None else str(day) for day in days}

@@ -1,8 +1,9 @@
 """Changing some rows of a stored table by rewriting only the days that they fall on."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Table, empty_rows
@@ -23,13 +24,8 @@ def merge_into(
     changes = materialize(changes)
     if table.has(batch):
         return
-    by_day = "day" in changes.columns
-    if not table.exists():
-        stored = empty_rows(changes.sparkSession, changes.schema)
-    else:
-        stored = table.read(_days_in(changes) if by_day else None)
-    mode = "replace_days" if by_day else "replace"
-    table.write(combine(stored, changes), mode, batch=batch, sort_by=sort_by)
+    mode = "replace_days" if "day" in changes.columns else "replace"
+    table.write(combine(stored_beside(table, changes), changes), mode, batch=batch, sort_by=sort_by)
 
 
 def upsert_into(table: Table, changes: DataFrame, keys: Sequence[str], batch: Batch) -> None:
@@ -41,6 +37,24 @@ def upsert_into(table: Table, changes: DataFrame, keys: Sequence[str], batch: Ba
     merge_into(table, changes, swap, batch)
 
 
-def _days_in(rows: DataFrame) -> list[str | None]:
+def stored_beside(table: Table, rows: DataFrame) -> DataFrame:
+    """The table's rows on the days that these rows fall on; all of them if it has no days."""
+    return stored_on(table, days_in(rows) if "day" in rows.columns else None, rows.schema)
+
+
+def stored_on(table: Table, days: Collection[str | None] | None, schema: StructType) -> DataFrame:
+    """As ``Table.read``, but a table that does not exist yet is empty and has this schema."""
+    return table.read(days) if table.exists() else empty_rows(table.spark, schema)
+
+
+def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
+    """The distinct rows that the table lacks. Only ``day`` may be null; only their days are read."""
+    distinct = materialize(rows.distinct())
+    values = [name for name in rows.columns if name != "day"]
+    fresh = distinct.join(stored_beside(table, distinct), values, "left_anti")
+    return materialize(fresh.select(*rows.columns))
+
+
+def days_in(rows: DataFrame) -> list[str | None]:
     """The distinct values of ``day``. The calendar keeps this list short."""
     return [day for (day,) in rows.selectExpr("string(day)").distinct().collect()]

@@ -9,9 +9,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from orelens.scratch import CHECKPOINT_SETTING, scratch_folder
+from orelens.sources.files import SharedPath
 from orelens.sources.schemas import PLANT_TABLES, TELEMETRY
 from orelens.sources.sql_access import QueryCache, sql_query
 from orelens.sources.store import Batch, RowCountError, Store, TableExistsError, TableMissingError
+from orelens.sources.versions import Version, VersionLog
 from tests.plant import DAY, frame, reading, write_exports
 
 COUNT = "SELECT count(*) FROM fact_telemetry WHERE equipment_id = ?"
@@ -144,16 +146,32 @@ def test_the_least_recently_used_answer_is_forgotten(spark, filled):
     assert cache.ask(COUNT, ["B"]) is not b
 
 
-def stand_in_session(master, settings):
-    context = SimpleNamespace(
-        master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
-    )
-    return SimpleNamespace(sparkContext=context, conf=settings)
-
-
-def test_scratch_space_is_the_shared_folder_and_local_only_on_one_machine():
-    cluster = stand_in_session("yarn", {CHECKPOINT_SETTING: "hdfs:///shared/"})
-    assert scratch_folder(cluster, "job").startswith("hdfs:///shared/job-")
-    assert Path(scratch_folder(stand_in_session("local[2]", {}), "job")).parent.is_dir()
+def test_a_long_history_stays_small_and_is_opened_from_a_few_files(spark, tmp_path, monkeypatch):
+    folder = SharedPath(spark, str(tmp_path))
+    log, states = VersionLog(folder), {}
+    for number in range(1, 101):
+        folders = [f"folder {n}" for n in range(number // 3, number)]
+        log.publish(Version(folders=folders, batches={"stream": number, "load": 0}))
+        states[number] = log.latest
+    assert all(VersionLog(folder, number).latest == states[number] for number in (1, 63, 64, 77))
+    assert sum(file.read_text().count("folder ") for file in tmp_path.glob("*.json")) < 500
+
+    opened, read_text = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: opened.append(path) or read_text(path))
+    assert VersionLog(folder).latest == states[100]
+    assert len(opened) == 3
+
+
+def test_scratch_space_is_the_shared_folder_and_local_only_on_one_machine(spark):
+    def scratch_on(master, settings):
+        context = SimpleNamespace(
+            master=master, getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None
+        )
+        session = SimpleNamespace(sparkContext=context, conf=settings)
+        session._jvm, session._jsc = spark._jvm, spark._jsc
+        return scratch_folder(session, "job")
+
+    assert scratch_on("yarn", {CHECKPOINT_SETTING: "/shared/"}).startswith("file:/shared/job-")
+    assert Path(scratch_on("local[2]", {}).removeprefix("file:")).parent.is_dir()
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_folder(stand_in_session("yarn", {}), "job")
+        scratch_on("yarn", {})
