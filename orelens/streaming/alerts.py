@@ -1,17 +1,24 @@
 """Live signs of trouble. Each job has a ``start_`` and a ``read_`` function."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orelens.functions.clock import Moment, day_of, minutes, moment, period_start
-from orelens.functions.measures import CONDITION_SENSORS, READING_KEY, has_key, is_running
+from orelens.functions.measures import (
+    CONDITION_SENSORS,
+    MACHINE,
+    MACHINE_DAY,
+    READING_KEY,
+    has_key,
+    is_running,
+)
 from orelens.functions.numbers import holds
 from orelens.operators.anomalies import score_against, sensor_baselines
-from orelens.operators.outages import EVENT_KEY, in_hours_of, is_interval, running_during_downtime
-from orelens.scratch import materialize
-from orelens.sources.store import Batch, Store
-from orelens.sources.updates import merge_into, upsert_into
+from orelens.operators.outages import EVENT_KEY, is_interval, running_during_downtime
+from orelens.operators.skew import Lookup, join_lookup
+from orelens.sources.store import Batch, Store, Table
+from orelens.sources.updates import days_in, merge_into, not_yet_stored, stored_on
 from orelens.streaming.runner import start_stream
 
 STOPS_TABLE = "live_stops"
@@ -63,20 +70,38 @@ def start_downtime_conflicts(
     """Flag logged stops during which the machine reports running, whichever side arrives first.
 
     A join of the two streams would pair each of a machine's readings with each of its events.
-    Instead both sides are stored, and a batch sweeps again over only the events that it affects.
+    Instead both sides are stored by day, and a batch adds what it brings: its new times within any
+    event, and the earlier times within its new events. It reads only the days that these reach.
     """
 
+    def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return (
+            new.unionByName(stored)
+            .groupBy(*EVENT_KEY, "day")
+            .agg(
+                F.sum("running_times").alias("running_times"),
+                F.min("first_running_ts").alias("first_running_ts"),
+                F.max("last_running_ts").alias("last_running_ts"),
+            )
+        )
+
     def publish(arrivals: DataFrame, batch: Batch) -> None:
-        times, seen = store.table(SEEN_RUNNING_TABLE), store.table(SEEN_EVENTS_TABLE)
-        new_times = arrivals.select(day_of("reading_ts").alias("day"), *READING_KEY).dropna()
-        new_events = arrivals.select(*EVENT_KEY).dropna().distinct()
+        times, logged = store.table(SEEN_RUNNING_TABLE), store.table(SEEN_EVENTS_TABLE)
+        dated = arrivals.select(day_of("reading_ts").alias("day"), *READING_KEY).dropna()
+        new_times = not_yet_stored(times, dated)
+        filed = arrivals.select(*EVENT_KEY).dropna().withColumn("day", _filing_day())
+        new_events = not_yet_stored(logged, filed)
+
+        around = _events_around(logged, new_events, new_times)
+        conflicts = running_during_downtime(new_times, around)
+        if times.exists():
+            earlier = _times_within(times, new_events)
+            conflicts = conflicts.union(running_during_downtime(earlier, new_events))
+        conflicts = conflicts.withColumn("day", day_of("start_ts"))
+        merge_into(store.table(CONFLICTS_TABLE), conflicts, add_up, batch)
+        # Both sides are stored last, so a batch that is repeated finds them new again.
         times.write(new_times, "append", batch=batch)
-        seen.write(new_events, "append", batch=batch)
-
-        affected = materialize(_events_around(seen.read(), new_times).unionByName(new_events))
-        nearby = materialize(_times_around(times.read(), affected))
-        conflicts = running_during_downtime(nearby, affected).withColumn("day", day_of("start_ts"))
-        upsert_into(store.table(CONFLICTS_TABLE), conflicts, EVENT_KEY, batch)
+        logged.write(new_events, "append", batch=batch)
 
     running = readings.where(has_key() & is_running()).select(*READING_KEY)
     intervals = events.where(is_interval()).select(*EVENT_KEY)
@@ -141,23 +166,30 @@ def _merge_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def _events_around(events: DataFrame, times: DataFrame) -> DataFrame:
-    """The events that may cover one of these times. Each meets one span per day of its machine."""
-    spans = times.groupBy(F.col("equipment_id").alias("machine"), "day").agg(
+def _filing_day() -> Column:
+    """An event of up to a day is filed under its start. Longer ones may reach any day, so have none."""
+    return F.when(F.col("end_ts") <= F.col("start_ts") + minutes(24 * 60), day_of("start_ts"))
+
+
+def _events_around(logged: Table, new_events: DataFrame, times: DataFrame) -> DataFrame:
+    """The stored and new events that overlap the span of their machine's times."""
+    days = days_in(times.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day")))
+    events = stored_on(logged, [*days, None], new_events.schema).unionByName(new_events)
+    spans = times.groupBy(*MACHINE).agg(
         F.min("reading_ts").alias("earliest"), F.max("reading_ts").alias("latest")
     )
-    overlaps = F.expr("equipment_id = machine AND start_ts <= latest AND end_ts > earliest")
-    return events.join(spans, overlaps, "left_semi")
+    near = join_lookup(events, spans, MACHINE).where("start_ts <= latest AND end_ts > earliest")
+    return near.select(*EVENT_KEY)
 
 
-def _times_around(times: DataFrame, events: DataFrame) -> DataFrame:
-    """The stored times that these events may cover.
+def _times_within(times: Table, events: DataFrame) -> DataFrame:
+    """The stored times of the machine days that these events touch.
 
-    An event of up to a day asks for its clock hours. A longer one, which may be a mistyped year,
-    asks for all of its machine's times. Only the events' own range of days is read.
+    Only stored days are considered, so an event with a mistyped year costs no more than those.
     """
-    first, last = events.agg(day_of(F.min("start_ts")), day_of(F.max("end_ts"))).first()
-    times = times.where(F.col("day").between(F.lit(first), F.lit(last)))
-    is_short = F.col("end_ts") <= F.col("start_ts") + minutes(24 * 60)
-    near_short = in_hours_of(times, events.where(is_short), "start_ts", "end_ts")
-    return near_short.unionByName(times.join(events.where(~is_short), "equipment_id", "left_semi"))
+    spans = events.select(*MACHINE, day_of("start_ts").alias("first"), day_of("end_ts").alias("last"))
+    stored_days = F.lit(times.days()).cast("array<date>")
+    touched = F.filter(stored_days, lambda day: day.between(F.col("first"), F.col("last")))
+    machine_days = spans.distinct().select(F.explode(touched).alias("day"), *MACHINE)
+    wanted = Lookup(machine_days.distinct(), MACHINE_DAY)
+    return wanted.join_onto(times.read(days_in(wanted.entries)), "semi")

@@ -11,9 +11,12 @@ from orelens.plans.audit import append_findings
 from orelens.scratch import materialize
 from orelens.sources.csv_input import CsvInbox, csv_lines
 from orelens.sources.schemas import AUDIT_LOG, TELEMETRY
-from orelens.sources.store import Batch, Store
+from orelens.sources.store import Batch, Store, with_day
+from orelens.sources.updates import stored_beside
 from orelens.streaming.runner import FILE_SOURCE_OPTIONS, start_stream
 
+SEEN_KEYS_TABLE = "seen_keys"
+
 
 def start_csv_ingest(inbox: str, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each ``telemetry.csv`` that lands below the inbox to the store, exactly once.
@@ -42,18 +45,28 @@ def ingest_report(store: Store) -> DataFrame:
 
 
 def start_audit(readings: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Log repeated keys and out-of-range readings as they arrive, each finding once."""
+    """Log repeated keys and out-of-range readings as they arrive, each finding once.
+
+    A finding is new if its key fails with this batch and did not fail without it. That takes only
+    the keys seen on the batch's days, and never the log.
+    """
 
-    def log_new_findings(failing: DataFrame, batch: Batch) -> None:
-        findings = reading_findings(materialize(failing), F.col("check_name")).distinct()
-        logged = store.read(AUDIT_LOG)
-        new = findings.join(logged, ["table_name", "record_key", "check_name"], "left_anti")
-        append_findings(store, new, batch)
+    def log_new_findings(arrivals: DataFrame, batch: Batch) -> None:
+        seen = store.table(SEEN_KEYS_TABLE)
+        tallies = F.count("*").alias("copies"), F.count_if("invalid").alias("invalid")
+        keys = materialize(with_day(arrivals.groupBy(*READING_KEY).agg(*tallies), TELEMETRY))
+        earlier = stored_beside(seen, keys).withColumn("earlier", F.lit(1))
+        both = keys.withColumn("earlier", F.lit(0)).unionByName(earlier)
+        arising = F.array(
+            F.expr("if(sum(copies) > 1 AND sum(copies * earlier) <= 1, 'duplicate_key', NULL)"),
+            F.expr("if(sum(invalid) > 0 AND sum(invalid * earlier) = 0, 'out_of_range', NULL)"),
+        )
+        failing = both.groupBy(*READING_KEY).agg(F.array_compact(arising).alias("checks"))
+        failing = failing.withColumn("check_name", F.explode("checks"))
+        # The keys are stored last, so a batch that is repeated finds the same findings again.
+        append_findings(store, reading_findings(failing, F.col("check_name")).distinct(), batch)
+        seen.write(keys, "append", batch=batch)
 
-    keys = readings.groupBy(*READING_KEY).agg(
-        F.when(F.count("*") > 1, "duplicate_key").alias("repeated"),
-        F.when(F.bool_or(breaks_any_rule(readings, VALID_RANGES)), "out_of_range").alias("invalid"),
-    )
-    checks = F.explode(F.array_compact(F.array("repeated", "invalid"))).alias("check_name")
+    checked = readings.select(*READING_KEY, breaks_any_rule(readings, VALID_RANGES).alias("invalid"))
     store.ensure_tables([AUDIT_LOG])
-    return start_stream(keys.select(*READING_KEY, checks), store, "audit", log_new_findings, every)
+    return start_stream(checked, store, "audit", log_new_findings, every)

@@ -19,12 +19,13 @@ from orelens.operators.kpis import compare_with_targets, machine_days
 from orelens.operators.series import DASHBOARD_MIN_VALUES, ROLLING_ROWS
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
-from orelens.sources.updates import merge_into, upsert_into
-from orelens.streaming.runner import first_sightings, start_stream
+from orelens.sources.updates import merge_into, not_yet_stored, upsert_into
+from orelens.streaming.runner import start_stream
 
 DAILY_KPIS_TABLE = "live_daily_kpis"
 ROLLING_ENERGY_TABLE = "live_rolling_energy"
 SLIDING_ENERGY_TABLE = "live_sliding_energy"
+SEEN_RATES_TABLE = "seen_rates"
 EQUIPMENT_STATE_TABLE = "live_equipment_state"
 
 
@@ -78,17 +79,21 @@ def start_sliding_energy(
         day = day_of("period_start").alias("day")
         return periods.groupBy("area", "period_start", day).agg(*sums)
 
-    def publish(fresh: DataFrame, batch: Batch) -> None:
-        quarters = add_up(fresh.withColumn("period_start", period_start("reading_ts", 15)))
+    def publish(arrivals: DataFrame, batch: Batch) -> None:
+        seen = store.table(SEEN_RATES_TABLE)
+        fresh = not_yet_stored(seen, arrivals)
+        counted = {"period_start": period_start("reading_ts", 15), "readings": F.lit(1)}
+        quarters = add_up(fresh.withColumns(counted))
         hour = F.window("period_start", "1 hour", "15 minutes")
         hours = quarters.withColumn("period_start", hour.start)
         table = store.table(SLIDING_ENERGY_TABLE)
         merge_into(table, add_up(hours), lambda old, new: add_up(new.unionByName(old)), batch)
+        # The readings are stored last, so a batch that is repeated finds them fresh again.
+        seen.write(fresh, "append", batch=batch)
 
     used = readings.where(has_key() & F.col("area").isNotNull() & is_valid(*RATES))
-    fresh = first_sightings(used.select(*READING_KEY, "area", *RATES))
-    fresh = fresh.withColumn("readings", F.lit(1))
-    return start_stream(fresh, store, SLIDING_ENERGY_TABLE, publish, every)
+    used = used.select(day_of("reading_ts").alias("day"), *READING_KEY, "area", *RATES)
+    return start_stream(used, store, SLIDING_ENERGY_TABLE, publish, every)
 
 
 def read_sliding_energy(store: Store) -> DataFrame:

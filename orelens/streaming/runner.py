@@ -1,16 +1,15 @@
 """Starting a stream whose batches each change the store exactly once.
 
-No job sets a watermark, because readings arrive days late and must still count. State is kept in
-RocksDB or in stored tables, so it is bounded by disk and not by memory.
+No job sets a watermark, because readings arrive days late and must still count. State per machine
+is kept in RocksDB. State per reading is kept in stored tables, of which a batch reads only the days
+that it touches, so its cost does not grow with the history.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orelens.functions.numbers import varies
 from orelens.session import temporary_settings
 from orelens.sources.schemas import TableSpec
 from orelens.sources.store import Batch, Store
@@ -42,16 +41,6 @@ def parquet_stream(spark: SparkSession, folder: str, spec: TableSpec) -> DataFra
     return reader.parquet(str(folder), recursiveFileLookup=True)
 
 
-def first_sightings(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, in the batch that first holds it.
-
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate combines
-    them first. In a stream the current time is the batch's, so a new row has been seen at only one.
-    """
-    sightings = rows.withColumn("_seen", F.current_timestamp()).groupBy(*rows.columns)
-    return sightings.agg((~varies("_seen")).alias("_is_new")).where("_is_new").drop("_is_new")
-
-
 def start_stream(
     rows: DataFrame,
     store: Store,

@@ -167,6 +167,43 @@ def test_alerts_need_three_anomalies_in_an_hour(spark, feed, store):
     assert_same_rows(alerts.read_zscore_alerts(store), [("A", "temperature_c", at(120), 3, 10)])
 
 
+def test_a_batch_reads_nothing_that_was_stored_for_distant_days(spark, tmp_path, feed, store):
+    events = Feed(spark, tmp_path / "events", DOWNTIME)
+
+    def play(minute):
+        feed.land([reading(minute), reading(minute)])
+        events.land([event(minute, minute + 5)])
+        ingest.start_audit(feed.stream, store).awaitTermination()
+        kpis.start_sliding_energy(feed.stream, store).awaitTermination()
+        alerts.start_downtime_conflicts(feed.stream, events.stream, store).awaitTermination()
+
+    play(600)
+    # Every stored file, the audit log's too, is spoilt on purpose while the next batch runs.
+    stored = {file: file.read_bytes() for file in Path(store.location).rglob("*.parquet")}
+    for file in stored:
+        file.write_bytes(b"not Parquet")
+    play(600 + 7 * 1440)
+    for file, content in stored.items():
+        file.write_bytes(content)
+    assert sorted(row.dq_id for row in store.read(AUDIT_LOG).collect()) == [1, 2]
+    assert [row.readings for row in kpis.read_sliding_energy(store).collect()] == [1] * 8
+    assert [row.running_times for row in alerts.read_downtime_conflicts(store).collect()] == [1, 1]
+
+
+def test_a_conflict_counts_each_time_once_whichever_side_comes_first(
+    spark, tmp_path, feed, store, crash_after_write
+):
+    events = Feed(spark, tmp_path / "events", DOWNTIME)
+    start = partial(alerts.start_downtime_conflicts, events=events.stream, store=store)
+    feed.play(start, [reading(1430), reading(1450)])
+    events.land([event(1430, 1450)])
+    crash_after_write(feed.play, start, [reading(1430), reading(1435)])
+    events.land([event(1430, 1450)])
+    feed.play(start, [reading(1445)])
+    expected = [("A", at(1430), at(1450), 3, at(1430), at(1445))]
+    assert_same_rows(alerts.read_downtime_conflicts(store), expected)
+
+
 def test_all_live_tables_end_up_as_if_computed_at_once(spark, awkward_plant, tmp_path, feed, store):
     tables, whole = awkward_tables(seed=1), Store(spark, awkward_plant)
     events = Feed(spark, tmp_path / "events", DOWNTIME)
