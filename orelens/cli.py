@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orelens.plans import audit, dashboard, load, report, upkeep
+from orelens.plans import audit, dashboard, load, report, retention, upkeep
 from orelens.queries import condition, downtime, kpis, quality, series, workings
 from orelens.session import build_session
 from orelens.sources.sql_access import sql_query
@@ -20,6 +20,7 @@ _JOBS = (
     load.load_all,
     load.resume_load,
     load.load_to_daily_kpis,
+    load.inbox_audit,
     load.misfit_report,
     load.row_counts,
     sql_query,
@@ -28,12 +29,15 @@ _JOBS = (
     report.equipment_day_mart,
     report.approx_distinct_readings,
     dashboard.dashboard_refresh,
+    dashboard.read_panel,
     audit.log_findings,
     audit.audit_orphan_keys,
     audit.audit_constraints,
     audit.telemetry_quarantine,
     upkeep.telemetry_upsert,
     upkeep.compact_telemetry,
+    retention.archive_telemetry,
+    retention.hourly_history,
     watch.watch_inbox,
     watch.watch_readings,
     watch.learn_baselines,

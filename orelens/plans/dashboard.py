@@ -1,7 +1,7 @@
 """The data behind the operations dashboard. Drawing it is left to the front end."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import partial
@@ -14,12 +14,24 @@ from orelens.functions.clock import Day
 from orelens.functions.numbers import sum_or_zero
 from orelens.operators import downtime, kpis, selection, series
 from orelens.plans.concurrently import run_concurrently
-from orelens.scratch import materialize
 from orelens.sources.schemas import BENCHMARKS, DOWNTIME, EQUIPMENT, TELEMETRY
+from orelens.sources.sql_access import QueryCache
 from orelens.sources.store import Store
 
 log = logging.getLogger(__name__)
 
+# Every panel, and the order in which it is shown. Under its usual name, the list of days would be
+# stored as one folder per row.
+PANEL_ORDER = {
+    "days": ("available_day",),
+    "equipment": ("equipment_id", "area"),
+    "kpis": ("equipment_id", *kpis.THRESHOLDS),
+    "header": ("day",),
+    "series": series.SERIES_ORDER,
+    "downtime": ("equipment_id",),
+    "status": ("status",),
+}
+
 
 class Status(StrEnum):
     """Why a report would be empty, from the most basic cause to the least."""
@@ -42,15 +54,70 @@ class Dashboard:
 
     status: Status
     series_machine: str | None
-    days: DataFrame
-    equipment: DataFrame
-    kpis: DataFrame
-    header: DataFrame
-    series: DataFrame
-    downtime: DataFrame
+    unsorted: Mapping[str, DataFrame]
+
+    def panel(self, name: str) -> DataFrame:
+        return self.unsorted[name].orderBy(*PANEL_ORDER[name])
+
+
+class DashboardSession:
+    """Serves one selection after another, computing only the panels that have changed.
+
+    A panel is remembered under the parts of the selection that it depends on, until one of its
+    tables is written. Choosing another machine for the series therefore reads only that machine.
+    """
 
-    def panels(self) -> dict[str, DataFrame]:
-        return {name: panel for name, panel in vars(self).items() if isinstance(panel, DataFrame)}
+    def __init__(self, spark: SparkSession, location: str):
+        self._store = Store(spark, location)
+        self._cache = QueryCache(spark, location)
+
+    def view(
+        self,
+        day: Day | None = None,
+        machines: Sequence[str] | None = None,
+        series_machine: str | None = None,
+    ) -> Dashboard:
+        """The panels for a selection: by default the latest day, all machines and their first."""
+        store, answer = self._store, self._cache.answer
+        days = answer("days", [TELEMETRY], self._days)
+        if day is None:
+            day = days.agg(F.max("available_day")).first()[0] or selection.NO_DAY
+        day, chosen = str(day), None if machines is None else frozenset(machines)
+        tables = [TELEMETRY, EQUIPMENT, BENCHMARKS]
+        kpi_table = answer(("kpis", day, chosen), tables, partial(self._kpis, day, machines))
+
+        first_machine = kpi_table.agg(F.min("equipment_id")).first()[0]
+        status = _why_empty(store, machines) if first_machine is None else Status.OK
+        shown = first_machine if series_machine is None else series_machine
+        panels = {
+            "days": days,
+            "equipment": answer("equipment", [EQUIPMENT], self._equipment),
+            "kpis": kpi_table,
+            "header": kpis.header_metrics(kpi_table),
+            "series": answer(("series", day, shown), [TELEMETRY], lambda: self._series(day, shown)),
+            "downtime": answer(("downtime", day), [DOWNTIME], partial(self._downtime, day)),
+            "status": store.spark.range(1).select(F.lit(status.value).alias("status")),
+        }
+        return Dashboard(status, shown, panels)
+
+    def _days(self) -> DataFrame:
+        days = selection.mark_latest(self._store.days(TELEMETRY))
+        return days.withColumnRenamed("day", "available_day")
+
+    def _equipment(self) -> DataFrame:
+        return self._store.read_or_empty(EQUIPMENT).select("equipment_id", "area")
+
+    def _kpis(self, day: Day, machines: Sequence[str] | None) -> DataFrame:
+        read = self._store.read_or_empty
+        readings = selection.only_machines(read(TELEMETRY, day), machines)
+        return kpis.equipment_kpis(readings, read(EQUIPMENT), read(BENCHMARKS))
+
+    def _series(self, day: Day, machine: str | None) -> DataFrame:
+        readings = self._store.read_or_empty(TELEMETRY, day)
+        return series.dashboard_series(readings.where(F.col("equipment_id") == machine))
+
+    def _downtime(self, day: Day) -> DataFrame:
+        return downtime.dashboard_downtime(self._store.read_or_empty(DOWNTIME, day))
 
 
 def check_presence(
@@ -61,51 +128,8 @@ def check_presence(
 ) -> Presence:
     """Whether there are readings to report on. Defaults to the latest day and the register."""
     store = Store(spark, location)
-    if problem := _store_problem(store, machines):
-        return Presence(problem)
-    if day is None:
-        day = selection.default_day(store.read(TELEMETRY))
-    readings = selection.only_machines(store.read(TELEMETRY, day), machines)
-    if machines is None:
-        readings = selection.only_registered(readings, store.read(EQUIPMENT))
-    rows = readings.count()
-    return Presence(Status.OK if rows else Status.NO_ROWS, rows)
-
-
-def build_dashboard(
-    spark: SparkSession,
-    location: str,
-    day: Day | None = None,
-    machines: Sequence[str] | None = None,
-    series_machine: str | None = None,
-) -> Dashboard:
-    """The panels for a selection: by default the latest day, all machines and the first of them."""
-    store = Store(spark, location)
-    days = selection.available_days(store.read_or_empty(TELEMETRY))
-    if day is None:
-        day = days.agg(F.max("day")).first()[0] or selection.NO_DAY
-    equipment, readings = store.read_or_empty(EQUIPMENT), store.read_or_empty(TELEMETRY, day)
-    chosen = selection.only_machines(readings, machines)
-    kpi_table = materialize(kpis.equipment_kpis(chosen, equipment, store.read_or_empty(BENCHMARKS)))
-
-    first_machine = kpi_table.agg(F.min("equipment_id")).first()[0]
-    status = Status.OK
-    if first_machine is None:
-        status = _store_problem(store, machines) or Status.NO_ROWS
-    if series_machine is None:
-        series_machine = first_machine
-    rolling = series.dashboard_series(readings.where(F.col("equipment_id") == series_machine))
-    stops = downtime.dashboard_downtime(store.read_or_empty(DOWNTIME, day))
-    return Dashboard(
-        status=status,
-        series_machine=series_machine,
-        days=days,
-        equipment=selection.list_equipment(equipment),
-        kpis=kpi_table.orderBy("equipment_id"),
-        header=kpis.header_metrics(kpi_table),
-        series=rolling.orderBy(*series.SERIES_ORDER),
-        downtime=stops.orderBy("equipment_id"),
-    )
+    rows = _matching_rows(store, day, machines) if store.has(TELEMETRY) else 0
+    return Presence(Status.OK if rows else _why_empty(store, machines), rows)
 
 
 def dashboard_refresh(
@@ -114,22 +138,21 @@ def dashboard_refresh(
     output: str | None = None,
     day: Day | None = None,
     machines: Sequence[str] | None = None,
+    series_machine: str | None = None,
 ) -> DataFrame:
     """Publish every panel as a table ``dashboard_<panel>``, and return one row that sums them up.
 
     With nothing to show, the panels are empty, ``dashboard_status`` says why, and there is no row.
     """
-    dashboard = build_dashboard(spark, location, day, machines)
+    dashboard = DashboardSession(spark, location).view(day, machines, series_machine)
     if dashboard.status is not Status.OK:
         log.warning("the dashboard of %s is empty: %s", location, dashboard.status)
-    panels = dashboard.panels()
-    panels["status"] = spark.range(1).select(F.lit(dashboard.status.value).alias("status"))
-    # Under its usual name, the list of days would be stored as one folder per row.
-    panels["days"] = panels["days"].withColumnRenamed("day", "available_day")
-
     target = Store.for_output(spark, output, "dashboard")
-    writes = (partial(target.table(f"dashboard_{name}").write, panels[name]) for name in panels)
-    published = dict(zip(panels, run_concurrently(spark, writes), strict=True))
+    writes = (
+        partial(target.table(f"dashboard_{name}").write, dashboard.unsorted[name], sort_by=order)
+        for name, order in PANEL_ORDER.items()
+    )
+    published = dict(zip(PANEL_ORDER, run_concurrently(spark, writes), strict=True))
     return published["header"].select(
         "day",
         "equipment_count",
@@ -140,7 +163,21 @@ def dashboard_refresh(
     )
 
 
-def _store_problem(store: Store, machines: Sequence[str] | None) -> Status | None:
+def read_panel(spark: SparkSession, output: str, panel: str) -> DataFrame:
+    """One published panel in order: days, equipment, kpis, header, series, downtime or status."""
+    return Store(spark, output).table(f"dashboard_{panel}").read().orderBy(*PANEL_ORDER[panel])
+
+
+def _matching_rows(store: Store, day: Day | None, machines: Sequence[str] | None) -> int:
+    if machines is not None and not machines:
+        return 0
+    readings = store.read(TELEMETRY, store.latest_day(TELEMETRY) if day is None else day)
+    if machines is None:
+        return selection.only_registered(readings, store.read_or_empty(EQUIPMENT)).count()
+    return selection.only_machines(readings, machines).count()
+
+
+def _why_empty(store: Store, machines: Sequence[str] | None) -> Status:
     if not store.has(TELEMETRY):
         return Status.MISSING_TABLE
     if store.read(TELEMETRY).isEmpty():
@@ -149,4 +186,4 @@ def _store_problem(store: Store, machines: Sequence[str] | None) -> Status | Non
         nobody = store.read_or_empty(EQUIPMENT).dropna(subset="equipment_id").isEmpty()
     else:
         nobody = not machines
-    return Status.NO_EQUIPMENT if nobody else None
+    return Status.NO_EQUIPMENT if nobody else Status.NO_ROWS

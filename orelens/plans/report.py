@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 
 from orelens.functions.clock import Day
 from orelens.operators import kpis, production, series, sketches
-from orelens.operators.selection import only_machine, only_machines, only_registered
+from orelens.operators.selection import (
+    only_machine,
+    only_machines,
+    only_registered,
+    only_unregistered,
+)
 from orelens.plans.concurrently import run_concurrently
 from orelens.scratch import materialize
 from orelens.sources.csv_export import export_daily_csv, read_daily_csv
 from orelens.sources.schemas import ASSAYS, DOWNTIME, EQUIPMENT, PRICES, TELEMETRY
-from orelens.sources.store import Store, WriteMode
+from orelens.sources.store import Store, Table
 
 SUMMARY_EXPORT = "daily_summary"
 SERIES_TABLE = "daily_series"
@@ -50,16 +55,27 @@ def daily_report(
 ) -> DataFrame:
     """Write the chart series of the listed machines, and the summary export of all machines.
 
-    The list defaults to the register. A rerun replaces the series of the days that it covers.
+    The list defaults to the register. A rerun replaces the series of exactly the days and machines
+    that it is asked for, also where they no longer have readings, and leaves all others alone.
     """
     source, target = Store(spark, location), Store.for_output(spark, output, "report")
+    register = source.read(EQUIPMENT) if machines is None else None
+
+    def listed(rows: DataFrame) -> DataFrame:
+        return only_machines(rows, machines) if register is None else only_registered(rows, register)
+
+    def unlisted(rows: DataFrame) -> DataFrame:
+        if register is None:
+            return rows.where(~F.col("equipment_id").isin(list(machines)))
+        return only_unregistered(rows, register)
 
     def write_series() -> DataFrame:
-        rows = series.report_series(only_machines(source.read(TELEMETRY, day), machines))
-        if machines is None:
-            rows = only_registered(rows, source.read(EQUIPMENT))
-        order = ["equipment_id", *series.SERIES_ORDER]
-        return target.table(SERIES_TABLE).write(rows, _rerun_mode(day), sort_by=order)
+        table, order = target.table(SERIES_TABLE), ["equipment_id", *series.SERIES_ORDER]
+        rows = series.report_series(only_machines(source.read(TELEMETRY, day), machines), register)
+        if not table.exists():
+            return _replace(table, rows, day, order)
+        others = unlisted(table.read(None if day is None else [day]))
+        return listed(_replace(table, rows.unionByName(others), day, order))
 
     export_summary = partial(daily_summary, spark, location, target.location, day)
     written, _ = run_concurrently(spark, [write_series, export_summary])
@@ -89,7 +105,7 @@ def equipment_day_mart(
         source.read(PRICES),
     )
     table = Store.for_output(spark, output, "mart").table(MART_TABLE)
-    return table.write(mart, _rerun_mode(day), sort_by=["equipment_id"])
+    return _replace(table, mart, day, ["equipment_id"])
 
 
 def approx_distinct_readings(
@@ -104,5 +120,8 @@ def approx_distinct_readings(
     return sketches.distinct_estimates(stored).orderBy(F.asc_nulls_last("load_day"))
 
 
-def _rerun_mode(day: Day | None) -> WriteMode:
-    return "replace" if day is None else "replace_days"
+def _replace(table: Table, rows: DataFrame, day: Day | None, order: Sequence[str]) -> DataFrame:
+    """Put the rows in place of the whole table, or of that one day even if there are none."""
+    if day is None:
+        return table.write(rows, sort_by=order)
+    return table.write(rows, "replace_days", days=[day], sort_by=order)

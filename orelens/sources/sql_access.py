@@ -1,13 +1,14 @@
 """SQL on the stored tables, with bound parameters and optionally remembered answers."""
 
 from collections import OrderedDict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
+from functools import partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orelens.scratch import materialize
-from orelens.sources.schemas import PLANT_TABLES
+from orelens.sources.schemas import PLANT_TABLES, TableSpec
 from orelens.sources.store import Store
 
 Parameters = Mapping[str, Any] | Sequence[Any]
@@ -32,7 +33,7 @@ def sql_query(
 
 
 class QueryCache:
-    """Answers repeated questions from kept results, until any table of the store is written.
+    """Answers repeated questions from kept results, until a table behind them is written.
 
     Answers lie in the shared checkpoint folder, so losing an executor does not lose them.
     """
@@ -40,22 +41,23 @@ class QueryCache:
     def __init__(self, spark: SparkSession, location: str, max_answers: int = 128):
         self._store = Store(spark, location)
         self._max_answers = max_answers
-        self._revisions: list[str | None] = []
-        self._answers: OrderedDict[tuple[str, str], DataFrame] = OrderedDict()
+        self._answers: OrderedDict[Hashable, tuple[list[str | None], DataFrame]] = OrderedDict()
 
     def ask(self, sql: str, parameters: Parameters = ()) -> DataFrame:
-        revisions = [self._store.revision(spec) for spec in PLANT_TABLES]
-        if revisions != self._revisions:
-            self._answers.clear()
-            self._revisions = revisions
-
+        """The answer to SQL, which may read any table of the store."""
         # The text form keeps 1, 1.0 and True apart, which are equal as dictionary keys.
         values = sorted(parameters.items()) if isinstance(parameters, Mapping) else list(parameters)
-        question = (sql, repr(values))
-        if question not in self._answers:
-            answer = sql_query(self._store.spark, self._store.location, sql, parameters)
-            self._answers[question] = materialize(answer)
+        run = partial(sql_query, self._store.spark, self._store.location, sql, parameters)
+        return self.answer((sql, repr(values)), PLANT_TABLES, run)
+
+    def answer(
+        self, question: Hashable, tables: Sequence[TableSpec], compute: Callable[[], DataFrame]
+    ) -> DataFrame:
+        """The answer to any question. It is computed only if it is new or its tables changed."""
+        revisions = [self._store.revision(spec) for spec in tables]
+        if question not in self._answers or self._answers[question][0] != revisions:
+            self._answers[question] = revisions, materialize(compute())
         self._answers.move_to_end(question)
         if len(self._answers) > self._max_answers:
             self._answers.popitem(last=False)
-        return self._answers[question]
+        return self._answers[question][1]

@@ -8,9 +8,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from orelens.plans import audit, dashboard, report, upkeep
+from orelens.plans import audit, dashboard, report, retention, upkeep
 from orelens.plans.dashboard import Status
-from orelens.queries.workings import finding_ages, pending_findings
+from orelens.queries.workings import pending_findings
 from orelens.sources.schemas import AUDIT_LOG, EQUIPMENT, TELEMETRY
 from orelens.sources.store import Store, Table
 from tests.compare import assert_same_rows
@@ -50,8 +50,6 @@ def test_an_audit_keeps_old_entries_and_stamps_new_ones(spark, awkward_plant, st
     assert log.select("dq_id").dropna().distinct().count() == log.count()
     (stamp,) = {row.created_ts for row in new.collect()}
     assert began <= stamp <= datetime.now(UTC).replace(tzinfo=None)
-    ages = [row.age_days for row in finding_ages(spark, store.location).collect()]
-    assert max(ages) - min(ages) == (stamp.date() - DAY).days
 
 
 def test_orphans_and_failed_constraints_are_logged(spark, awkward_plant, store):
@@ -93,22 +91,28 @@ def test_each_day_is_exported_sorted_and_a_rerun_replaces_only_its_file(spark, t
     assert visible == ["2024-03-09_daily_summary.csv", "2024-03-11_daily_summary.csv"]
 
 
-def test_the_report_has_series_for_listed_machines_and_a_summary_of_all(spark, tmp_path, store):
+def test_a_report_replaces_just_the_days_and_machines_asked_for(spark, tmp_path, store):
     readings = [reading(minute, machine) for minute in (9, 0, 5, 1440) for machine in "AB"]
     plant = write_exports(tmp_path, {TELEMETRY: readings, EQUIPMENT: [registered("A")]})
     report.daily_report(spark, plant, store.location)
-    report.daily_report(spark, plant, store.location, DAY, ["B", "spare"])
+    rerun = report.daily_report(spark, plant, store.location, machines=["B", "spare"])
 
     def times(day, machine):
         rows = report.read_series(spark, store.location, day, machine).collect()
         return [row.reading_ts for row in rows]
 
-    assert times(DAY, "B") == [at(0), at(5), at(9)]
-    assert times(DAY, "A") == times(DAY, "spare") == []
-    assert times(DAY + timedelta(days=1), "A") == [at(1440)]
+    assert [row.equipment_id for row in rerun.collect()] == ["B"] * 4
+    assert times(DAY, "A") == times(DAY, "B") == [at(0), at(5), at(9)]
+    assert times(DAY, "spare") == []
     summary = csv.DictReader(exported(store.location).splitlines())
     assert [row["equipment_id"] for row in summary] == ["A", "B"]
 
+    emptied = write_exports(tmp_path / "emptied", {EQUIPMENT: [registered("A")]})
+    assert report.daily_report(spark, emptied, store.location, DAY).isEmpty()
+    assert times(DAY, "A") == []
+    assert times(DAY, "B") == [at(0), at(5), at(9)]
+    assert times(DAY + timedelta(days=1), "A") == [at(1440)]
+
 
 def test_a_rerun_replaces_the_mart(spark, awkward_plant, tmp_path, store):
     report.equipment_day_mart(spark, awkward_plant, store.location)
@@ -116,12 +120,14 @@ def test_a_rerun_replaces_the_mart(spark, awkward_plant, tmp_path, store):
     report.equipment_day_mart(spark, plant, store.location)
     (file,) = store.table(report.MART_TABLE).read().inputFiles()
     assert f"/day={DAY}/" in file
+    report.equipment_day_mart(spark, write_exports(tmp_path / "emptied", {}), store.location, DAY)
+    assert store.table(report.MART_TABLE).read().isEmpty()
 
 
 def test_presence_and_the_dashboard_say_why_there_is_nothing_to_show(spark, store):
     def status(**selection):
         found = dashboard.check_presence(spark, store.location, **selection).status
-        assert dashboard.build_dashboard(spark, store.location, **selection).status == found
+        assert dashboard.DashboardSession(spark, store.location).view(**selection).status == found
         return found
 
     assert status() == Status.MISSING_TABLE
@@ -141,7 +147,7 @@ def test_a_refresh_publishes_every_panel(spark, small_plant, store):
     (summary,) = dashboard.dashboard_refresh(spark, small_plant, store.location).collect()
 
     def panel(name):
-        return store.table(f"dashboard_{name}").read().collect()
+        return dashboard.read_panel(spark, store.location, name).collect()
 
     assert [row.available_day for row in panel("days") if row.is_latest] == [summary.day]
     assert panel("header")[0].total_tons_text == f"{summary.total_tons:.2f}"
@@ -149,6 +155,58 @@ def test_a_refresh_publishes_every_panel(spark, small_plant, store):
     assert len(panel("kpis")) == summary.equipment_count
     assert {row.equipment_id for row in panel("series")} == {summary.series_equipment_id}
     assert sum(row.events for row in panel("downtime")) == summary.downtime_count
+    for name, (first_key, *_) in dashboard.PANEL_ORDER.items():
+        keys = [row[first_key] for row in panel(name) if row[first_key] is not None]
+        assert keys == sorted(keys)
+
+
+def test_a_refresh_opens_only_its_day_and_shows_the_chosen_machine(spark, store):
+    store.write(TELEMETRY, frame(spark, [reading(-1440), reading(0), *[reading(0, "B")] * 2]))
+    store.write(EQUIPMENT, frame(spark, [registered("A"), registered("B")], EQUIPMENT))
+    # The earlier day's file is spoilt on purpose, so that reading it would fail.
+    (earlier,) = store.read(TELEMETRY, DAY - timedelta(days=1)).inputFiles()
+    Path(earlier.removeprefix("file:")).write_bytes(b"not Parquet")
+    summary = dashboard.dashboard_refresh(spark, store.location, store.location, series_machine="B")
+    assert summary.select("day", "series_equipment_id", "series_rows").collect() == [(DAY, "B", 2)]
+    assert dashboard.read_panel(spark, store.location, "days").count() == 2
+    assert dashboard.check_presence(spark, store.location) == (Status.OK, 3)
+
+
+def test_a_session_recomputes_only_the_panels_whose_question_or_table_changed(spark, store):
+    store.write(TELEMETRY, frame(spark, [reading(0), reading(0, "B")]))
+    store.write(EQUIPMENT, frame(spark, [registered("A"), registered("B")], EQUIPMENT))
+    session = dashboard.DashboardSession(spark, store.location)
+    first = session.view()
+
+    def reused(view):
+        return {name for name, panel in view.unsorted.items() if panel is first.unsorted[name]}
+
+    assert reused(session.view(DAY, series_machine="B")) == {"days", "equipment", "kpis", "downtime"}
+    assert "series" in reused(session.view(str(DAY), series_machine="A"))
+    store.write(TELEMETRY, frame(spark, [reading(5)]), "append")
+    assert reused(session.view()) == {"equipment", "downtime"}
+    assert [row.reading_ts for row in session.view().panel("series").collect()] == [at(0), at(5)]
+
+
+def test_retention_counts_every_reading_once_even_if_stopped_halfway(spark, store, fail_to_publish):
+    def archive():
+        return retention.archive_telemetry(spark, store.location, DAY + timedelta(days=1))
+
+    readings = [reading(0), reading(59, tph=None, status=0), reading(1440), reading(None, None)]
+    store.write(TELEMETRY, frame(spark, readings))
+    fail_to_publish(retention.ARCHIVE_TABLE, archive)
+    store.write(TELEMETRY, frame(spark, [reading(30, tph=240.0)]), "append")
+    upkeep.compact_telemetry(spark, store.location)
+    archive()
+    assert_same_rows(
+        archive(),
+        [
+            ("A", at(0), "archive", 3, 2, 180, 30, 150),
+            ("A", at(1440), "raw", 1, 1, 120, 10, 50),
+            (None, None, "raw", 1, 1, 120, 10, 50),
+        ],
+    )
+    assert_same_rows(store.read(TELEMETRY), frame(spark, readings[2:]))
 
 
 def test_a_batch_counts_once_and_rewrites_only_its_days(spark, store, fail_to_publish):
