@@ -75,6 +75,12 @@ def tidy_reason(reason: ColumnLike) -> Column:
     return F.nullif(F.lower(F.trim(F.regexp_replace(reason, r"[ \t\r\n]+", " "))), F.lit(""))
 
 
+def plain_id(machine: ColumnLike) -> Column:
+    """An id without padding and in lower case, whatever the locale that Spark runs in."""
+    trimmed = F.btrim(machine, F.lit(" \t\r\n\N{NO-BREAK SPACE}"))
+    return F.collate(F.lower(F.collate(trimmed, "UNICODE")), "UTF8_BINARY")
+
+
 def two_decimals(value: ColumnLike) -> Column:
     value = as_column(value)
     return F.when(value.isNotNull(), F.format_string("%.2f", value))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from orelens.functions.clock import day_of, minutes_between
 from orelens.functions.measures import MACHINE, READING_KEY, VALID_RANGES
 from orelens.functions.numbers import finite, sum_or_zero
-from orelens.functions.text import record_key
+from orelens.functions.text import plain_id, record_key
 from orelens.operators.integrity import RangeRules, breaks_any_rule, check_duplicates
 from orelens.operators.ordered import Scan, following, max_before, per_group
 from orelens.operators.outages import EVENT_KEY, is_interval
+from orelens.scratch import materialize
 from orelens.sources.schemas import TELEMETRY
 
 SEVERITIES = {
@@ -79,6 +80,39 @@ def orphan_keys(tables: Mapping[str, DataFrame], equipment: DataFrame) -> DataFr
     )
 
 
+def orphan_id_suggestions(
+    readings: DataFrame, others: Sequence[DataFrame], equipment: DataFrame
+) -> DataFrame:
+    """For each id that the register lacks, the registered one that differs only in case or padding.
+
+    Of several ``candidates``, that with the most readings is suggested, and then the smallest.
+    Rows are counted per id first, so the rest of the work is as large as the fleet.
+    """
+
+    def mentions(rows: DataFrame, source: str) -> DataFrame:
+        return rows.select("equipment_id", F.lit(source).alias("source")).dropna()
+
+    tables = [mentions(readings, "readings"), mentions(equipment, "register")]
+    ids = materialize(
+        reduce(DataFrame.union, [*tables, *(mentions(rows, "other") for rows in others)])
+        .groupBy("equipment_id")
+        .agg(
+            F.expr("count_if(source != 'register') AS row_count"),
+            F.expr("count_if(source = 'readings') AS readings"),
+            F.expr("bool_or(source = 'register') AS registered"),
+        )
+        .withColumn("plain", plain_id("equipment_id"))
+    )
+    likeliest = F.min(F.struct(-F.col("readings"), "equipment_id"))["equipment_id"]
+    candidates = (
+        ids.where("registered AND plain != ''")
+        .groupBy("plain")
+        .agg(F.count("*").alias("candidates"), likeliest.alias("suggested_id"))
+    )
+    orphans = ids.where("NOT registered").join(candidates, "plain", "left").fillna(0)
+    return orphans.selectExpr("equipment_id AS orphan_id", "row_count", "candidates", "suggested_id")
+
+
 def check_constraints(
     rows: DataFrame, table_name: str, required: Sequence[str] = (), key: Sequence[str] = ()
 ) -> DataFrame:

@@ -33,7 +33,6 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import finite, holds, percent, sum_or_zero
 from orelens.functions.text import two_decimals
-from orelens.operators.selection import only_registered
 
 THRESHOLDS = ("min_throughput_tph", "max_specific_energy_kwhpt")
 HEADER_FIGURES = ("avg_utilization_pct", "total_tons", "avg_specific_energy_kwhpt")
@@ -125,7 +124,7 @@ def daily_kpis(
 
 def equipment_kpis(readings: DataFrame, equipment: DataFrame, benchmarks: DataFrame) -> DataFrame:
     """Daily figures of the registered machines beside their thresholds, if they have any."""
-    days = only_registered(machine_days(readings), equipment)
+    days = machine_days(readings).join(equipment, "equipment_id", "left_semi")
     return with_thresholds(days, benchmarks, keep_unbenchmarked=True).select(
         "day",
         "equipment_id",

@@ -6,30 +6,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelens.functions.clock import Day, day_of
-from orelens.functions.measures import has_key
+from orelens.functions.measures import MACHINE, has_key
 from orelens.functions.numbers import finite, named, nan_to_null
 from orelens.functions.text import parse_date
+from orelens.operators.skew import join_lookup
 from orelens.scratch import materialize
 
 # Stands in for the latest day where there is none. Like any invalid day, it matches nothing.
 NO_DAY = ""
 
 
-def available_days(readings: DataFrame) -> DataFrame:
-    """The days that have readings, in order, with the latest one marked."""
-    days = materialize(readings.select(day_of("reading_ts").alias("day")).dropna().distinct())
-    is_latest = F.col("day") == days.agg(F.max("day")).scalar()
-    return days.withColumn("is_latest", is_latest).orderBy("day")
-
-
-def latest_day(readings: DataFrame) -> DataFrame:
-    """One row with the last day that has readings, null if there is none."""
-    return readings.agg(day_of(F.max("reading_ts")).alias("day"))
-
-
-def default_day(readings: DataFrame) -> Day:
-    """Look up the day that reports show unless another is chosen."""
-    return latest_day(readings).first().day or NO_DAY
+def mark_latest(days: DataFrame) -> DataFrame:
+    """A table of distinct days with ``is_latest`` set on the last one."""
+    days = materialize(days)
+    return days.withColumn("is_latest", F.col("day") == days.agg(F.max("day")).scalar())
 
 
 def busiest_machine_day(readings: DataFrame) -> DataFrame:
@@ -63,13 +53,12 @@ def only_machines(rows: DataFrame, machines: Sequence[str] | None) -> DataFrame:
 
 
 def only_registered(rows: DataFrame, equipment: DataFrame) -> DataFrame:
-    """The rows of machines in the register, whose repeated entries multiply nothing.
+    """The rows of machines in the register. A busy machine's rows stay spread over many tasks."""
+    return join_lookup(rows, _registered_ids(equipment), MACHINE, "semi")
 
-    The register is deliberately not made distinct: adaptive execution splits a skewed join only
-    when neither side ends in an aggregate.
-    """
-    register = equipment.select(F.col("equipment_id").alias("registered_id"))
-    return rows.join(register, F.col("equipment_id") == F.col("registered_id"), "left_semi")
+
+def only_unregistered(rows: DataFrame, equipment: DataFrame) -> DataFrame:
+    return join_lookup(rows, _registered_ids(equipment), MACHINE, "anti")
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -93,3 +82,8 @@ def sensor_values(
     """One row per reading and sensor that has a usable value, as ``sensor`` and ``value``."""
     values = per_sensor(sensors, lambda sensor: [usable(sensor).alias("value")])
     return readings.select(*keep, values).where(F.col("value").isNotNull())
+
+
+def _registered_ids(equipment: DataFrame) -> DataFrame:
+    """Without the null id, which a lookup would match with readings that name no machine."""
+    return equipment.select(*MACHINE).dropna()

@@ -20,7 +20,7 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import finite, holds
 from orelens.operators.ordered import Scan, following, per_group, trailing
-from orelens.operators.selection import per_sensor
+from orelens.operators.selection import only_registered, per_sensor
 from orelens.operators.skew import shuffled_once
 from orelens.operators.sliding import coarse_and_fine, sliding_sums
 
@@ -37,48 +37,48 @@ def with_interval_quantities(readings: DataFrame) -> DataFrame:
 
 
 def rolling_totals(
-    readings: DataFrame, window_rows: int = ROLLING_ROWS, min_values: int = 1
+    readings: DataFrame,
+    window_rows: int = ROLLING_ROWS,
+    min_values: int = 1,
+    register: DataFrame | None = None,
 ) -> DataFrame:
     """Each reading with ``roll_tons`` and ``roll_kwh`` over its machine's last rows of that day.
 
     The window counts rows, so it stretches over gaps. A sum is null with fewer than ``min_values``
     values. Readings that share a time are ordered by their values, which makes the result stable.
+    With a ``register``, only its machines are kept.
     """
 
     def roll(rows: DataFrame, scan: Scan) -> DataFrame:
         windows = {
-            f"{name}_{aggregate.__name__}": trailing(aggregate(name), window_rows)
-            for name in ("tons", "kwh")
+            f"{rate}_{aggregate.__name__}": trailing(aggregate(rate), window_rows)
+            for rate in RATES
             for aggregate in (F.sum, F.count)
         }
         return scan(rows, MACHINE_DAY, SERIES_ORDER, **windows)
 
-    def total(name: str) -> Column:
-        enough = F.col(f"{name}_count") >= min_values if min_values > 1 else F.lit(True)
-        return F.when(enough, F.col(f"{name}_sum")).alias(f"roll_{name}")
+    def total(rate: str, name: str) -> Column:
+        # Scaling after adding lets rates that cancel give exactly zero.
+        enough = F.col(f"{rate}_count") >= min_values if min_values > 1 else F.lit(True)
+        return F.when(enough, per_reading(f"{rate}_sum")).alias(name)
 
     series = with_interval_quantities(readings.where(has_key()))
     series = series.select(day_of("reading_ts").alias("day"), "*")
-    return per_group(series, MACHINE_DAY, roll).select(*series.columns, total("tons"), total("kwh"))
-
-
-def rolling_energy(
-    readings: DataFrame, name: str, window_rows: int = ROLLING_ROWS, min_values: int = 1
-) -> DataFrame:
-    """As ``rolling_totals``, with the ratio of the two sums in their place, under ``name``."""
-    totals = rolling_totals(readings, window_rows, min_values)
-    ratio = specific_energy("roll_kwh", "roll_tons")
-    return totals.withColumn(name, ratio).drop("roll_tons", "roll_kwh")
+    chosen = series if register is None else only_registered(series, register)
+    return per_group(chosen, MACHINE_DAY, roll, sized_by=series).select(
+        *series.columns, total("throughput_tph", "roll_tons"), total("power_kw", "roll_kwh")
+    )
 
 
-def report_series(readings: DataFrame) -> DataFrame:
+def report_series(readings: DataFrame, register: DataFrame | None = None) -> DataFrame:
     """The series of the batch report, whose rolling figure starts with a day's first reading."""
-    return rolling_energy(readings, "roll_spec_energy_kwhpt")
+    return _as_ratio(rolling_totals(readings, register=register), "roll_spec_energy_kwhpt")
 
 
-def dashboard_series(readings: DataFrame) -> DataFrame:
+def dashboard_series(readings: DataFrame, register: DataFrame | None = None) -> DataFrame:
     """The series of the dashboard, whose rolling figure waits for three values."""
-    return rolling_energy(readings, "roll_kwhpt", min_values=DASHBOARD_MIN_VALUES)
+    totals = rolling_totals(readings, min_values=DASHBOARD_MIN_VALUES, register=register)
+    return _as_ratio(totals, "roll_kwhpt")
 
 
 def rolling_hour_energy(readings: DataFrame) -> DataFrame:
@@ -196,3 +196,8 @@ def _occupied_slots(readings: DataFrame) -> DataFrame:
             *(F.last_value(f"own_{r}", True).over(earlier).alias(f"earlier_{r}") for r in RATES),
         )
     )
+
+
+def _as_ratio(totals: DataFrame, name: str) -> DataFrame:
+    ratio = specific_energy("roll_kwh", "roll_tons")
+    return totals.withColumn(name, ratio).drop("roll_tons", "roll_kwh")

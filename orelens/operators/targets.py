@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orelens.functions.clock import day_of
-from orelens.functions.measures import has_key, is_running, is_valid, utilization_pct
+from orelens.functions.measures import has_key, is_running, is_valid, utilization_pct, valid
 from orelens.functions.numbers import NOISE, finite, holds, percent, without_noise
 from orelens.operators.kpis import machine_days
 from orelens.operators.lookups import machine_register, strictest_targets
+from orelens.operators.ordered import Scan, per_group, row_position
+from orelens.scratch import materialize
 
 
 def utilization_against_target(
@@ -40,6 +42,45 @@ def utilization_against_target(
     )
 
 
+def equipment_effectiveness(readings: DataFrame, equipment: DataFrame) -> DataFrame:
+    """What share of its nameplate each machine delivered per day, and where the rest was lost.
+
+    Effectiveness, the loss through stops and the loss through low feed add up to 100. A machine
+    that never ran has 0; one that ran without a nameplate or a valid throughput has none.
+    ``loss_rank`` 1 is the day's least effective machine.
+    """
+
+    def rank(rows: DataFrame, scan: Scan) -> DataFrame:
+        order = [without_noise("effectiveness_pct").asc_nulls_last(), "equipment_id"]
+        return scan(rows, ["day"], order, loss_rank=row_position())
+
+    availability = F.col("availability_pct")
+    nameplates = machine_register(equipment.where("nameplate_tph > 0"))
+    performance = percent("running_tph", "nameplate_tph")
+    effectiveness = F.when(availability == 0, 0.0).otherwise(availability * performance / 100)
+    days = (
+        readings.where(has_key())
+        .groupBy(day_of("reading_ts").alias("day"), "equipment_id")
+        .agg(
+            utilization_pct().alias("availability_pct"),
+            F.avg(F.when(is_running(), valid("throughput_tph"))).alias("running_tph"),
+        )
+        .join(nameplates, "equipment_id", "left")
+        .select(
+            "day",
+            "equipment_id",
+            "nameplate_tph",
+            availability,
+            performance.alias("performance_pct"),
+            effectiveness.alias("effectiveness_pct"),
+            (100 - availability).alias("availability_loss_pct"),
+            (availability - effectiveness).alias("performance_loss_pct"),
+        )
+    )
+    known_rank = F.when(F.isnotnull("effectiveness_pct"), F.col("loss_rank").cast("int"))
+    return per_group(materialize(days), ["day"], rank).withColumn("loss_rank", known_rank)
+
+
 def worst_energy_ranking(readings: DataFrame, benchmarks: DataFrame, top: int = 10) -> DataFrame:
     """Each day's machines that used the most energy beyond what their tons and target allow."""
     allowed_kwh = F.col("max_specific_energy_kwhpt") * F.col("total_tons")

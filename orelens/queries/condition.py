@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orelens.functions.clock import Day, Moment
 from orelens.models import baselines, efficiency, forecast, modes, power, stops
-from orelens.operators import anomalies, sketches
+from orelens.operators import anomalies, backtest, sketches
 from orelens.sources.schemas import ASSAYS, DOWNTIME, TELEMETRY
 from orelens.sources.store import Store
 
@@ -20,6 +20,14 @@ def zscore_anomalies(spark: SparkSession, location: str) -> DataFrame:
     return anomalies.zscore_anomalies(Store(spark, location).read(TELEMETRY))
 
 
+def zscore_backtest(
+    spark: SparkSession, location: str, cutoff: Moment = BACKTEST_WEEK_START
+) -> DataFrame:
+    """How well z-score alarms from ``cutoff`` on foretold the stops, per sensor and threshold."""
+    store = Store(spark, location)
+    return backtest.zscore_backtest(store.read(TELEMETRY), store.read(DOWNTIME), cutoff)
+
+
 def rolling_zscore_anomalies(spark: SparkSession, location: str) -> DataFrame:
     """Temperatures that depart from the machine's own previous 24 hours."""
     return anomalies.rolling_zscore_anomalies(Store(spark, location).read(TELEMETRY))

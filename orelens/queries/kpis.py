@@ -6,6 +6,7 @@ Where a query takes a ``day``, it reads only that day's files. Without one it co
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orelens.functions.clock import Day
 from orelens.operators import kpis, production, selection, targets
@@ -14,13 +15,13 @@ from orelens.sources.store import Store
 
 
 def available_days(spark: SparkSession, location: str) -> DataFrame:
-    """The days that can be reported on."""
-    return selection.available_days(Store(spark, location).read(TELEMETRY))
+    """The days that can be reported on, in order, with the latest one marked."""
+    return selection.mark_latest(Store(spark, location).days(TELEMETRY)).orderBy("day")
 
 
 def latest_day(spark: SparkSession, location: str) -> DataFrame:
     """The day that reports show by default."""
-    return selection.latest_day(Store(spark, location).read(TELEMETRY))
+    return Store(spark, location).days(TELEMETRY).agg(F.max("day").alias("day"))
 
 
 def list_equipment(spark: SparkSession, location: str) -> DataFrame:
@@ -84,6 +85,14 @@ def utilization_against_target(
     )
 
 
+def equipment_effectiveness(
+    spark: SparkSession, location: str, day: Day | None = None
+) -> DataFrame:
+    """Availability times performance per machine and day, with its two losses and a ranking."""
+    store = Store(spark, location)
+    return targets.equipment_effectiveness(store.read(TELEMETRY, day), store.read(EQUIPMENT))
+
+
 def worst_energy_ranking(
     spark: SparkSession, location: str, day: Day | None = None, top: int = 10
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from orelens.functions.measures import READING_KEY, VALID_RANGES
 from orelens.operators import audits, integrity, quality, runs
 from orelens.operators.integrity import RangeRules
 from orelens.operators.selection import without_nan
-from orelens.sources.schemas import AUDIT_LOG, DOWNTIME, TELEMETRY, TableSpec
+from orelens.sources.schemas import AUDIT_LOG, BENCHMARKS, DOWNTIME, EQUIPMENT, TELEMETRY, TableSpec
 from orelens.sources.store import Store
 
 
@@ -63,6 +63,13 @@ def audit_log_summary(spark: SparkSession, location: str) -> DataFrame:
     return audits.audit_log_summary(Store(spark, location).read(AUDIT_LOG))
 
 
+def orphan_id_suggestions(spark: SparkSession, location: str) -> DataFrame:
+    """The registered machine that each unknown id most likely means."""
+    store = Store(spark, location)
+    others = [store.read(DOWNTIME), store.read(BENCHMARKS)]
+    return audits.orphan_id_suggestions(store.read(TELEMETRY), others, store.read(EQUIPMENT))
+
+
 def quality_scorecard(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:
     """How complete, valid and punctual each machine's readings were, per day."""
     return quality.quality_scorecard(Store(spark, location).read(TELEMETRY, day))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orelens.functions.clock import Day
 from orelens.operators import series
-from orelens.operators.selection import busiest_machine_day, only_machine, only_registered
+from orelens.operators.selection import busiest_machine_day, only_machine
 from orelens.sources.schemas import EQUIPMENT, TELEMETRY
 from orelens.sources.store import Store
 
@@ -29,8 +29,7 @@ def dashboard_timeseries(
     """The dashboard's series for every registered machine and day, or for the chosen ones."""
     store = Store(spark, location)
     readings = only_machine(store.read(TELEMETRY, day), machine)
-    # The join drops few rows, and ahead of the window it would also run to size the groups.
-    return only_registered(series.dashboard_series(readings), store.read(EQUIPMENT))
+    return series.dashboard_series(readings, store.read(EQUIPMENT))
 
 
 def rolling_hour_energy(spark: SparkSession, location: str) -> DataFrame:

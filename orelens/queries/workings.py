@@ -1,17 +1,22 @@
 """The steps behind the reports, one query each, for tracing a surprising figure to its source."""
 
 from collections.abc import Sequence
+from datetime import timedelta
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orelens.functions.clock import Day, day_of, utc_now
-from orelens.functions.measures import READING_KEY, VALID_RANGES, has_key, is_running
+from orelens.functions.clock import Day, day_of, midnight, utc_now
+from orelens.functions.measures import MACHINE, READING_KEY, VALID_RANGES, has_key, is_running
 from orelens.functions.numbers import finite, holds
 from orelens.functions.text import parse_date, parse_time, record_key
 from orelens.operators import audits, kpis, selection, series
 from orelens.operators.integrity import breaks_any_rule
-from orelens.queries.kpis import equipment_kpis
+from orelens.operators.skew import join_lookup
+from orelens.queries.downtime import dashboard_downtime, downtime_summary
+from orelens.queries.kpis import daily_kpis, equipment_kpis, latest_day
+from orelens.scratch import materialize
 from orelens.sources.schemas import AUDIT_LOG, BENCHMARKS, DOWNTIME, EQUIPMENT, TELEMETRY
 from orelens.sources.store import Store
 
@@ -20,9 +25,30 @@ from orelens.sources.store import Store
 
 def default_selection(spark: SparkSession, location: str) -> DataFrame:
     """The latest day and the first machine of the register."""
-    store = Store(spark, location)
-    first_machine = store.read(EQUIPMENT).agg(F.min("equipment_id")).scalar()
-    return selection.latest_day(store.read(TELEMETRY)).withColumn("equipment_id", first_machine)
+    first_machine = Store(spark, location).read(EQUIPMENT).agg(F.min("equipment_id")).scalar()
+    return latest_day(spark, location).withColumn("equipment_id", first_machine)
+
+
+def report_shapes(spark: SparkSession, location: str) -> DataFrame:
+    """The rows and columns of three reports for the latest day, the next day and an invalid day.
+
+    A day without data is no error: a report then has no rows, and still its usual columns.
+    """
+    latest = Store(spark, location).latest_day(TELEMETRY)
+    following = latest and latest + timedelta(days=1)
+    probes = {"latest_day": latest, "next_day": following, "invalid_day": "no-date"}
+    shapes = []
+    for report in (daily_kpis, downtime_summary, dashboard_downtime):
+        for probe, day in probes.items():
+            rows = report(spark, location, day).drop("day")
+            shape = rows.agg(
+                F.lit(report.__name__).alias("report"),
+                F.lit(probe).alias("probe"),
+                F.count("*").alias("row_count"),
+                F.lit(",".join(rows.columns)).alias("column_names"),
+            )
+            shapes.append(shape)
+    return reduce(DataFrame.union, shapes)
 
 
 def reporting_machines(spark: SparkSession, location: str) -> DataFrame:
@@ -33,7 +59,7 @@ def reporting_machines(spark: SparkSession, location: str) -> DataFrame:
 def readings_on_day(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:
     """All readings of one day, by default the latest."""
     if day is None:
-        day = selection.default_day(_readings(spark, location))
+        day = Store(spark, location).latest_day(TELEMETRY)
     return _readings(spark, location, day)
 
 
@@ -69,7 +95,9 @@ def readings_with_thresholds(
     """Each reading once per benchmark row of its machine, or once with null thresholds."""
     thresholds = (finite(name).alias(name) for name in kpis.THRESHOLDS)
     benchmarks = Store(spark, location).read(BENCHMARKS).select("equipment_id", *thresholds)
-    return _readings(spark, location, day).join(benchmarks, "equipment_id", "left")
+    readings = _readings(spark, location, day)
+    readings = readings.select(*MACHINE, *readings.drop(*MACHINE).columns)
+    return join_lookup(readings, benchmarks.dropna(subset="equipment_id"), MACHINE, "left")
 
 
 def benchmarked_readings(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:
@@ -181,9 +209,14 @@ def threshold_verdicts(spark: SparkSession, location: str, day: Day | None = Non
 
 
 def period_metrics(spark: SparkSession, location: str) -> DataFrame:
-    """The fleet metrics over the machine days of all stored days together."""
-    metrics = kpis.fleet_metrics(equipment_kpis(spark, location), by=())
-    return metrics.withColumnRenamed("equipment_count", "machine_days")
+    """The fleet metrics over the KPI rows of all stored days together; no row if there are none.
+
+    A machine day has several KPI rows if its machine has several pairs of thresholds.
+    """
+    rows = materialize(equipment_kpis(spark, location))
+    machine_days = rows.agg(F.count_distinct("day", "equipment_id")).scalar()
+    metrics = kpis.fleet_metrics(rows, by=()).withColumnRenamed("equipment_count", "kpi_rows")
+    return metrics.where("kpi_rows > 0").select(machine_days.alias("machine_days"), "*")
 
 
 def header_metrics(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:
@@ -235,8 +268,12 @@ def finding_days(spark: SparkSession, location: str) -> DataFrame:
 
 
 def finding_times(spark: SparkSession, location: str) -> DataFrame:
-    """The time of the reading that each log entry concerns; null if its key names none."""
-    time = parse_time(F.substring_index("record_key", "|", 1))
+    """The time of the reading that each log entry concerns; null if its key names none.
+
+    Older loads wrote midnight as a bare date.
+    """
+    text = F.substring_index("record_key", "|", 1)
+    time = F.coalesce(parse_time(text), midnight(parse_date(text)))
     return Store(spark, location).read(AUDIT_LOG).select("dq_id", time.alias("reading_ts"))
 
 
