@@ -1,6 +1,8 @@
 """Comparing Spark results with DuckDB's, or with rows worked out in plain Python."""
 
+import inspect
 import io
+from collections.abc import Callable
 from contextlib import redirect_stdout
 from pathlib import Path
 
@@ -16,6 +18,12 @@ RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-9
 
 
+def duckdb_sql(query: Callable) -> str | None:
+    """The text of ``sql/<function name>.sql`` beside the query's module, if there is one."""
+    statement = Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
+    return statement.read_text(encoding="utf-8") if statement.exists() else None
+
+
 def ask_duckdb(folder: str, sql: str) -> pa.Table:
     """Run SQL over a folder of Parquet exports, each known by its file's name."""
     with duckdb.connect() as connection:

@@ -5,10 +5,9 @@ from importlib import resources
 
 import pytest
 
-from orelens.crosscheck import duckdb_sql
 from orelens.plans import audit, dashboard, load, report, upkeep
 from orelens.queries import condition, downtime, kpis, prepared, quality, series, workings
-from tests.compare import ask_duckdb, assert_same_rows
+from tests.compare import ask_duckdb, assert_same_rows, duckdb_sql
 
 
 def stated_queries(*modules):
@@ -28,6 +27,7 @@ SENSITIVE_TO_SIZE = [
     audit.telemetry_quarantine,
     condition.rolling_zscore_anomalies,
     condition.zscore_anomalies,
+    condition.zscore_backtest,
     downtime.downtime_by_reason,
     downtime.equipment_reliability,
     downtime.merged_outages,
@@ -35,6 +35,7 @@ SENSITIVE_TO_SIZE = [
     downtime.reading_before_downtime,
     downtime.status_downtime_agreement,
     downtime.status_runs,
+    kpis.equipment_effectiveness,
     quality.audit_downtime,
     quality.cadence_gaps,
     quality.cleaned_kpi_comparison,
@@ -46,6 +47,8 @@ SENSITIVE_TO_SIZE = [
     series.resample_five_minutes,
     series.rolling_hour_energy,
     series.time_weighted_totals,
+    workings.readings_with_thresholds,
+    workings.registered_readings,
 ]
 
 
