@@ -18,10 +18,12 @@ from orelens.llm.words import GOLDEN, KeyScreen, hash_ngrams, mix
 
 # Items whose lengths differ by less than this factor share a window size.
 _LENGTH_RATIO = 1.25
+# Walks over a longer stretch with many edits would rarely be in step, so such items are cut up.
+_LONGEST_WINDOW = 128
 _COORDINATES_PER_TABLE = 3
 _TABLES_PER_WALK = 8
 _TRIALS = 500
-_CELLS_PER_STEP = 1 << 15
+_WALKED_WORDS_AT_ONCE = 1 << 20
 
 
 class WalkHasher:
@@ -31,11 +33,12 @@ class WalkHasher:
         self._width = width
         # A walk takes two steps per word on average. Later steps would often read only padding.
         steps = max(7 * width // 4, 1)
+        per_walk = _TABLES_PER_WALK, _COORDINATES_PER_TABLE
         coins, coordinates = [], []
         for walk in walks:
             random = np.random.default_rng([width, walk])
             coins.append(random.integers(1 << 64, size=steps, dtype=np.uint64) | 1)
-            coordinates.append(random.integers(steps, size=(_TABLES_PER_WALK, _COORDINATES_PER_TABLE)))
+            coordinates.append(random.integers(steps, size=per_walk))
         self._coins = np.array(coins).T[:, :, None]
         self._coordinates = np.array(coordinates)
         tables = np.arange(walks.start * _TABLES_PER_WALK, walks.stop * _TABLES_PER_WALK)
@@ -54,10 +57,10 @@ class WalkHasher:
             places += ((written * coins) >> 63).view(np.int64)
         return embedded
 
-    def keys(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def keys(self, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """A part of the starts at a time, with their keys by table and window."""
         walks = np.arange(len(self._salts))[:, None]
-        per_part = max(_CELLS_PER_STEP * 32 // (len(walks) * max(self._width, 32)), 1)
+        per_part = max(_WALKED_WORDS_AT_ONCE // (len(walks) * max(self._width, 32)), 1)
         for first in range(0, len(starts), per_part):
             part = starts[first : first + per_part]
             embedded = self.embed(words, part)
@@ -76,7 +79,7 @@ class LengthClass:
     def __init__(self, items: dict[int, np.ndarray], edit_share: float, recall: float):
         sequences = list(items.values())
         lengths = np.array(list(map(len, sequences)))
-        edits = allowed_edits(lengths, edit_share)
+        edits = np.array([allowed_edits(len(item), edit_share) for item in sequences])
         self.width = int(lengths.min())
         self.reach = int((lengths + edits).max())
         # An edit breaks at most two of an item's pairs of neighbouring words.
@@ -93,10 +96,12 @@ class LengthClass:
         """Items with the first and last of a run of nearby windows that share a key with them."""
         for part, keys in self._hasher.keys(words, starts):
             tables, windows = np.nonzero(self._screen.passes(keys))
-            low, high = (self._keys.searchsorted(keys[tables, windows], s) for s in ("left", "right"))
-            counts = high - low
+            sought = keys[tables, windows]
+            low = self._keys.searchsorted(sought)
+            counts = self._keys.searchsorted(sought, "right") - low
             entries = np.arange(counts.sum()) + np.repeat(low - offsets_of(counts)[:-1], counts)
-            hits = np.sort(self._owners[entries].astype(np.int64) << 32 | part[windows].repeat(counts))
+            owners = self._owners[entries].astype(np.int64)
+            hits = np.sort(owners << 32 | part[windows].repeat(counts))
             breaks = np.flatnonzero(np.diff(hits, prepend=-self.reach - 1) > self.reach)
             for first, end in pairwise([*breaks.tolist(), len(hits)]):
                 item, start = divmod(int(hits[first]), 1 << 32)
@@ -104,53 +109,75 @@ class LengthClass:
 
 
 class PassageIndex:
-    """Items, as arrays of word hashes, ready to be looked for in texts."""
+    """Items, as arrays of word hashes, ready to be looked for in texts.
+
+    A long item is indexed in sections. Wherever it lies within its share of edits, at least one
+    section lies within its own, and the whole item is then verified around that one.
+    """
 
     def __init__(self, items: Sequence[np.ndarray], edit_share: float, recall: float):
-        self._items = items
-        self._edits = allowed_edits(np.array(list(map(len, items))), edit_share).tolist()
+        self._items, self._edit_share = items, edit_share
         self._pairs = KeyScreen(np.concatenate([hash_ngrams(item, 2) for item in items]))
+        self._sections = [
+            (number, section)
+            for number, item in enumerate(items)
+            if len(item)
+            for section in np.array_split(item, -(-len(item) // _LONGEST_WINDOW))
+        ]
         by_class = defaultdict(dict)
-        for number, item in enumerate(items):
-            if len(item):
-                by_class[int(np.log(len(item)) / np.log(_LENGTH_RATIO))][number] = item
+        for number, (_, section) in enumerate(self._sections):
+            by_class[int(np.log(len(section)) / np.log(_LENGTH_RATIO))][number] = section
         self.classes = [LengthClass(group, edit_share, recall) for group in by_class.values()]
 
     def search(self, words: np.ndarray, offsets: np.ndarray) -> dict[tuple[int, int], int]:
-        """The edit distance for each pair of text and item that is found to be within bounds.
+        """The edit distance for each pair of text and item that is found to be within bounds."""
+        texts = np.split(words, offsets[1:-1])
+        sightings = defaultdict(list)
+        for number, start, end in self._candidates(words):
+            item, section = self._sections[number]
+            for text in range(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(end)):
+                own = max(start - offsets[text], 0), end - offsets[text]
+                if (distance := self._distance(section, texts[text][slice(*own)])) is not None:
+                    sightings[text, item].append((distance, *own))
+        found = {}
+        for (text, item), seen in sightings.items():
+            distances, starts, ends = zip(*seen)
+            distance, reach = min(distances), 2 * len(self._items[item])
+            if len(self._items[item]) > _LONGEST_WINDOW:
+                around = texts[text][max(min(starts) - reach, 0) : max(ends) + reach]
+                distance = self._distance(self._items[item], around)
+            if distance is not None:
+                found[text, item] = distance
+        return found
+
+    def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Sections, each with a stretch of the words in which a window collides with it.
 
         A window starts at every word. Those that hold too few word pairs of any item cannot match,
         and are not embedded.
         """
         known_before = offsets_of(self._pairs.passes(hash_ngrams(words, 2))).astype(np.int32)
-        farthest = max((group.reach for group in self.classes), default=0)
-        known_before = np.pad(known_before, (0, farthest), mode="edge")
-        found: dict[tuple[int, int], int] = {}
+        known_before = np.pad(known_before, (0, 2 * _LONGEST_WINDOW), mode="edge")
         for group in self.classes:
             known = known_before[group.reach - 1 :][: len(words)] - known_before[: len(words)]
             starts = np.flatnonzero(known >= group.surviving_pairs)
-            for item, first, last in group.collisions(words, starts):
-                slack = 2 * self._edits[item] + _COORDINATES_PER_TABLE
-                stretch = max(first - slack, 0), min(last + group.reach + slack, len(words))
-                for text, distance in self._verify(item, words, offsets, *stretch):
-                    found[text, item] = min(distance, found.get((text, item), distance))
-        return found
-
-    def _verify(
-        self, item: int, words: np.ndarray, offsets: np.ndarray, start: int, end: int
-    ) -> Iterator[tuple[int, int]]:
-        """The texts whose own share of the stretch holds the item, with its distance there."""
-        pattern = self._items[item].tolist()
-        vocabulary = set(pattern)
-        for text in range(offsets.searchsorted(start, "right") - 1, offsets.searchsorted(end)):
-            passage = words[max(start, offsets[text]) : min(end, offsets[text + 1])].tolist()
-            if sum(map(vocabulary.__contains__, passage)) >= len(pattern) - self._edits[item]:
-                if (distance := passage_distance(pattern, passage)) <= self._edits[item]:
-                    yield text, distance
-
-
-def allowed_edits(lengths: np.ndarray, edit_share: float) -> np.ndarray:
-    return np.floor(np.round(lengths * edit_share, 6)).astype(np.int64)
+            # A window also collides when it starts a little before or after the passage.
+            slack = group.width // 2
+            for section, first, last in group.collisions(words, starts):
+                yield section, max(first - slack, 0), min(last + group.reach + slack, len(words))
+
+    def _distance(self, sought: np.ndarray, passage: np.ndarray) -> int | None:
+        """The exact distance if it is within bounds. Counting shared words rules most out first."""
+        pattern, text = sought.tolist(), passage.tolist()
+        allowed = allowed_edits(len(pattern), self._edit_share)
+        if sum(map(set(pattern).__contains__, text)) < len(pattern) - allowed:
+            return None
+        distance = passage_distance(pattern, text)
+        return distance if distance <= allowed else None
+
+
+def allowed_edits(length: int, edit_share: float) -> int:
+    return int(round(length * edit_share, 6))
 
 
 def passage_distance(pattern: Sequence[int], text: Sequence[int]) -> int:

@@ -89,6 +89,15 @@ def test_odd_documents_and_items(spark, block_characters):
     assert Counter(kept) == Counter((*row, "item_id") for row in clean)
 
 
+def test_a_very_long_item_is_verified_whole(spark):
+    chance = random.Random(3)
+    item = prose(chance, 10_000)
+    changed = " ".join("other" if n % 10 == 5 else word for n, word in enumerate(item.split()))
+    texts = [f"{prose(chance, 50)} {item}", changed, item[: len(item) // 2]]
+    found = find_quotations(documents(spark, [*enumerate(texts)]), table(spark, [(7, item)], ITEMS))
+    assert sorted(found.collect()) == [(0, 7, 10_000, 0), (1, 7, 10_000, 1_000)]
+
+
 def test_empty_tables(spark):
     rows, benchmark = documents(spark, [(1, "a b c")]), table(spark, [(1, "a b c")], ITEMS)
     assert find_quotations(rows.limit(0), benchmark).isEmpty()
