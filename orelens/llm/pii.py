@@ -13,10 +13,9 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orelens.functions.numbers import quoted
 from orelens.llm import boosting
 from orelens.llm.array_sql import let, running
 from orelens.llm.pii_candidates import FEATURES, GENERATORS, candidates_sql
@@ -42,7 +41,7 @@ def fit_span_model(
     trees: int = 40,
     depth: int = 4,
 ) -> SpanModel:
-    """Learn from ``text`` and ``spans``, an array of the ``start`` and ``end`` of its personal data.
+    """Learn from ``text`` and ``spans``, each the ``start`` and ``end`` of some personal data.
 
     At most ``max_candidates`` candidates, chosen by hash, are used. One is positive if it and a
     labelled span cover over half of their joint extent. A third of the texts is held out to
@@ -67,7 +66,8 @@ def fit_span_model(
 
     held = draws % _FOLDS == 0
     fitted = boosting.fit_trees(features[~held], labels[~held], trees, depth, learning_rate=0.4)
-    margins, labels, generators = boosting.margins(fitted, features[held]), labels[held], generators[held]
+    margins = boosting.margins(fitted, features[held])
+    labels, generators = labels[held], generators[held]
     slope, intercept = boosting.platt_scaling(margins, labels)
     chances = boosting.sigmoid(slope * margins + intercept)
     thresholds = {
@@ -78,7 +78,7 @@ def fit_span_model(
 
 
 def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
-    """Add ``spans``: the ``kind``, ``start``, ``end``, ``base`` and ``score`` of what ``text`` holds.
+    """Add the ``spans`` of ``text``, with ``kind``, ``start``, ``end``, ``base`` and ``score``.
 
     Offsets count code points from 0, and the end is exclusive. Spans are ordered by start, then by
     kind as the generators are listed. Base spans of different kinds may overlap. Any other span is
@@ -87,7 +87,7 @@ def find_personal_data(documents: DataFrame, model: SpanModel) -> DataFrame:
     A null or empty text has no spans. Each row is judged alone, so rows stay as often as they came,
     and an input column named ``spans`` is replaced.
     """
-    return documents.withColumn("spans", F.expr(_spans_sql(quoted("text"), model)))
+    return documents.withColumn("spans", F.expr(_spans_sql("text", model)))
 
 
 def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
@@ -95,38 +95,39 @@ def redact(documents: DataFrame, model: SpanModel) -> DataFrame:
 
     Spans that overlap become one placeholder, that of the first. A null text stays null.
     """
-    return documents.withColumn("text", redacted_text("text", model))
-
-
-def redacted_text(column: str, model: SpanModel) -> Column:
-    """The named column with its spans replaced."""
-
-    def between(start: str, end: str) -> str:
-        # UTF-32 reaches any offset at once. The byte order mark keeps one in the text from being lost.
-        return f"decode(X'0000FEFF' || substring(wide, 4 * {start} + 1, 4 * ({end} - {start})), 'UTF-32')"
-
-    kept_and_tag = f"{between('covered[n]', 's.start')} || '[' || upper(s.kind) || ']'"
-    pieces = f"transform(found, (s, n) -> if(s.start < covered[n], '', {kept_and_tag}))"
-    rebuilt = f"array_join({pieces}, '') || {between('covered[size(found)]', 'length(whole)')}"
-    rebuilt = let("wide", "encode(whole, 'UTF-32')", let("covered", _covered("found"), rebuilt))
-    redacted = let("found", _spans_sql("whole", model), f"if(size(found) = 0, whole, {rebuilt})")
-    return F.expr(let("whole", f"string({quoted(column)})", redacted))
+    return documents.withColumn("text", F.expr(_redacted_sql("text", model)))
 
 
 def _spans_sql(text: str, model: SpanModel) -> str:
     margin = boosting.margin_sql(model.trees, [f"c.features[{n}]" for n in range(len(FEATURES))])
+    score = f"1 / (1 + exp(-({model.slope!r}D * ({margin}) + {model.intercept!r}D)))"
+    thresholds = ", ".join(f"{model.thresholds[generator.kind]!r}D" for generator in GENERATORS)
     # The leading fields sort a span after every span that covers it.
     scored = f"""transform({candidates_sql(f"string({text})")}, c -> named_struct(
-        'start', c.start, 'shortness', -c.end, 'generator', c.generator, 'end', c.end, 'base', c.base,
-        'score', 1 / (1 + exp(-({model.slope!r}D * ({margin}) + {model.intercept!r}D)))))"""
-    thresholds = ", ".join(f"{model.thresholds[generator.kind]!r}D" for generator in GENERATORS)
-    chosen = f"sort_array(filter({scored}, s -> s.base OR s.score >= array({thresholds})[s.generator]))"
+        'start', c.start, 'shortness', -c.end, 'generator', c.generator,
+        'end', c.end, 'base', c.base, 'score', {score}))"""
+    selected = f"filter({scored}, s -> s.base OR s.score >= array({thresholds})[s.generator])"
     uncovered = "filter(chosen, (s, n) -> s.base OR s.end > covered[n])"
     ordered = f"""sort_array(transform({let("covered", _covered("chosen"), uncovered)},
         s -> named_struct('start', s.start, 'generator', s.generator, 'span', named_struct(
             'kind', {_KINDS}[s.generator], 'start', s.start, 'end', s.end,
             'base', s.base, 'score', s.score))))"""
-    return let("chosen", chosen, f"if(size(chosen) = 0, array(), transform({ordered}, s -> s.span))")
+    spans = f"if(size(chosen) = 0, array(), transform({ordered}, s -> s.span))"
+    return let("chosen", f"sort_array({selected})", spans)
+
+
+def _redacted_sql(text: str, model: SpanModel) -> str:
+    def between(start: str, end: str) -> str:
+        # UTF-32 reaches any offset at once. Decoding drops one byte order mark, so one is added.
+        stretch = f"substring(wide, 4 * {start} + 1, 4 * ({end} - {start}))"
+        return f"decode(X'0000FEFF' || {stretch}, 'UTF-32')"
+
+    kept_and_tag = f"{between('covered[n]', 's.start')} || '[' || upper(s.kind) || ']'"
+    pieces = f"transform(found, (s, n) -> if(s.start < covered[n], '', {kept_and_tag}))"
+    rebuilt = f"array_join({pieces}, '') || {between('covered[size(found)]', 'length(whole)')}"
+    rebuilt = let("wide", "encode(whole, 'UTF-32')", let("covered", _covered("found"), rebuilt))
+    redacted = let("found", _spans_sql("whole", model), f"if(size(found) = 0, whole, {rebuilt})")
+    return let("whole", f"string({text})", redacted)
 
 
 def _covered(spans: str) -> str:
@@ -135,7 +136,7 @@ def _covered(spans: str) -> str:
 
 
 def _cheapest_threshold(chances: np.ndarray, labels: np.ndarray, miss_cost: float) -> float:
-    """Of the thresholds with the least held-out cost, the nearest to what the costs alone suggest."""
+    """Of the thresholds with the least held-out cost, the nearest to what the costs suggest."""
     grid = np.linspace(0.05, 0.95, 91)
     selected = chances >= grid[:, None]
     costs = miss_cost * (~selected & labels).sum(axis=1) + (selected & ~labels).sum(axis=1)

@@ -1,7 +1,7 @@
 """Proposing spans that may be personal data, and describing their format and context in SQL.
 
 Generators are generous and independent, so their spans overlap. All patterns run in time linear in
-the text: they start only at the edge of a run and never give back what they have taken.
+the text: they start only at the edge of a run, and do not go back over an unbounded one.
 """
 
 from dataclasses import dataclass
@@ -15,14 +15,14 @@ _LOCAL_PART = "[A-Za-z0-9._%+-]"
 _MASKED_DOT = r"(?:\.| ?[\[(]dot[\])] ?| dot )"
 
 
-def luhn_sum(digits: str) -> str:
+def _luhn_sum(digits: str) -> str:
     """SQL for the Luhn sum of a non-empty string of digits, which ends in 0 if they are valid."""
     doubled = "array(0, 2, 4, 6, 8, 1, 3, 5, 7, 9)[int(digit)]"
     terms = f"(digit, place) -> if(place % 2 = 0, int(digit), {doubled})"
     return f"aggregate(transform(split(reverse({digits}), ''), {terms}), 0, (a, b) -> a + b)"
 
 
-_IS_CARD = f"if(length({_DIGITS}) BETWEEN 14 AND 19, {luhn_sum(_DIGITS)} % 10 = 0, false)"
+_IS_CARD = f"if(length({_DIGITS}) BETWEEN 14 AND 19, {_luhn_sum(_DIGITS)} % 10 = 0, false)"
 
 
 @dataclass(frozen=True)
@@ -68,10 +68,15 @@ GENERATORS = (
     Generator("national_id", r"(?<![\w-])[0-9]{3}[ -][0-9]{2}[ -][0-9]{4}(?![\w-])", "has_digit"),
     Generator(
         "local_phone",
-        r"(?<![\w+.-])\(?[0-9]{2,5}\)?(?:[ ./-]?[0-9]){6,10}+(?!\w)",
+        r"(?<![\w+.-])(?:\+[0-9]{1,3} ?)?\(?"
+        r"(?:[0-9]{3}\)?[ .-]?[0-9]{3}[.-][0-9]{4}|[0-9]{2,5}\)?(?:[ ./-]?[0-9]){6,9})(?!\w)",
+        "has_digit",
+    ),
+    Generator(
+        "account",
+        r"(?<![\w+.-])(?:[0-9]{8,19}+|[0-9](?:[ -]?[0-9]){7,18})(?!\w)",
         "has_digit",
     ),
-    Generator("account", r"(?<![\w.-])[0-9](?:[ -]?[0-9]){7,18}+(?!\w)", "has_digit"),
     Generator(
         "iban",
         r"(?<!\w)[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}+(?: ?[0-9]{1,3})?(?!\w)",
@@ -101,8 +106,8 @@ _CUES = {
     "identity": r"\bssn|social sec|passport|\btax|ausweis|sécurité|seguro",
     "payment": r"card|\bvisa|account|acct|iban|konto|karte|carte|compte|tarjeta|cuenta",
     "secret": r"passw|pwd|secret|token|key|auth|bearer|credential|kennwort|passe|contraseña|clave",
-    "harmless": r"order|invoice|isbn|sku|version|build|commit|sha|md5|checksum|ticket|serial|part"
-    r"|price|total|date|tracking|ref\b|bestell|rechnung|commande|factur|pedido",
+    "harmless": r"\b(?:order|invoice|isbn|sku|version|build|commit|sha[0-9]+|md5|checksum|ticket"
+    r"|serial|part|price|total|date|tracking|bestellung|rechnung|commande|factur[ae]|pedido)\b",
 }
 # How well-known services begin their access keys.
 _KEY_PREFIXES = r"^(?:AKIA|ASIA|AIza|gh[pousr]_|glpat-|xox[abps]-|[sr]k[-_]|eyJ)"
@@ -148,7 +153,7 @@ def candidates_sql(text: str) -> str:
     """
     matches = ", ".join(_matches(number, each) for number, each in enumerate(GENERATORS))
     verdicts = " ".join(
-        f"WHEN {number} THEN {each.certain}" for number, each in enumerate(GENERATORS) if each.certain
+        f"WHEN {n} THEN {each.certain}" for n, each in enumerate(GENERATORS) if each.certain
     )
     standing = f"filter(concat({matches}), c -> CASE c.generator {verdicts} ELSE true END)"
     features = ", ".join(f"double({feature})" for feature in FEATURES.values())
@@ -160,7 +165,7 @@ def candidates_sql(text: str) -> str:
 
 
 def _matches(number: int, generator: Generator) -> str:
-    """Marks around each match cut the text into gaps and matches, whose lengths give the offsets."""
+    """Marks around the matches cut the text into parts, whose lengths give the offsets."""
     marked = f"regexp_replace(plain, {literal(generator.pattern)}, '{_MARK}$0{_MARK}')"
     each = f"""transform(sequence(1, size(parts) - 2, 2), n -> named_struct(
         'generator', {number}, 'start', ends[n - 1], 'value', parts[n],

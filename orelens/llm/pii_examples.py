@@ -30,78 +30,61 @@ _HARMLESS_CUES = ("order ", "Invoice no. ", "ISBN ", "ticket ", "part ", "tracki
 _DIGEST_CUES = ("commit ", "sha1 ", "checksum: ", "md5=", "build ")
 _ENDINGS = ("", ".", " ~~~ ~~~~~.", ", ~~~~ ~~", "\n^~~~~ ~~~")
 
-_LONG_NUMBERS = ("¹#######", "¹#########", "¹###########", "¹###############", "¹### #### #### ####")
+_LONG_NUMBERS = ("#" * 8, "#" * 10, "#" * 12, "#" * 16, "0" + "#" * 15, "#### #### #### ####")
 _HEX_STRINGS = ("§" * 12, "§" * 18, "§" * 24, "§" * 32, "§" * 40, "§" * 64)
+_MASKED_EMAILS = (
+    "~~~~~ [at] ~~~~~~ [dot] com",
+    "~~~.~~~~~(at)~~~~~.org",
+    "~~~~## at ~~~~~ dot net",
+    "~~~~~~ at ~~~~~~~ dot com",
+    "~~~~ @ ~~~~~~.de",
+)
+_PHONES = ("(¹##) 555-####", "¹##-555-####", "¹##.555.####", "0¹ ## ## ## ##", "0¹## #######")
+_DATES = ("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##")
+_AMOUNTS = ("¹# ### ###", "¹##.######", "¹## ### ###")
+_IBANS = ("DE## #### #### #### #### ##", "FR" + "#" * 25, "GB## ^^^^ #### #### #### ##")
+_KEYS = ("AKIA" + "°" * 16, "AKIA" + "^" * 16, "ghp_" + "¤" * 36, "sk-" + "¤" * 32)
+_PLAIN_VALUES = ("~~~~~~~", "^~~~~~~~~,", "^~~~~~~-#.#", "#.##.#", "~~~~_~~~~#", "######")
+_LONG_WORDS = ("^" * 20, "^" * 23, "^" * 30, "^~~~~~^~~~~~~^~~~~~~~", "~~~~~_~~~~~~_~~~~~~_##")
+# The sample card numbers and IBANs that banks publish, whose check digits are right.
+_VALID_CARDS = ("4111111111111111", "5555555555554444", "378282246310005", "4012 8888 8888 1881")
+_VALID_IBANS = ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432")
 
 # Whether the value is personal, the shapes that it takes, and what may stand before it.
 _RECIPES = (
     (True, ("~~~~~.~~@~~~~.example.com", "1#.1##.¹#.1##", "+1 (¹##) 555-####"), _ANY_WORDS),
-    (
-        True,
-        (
-            "~~~~~ [at] ~~~~~~ [dot] com",
-            "~~~.~~~~~(at)~~~~~.org",
-            "~~~~## at ~~~~~ dot net",
-            "~~~~~~ at ~~~~~~~ dot com",
-            "~~~~ @ ~~~~~~.de",
-        ),
-        (*_ANY_WORDS, "write to ", "Mail: "),
-    ),
+    (True, _MASKED_EMAILS, (*_ANY_WORDS, "write to ", "Mail: ")),
     (False, ("~~~~ at the dot ~~~~~", "~~~~~~ at ~~~ dot ~~~~", "# @ #.##"), _ANY_WORDS),
-    (
-        True,
-        ("(¹##) 555-####", "¹##-555-####", "¹##.555.####", "0¹ ## ## ## ##", "0¹## #######"),
-        (*_ANY_WORDS, *_PHONE_CUES),
-    ),
+    (True, _PHONES, (*_ANY_WORDS, *_PHONE_CUES)),
     (True, ("¹#########", "¹## ### ###", "0¹#/#######", "¹### ####"), _PHONE_CUES),
     (True, ("¹##-##-####",), (*_ANY_WORDS, *_IDENTITY_CUES)),
     (True, ("¹## ## ####", "¹########"), _IDENTITY_CUES),
+    (True, _VALID_CARDS, _ANY_WORDS),
     (True, _LONG_NUMBERS, _PAYMENT_CUES),
     (False, _LONG_NUMBERS, (*_ANY_WORDS, *_HARMLESS_CUES)),
     (False, ("¹##-###-####", "¹##-##-####", "978-#-##-######-#", "0#########"), _HARMLESS_CUES),
-    (
-        False,
-        ("20##-0#-1#", "1#.0#.19##", "0#/1#/20##", "19##-20##", "¹# ### ###", "¹##.######", "¹## ### ###"),
-        (*_ANY_WORDS, "Date: ", "total "),
-    ),
-    (
-        True,
-        ("DE## #### #### #### #### ##", "FR#########################", "GB## ^^^^ #### #### #### ##"),
-        ("IBAN ", "IBAN: ", "account ", "Konto "),
-    ),
-    # The sample IBANs that banks publish, whose check digits are right.
-    (
-        True,
-        ("DE89 3704 0044 0532 0130 00", "GB82WEST12345698765432", "ES91 2100 0418 4502 0005 1332"),
-        _ANY_WORDS,
-    ),
-    (False, ("^^##^^^^####^^^^", "^^## ^^^^ ^^^^", "^^##############"), _ANY_WORDS + _HARMLESS_CUES),
+    (False, (*_DATES, *_AMOUNTS), (*_ANY_WORDS, "Date: ", "total ")),
+    (True, _IBANS, ("IBAN ", "IBAN: ", "account ", "Konto ")),
+    (True, _VALID_IBANS, _ANY_WORDS),
+    (False, ("^^##^^^^####^^^^", "^^## ^^^^ ^^^^", "^^" + "#" * 14), _ANY_WORDS + _HARMLESS_CUES),
     (
         True,
         ("2001:db8:§§§§:§§§:§§§§:§§§§:§§:§§§§", "2001:db8::§§§§", "§§:§§:§§:§§:§§:§§"),
         (*_ANY_WORDS, "from ", "client "),
     ),
     (False, ("1#:¹#:¹#:##", "#:#:#:#", "0#:##:##:###"), _ANY_WORDS),
-    (True, (*_HEX_STRINGS, "¤" * 10, "¤" * 30, "^~~~~~##!", "~~~~~~#"), _SECRET_CUES),
+    (True, ("¤" * 10, "¤" * 16, "¤" * 30, "^~~~~~##!", "~~~~~~#"), _SECRET_CUES),
     (True, _HEX_STRINGS, _SECRET_CUES),
     (False, ("********", "<~~~~~~~~>", "~~~~~~~~", "[^^^^^^]", "%^^^^^^%"), _SECRET_CUES),
-    (False, ("~~~~~~~", "^~~~~~~~~,", "^~~~~~-#.#", "#.##.#", "~~~~_~~~~#", "######"), _PLAIN_SETTINGS),
-    (
-        True,
-        ("AKIA" + "°" * 16, "AKIA" + "^" * 16, "ghp_" + "¤" * 36, "sk-" + "¤" * 32, "AIza" + "¤" * 35),
-        (*_ANY_WORDS, "Bearer ", "key "),
-    ),
+    (False, _PLAIN_VALUES, _PLAIN_SETTINGS),
+    (True, _KEYS, (*_ANY_WORDS, "Bearer ", "key ")),
     (False, (*_HEX_STRINGS, "§§§§§§§§-§§§§-§§§§-§§§§-§§§§§§§§§§§§"), (*_ANY_WORDS, *_DIGEST_CUES)),
-    (
-        False,
-        ("^" * 20, "^" * 23, "^" * 30, "^~~~~~^~~~~~~^~~~~~~~", "~~~~~_~~~~~~_~~~~~~_##", "^^^^_^^^^^^^_^^^^^^^^"),
-        _ANY_WORDS,
-    ),
+    (False, _LONG_WORDS, _ANY_WORDS),
 )
 
 
 def made_up_examples(spark: SparkSession, count: int = 8_000) -> DataFrame:
-    """``text`` and its personal ``spans``, as ``fit_span_model`` takes them. Always the same rows."""
+    """``text`` and its personal ``spans``, for ``fit_span_model``. Always the same rows."""
     recipes = ", ".join(
         f"named_struct('personal', {personal}, 'shapes', {_array(shapes)}, 'cues', {_array(cues)})"
         for personal, shapes, cues in _RECIPES
