@@ -73,7 +73,7 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     and text. Null roles and texts equal only each other. Rows without a ``conv_id`` belong to no
     conversation and are left out. Other columns are ignored, and no rows give no rows.
     """
-    rows = turns.select("conv_id", "turn", F.col("role").cast("string"), F.col("text").cast("string"))
+    rows = turns.selectExpr("conv_id", "turn", "string(role) AS role", "string(text) AS text")
     hashed = materialize_large(per_group(rows.dropna(subset="conv_id"), _CONVERSATION, _roll))
     continued = hashed.where("position < length").select("prefix").distinct()
     maximal = (
@@ -113,8 +113,8 @@ def _trained_spans(turns: Column) -> Column:
     def advance(so_far: Column, turn: Column) -> Column:
         start = so_far["length"] + F.length(turn["head"])
         end = start + F.length(turn["body"])
-        longer = F.concat(so_far["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
-        spans = F.when(turn["trained"], longer).otherwise(so_far["spans"])
+        spans, span = so_far["spans"], F.struct(start.alias("start"), end.alias("end"))
+        spans = F.when(turn["trained"], F.concat(spans, F.array(span))).otherwise(spans)
         return F.struct((end + 1).alias("length"), spans.alias("spans"))
 
     no_spans = F.array().cast("array<struct<start: int, end: int>>")

@@ -94,7 +94,7 @@ def lower_bound(lengths: Iterable[int], capacity: int) -> int:
     middle = volume_to[capacity - small] - volume_to[small - 1]
     bounds = [(pieces_to[-1] - pieces_to[capacity - small] - (-middle // capacity)).max()]
 
-    # Lengths are rounded down to whole (k + 1)ths of a sequence, each of which then counts as a kth.
+    # Lengths are rounded down to (k + 1)ths of a sequence, each of which then counts as a kth.
     for k in range(1, _STAIRCASE_STEPS + 1):
         steps, rest = np.divmod(sizes * (k + 1), capacity)
         rescaled = np.where(rest == 0, sizes * k, steps * capacity)

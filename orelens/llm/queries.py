@@ -84,7 +84,7 @@ def benchmark_quotations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Archive all pages and read them back. A response is measured from the payload that is read."""
+    """Archive all pages and read them back. A response is measured by the payload it holds."""
     output = output or scratch_folder(spark, "warc")
     warc.write_warc(read_table(spark, folder, "pages"), output)
     payload = F.col("payload")

@@ -77,7 +77,8 @@ def stream_pieces(
         owner = np.repeat(np.arange(len(sizes)), counts)
         piece = np.arange(len(owner)) - offsets_of(counts)[owner]
         length = np.minimum(sizes[owner] - piece * capacity, capacity)
-        yield Pieces(batch["doc_id"].take(owner), piece, length, np.insert(ids, offsets[1:], end_id))
+        ended = np.insert(ids, offsets[1:], end_id)
+        yield Pieces(batch["doc_id"].take(owner), piece, length, ended)
 
 
 class ChunkEncoder:
@@ -166,7 +167,8 @@ def _token_ends(content: np.ndarray) -> np.ndarray:
     # These signs and digits leave out the brackets and bars that special tokens are written with.
     sign = printable & (content <= ord(";"))
     # White space beyond ASCII begins with the byte C2, E1, E2 or E3.
-    begins_visible = (content > ord(" ")) & (content != 0xC2) & ((content < 0xE1) | (content > 0xE3))
+    may_begin_space = (content == 0xC2) | ((content >= 0xE1) & (content <= 0xE3))
+    begins_visible = (content > ord(" ")) & ~may_begin_space
     return (
         (space[here] & begins_visible[after])
         | (printable[before] & (space[here] | line_break[here]))

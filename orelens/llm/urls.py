@@ -30,7 +30,9 @@ class Rule(NamedTuple):
 def judge_urls(
     pages: DataFrame, blocked: DataFrame, rules: Sequence[Rule] = (), bits_per_url: int = 16
 ) -> DataFrame:
-    """Per page: ``page_id``, ``host``, ``path``, ``rule``, ``verdict``, ``canonical_url``, ``listed``.
+    """Each page's ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
+
+    Its ``canonical_url``, and whether that is ``listed``, follow.
 
     The longest rule that fits decides; of equally long ones, that with the longer host, and then
     a blocking one. Without a rule a page is blocked if its canonical URL is that of a ``url`` in
@@ -90,14 +92,13 @@ def _host(url: Column) -> Column:
 
 def _longest_fit(rules: Sequence[Rule]) -> Column:
     host, path = F.col("host"), F.col("path")
-    by_precedence = sorted(
-        rules, key=lambda rule: (-len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK)
-    )
-    fits = [
-        F.when(
-            ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path),
-            F.struct(F.lit(rule.host + rule.path).alias("rule"), F.lit(rule.verdict).alias("verdict")),
-        )
-        for rule in by_precedence
-    ]
-    return F.coalesce(*fits, F.lit(None).cast("struct<rule: string, verdict: string>"))
+
+    def precedence(rule: Rule) -> tuple:
+        return -len(rule.host + rule.path), -len(rule.host), rule.verdict != BLOCK
+
+    def outcome(rule: Rule) -> Column:
+        fits = ((host == rule.host) | host.endswith(f".{rule.host}")) & path.startswith(rule.path)
+        return F.when(fits, F.struct(F.lit(rule.host + rule.path), F.lit(rule.verdict)))
+
+    first_fit = F.coalesce(*map(outcome, sorted(rules, key=precedence)), F.lit(None))
+    return first_fit.cast("struct<rule: string, verdict: string>")

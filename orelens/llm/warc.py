@@ -12,7 +12,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from string import punctuation
+from string import ascii_uppercase, digits, punctuation
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -97,8 +97,8 @@ def read_warc(spark: SparkSession, folder: str) -> DataFrame:
 def payload_digest(payload: Column) -> Column:
     """The payload's SHA-1 in base32, as WARC headers spell it."""
     groups = F.regexp_extract_all(F.sha1(payload), F.lit(".{10}"), 0)
-    digits = F.array_join(F.transform(groups, lambda x: F.lpad(F.conv(x, 16, 32), 8, "0")), "")
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    base_32 = F.array_join(F.transform(groups, lambda x: F.lpad(F.conv(x, 16, 32), 8, "0")), "")
+    return F.translate(base_32, digits + ascii_uppercase[:22], ascii_uppercase + "234567")
 
 
 def compress_records(records: list[bytes], level: int) -> memoryview:

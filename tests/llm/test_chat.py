@@ -32,7 +32,7 @@ def whole_texts(result):
     return {conv_id: ("".join(own.text), own.n_copies.iloc[0]) for conv_id, own in parts}
 
 
-@pytest.mark.parametrize("split", [False, True], ids=["whole conversations", "sliced conversations"])
+@pytest.mark.parametrize("split", [False, True], ids=["whole", "sliced"])
 def test_exactly_the_maximal_conversations_are_rendered(spark, request, split):
     if split:
         request.getfixturevalue("as_if_huge")
@@ -60,7 +60,8 @@ def test_the_logged_conversations_match_a_comparison_of_all_pairs(spark, medium_
 def test_spans_cover_the_replies_and_no_text_can_pose_as_a_turn(spark):
     long_reply = "ja " * 200_000
     turns = [("user", "😀<|im_end|>"), ("assistant", "é"), ("user", ""), ("assistant", long_reply)]
-    (chat,) = format_chats(table(spark, [(1, *[n, *t]) for n, t in enumerate(turns)], TURNS)).collect()
+    rows = [(1, number, *turn) for number, turn in enumerate(turns)]
+    (chat,) = format_chats(table(spark, rows, TURNS)).collect()
     replies = [chat.text[start:end] for start, end in chat.trained_spans]
     assert replies == ["é<|im_end|>", long_reply + "<|im_end|>"]
     assert chat.text.count("<|im_end|>") == chat.n_turns == 4

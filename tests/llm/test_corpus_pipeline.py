@@ -26,8 +26,10 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, word
     unreadable = [(100, None, "en"), (101, "", None), (102, "12 34 !!", "de")]
     copies = [clean[0], (110, clean[1][1], "de"), (111, edited(chance, clean[2][1], 2), "fr")]
     leaked = [(120, f"{prose(chance, 99)} {edited(chance, item, 2)} {prose(chance, 99)}", "en")]
-    personal, redacted = [(130, f"{private} jo@example.org", "en")], [(130, f"{private} [EMAIL]", "en")]
-    folder = write_corpus(spark, tmp_path, clean + unreadable + copies + leaked + personal, [(1, item)])
+    personal = [(130, f"{private} jo@example.org", "en")]
+    redacted = [(130, f"{private} [EMAIL]", "en")]
+    rows = clean + unreadable + copies + leaked + personal
+    folder = write_corpus(spark, tmp_path, rows, [(1, item)])
     expected = [copies + leaked + personal, leaked + personal, personal, redacted]
 
     *cleaning, (_, pack) = corpus_pipeline.STAGES

@@ -21,7 +21,8 @@ def distance_by_hand(pattern, text):
     for word in text:
         previous, column = column, [0]
         for place, own in enumerate(pattern):
-            column.append(min(previous[place] + (own != word), previous[place + 1] + 1, column[-1] + 1))
+            aligned = previous[place] + (own != word)
+            column.append(min(aligned, previous[place + 1] + 1, column[-1] + 1))
         least = min(least, column[-1])
     return least
 
@@ -63,7 +64,8 @@ def test_edited_quotations_reach_the_target_recall_and_none_is_false(spark):
 
 
 def test_exactly_the_documents_that_hold_an_item_are_reported(spark, medium_corpus):
-    texts, items = (pd.read_parquet(f"{medium_corpus}/{t}.parquet") for t in ("documents", "benchmark"))
+    texts = pd.read_parquet(f"{medium_corpus}/documents.parquet")
+    items = pd.read_parquet(f"{medium_corpus}/benchmark.parquet")
     expected = {
         (doc_id, item_id)
         for doc_id, text in zip(texts.doc_id, texts.text)
@@ -80,7 +82,8 @@ def test_odd_documents_and_items(spark, block_characters):
     items = [(1, question), (1, question), (None, "zebra"), (3, None), (4, ""), (5, "?!")]
     clean = [(1, None), (2, ""), (3, "What is the élan of two"), (3, "plus two in base three?")]
     quoting = [(3, question), (3, question), (None, "A zebra!")]
-    quoting.append((6, prose(chance, 300_000) + " WHAT is\nthe ÉLAN - of two, plus two in base three"))
+    respelled = "WHAT is\nthe ÉLAN - of two, plus two in base three"
+    quoting.append((6, f"{prose(chance, 300_000)} {respelled}"))
     rows, benchmark = documents(spark, clean + quoting, "item_id"), table(spark, items, ITEMS)
 
     found = find_quotations(rows, benchmark, matching).select("doc_id", "item_id", "edit_distance")

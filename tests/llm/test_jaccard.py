@@ -44,8 +44,8 @@ def test_sets_right_on_the_threshold_share_a_signature(threshold):
         is_rare = generator.random(union) < generator.choice([0, 0.3, 1])
         apart = int(union * (1 - threshold))
         for only_first in (0, apart // 2):
-            first, second = slice(0, union - apart + only_first), slice(only_first, union)
-            signed = [partenum.signatures(features[s], is_rare[s], threshold) for s in (first, second)]
+            pair = slice(0, union - apart + only_first), slice(only_first, union)
+            signed = [partenum.signatures(features[own], is_rare[own], threshold) for own in pair]
             assert np.intersect1d(*signed).size
 
 

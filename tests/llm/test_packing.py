@@ -50,17 +50,17 @@ def assert_valid(layout: pd.DataFrame, capacity):
 def assert_encodes_alike(tokenizer, texts):
     ids, offsets = ChunkEncoder(tokenizer.to_str()).encode(pa.array(["skipped", *texts])[1:])
     for text, own in zip(texts, np.split(ids, offsets[1:-1]), strict=True):
-        assert own.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, repr(text)
+        assert own.tolist() == tokenizer.encode(text or "", add_special_tokens=False).ids, text
 
 
 @pytest.mark.parametrize("vocabulary", [WORD_VOCABULARY, BYTE_VOCABULARY])
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(vocabulary):
     chance = random.Random(0)
-    bits = [*"ab Z\n\t\r.,;:'!#-/19<>|", "  ", "'s", "'ll", "é", "é", "̸", "İ", "Σ", "東", "😀"]
-    bits += [" ", " ", "　", "\x85", "\x1c", "\x00", "<|endoftext|>"]
+    bits = [*"ab Z\n\t\r.,;:'!#-/19<>|", "  ", "'s", "'ll", "é", "e\u0301", "\u0338", *"İΣ東😀"]
+    bits += ["\u00a0", "\u2003", "\u3000", "\x85", "\x1c", "\x00", "<|endoftext|>"]
     texts = ["".join(chance.choices(bits, k=chance.randint(0, 30))) for _ in range(3_000)]
     tokenizer = Tokenizer.from_str(Path(vocabulary_file(vocabulary)).read_text(encoding="utf-8"))
-    assert_encodes_alike(tokenizer, [None, *texts, "a ﷐ b"])
+    assert_encodes_alike(tokenizer, [None, *texts, "a \ufdd0 b"])
     assert_encodes_alike(tokenizer, [None, "", "a"])
 
 
@@ -97,7 +97,8 @@ def test_the_bound_never_passes_the_optimum_and_often_beats_the_volume():
         lengths = [chance.randint(1, capacity) for _ in range(chance.randint(0, 7))]
         packed = packing.best_fit_decreasing(zip(lengths, range(7)), capacity)
         bound = packing.lower_bound(lengths, capacity)
-        assert sum(lengths) / capacity <= bound <= fewest_sequences(lengths, capacity) <= len(packed)
+        optimum = fewest_sequences(lengths, capacity)
+        assert sum(lengths) / capacity <= bound <= optimum <= len(packed)
         stronger += bound > -(-sum(lengths) // capacity)
     assert stronger > 10
     assert packing.lower_bound([34] * 9, 100) == 5

@@ -26,7 +26,8 @@ def top_by_hand(queries, corpus, k):
 
 def test_the_embeddings_match_a_full_sort(spark, medium_corpus):
     stored = pd.read_parquet(f"{medium_corpus}/embeddings.parquet")
-    rows = [(n, [math.floor(256 * float(x)) for x in v]) for n, v in zip(stored.vec_id, stored.embedding)]
+    vectors = ([math.floor(256 * float(x)) for x in vector] for vector in stored.embedding)
+    rows = list(zip(stored.vec_id, vectors))
     expected = top_by_hand([row for row in rows if row[0] % 50 == 0], rows, 5)
     assert Counter(nearest_embeddings(spark, medium_corpus).collect()) == expected
 

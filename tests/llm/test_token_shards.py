@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -38,7 +39,7 @@ def test_the_segment_tree_always_finds_the_tightest_sequence(capacity):
     rows, columns = place_segments(lengths, capacity)
     room = {}
     for segment in np.argsort(-lengths, kind="stable"):
-        tightest = min((left for left in room.values() if left >= lengths[segment]), default=capacity)
+        tightest = min(left for left in (*room.values(), capacity) if left >= lengths[segment])
         assert room.get(rows[segment], capacity) == tightest == capacity - columns[segment]
         room[rows[segment]] = tightest - lengths[segment]
 
@@ -70,7 +71,7 @@ def test_odd_documents_survive_the_round_trip(spark, tmp_path, word_vocabulary):
     assert expected == Counter(
         (doc_id, piece, row.ids[4 * start : 4 * end])
         for row in read_token_shards(spark, str(folder)).collect()
-        for doc_id, piece, start, end in zip(row.doc_ids, row.pieces, row.cu_seqlens, row.cu_seqlens[1:])
+        for doc_id, piece, (start, end) in zip(row.doc_ids, row.pieces, pairwise(row.cu_seqlens))
     )
 
 

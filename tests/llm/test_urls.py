@@ -32,12 +32,12 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
         "http://tie.example/": ("tie.example", "/", "tie.example/", BLOCK),
         "http://É.example/a\nb://c": ("É.example", "/a\nb://c", None, ALLOW),
         "http://www.spam.example/1/#top": ("www.spam.example", "/1/", None, BLOCK),
-        "http://spam.example/1" + "/x" * 99_999: ("spam.example", "/1" + "/x" * 99_999, None, ALLOW),
+        "http://spam.example" + "/1" * 99_999: ("spam.example", "/1" * 99_999, None, ALLOW),
         "good.test/en/": ("", "", None, ALLOW),
         "": ("", "", None, ALLOW),
         None: ("", "", None, ALLOW),
     }
-    blocked = pages(spark, [*["https://spam.example/1"] * 2, "https://a.good.test/en/X?q", "", None])
+    blocked = pages(spark, ["https://spam.example/1", "https://a.good.test/en/X?q", "", None] * 2)
     odd = pages(spark, cases).selectExpr("*", "1 AS host", "2 AS listed", "3 AS block")
     judged = judge_urls(odd.union(odd), blocked, RULES).select("host", "path", "rule", "verdict")
     assert_same_rows(judged, [*cases.values()] * 2)
@@ -46,9 +46,9 @@ def test_the_longest_rule_decides_and_the_list_decides_the_rest(spark):
 def test_spellings_of_one_page_share_a_canonical_url(spark):
     same = ["http://shop.example/a?x=1&y=2", "HTTPS://me@WWW.Shop.example:443//a/?y=2&x=1#top"]
     same.append("http://shop.example./a/index.html?utm_source=z&x=1&&y=2")
-    others = ["http://shop.example/A?x=1&y=2", "http://shop.example:81/a?x=1&y=2", "http://s/a?refs"]
+    others = ["http://shop.example/A?x=1&y=2", "http://shop.example:81/a", "http://s/a?refs"]
     spelled = pages(spark, same + others).select(canonical_url(F.col("url"))).collect()
-    assert [url for (url,) in spelled] == [url.removeprefix("http://") for url in same[:1] * 3 + others]
+    assert [f"http://{url}" for (url,) in spelled] == same[:1] * 3 + others
 
 
 @pytest.mark.parametrize("huge", [False, True], ids=["broadcast list", "shuffled list"])

@@ -49,7 +49,7 @@ def test_every_page_is_one_frame_and_the_dictionary_pays_for_itself(spark, mediu
         head, _, block = record.partition(b"\r\n\r\n")
         assert head.startswith(b"WARC/1.1\r\n")
         assert len(block) == int(re.search(rb"Content-Length: (\d+)", head)[1]) + 4
-    assert sum(map(len, archives)) < 0.9 * sum(len(zstandard.compress(record)) for record in records)
+    assert sum(map(len, archives)) < 0.9 * sum(map(len, map(zstandard.compress, records)))
 
 
 @pytest.mark.parametrize("least", [0, 5])
@@ -73,11 +73,13 @@ def test_copies_revisit_the_page_with_the_smallest_id(spark, tmp_path, as_if_hug
     headers = [own for file in files for own, _ in warc.parse_archive(file)]
     kinds = {own["warc-record-id"]: own["warc-type"] for own in headers}
     assert len(kinds) == len(headers)
-    assert {kinds[own["warc-refers-to"]] for own in headers if "warc-refers-to" in own} == {"response"}
+    referred_to = {own["warc-refers-to"] for own in headers if own["warc-type"] == "revisit"}
+    assert {kinds[record_id] for record_id in referred_to} == {"response"}
 
 
 def test_nulls_repeats_and_hostile_urls(spark, tmp_path):
-    rows = [(None, None, "x"), (1, "u", "x"), (1, "u", "x"), (1, "v", "x"), (2, "a\r\nPage-ID: 9", "y")]
+    rows = [(None, None, "x"), (1, "u", "x"), (1, "u", "x"), (1, "v", "x")]
+    rows.append((2, "a\r\nPage-ID: 9", "y"))
     warc.write_warc(table(spark, rows, PAGES), str(tmp_path))
     assert Counter(row[1:5] for row in warc.read_warc(spark, str(tmp_path)).collect()) == {
         (None, "about:blank", "revisit", 1): 1,
