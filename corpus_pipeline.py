@@ -16,7 +16,7 @@ from orelens.scratch import materialize_large, temporary_tables
 
 
 def keep_clear_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the labelled languages, then drop the texts that have no letter or no clear language."""
+    """Learn the labelled languages, then drop texts that have no letter or no clear language."""
     return language.drop_unclear_language(docs, language.fit_language_model(docs))
 
 
