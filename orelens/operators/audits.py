@@ -110,7 +110,8 @@ def orphan_id_suggestions(
         .agg(F.count("*").alias("candidates"), likeliest.alias("suggested_id"))
     )
     orphans = ids.where("NOT registered").join(candidates, "plain", "left").fillna(0)
-    return orphans.selectExpr("equipment_id AS orphan_id", "row_count", "candidates", "suggested_id")
+    orphan_id = F.col("equipment_id").alias("orphan_id")
+    return orphans.select(orphan_id, "row_count", "candidates", "suggested_id")
 
 
 def check_constraints(

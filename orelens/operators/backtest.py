@@ -49,7 +49,8 @@ def zscore_backtest(
     )
     stops = events.where(F.col("start_ts") >= start).select("equipment_id", "start_ts").distinct()
     deviations = per_sensor(SENSORS, lambda sensor: [F.col(f"{sensor}_std").alias("deviation")])
-    ends = F.stack(F.lit(2), "start_ts", F.lit("stop"), F.col("start_ts") - horizon, F.lit("opening"))
+    opening = F.col("start_ts") - horizon
+    ends = F.stack(F.lit(2), "start_ts", F.lit("stop"), opening, F.lit("opening"))
     horizons = (
         join_lookup(stops, baselines, ["equipment_id"])
         .select("equipment_id", "start_ts", deviations)
@@ -78,7 +79,7 @@ def zscore_backtest(
 
 
 def _look_ahead(timeline: DataFrame, scan: Scan) -> DataFrame:
-    """At equal times alarms come first: they must not see that stop, but an opening must see them."""
+    """At equal times alarms come first: they must not see a stop, but an opening must see them."""
     upcoming = {
         f"next_{kind}": running_min(F.when(F.col("kind") == kind, F.col("at")))
         for kind in ("alarm", "stop")

@@ -87,8 +87,9 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     limit = _max_group_rows(rows.sparkSession)
     probes_at_limit = min(limit, _PROBES_PER_GROUP)
     sizes = rows.sample(probes_at_limit / limit, seed=0).groupBy(_key_hash(keys).alias("_group"))
-    large = sizes.count().where(F.col("count") > probes_at_limit).selectExpr("_group", "true AS _large")
-    return LargeGroups(keys, LargeGroupLookup(large, ["_group"]))
+    large = sizes.count().where(F.col("count") > probes_at_limit)
+    marks = large.selectExpr("_group", "true AS _large")
+    return LargeGroups(keys, LargeGroupLookup(marks, ["_group"]))
 
 
 def shuffled_once(

@@ -124,7 +124,7 @@ def _with_audit_log(source: Store, output: str | None) -> Store:
 
 
 def _numbered(rows: DataFrame, name: str, first: int) -> tuple[DataFrame, int]:
-    """Consecutive numbers, and the last of them. Each partition starts where the one before ends."""
+    """Consecutive numbers without a sort, and the last of them. Partitions follow each other."""
     placed = materialize(
         rows.withColumns({"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()})
     )

@@ -129,7 +129,7 @@ def misfit_report(spark: SparkSession, inbox: str) -> DataFrame:
 
 
 def inbox_audit(spark: SparkSession, inbox: str) -> DataFrame:
-    """Before a load: which files are strays, empty, sent twice, cut off or have a changed header."""
+    """Which files are strays, empty, sent twice or cut off, or have a changed header."""
     return audit_deliveries(spark, inbox)
 
 

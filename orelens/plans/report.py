@@ -62,7 +62,9 @@ def daily_report(
     register = source.read(EQUIPMENT) if machines is None else None
 
     def listed(rows: DataFrame) -> DataFrame:
-        return only_machines(rows, machines) if register is None else only_registered(rows, register)
+        if register is None:
+            return only_machines(rows, machines)
+        return only_registered(rows, register)
 
     def unlisted(rows: DataFrame) -> DataFrame:
         if register is None:

@@ -95,5 +95,5 @@ def _digests(lines: DataFrame, files: DataFrame) -> DataFrame:
     suspects = join_lookup(files, alike, ["file_name", "size"], "semi").select(*_FILE)
     placed = lines.withColumn("position", F.monotonically_increasing_id())
     hashes = (F.xxhash64(F.lit(half), "line").alias(half) for half in _HALVES)
-    hashed = join_lookup(placed, suspects, _FILE, "semi").select(*_FILE, "block", "position", *hashes)
-    return per_group(hashed, _FILE, fold)
+    hashed = placed.select(*_FILE, "block", "position", *hashes)
+    return per_group(join_lookup(hashed, suspects, _FILE, "semi"), _FILE, fold)

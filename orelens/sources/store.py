@@ -281,7 +281,7 @@ class Store:
         return table.write(rows, mode, batch=batch, sort_by=spec.sort_order, last_id=last_id)
 
     def adopt(self, spec: TableSpec) -> Table:
-        """The table, ready to be changed. It takes over the rows of an export that it would hide."""
+        """The table, ready to be changed. It takes over the rows of an export that it hides."""
         table = self.table(spec.name)
         if not table.exists() and self._export(spec).exists():
             table.write(self.read_all_columns(spec), sort_by=spec.sort_order)

@@ -48,7 +48,7 @@ def stored_on(table: Table, days: Collection[str | None] | None, schema: StructT
 
 
 def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct rows that the table lacks. Only ``day`` may be null; only their days are read."""
+    """The distinct rows that the table lacks on their days. Only ``day`` may be null."""
     distinct = materialize(rows.distinct())
     values = [name for name in rows.columns if name != "day"]
     fresh = distinct.join(stored_beside(table, distinct), values, "left_anti")

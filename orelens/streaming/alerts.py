@@ -167,7 +167,7 @@ def _merge_stretches(stretches: DataFrame, *keys: str) -> DataFrame:
 
 
 def _filing_day() -> Column:
-    """An event of up to a day is filed under its start. Longer ones may reach any day, so have none."""
+    """An event of up to a day is filed under its start. A longer one is filed under no day."""
     return F.when(F.col("end_ts") <= F.col("start_ts") + minutes(24 * 60), day_of("start_ts"))
 
 
@@ -187,7 +187,7 @@ def _times_within(times: Table, events: DataFrame) -> DataFrame:
 
     Only stored days are considered, so an event with a mistyped year costs no more than those.
     """
-    spans = events.select(*MACHINE, day_of("start_ts").alias("first"), day_of("end_ts").alias("last"))
+    spans = events.selectExpr(*MACHINE, "date(start_ts) AS first", "date(end_ts) AS last")
     stored_days = F.lit(times.days()).cast("array<date>")
     touched = F.filter(stored_days, lambda day: day.between(F.col("first"), F.col("last")))
     machine_days = spans.distinct().select(F.explode(touched).alias("day"), *MACHINE)

@@ -67,6 +67,7 @@ def start_audit(readings: DataFrame, store: Store, every: str | None = None) ->
         append_findings(store, reading_findings(failing, F.col("check_name")).distinct(), batch)
         seen.write(keys, "append", batch=batch)
 
-    checked = readings.select(*READING_KEY, breaks_any_rule(readings, VALID_RANGES).alias("invalid"))
+    invalid = breaks_any_rule(readings, VALID_RANGES).alias("invalid")
+    checked = readings.select(*READING_KEY, invalid)
     store.ensure_tables([AUDIT_LOG])
     return start_stream(checked, store, "audit", log_new_findings, every)

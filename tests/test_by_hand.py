@@ -16,7 +16,7 @@ from tests.plant import DAY, at, benchmark, event, reading, registered, write_ex
 @pytest.fixture
 def ask(spark, tmp_path_factory):
     """Runs a query on a plant that has only the given rows."""
-    return lambda query, tables: query(spark, write_exports(tmp_path_factory.mktemp("plant"), tables))
+    return lambda query, rows: query(spark, write_exports(tmp_path_factory.mktemp("plant"), rows))
 
 
 def day(number):
@@ -50,7 +50,7 @@ def test_a_sensor_is_stuck_from_twelve_equal_values_unless_they_are_zero(ask):
 
 
 def test_running_wins_a_shared_time_and_unknown_statuses_break_no_run(ask):
-    signal = [(0, 1), (5, 0), (5, 1), (10, None), (15, 2), (3000, 1), (3005, 0), (3005, 0), (3010, 1)]
+    signal = [(0, 1), (5, 0), (5, 1), (10, None), (15, 2), (3000, 1), *[(3005, 0)] * 2, (3010, 1)]
     runs = ask(downtime.status_runs, {TELEMETRY: [reading(n, status=s) for n, s in signal]})
     expected = [
         ("A", at(0), at(3000), 1, 3, at(3005)),
@@ -161,5 +161,10 @@ def test_an_alarm_warns_of_stops_that_start_later_by_two_hours_at_most(ask):
     }
     result = ask(partial(condition.zscore_backtest, cutoff=DAY), tables)
     assert result.count() == 16
-    expected = [(2, 4, 2, 3, 1, 120), (3, 1, 1, 3, 1, 20), (4, 1, 1, 3, 1, 20), (5, 0, 0, 3, 0, None)]
+    expected = [
+        (2, 4, 2, 3, 1, 120),
+        (3, 1, 1, 3, 1, 20),
+        (4, 1, 1, 3, 1, 20),
+        (5, 0, 0, 3, 0, None),
+    ]
     assert_same_rows(result.where("stops > 0").drop("sensor"), expected)

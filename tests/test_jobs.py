@@ -181,7 +181,8 @@ def test_a_session_recomputes_only_the_panels_whose_question_or_table_changed(sp
     def reused(view):
         return {name for name, panel in view.unsorted.items() if panel is first.unsorted[name]}
 
-    assert reused(session.view(DAY, series_machine="B")) == {"days", "equipment", "kpis", "downtime"}
+    other_machine = session.view(DAY, series_machine="B")
+    assert reused(other_machine) == {"days", "equipment", "kpis", "downtime"}
     assert "series" in reused(session.view(str(DAY), series_machine="A"))
     store.write(TELEMETRY, frame(spark, [reading(5)]), "append")
     assert reused(session.view()) == {"equipment", "downtime"}

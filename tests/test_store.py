@@ -156,8 +156,8 @@ def test_a_long_history_stays_small_and_is_opened_from_a_few_files(spark, tmp_pa
     assert all(VersionLog(folder, number).latest == states[number] for number in (1, 63, 64, 77))
     assert sum(file.read_text().count("folder ") for file in tmp_path.glob("*.json")) < 500
 
-    opened, read_text = [], SharedPath.read_text
-    monkeypatch.setattr(SharedPath, "read_text", lambda path: opened.append(path) or read_text(path))
+    opened, read = [], SharedPath.read_text
+    monkeypatch.setattr(SharedPath, "read_text", lambda path: opened.append(path) or read(path))
     assert VersionLog(folder).latest == states[100]
     assert len(opened) == 3
 
