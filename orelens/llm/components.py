@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The children of one parent are spread over this many tasks when they look up its parent.
+# The edges of one node are spread over this many tasks when they look up its smallest parent.
 _SALTS = 256
 
 
@@ -19,33 +19,34 @@ def component_roots(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -
     edges = edges.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
     edges = edges.where("child != parent")
     while True:
-        edges = store(_large_star(store(_small_star(edges))))
+        edges = store(_small_star(edges).distinct())
+        edges = store(_large_star(edges).distinct())
         if _are_stars(edges):
             return edges.toDF("node", "root")
 
 
-def _smallest_parents(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("child").agg(F.min("parent").alias("smallest"))
-
-
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and all its parents under the smallest of those parents."""
-    moved = F.when(F.col("parent") == F.col("smallest"), F.col("child")).otherwise(F.col("parent"))
-    joined = edges.join(_smallest_parents(edges), "child")
-    return joined.select(moved.alias("child"), F.col("smallest").alias("parent"))
+    joined = _with_smallest_parent(edges, of="child")
+    return joined.selectExpr("if(parent = smallest, child, parent) AS child", "smallest AS parent")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang the children of each node under its smallest parent, if it has one."""
-    salted = edges.withColumn("salt", F.pmod(F.xxhash64("child"), F.lit(_SALTS)))
-    grandparents = _smallest_parents(edges).withColumnRenamed("child", "parent")
-    answers = salted.select("parent", "salt").distinct().join(grandparents, "parent")
-    joined = salted.join(answers, ["parent", "salt"], "left")
-    return joined.select("child", F.coalesce("smallest", "parent").alias("parent")).distinct()
+    joined = _with_smallest_parent(edges, of="parent")
+    return joined.selectExpr("child", "coalesce(smallest, parent) AS parent")
+
+
+def _with_smallest_parent(edges: DataFrame, of: str) -> DataFrame:
+    """Add the ``smallest`` parent of that end. An answer is copied only to the salts that ask."""
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("child", "parent"), F.lit(_SALTS)))
+    smallest = edges.groupBy(F.col("child").alias(of)).agg(F.min("parent").alias("smallest"))
+    answers = salted.select(of, "salt").distinct().join(smallest, of)
+    return salted.join(answers, [of, "salt"], "left")
 
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every child has one parent and no children of its own."""
     roles = edges.selectExpr("stack(2, child, true, parent, false) AS (node, is_child)")
-    nodes = roles.groupBy("node").agg(F.bool_or("is_child").alias("is_child"), F.count("*").alias("n"))
-    return nodes.where("is_child AND n > 1").count() == 0
+    nodes = roles.groupBy("node").agg(F.expr("bool_or(is_child) AND count(*) > 1 AS unsettled"))
+    return nodes.where("unsettled").count() == 0
