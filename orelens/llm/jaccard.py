@@ -6,7 +6,8 @@
    hundreds of signatures still meet only a few times.
 3. A neighbourhood is verified exactly, in blocks of bounded size that each include the hub. If it
    takes several blocks, they also meet each other, except where both hold only sets that already
-   reach the hub. A task returns which sets hang together and never a list of pairs.
+   reach the hub. To those meetings a set brings only how it differs from the hub. A task returns
+   which sets hang together and never a list of pairs.
 4. Those links are closed into connected components.
 
 No link is lost at any size. Shingles are compared by 64-bit hashes, and sets by 120-bit ones.
@@ -64,7 +65,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, with all its columns, the one row with the smallest id of each Jaccard component.
 
-    Rows that tie on the id are told apart by the hash of their text, and of repeated rows one stays.
+    Rows that tie on the id are ranked by the hash of their text. Of repeated rows, one stays.
     """
     grouped = _grouped(documents, shingle_words, threshold, block_sets)
     kept = grouped.select(F.struct("first.doc_id", "first.text_hash").alias("key")).distinct()
@@ -90,7 +91,7 @@ def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int)
             .agg(F.min("own").alias("first"))
         )
         members = store(_neighbourhoods(texts, size, similarity, _common_shingles(survey), store))
-        shingles = store(_shingles_of(members, sets, texts, size, store))
+        shingles = _shingles_of(members, sets, texts, size, store)
         links = _verify(members, sets, shingles, similarity, block_sets, store)
         roots = component_roots(links, store).withColumnRenamed("node", "set_id")
 
@@ -169,7 +170,7 @@ def _neighbourhoods(
 def _shingles_of(
     members: DataFrame, sets: DataFrame, texts: DataFrame, size: int, store: Store
 ) -> DataFrame:
-    """The shingles of the sets that are in a neighbourhood. Hardly any other text is split again."""
+    """The shingles of the sets in neighbourhoods. Hardly any other text is split again."""
     involved = members.select(F.explode(F.array("hub", "set_id")).alias("set_id")).distinct()
     needed = store(sets.join(involved, "set_id").select("set_id", "first.text_hash"))
     screened = BlockedBloomFilter(needed.select("text_hash")).mark(texts, _text_hash(), "passes")
@@ -193,12 +194,6 @@ def _verify(
 ) -> DataFrame:
     """Edges between sets that connect exactly what the links within neighbourhoods connect."""
 
-    def compare(seats: DataFrame) -> DataFrame:
-        seated = join_lookup(seats, shingles, ["set_id"])
-        seated = seated.select("hub", "left", "right", "set_id", "shingles")
-        schema = "hub binary, set_id binary, first binary, n_shingles long"
-        return map_groups(seated, ["hub", "left", "right"], partial(_link, similarity), schema)
-
     def blocks_for(chosen: Column) -> Column:
         room = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES / block_sets))
         return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / _BLOCK_SHINGLES)
@@ -206,11 +201,14 @@ def _verify(
     sized = members.join(sets.select("set_id", "n_shingles"), "set_id")
     hubs = store(sized.groupBy("hub").agg(blocks_for(F.lit(True)).alias("blocks")))
     large = hubs.where("blocks > 1")
-    own_seats = join_lookup(members, large, ["hub"], "left").selectExpr(
-        "hub", "set_id", "coalesce(pmod(xxhash64(set_id), blocks), 0) AS left"
+    own_seats = join_lookup(members, large, ["hub"], "left").fillna(1).selectExpr(
+        "hub", "blocks", "pmod(xxhash64(set_id), blocks) AS block", "set_id"
     )
-    hub_seats = hubs.selectExpr("hub", "hub AS set_id", "explode(sequence(0, blocks - 1)) AS left")
-    within = store(compare(own_seats.union(hub_seats).withColumn("right", F.col("left"))))
+    hub_seats = hubs.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "hub AS set_id")
+    seated = join_lookup(own_seats.union(hub_seats), shingles, ["set_id"])
+    schema = "hub binary, set_id binary, first binary, n_shingles long, difference binary"
+    link = partial(_link_within, similarity)
+    within = store(map_groups(seated, ["hub", "blocks", "block"], link, schema))
     if large.isEmpty():
         return within.select("set_id", "first")
 
@@ -223,23 +221,34 @@ def _verify(
         join_lookup(rest, layout.where("open > 0"), ["hub"])
         .selectExpr(
             "hub",
-            "set_id",
+            "struct(set_id, n_shingles, difference) AS member",
             "if(apart, pmod(xxhash64(set_id), open), open + pmod(xxhash64(set_id), closed)) AS own",
             "explode(sequence(0, if(apart, open + closed, open) - 1)) AS other",
         )
-        .selectExpr("hub", "set_id", "least(own, other) AS left", "greatest(own, other) AS right")
+        .selectExpr("hub", "least(own, other) AS left", "greatest(own, other) AS right", "member.*")
     )
-    across = compare(seats).where("set_id != first").select("set_id", "first").distinct()
-    return within.select("set_id", "first").union(store(across))
+    link = partial(_link_across, similarity)
+    across = map_groups(seats, ["hub", "left", "right"], link, "set_id binary, first binary")
+    return within.select("set_id", "first").union(store(across.distinct()))
 
 
-def _link(similarity: Fraction, key: tuple, members: list[tuple]) -> Iterator[tuple]:
+def _link_within(similarity: Fraction, key: tuple, members: list[tuple]) -> Iterator[tuple]:
     """Each set of a block with the first set that it reaches there. The hub comes first."""
-    hub = key[0]
+    hub, blocks, _ = key
     members.sort(key=lambda member: (member[0] != hub, member[0]))
     sets = [np.frombuffer(shingles, np.uint64) for _, shingles in members]
-    for (set_id, _), shingles, first in zip(members, sets, linked_groups(sets, similarity)):
-        yield hub, set_id, members[first][0], len(shingles)
+    firsts = linked_groups(sets, np.array(list(map(len, sets))), similarity)
+    for (set_id, _), shingles, first in zip(members, sets, firsts):
+        difference = np.setxor1d(shingles, sets[0], True).tobytes() if blocks > 1 else None
+        yield hub, set_id, members[first][0], len(shingles), difference
+
+
+def _link_across(similarity: Fraction, _: tuple, members: list[tuple]) -> Iterator[tuple]:
+    ids, sizes, differences = zip(*sorted(members))
+    sets = [np.frombuffer(difference, np.uint64) for difference in differences]
+    for set_id, first in zip(ids, linked_groups(sets, np.array(sizes), similarity)):
+        if set_id != ids[first]:
+            yield set_id, ids[first]
 
 
 def _unseen_sets(batches: Batches, size: int) -> Iterator[dict[bytes, np.ndarray]]:

@@ -33,12 +33,16 @@ def shared_features(sets: Sequence[np.ndarray]) -> np.ndarray:
     return repeats[_starts_run(repeats)]
 
 
-def linked_groups(sets: Sequence[np.ndarray], threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that it reaches through Jaccard similarities of the threshold."""
-    sizes = np.array(list(map(len, sets)))
-    common = _intersection_sizes(sets, sizes)
-    union = sizes[:, None] + sizes - common
-    linked = common * threshold.denominator >= union * threshold.numerator
+def linked_groups(sets: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each set, the first one that it reaches through Jaccard similarities of the threshold.
+
+    ``sizes`` are those of the sets. The arrays may instead hold how each differs from any one set,
+    because that changes no difference between two of them.
+    """
+    held = np.array(list(map(len, sets)))
+    differences = held[:, None] + held - 2 * _intersection_sizes(sets, held)
+    union = (sizes[:, None] + sizes + differences) // 2
+    linked = (union - differences) * threshold.denominator >= union * threshold.numerator
     first = np.full(len(sets), -1)
     for start in range(len(sets)):
         reached = [start] if first[start] < 0 else []
