@@ -113,16 +113,17 @@ class Lookup(_Measured):
     except for the large groups, which receive their entries through a ``LargeGroupLookup``.
     """
 
-    def join_onto(self, rows: DataFrame, how: str = "inner", strategy: str = "merge") -> DataFrame:
+    def join_onto(self, rows: DataFrame, how: str = "inner", hashed: bool = False) -> DataFrame:
         """The rows with their entry's columns. Keys must have the same types; nulls match.
 
-        ``strategy`` is the hint for the part that shuffles: ``merge`` or ``shuffle_hash``.
+        ``hashed`` makes the part that shuffles a hash join, where Spark would sort both sides.
         """
         if self._fits_broadcast:
             return _join(rows, F.broadcast(self.entries), self._keys, how)
         large = find_large_groups(rows, self._keys)
         ordinary_rows, large_rows = large.split(rows)
-        joined = _join(ordinary_rows, self.entries.hint(strategy), self._keys, how)
+        entries = self.entries.hint("shuffle_hash") if hashed else self.entries
+        joined = _join(ordinary_rows, entries, self._keys, how)
         if not large:
             return joined
         _, large_entries = large.split(self.entries)
