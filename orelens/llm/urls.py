@@ -55,7 +55,7 @@ def judge_urls(
         canonical_url(url).alias("canonical_url"),
     )
     marked = materialize_large(bloom.mark(parsed, F.col("canonical_url"), "possible"))
-    confirmed = listed.join_onto(marked.where("possible"), "left", strategy="shuffle_hash")
+    confirmed = listed.join_onto(marked.where("possible"), "left", hashed=True)
     judged = confirmed.unionByName(marked.where("NOT possible"), allowMissingColumns=True)
     return judged.withColumn("fit", _longest_fit(rules)).select(
         "page_id",
