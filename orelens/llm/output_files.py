@@ -31,11 +31,12 @@ def publish(folder: str, number: int, suffix: str, content: bytes | memoryview)
     partition = TaskContext.get().partitionId()
     name = f"{partition:06d}-{number:04d}-{xxhash.xxh3_64_hexdigest(content)}{suffix}"
     file_system, path = _locate(folder)
-    file_system.create_dir(path)
-    draft = f"{path}/.{uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    file_system.move(draft, f"{path}/{name}")
+    target, draft = f"{path}/{name}", f"{path}/.{uuid4().hex}"
+    if not file_system.get_file_info(target).is_file:
+        file_system.create_dir(path)
+        with file_system.open_output_stream(draft, compression=None) as stream:
+            stream.write(content)
+        file_system.move(draft, target)
     return name
 
 
