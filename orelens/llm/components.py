@@ -1,15 +1,15 @@
 """Connected components by alternating small-star and large-star steps (Kiveris et al., 2014)."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orelens.llm.tasks import Store
+
 # The edges of one node are spread over this many tasks when they look up its smallest parent.
 _SALTS = 256
 
 
-def component_roots(edges: DataFrame, store: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def component_roots(edges: DataFrame, store: Store) -> DataFrame:
     """``node`` and ``root`` for each node of the two-column ``edges`` that reaches a smaller one.
 
     The root is the smallest node of the component. ``store`` writes out each pass, of which a

@@ -4,18 +4,14 @@
 2. Sets that share a PartEnum signature are candidates. Each signature names its most ordinary set
    as its hub, and all signatures of a hub make one neighbourhood, so that sets which share
    hundreds of signatures still meet only a few times.
-3. A neighbourhood is verified exactly, in blocks of bounded size that each include the hub. If it
-   takes several blocks, they also meet each other, except where both hold only sets that already
-   reach the hub. To those meetings a set brings only how it differs from the hub. A task returns
-   which sets hang together and never a list of pairs.
+3. Each neighbourhood is verified exactly, in blocks of bounded size.
 4. Those links are closed into connected components.
 
 No link is lost at any size. Shingles are compared by 64-bit hashes, and sets by 120-bit ones.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -27,20 +23,17 @@ from orelens.functions.numbers import named
 from orelens.llm import partenum
 from orelens.llm.bloom import BlockedBloomFilter
 from orelens.llm.components import component_roots
-from orelens.llm.shingles import linked_groups, shared_features, shingle_sets
-from orelens.llm.tasks import Batches, id_and_text, map_batches, map_groups, offsets_of, text_slices
+from orelens.llm.neighbourhoods import connecting_edges
+from orelens.llm.shingles import shared_features, shingle_sets
+from orelens.llm.tasks import Batches, Store, id_and_text, map_batches, offsets_of, text_slices
 from orelens.llm.words import KeyScreen
 from orelens.operators.skew import join_lookup
 from orelens.scratch import materialize_large, temporary_tables
 
-Store = Callable[[DataFrame], DataFrame]
-
 # This many of the commonest shingles count as boilerplate. They rank signatures and decide no link.
 _COMMON_SHINGLES = 250_000
 _SET_ID_BYTES = 15
 _REMEMBERED_SETS = 1 << 18
-# A block holds about this many shingles, and a small set takes the room of a 256th of them.
-_BLOCK_SHINGLES = 1 << 20
 
 
 def jaccard_components(
@@ -90,9 +83,10 @@ def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int)
             .groupBy("set_id", "n_shingles")
             .agg(F.min("own").alias("first"))
         )
-        members = store(_neighbourhoods(texts, size, similarity, _common_shingles(survey), store))
+        members = _neighbourhoods(texts, size, similarity, _common_shingles(survey), store)
+        members = store(members.join(sets.select("set_id", "n_shingles"), "set_id"))
         shingles = _shingles_of(members, sets, texts, size, store)
-        links = _verify(members, sets, shingles, similarity, block_sets, store)
+        links = connecting_edges(members, shingles, similarity, block_sets, store)
         roots = component_roots(links, store).withColumnRenamed("node", "set_id")
 
         rooted = sets.join(roots, "set_id", "left")
@@ -184,73 +178,6 @@ def _shingles_of(
     return _one_per(found, "set_id").join(needed, "set_id", "semi")
 
 
-def _verify(
-    members: DataFrame,
-    sets: DataFrame,
-    shingles: DataFrame,
-    similarity: Fraction,
-    block_sets: int,
-    store: Store,
-) -> DataFrame:
-    """Edges between sets that connect exactly what the links within neighbourhoods connect."""
-
-    def blocks_for(chosen: Column) -> Column:
-        room = F.greatest("n_shingles", F.lit(_BLOCK_SHINGLES / block_sets))
-        return F.ceil(F.sum(F.when(chosen, room).otherwise(0)) / _BLOCK_SHINGLES)
-
-    sized = members.join(sets.select("set_id", "n_shingles"), "set_id")
-    hubs = store(sized.groupBy("hub").agg(blocks_for(F.lit(True)).alias("blocks")))
-    large = hubs.where("blocks > 1")
-    own_seats = join_lookup(members, large, ["hub"], "left").fillna(1).selectExpr(
-        "hub", "blocks", "pmod(xxhash64(set_id), blocks) AS block", "set_id"
-    )
-    hub_seats = hubs.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block", "hub AS set_id")
-    seated = join_lookup(own_seats.union(hub_seats), shingles, ["set_id"])
-    schema = "hub binary, set_id binary, first binary, n_shingles long, difference binary"
-    link = partial(_link_within, similarity)
-    within = store(map_groups(seated, ["hub", "blocks", "block"], link, schema))
-    if large.isEmpty():
-        return within.select("set_id", "first")
-
-    # The sets that do not reach the hub yet fill the first blocks, and only those meet all others.
-    rest = join_lookup(within, large, ["hub"], "semi").withColumn("apart", F.expr("first != hub"))
-    layout = rest.groupBy("hub").agg(
-        blocks_for(F.col("apart")).alias("open"), blocks_for(~F.col("apart")).alias("closed")
-    )
-    seats = (
-        join_lookup(rest, layout.where("open > 0"), ["hub"])
-        .selectExpr(
-            "hub",
-            "struct(set_id, n_shingles, difference) AS member",
-            "if(apart, pmod(xxhash64(set_id), open), open + pmod(xxhash64(set_id), closed)) AS own",
-            "explode(sequence(0, if(apart, open + closed, open) - 1)) AS other",
-        )
-        .selectExpr("hub", "least(own, other) AS left", "greatest(own, other) AS right", "member.*")
-    )
-    link = partial(_link_across, similarity)
-    across = map_groups(seats, ["hub", "left", "right"], link, "set_id binary, first binary")
-    return within.select("set_id", "first").union(store(across.distinct()))
-
-
-def _link_within(similarity: Fraction, key: tuple, members: list[tuple]) -> Iterator[tuple]:
-    """Each set of a block with the first set that it reaches there. The hub comes first."""
-    hub, blocks, _ = key
-    members.sort(key=lambda member: (member[0] != hub, member[0]))
-    sets = [np.frombuffer(shingles, np.uint64) for _, shingles in members]
-    firsts = linked_groups(sets, np.array(list(map(len, sets))), similarity)
-    for (set_id, _), shingles, first in zip(members, sets, firsts):
-        difference = np.setxor1d(shingles, sets[0], True).tobytes() if blocks > 1 else None
-        yield hub, set_id, members[first][0], len(shingles), difference
-
-
-def _link_across(similarity: Fraction, _: tuple, members: list[tuple]) -> Iterator[tuple]:
-    ids, sizes, differences = zip(*sorted(members))
-    sets = [np.frombuffer(difference, np.uint64) for difference in differences]
-    for set_id, first in zip(ids, linked_groups(sets, np.array(sizes), similarity)):
-        if set_id != ids[first]:
-            yield set_id, ids[first]
-
-
 def _unseen_sets(batches: Batches, size: int) -> Iterator[dict[bytes, np.ndarray]]:
     """A task's non-empty sets by id, a slice at a time, without copies of those seen lately."""
     seen: set[bytes] = set()

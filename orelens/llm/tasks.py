@@ -17,6 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from orelens.scratch import shared_folder
 
 Batches = Iterator[pa.RecordBatch]
+# Writes rows to shared storage and returns them as read back.
+Store = Callable[[DataFrame], DataFrame]
 
 # Text is worked on in slices of about this size, so that the arrays made from it stay small.
 SLICE_BYTES = 2 << 20
