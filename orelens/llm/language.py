@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orelens.llm.tasks import Batches, map_batches, map_groups, map_rows, text_slices
+from orelens.llm.tasks import Batches, map_batches, map_rows, text_slices
 
 UNDETERMINED = "und"
 PREDICTION_FIELDS = (
@@ -83,9 +83,8 @@ def fit_language_model(labelled: DataFrame, sample_size: int = 8_000) -> Languag
     if len(languages) > 1:
         examples = _training_examples(rows, sizes, sample_size)
         fit = partial(_fit_bits, dict(zip(languages, code)))
-        fits = map_groups(examples, ["part"], fit, "part int, weights binary, right binary")
-        parts = sorted(fits.collect())
-        for _, part_weights, part_right in parts:
+        parts = map_rows(examples, fit, "weights binary, right binary").collect()
+        for part_weights, part_right in parts:
             weights += np.frombuffer(part_weights, np.float32).reshape(weights.shape) / len(parts)
             right += np.frombuffer(part_right).reshape(code.shape)
     return LanguageModel(languages, code, weights, right / right.sum(axis=1, keepdims=True))
@@ -169,7 +168,7 @@ def _letters() -> np.ndarray:
 
 
 def _training_examples(rows: DataFrame, sizes: dict[str, int], sample_size: int) -> DataFrame:
-    """Features of the sampled texts and of a few short excerpts, which stand for short texts."""
+    """Features of the sampled texts, a part per task. Short excerpts stand for short texts."""
     quota = sample_size / len(sizes)
     parts = int(np.ceil(sum(min(size, quota) for size in sizes.values()) / _DOCUMENTS_PER_FIT))
     shares = F.create_map(*(F.lit(x) for lang, size in sizes.items() for x in (lang, quota / size)))
@@ -187,15 +186,16 @@ def _training_examples(rows: DataFrame, sizes: dict[str, int], sample_size: int)
                 yield draw % parts, random.random(), lang, features.tobytes(), values.tobytes()
 
     schema = "part int, turn double, lang string, features binary, values binary"
-    return map_rows(sample, featurize, schema)
+    return map_rows(sample, featurize, schema).repartitionById(parts, "part").drop("part")
 
 
-def _fit_bits(code: dict[str, np.ndarray], key: tuple, examples: list[tuple]) -> Iterator[tuple]:
+def _fit_bits(code: dict[str, np.ndarray], part: Iterator[tuple]) -> Iterator[tuple]:
     """Fit all bits at once by AdaGrad, and count how often each was right in the last epoch."""
+    if not (examples := sorted(part)):
+        return
     bits = len(next(iter(code.values())))
     weights = np.zeros((1 << _FEATURE_BITS, bits), np.float32)
     squares = np.full_like(weights, 1e-3)
-    examples.sort()
     for _ in range(_EPOCHS):
         right = {lang: np.zeros(bits) for lang in code}
         for _, lang, feature_bytes, value_bytes in examples:
@@ -207,4 +207,4 @@ def _fit_bits(code: dict[str, np.ndarray], key: tuple, examples: list[tuple]) ->
             step = np.outer(values, code[lang] * (1 - np.tanh(agreement / 2)) / 2)
             squares[features] = seen = squares.take(features, axis=0) + step * step
             weights[features] = current + _LEARNING_RATE * step / np.sqrt(seen)
-    yield key[0], weights.tobytes(), np.array(list(right.values())).tobytes()
+    yield weights.tobytes(), np.array(list(right.values())).tobytes()
