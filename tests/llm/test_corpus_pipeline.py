@@ -34,7 +34,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path, word
 
     *cleaning, (_, pack) = corpus_pipeline.STAGES
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    docs = docs.selectExpr("*", "1 AS score", "2 AS key", "3 AS spans", "4 AS length")
+    extras = "1.5 AS score", "map(1, now()) AS key", "array(struct(1)) AS spans", "now() AS `a.b`"
+    docs = docs.selectExpr("*", *extras)
     columns = docs.dtypes
     for (name, stage), others in zip(cleaning, expected, strict=True):
         docs = materialize_large(stage(spark, docs, folder))
