@@ -2,7 +2,8 @@
 
 Many services log the whole conversation again after every exchange. Each turn therefore gets a
 rolling 128-bit hash of the conversation so far. A conversation whose last hash is an earlier hash
-of another one is a snapshot of it, and an anti-join removes it before anything is rendered.
+of another one is a snapshot of it, and an anti-join removes it before anything is rendered. That
+part works on hashes alone, so texts are shuffled only once, to be put together.
 """
 
 from dataclasses import dataclass
@@ -10,12 +11,19 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orelens.operators.ordered import Cumulative, Scan, group_sum, per_group, row_position
-from orelens.operators.skew import join_lookup
+from orelens.operators.ordered import (
+    Cumulative,
+    Scan,
+    group_sum,
+    per_group,
+    row_position,
+    running_sum,
+)
 from orelens.scratch import materialize_large
 
 _CONVERSATION = ["conv_id"]
-_ORDER = ["turn", "role", "text"]
+_HALVES = ("high", "low")
+_ORDER = ["turn", *_HALVES]
 _ZERO_WIDTH_SPACE = "\N{ZERO WIDTH SPACE}"
 
 
@@ -69,34 +77,49 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
     Conversations compare by their roles and texts in order, however the turns are numbered. Of
     equal conversations the one with the smallest id stays, and ``n_copies`` counts them all.
 
-    A repeated row counts once. Null turn numbers come first, and equal ones are ordered by role
-    and text. Null roles and texts equal only each other. Rows without a ``conv_id`` belong to no
-    conversation and are left out. Other columns are ignored, and no rows give no rows.
+    A repeated row counts once. Null turn numbers come first, and equal ones are ordered by the hash
+    of their role and text. Null roles and texts equal only each other. Rows without a ``conv_id``
+    belong to no conversation and are left out. Other columns are ignored, and no rows give no rows.
     """
-    rows = turns.selectExpr("conv_id", "turn", "string(role) AS role", "string(text) AS text")
-    hashed = materialize_large(per_group(rows.dropna(subset="conv_id"), _CONVERSATION, _roll))
-    continued = hashed.where("position < length").select("prefix").distinct()
-    maximal = (
-        hashed.where("position = length")
+    content = F.isnull("role"), "role", F.isnull("text"), "text"
+    rows = (
+        turns.selectExpr("conv_id", "turn", "string(role) AS role", "string(text) AS text")
+        .dropna(subset="conv_id")
+        .withColumns({half: F.xxhash64(F.lit(half), *content) for half in _HALVES})
+    )
+    hashes = rows.drop("role", "text")
+    prefixes = materialize_large(per_group(hashes, _CONVERSATION, _roll))
+    continued = prefixes.where("NOT is_last").select("prefix").distinct()
+    maximal = materialize_large(
+        prefixes.where("is_last")
         .groupBy("prefix")
-        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
+        .agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("copies"))
         .join(continued, "prefix", "anti")
+        .drop("prefix")
     )
-    return join_lookup(hashed.drop("prefix", "length"), maximal.drop("prefix"), _CONVERSATION)
+    marked = rows.unionByName(maximal, allowMissingColumns=True)
+    return per_group(marked, _CONVERSATION, _keep_marked)
 
 
-def _roll(rows: DataFrame, scan: Scan) -> DataFrame:
+def _roll(hashes: DataFrame, scan: Scan) -> DataFrame:
     """XOR of hashes that include the position: it depends on order, yet slices can be combined."""
-    placed = scan(
-        rows.distinct(), _CONVERSATION, _ORDER, position=row_position(), length=group_sum(F.lit(1))
-    )
-    turn = "position", F.isnull("role"), "role", F.isnull("text"), "text"
+    counts = {"position": row_position(), "length": group_sum(F.lit(1))}
+    placed = scan(hashes.distinct(), _CONVERSATION, _ORDER, **counts)
     halves = {
-        half: Cumulative(F.bit_xor, _xor_skipping_null, F.xxhash64(F.lit(half), *turn))
-        for half in ("high", "low")
+        f"{half}_so_far": Cumulative(F.bit_xor, _xor_skipping_null, F.xxhash64("position", half))
+        for half in _HALVES
     }
-    rolled = scan(placed, _CONVERSATION, ["position"], **halves)
-    return rolled.withColumn("prefix", F.struct(*halves)).drop(*halves)
+    return scan(placed, _CONVERSATION, ["position"], **halves).select(
+        "conv_id", F.struct(*halves).alias("prefix"), F.expr("position = length AS is_last")
+    )
+
+
+def _keep_marked(rows: DataFrame, scan: Scan) -> DataFrame:
+    """A kept conversation has one more row, with its ``copies``. That spares the texts a join."""
+    is_turn = F.isnull("copies")
+    counts = {"position": running_sum(is_turn.cast("int")), "n_copies": group_sum("copies")}
+    placed = scan(rows.distinct(), _CONVERSATION, _ORDER, **counts)
+    return placed.where(is_turn & F.isnotnull("n_copies")).drop("copies", *_HALVES)
 
 
 def _xor_skipping_null(carried: Column, own: Column) -> Column:

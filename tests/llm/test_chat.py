@@ -71,9 +71,11 @@ def test_nulls_ties_and_clashing_columns(spark):
     rows = [(None, 0, "user", "lost"), (1, None, None, "first"), (1, 0, "user", None)]
     rows += [(2, 0, "user", "b"), (2, 0, "user", "a"), (3, 0, "x", None), (4, 0, None, "x")]
     turns = table(spark, rows, TURNS).selectExpr("*", "1 AS position", "2 AS prefix", "3 AS part")
-    assert whole_texts(format_chats(turns)) == {
+    texts = whole_texts(format_chats(turns.union(turns.where("conv_id = 2").replace(2, 5))))
+    tied = [("user", "a"), ("user", "b")]
+    assert texts.pop(2) in [(chatml(tied), 2), (chatml(tied[::-1]), 2)]
+    assert texts == {
         1: (chatml([("unknown", "first"), ("user", "")]), 1),
-        2: (chatml([("user", "a"), ("user", "b")]), 1),
         3: (chatml([("x", "")]), 1),
         4: (chatml([("unknown", "x")]), 1),
     }
