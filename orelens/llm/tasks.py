@@ -23,6 +23,8 @@ Store = Callable[[DataFrame], DataFrame]
 # Text is worked on in slices of about this size, so that the arrays made from it stay small.
 SLICE_BYTES = 2 << 20
 _ROWS_PER_SLICE = 512
+# Unless the session sets it, this is lowered: a batch lies in memory on both sides of the pipe.
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _CODE_ARCHIVE = "orelens-code.zip"
 
 
@@ -35,7 +37,10 @@ def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str | T.StructType
 ) -> DataFrame:
     """Run ``work`` once per task. It takes Arrow batches and yields lists of result columns."""
-    _ship_library(rows.sparkSession)
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
     struct = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
     arrow_schema = to_arrow_schema(struct)
 
@@ -43,6 +48,8 @@ def map_batches(
         for columns in work(batches):
             arrays = [pa.array(values, field.type) for values, field in zip(columns, arrow_schema)]
             yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
+        # The worker outlives the task, and would keep the most that Arrow ever held.
+        pa.default_memory_pool().release_unused()
 
     # PySpark would read a dot in a column's name as a path.
     names = (name if name.isidentifier() else f"column {n}" for n, name in enumerate(rows.columns))

@@ -1,13 +1,14 @@
 """Tokenizing whole documents and cutting them into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
@@ -17,8 +18,7 @@ from orelens.llm.tasks import Batches, id_and_text, map_batches, offsets_of, tex
 TOKEN_ID = np.dtype("<u4")
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
-_REMEMBERED_CHUNKS = 600_000
-_LONGEST_REMEMBERED = 48
+_REMEMBERED_BYTES = 20 << 20
 _CHUNKS_PER_CALL = 256
 # A code point that Unicode sets aside for internal use. Texts that hold it are still encoded right.
 _SEPARATOR = "\ufdd0"
@@ -91,7 +91,7 @@ class ChunkEncoder:
     def __init__(self, definition: str):
         self._tokenizer, self._separating = _tokenizer(definition), _tokenizer(definition)
         self._separating.add_special_tokens([_SEPARATOR])
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([], pa.binary())
         added = self._tokenizer.get_added_tokens_decoder().values()
         probe = _PROBE + " ".join(token.content for token in added)
         self._cuts_words = True
@@ -106,37 +106,38 @@ class ChunkEncoder:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         chunks = _binary_array(cuts, content).dictionary_encode()
-        distinct = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        chunk_offsets, ids = _buffers(pa.array(distinct, pa.binary()).take(chunks.indices))
+        chunk_offsets, ids = _buffers(self._look_up(chunks.dictionary).take(chunks.indices))
         offsets = chunk_offsets[np.searchsorted(cuts, text_offsets)] // TOKEN_ID.itemsize
         return ids.view(TOKEN_ID), offsets
 
-    def _look_up(self, chunks: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, chunks))
-        missing = [place for place, ids in enumerate(found) if ids is None]
-        for start in range(0, len(missing), _CHUNKS_PER_CALL):
-            places = missing[start : start + _CHUNKS_PER_CALL]
-            new = [chunks[place] for place in places]
-            for place, chunk, ids in zip(places, new, self._encode_each(new)):
-                found[place] = ids
-                if len(chunk) <= _LONGEST_REMEMBERED:
-                    self._known[chunk] = ids
-        if len(self._known) > _REMEMBERED_CHUNKS:
-            # Frequent words are met early, so the latest are the ones to forget.
-            for _ in range(len(self._known) // 4):
-                self._known.popitem()
-        return found
-
-    def _encode_each(self, chunks: list[bytes]) -> Sequence[bytes]:
+    def _look_up(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
+        """The ids of each distinct chunk, from memory where it was met before."""
+        # Asking this way round builds the hash table on the smaller side.
+        met = pc.index_in(self._known, chunks)
+        places = np.full(len(chunks), -1)
+        places[met.drop_null().to_numpy()] = pc.indices_nonzero(met.is_valid())
+        new = chunks.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        calls = (new.slice(at, _CHUNKS_PER_CALL) for at in range(0, len(new), _CHUNKS_PER_CALL))
+        known = pa.concat_arrays([self._known, new])
+        ids = pa.concat_arrays([self._known_ids, *map(self._encode_each, calls)])
+        # Frequent words are met early, so the latest are the ones to forget.
+        is_full = known.nbytes + ids.nbytes > _REMEMBERED_BYTES
+        kept = len(self._known) * 3 // 4 if is_full else len(known)
+        self._known, self._known_ids = known[:kept], ids[:kept]
+        return ids.take(places)
+
+    def _encode_each(self, chunks: pa.BinaryArray) -> pa.BinaryArray:
         """One call for all chunks, kept apart by a special token, is far cheaper than one each."""
-        joined = _SEPARATOR.encode().join(chunks).decode()
-        if not self._cuts_words or joined.count(_SEPARATOR) >= len(chunks):
-            return [self._encode_one(chunk.decode()) for chunk in chunks]
+        texts = chunks.cast(pa.string()).to_numpy(zero_copy_only=False)
+        joined = _SEPARATOR.join(texts)
+        if not self._cuts_words or joined.count(_SEPARATOR) >= len(texts):
+            return pa.array(map(self._encode_one, texts), pa.binary())
         (encoding,) = self._separating.encode_batch_fast([joined], add_special_tokens=False)
         ids = np.array(encoding.ids, TOKEN_ID)
         separates = ids == self._separating.token_to_id(_SEPARATOR)
-        ends = np.append(np.flatnonzero(separates), len(ids)) - np.arange(len(chunks))
-        return _binary_array(np.append(0, ends), ids[~separates]).to_numpy(zero_copy_only=False)
+        ends = np.append(np.flatnonzero(separates), len(ids)) - np.arange(len(texts))
+        return _binary_array(np.append(0, ends), ids[~separates])
 
     def _encode_one(self, text: str) -> bytes:
         (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
