@@ -35,13 +35,8 @@ def materialize_large(rows: DataFrame) -> DataFrame:
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Gives a function like ``materialize_large`` whose tables last only for the ``with`` block."""
-
-    def store(rows: DataFrame) -> DataFrame:
-        with temporary_settings(spark, _FREE_SHUFFLES):
-            return _written(rows, folder)
-
-    with shared_folder(spark).staging_folder() as folder:
-        yield store
+    with shared_folder(spark).staging_folder() as folder, temporary_settings(spark, _FREE_SHUFFLES):
+        yield lambda rows: _written(rows, folder)
 
 
 def shared_folder(spark: SparkSession) -> SharedPath:
