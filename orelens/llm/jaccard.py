@@ -60,11 +60,15 @@ def drop_near_duplicates(
 
     Rows that tie on the id are ranked by the hash of their text. Of repeated rows, one stays.
     """
+
+    def key(doc_id: Column, text_hash: Column) -> Column:
+        return F.concat_ws(" ", doc_id.cast("long"), text_hash).alias("key")
+
     grouped = _grouped(documents, shingle_words, threshold, block_sets)
-    kept = grouped.select(F.struct("first.doc_id", "first.text_hash").alias("key")).distinct()
-    key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), _text_hash())
-    rows = documents.select(key.alias("key"), F.struct(*map(named, documents.columns)).alias("row"))
-    return _one_per(rows, "key").join(kept, "key", "semi").select("row.*")
+    kept = grouped.select(key(F.col("first.doc_id"), F.col("first.text_hash"))).distinct()
+    whole_row = F.struct(*map(named, documents.columns)).alias("row")
+    rows = documents.select(key(F.col("doc_id"), _text_hash()), whole_row)
+    return _one_per(rows, "key").join(kept, "key").select("row.*")
 
 
 def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int) -> DataFrame:
@@ -74,8 +78,8 @@ def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int)
         raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
     texts = id_and_text(documents)
     with temporary_tables(documents.sparkSession) as store:
-        survey = store(_survey(texts, size))
-        profiles = survey.where("n_shingles IS NOT NULL").withColumn(
+        described = store(_first_pass(texts, size))
+        profiles = described.where("n_shingles IS NOT NULL").withColumn(
             "own", F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
         )
         sets = store(
@@ -83,7 +87,7 @@ def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int)
             .groupBy("set_id", "n_shingles")
             .agg(F.min("own").alias("first"))
         )
-        members = _neighbourhoods(texts, size, similarity, _common_shingles(survey), store)
+        members = _neighbourhoods(texts, size, similarity, _common_shingles(described), store)
         members = store(members.join(sets.select("set_id", "n_shingles"), "set_id"))
         shingles = _shingles_of(members, sets, texts, size, store)
         links = connecting_edges(members, shingles, similarity, block_sets, store)
@@ -99,10 +103,10 @@ def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int)
         )
 
 
-def _survey(texts: DataFrame, size: int) -> DataFrame:
+def _first_pass(texts: DataFrame, size: int) -> DataFrame:
     """In one pass: a row per document, and a row per slice with the shingles repeated in it."""
 
-    def survey(batches: Batches) -> Iterator[list]:
+    def describe(batches: Batches) -> Iterator[list]:
         for batch in text_slices(batches):
             sets = shingle_sets(batch["text"], size)
             ids = list(map(_set_id, sets))
@@ -111,11 +115,11 @@ def _survey(texts: DataFrame, size: int) -> DataFrame:
             yield [[None], [None], [None], [None], [repeated.view(np.int64)]]
 
     schema = "doc_id long, text_hash long, n_shingles long, set_id binary, repeated array<long>"
-    return map_batches(texts.select("doc_id", _text_hash(), "text"), survey, schema)
+    return map_batches(texts.select("doc_id", _text_hash(), "text"), describe, schema)
 
 
-def _common_shingles(survey: DataFrame) -> KeyScreen:
-    counts = survey.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count()
+def _common_shingles(described: DataFrame) -> KeyScreen:
+    counts = described.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count()
     commonest = counts.orderBy(F.desc("count"), "shingle").limit(_COMMON_SHINGLES)
     (shingles,) = commonest.agg(F.collect_list("shingle")).first()
     return KeyScreen(np.array(shingles, np.int64).view(np.uint64))
