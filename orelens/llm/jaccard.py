@@ -30,8 +30,9 @@ from orelens.llm.words import KeyScreen
 from orelens.operators.skew import join_lookup
 from orelens.scratch import materialize_large, temporary_tables
 
-# This many of the commonest shingles count as boilerplate. They rank signatures and decide no link.
-_COMMON_SHINGLES = 250_000
+# The commonest shingles count as boilerplate. They only rank signatures, and decide no link.
+_RANKED_SHARES = 5_000
+_COMMON_PER_SHARE = 50
 _SET_ID_BYTES = 15
 _REMEMBERED_SETS = 1 << 18
 
@@ -119,8 +120,11 @@ def _first_pass(texts: DataFrame, size: int) -> DataFrame:
 
 
 def _common_shingles(described: DataFrame) -> KeyScreen:
+    """The commonest of each share of the hash values, so that no one task ranks them all."""
     counts = described.select(F.explode("repeated").alias("shingle")).groupBy("shingle").count()
-    commonest = counts.orderBy(F.desc("count"), "shingle").limit(_COMMON_SHINGLES)
+    share = Window.partitionBy(F.pmod("shingle", F.lit(_RANKED_SHARES)))
+    place = F.row_number().over(share.orderBy(F.desc("count"), "shingle"))
+    commonest = counts.withColumn("place", place).where(F.col("place") <= _COMMON_PER_SHARE)
     (shingles,) = commonest.agg(F.collect_list("shingle")).first()
     return KeyScreen(np.array(shingles, np.int64).view(np.uint64))
 
