@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelens.functions.clock import Day, day_of
-from orelens.functions.measures import MACHINE, has_key
+from orelens.functions.measures import has_key
 from orelens.functions.numbers import finite, named, nan_to_null
 from orelens.functions.text import parse_date
-from orelens.operators.skew import join_lookup
+from orelens.operators.skew import join_stored
 from orelens.scratch import materialize
 
 # Stands in for the latest day where there is none. Like any invalid day, it matches nothing.
@@ -54,11 +54,11 @@ def only_machines(rows: DataFrame, machines: Sequence[str] | None) -> DataFrame:
 
 def only_registered(rows: DataFrame, equipment: DataFrame) -> DataFrame:
     """The rows of machines in the register. A busy machine's rows stay spread over many tasks."""
-    return join_lookup(rows, _registered_ids(equipment), MACHINE, "semi")
+    return join_stored(rows, equipment.select("equipment_id"), "equipment_id", "semi")
 
 
 def only_unregistered(rows: DataFrame, equipment: DataFrame) -> DataFrame:
-    return join_lookup(rows, _registered_ids(equipment), MACHINE, "anti")
+    return join_stored(rows, equipment.select("equipment_id"), "equipment_id", "anti")
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
@@ -82,8 +82,3 @@ def sensor_values(
     """One row per reading and sensor that has a usable value, as ``sensor`` and ``value``."""
     values = per_sensor(sensors, lambda sensor: [usable(sensor).alias("value")])
     return readings.select(*keep, values).where(F.col("value").isNotNull())
-
-
-def _registered_ids(equipment: DataFrame) -> DataFrame:
-    """Without the null id, which a lookup would match with readings that name no machine."""
-    return equipment.select(*MACHINE).dropna()

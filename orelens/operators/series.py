@@ -32,8 +32,7 @@ DASHBOARD_MIN_VALUES = 3
 def with_interval_quantities(readings: DataFrame) -> DataFrame:
     """The readings' rates, with the tons and kWh that each stands for."""
     rates = readings.select(*READING_KEY, *(finite(rate).alias(rate) for rate in RATES), "status")
-    quantities = {"tons": per_reading("throughput_tph"), "kwh": per_reading("power_kw")}
-    return rates.withColumns(quantities)
+    return rates.select("*", *_quantities())
 
 
 def rolling_totals(
@@ -63,11 +62,11 @@ def rolling_totals(
         return F.when(enough, per_reading(f"{rate}_sum")).alias(name)
 
     series = with_interval_quantities(readings.where(has_key()))
-    series = series.select(day_of("reading_ts").alias("day"), "*")
+    series = series.select(day_of("reading_ts").alias("day"), "*").drop("tons", "kwh")
     chosen = series if register is None else only_registered(series, register)
-    return per_group(chosen, MACHINE_DAY, roll, sized_by=series).select(
-        *series.columns, total("throughput_tph", "roll_tons"), total("power_kw", "roll_kwh")
-    )
+    totals = total("throughput_tph", "roll_tons"), total("power_kw", "roll_kwh")
+    rolled = per_group(chosen, MACHINE_DAY, roll, sized_by=series)
+    return rolled.select(*series.columns, *_quantities(), *totals)
 
 
 def report_series(readings: DataFrame, register: DataFrame | None = None) -> DataFrame:
@@ -198,6 +197,10 @@ def _occupied_slots(readings: DataFrame) -> DataFrame:
     )
 
 
+def _quantities() -> tuple[Column, Column]:
+    return per_reading("throughput_tph").alias("tons"), per_reading("power_kw").alias("kwh")
+
+
 def _as_ratio(totals: DataFrame, name: str) -> DataFrame:
     ratio = specific_energy("roll_kwh", "roll_tons")
     return totals.withColumn(name, ratio).drop("roll_tons", "roll_kwh")

@@ -32,8 +32,7 @@ class _Measured:
         self._keys = keys
         size = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in entries.schema)
         self.count, total = self.entries.selectExpr("count(*)", f"sum({size})").first()
-        threshold = entries.sparkSession._jconf.autoBroadcastJoinThreshold()
-        self._fits_broadcast = not self.count or total <= threshold
+        self._fits_broadcast = not self.count or total <= _broadcast_threshold(entries.sparkSession)
 
 
 class LargeGroupLookup(_Measured):
@@ -65,10 +64,10 @@ class LargeGroups:
     """The groups that are too large for one task, known by a table of the hashes of their keys."""
 
     keys: Sequence[str]
-    hashes: LargeGroupLookup
+    hashes: LargeGroupLookup | None
 
     def __bool__(self) -> bool:
-        return self.hashes.count > 0
+        return self.hashes is not None
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows of the ordinary groups and those of the large ones."""
@@ -89,7 +88,7 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     sizes = rows.sample(probes_at_limit / limit, seed=0).groupBy(_key_hash(keys).alias("_group"))
     large = sizes.count().where(F.col("count") > probes_at_limit)
     marks = large.selectExpr("_group", "true AS _large")
-    return LargeGroups(keys, LargeGroupLookup(marks, ["_group"]))
+    return LargeGroups(keys, None if marks.isEmpty() else LargeGroupLookup(marks, ["_group"]))
 
 
 def shuffled_once(
@@ -137,12 +136,29 @@ def join_lookup(
     return Lookup(entries, keys).join_onto(rows, how)
 
 
+def join_stored(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+    """Join a stored table on a key whose nulls match nothing.
+
+    If its files are within the broadcast threshold, that is left to Spark and no job measures it.
+    """
+    table = table.where(named(key).isNotNull())
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(size) > _broadcast_threshold(table.sparkSession):
+        return join_lookup(rows, table, [key], how)
+    renamed = table.withColumnRenamed(key, "_key")
+    return rows.join(renamed, named(key) == F.col("_key"), how).drop("_key")
+
+
 def _join(rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     aliases = {key: f"_lookup_key_{position}" for position, key in enumerate(keys)}
     same = reduce(and_, (named(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()))
     return rows.join(entries.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def _max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 

@@ -13,7 +13,7 @@ from orelens.functions.numbers import finite, holds
 from orelens.functions.text import parse_date, parse_time, record_key
 from orelens.operators import audits, kpis, selection, series
 from orelens.operators.integrity import breaks_any_rule
-from orelens.operators.skew import join_lookup
+from orelens.operators.skew import join_stored
 from orelens.queries.downtime import dashboard_downtime, downtime_summary
 from orelens.queries.kpis import daily_kpis, equipment_kpis, latest_day
 from orelens.scratch import materialize
@@ -97,7 +97,7 @@ def readings_with_thresholds(
     benchmarks = Store(spark, location).read(BENCHMARKS).select("equipment_id", *thresholds)
     readings = _readings(spark, location, day)
     readings = readings.select(*MACHINE, *readings.drop(*MACHINE).columns)
-    return join_lookup(readings, benchmarks.dropna(subset="equipment_id"), MACHINE, "left")
+    return join_stored(readings, benchmarks, "equipment_id", "left")
 
 
 def benchmarked_readings(spark: SparkSession, location: str, day: Day | None = None) -> DataFrame:

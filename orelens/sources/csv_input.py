@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType
 
 from orelens.functions.text import parse_as, unless_missing
 from orelens.operators.ordered import Scan, per_group, running_sum
-from orelens.operators.skew import Lookup, join_lookup
+from orelens.operators.skew import Lookup
 from orelens.sources.schemas import INPUT_TABLES, TEXT, TableSpec
 
 # The map of a record's values under headers that its table does not declare.
@@ -70,7 +70,7 @@ class CsvInbox:
         self._declared = sorted({header for spec in tables for header in spec.csv_headers.values()})
         self._learn_layouts(_inspect_files(lines, tables))
         if not all(layout.has_header for layout in self._layouts):
-            self._learn_layouts(_complete_headers(lines, self._files.entries))
+            self._learn_layouts(_complete_headers(lines, self._files))
 
     @classmethod
     def open(
@@ -93,7 +93,7 @@ class CsvInbox:
         records = lines.where(_HAS_TEXT).selectExpr(*_ORIGIN, f"{_RECORD_TEXT} AS record")
         records = self._files.join_onto(records).where("regular AND record != header")
         if not all(layout.regular for layout in self._layouts_of(spec)):
-            stitched = _stitch_records(lines, self._files.entries.where("NOT regular"))
+            stitched = _stitch_records(lines, self._files, "NOT regular")
             stitched = stitched.where("NOT is_header").drop("is_header")
             records = records.unionByName(self._files.join_onto(stitched))
         return records.withColumn("fields", _split_fields("record"))
@@ -222,18 +222,19 @@ def _inspect_files(lines: DataFrame, tables: Sequence[TableSpec]) -> DataFrame:
     )
 
 
-def _complete_headers(lines: DataFrame, files: DataFrame) -> DataFrame:
+def _complete_headers(lines: DataFrame, layouts: Lookup) -> DataFrame:
     """Fill in the headers that span several lines or name none of their table's columns."""
-    files = files.select("source_file", "file_name", "header", "regular")
+    files = layouts.entries.select("source_file", "file_name", "header", "regular")
     lacking = files.where("header IS NULL")
-    found = _stitch_records(lines, lacking).where("is_header").join(lacking, "source_file")
+    headers = _stitch_records(lines, layouts, "header IS NULL").where("is_header")
+    found = headers.join(lacking, "source_file")
     return files.where("header IS NOT NULL").union(
         found.select("source_file", "file_name", "record", F.lit(False))
     )
 
 
-def _stitch_records(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The records of these files. A line continues a record while a quote is still open."""
+def _stitch_records(lines: DataFrame, layouts: Lookup, chosen: str) -> DataFrame:
+    """The records of the ``chosen`` files. A line continues a record while a quote is open."""
     order = ["block", "position"]
 
     def stitch(rows: DataFrame, scan: Scan) -> DataFrame:
@@ -246,11 +247,12 @@ def _stitch_records(lines: DataFrame, files: DataFrame) -> DataFrame:
             .agg(F.array_join(pieces["line"], "\n").alias("text"))
         )
 
-    numbered = lines.withColumn("position", F.monotonically_increasing_id())
+    numbered = lines.drop("file_name").withColumn("position", F.monotonically_increasing_id())
+    numbered = layouts.join_onto(numbered).where(chosen).select(*numbered.columns)
     # A stray quote that ends a field chains lines that are records of their own. This parts them.
     records = F.posexplode(F.regexp_extract_all("text", F.lit(_RECORD), 0))
     return (
-        per_group(join_lookup(numbered, files.select(*_FILE), _FILE, "semi"), _FILE, stitch)
+        per_group(numbered, _FILE, stitch)
         .select("*", records.alias("part", "record"))
         .selectExpr(*_ORIGIN, "record", "record_no = 1 AND part = 0 AS is_header")
     )

@@ -16,6 +16,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Sequence
 from dataclasses import replace
+from datetime import date
 from typing import Literal, NamedTuple, get_args
 from uuid import uuid4
 
@@ -259,6 +260,8 @@ class Store:
 
     def latest_day(self, spec: TableSpec) -> Day:
         """The day that reports show unless another is chosen."""
+        if (table := self.table(spec.name)).exists():
+            return max(map(date.fromisoformat, table.days()[-1:]), default=NO_DAY)
         return self.days(spec).agg(F.max("day")).first()[0] or NO_DAY
 
     def read_or_empty(self, spec: TableSpec, day: Day | None = None) -> DataFrame:
