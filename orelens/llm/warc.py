@@ -153,6 +153,7 @@ def _page_record(
     if original:
         headers |= {
             "WARC-Profile": _REVISIT_PROFILE,
+            "WARC-Truncated": "length",
             "WARC-Refers-To": _record_id(date, original["page_id"], original["url"], digest),
             "WARC-Refers-To-Target-URI": _target(original["url"]),
             "WARC-Refers-To-Date": date,

@@ -75,6 +75,8 @@ def test_copies_revisit_the_page_with_the_smallest_id(spark, tmp_path, as_if_hug
     assert len(kinds) == len(headers)
     referred_to = {own["warc-refers-to"] for own in headers if own["warc-type"] == "revisit"}
     assert {kinds[record_id] for record_id in referred_to} == {"response"}
+    truncations = {(own["warc-type"], own.get("warc-truncated")) for own in headers}
+    assert truncations == {("warcinfo", None), ("response", None), ("revisit", "length")}
 
 
 def test_nulls_repeats_and_hostile_urls(spark, tmp_path):
