@@ -5,7 +5,7 @@
    as its hub, and all signatures of a hub make one neighbourhood, so that sets which share
    hundreds of signatures still meet only a few times.
 3. Each neighbourhood is verified exactly, in blocks of bounded size.
-4. Those links are closed into connected components.
+4. Those links are closed into connected components, and counted if that is asked for.
 
 No link is lost at any size. Shingles are compared by 64-bit hashes, and sets by 120-bit ones.
 """
@@ -23,6 +23,7 @@ from orelens.functions.numbers import named
 from orelens.llm import partenum
 from orelens.llm.bloom import BlockedBloomFilter
 from orelens.llm.components import component_roots
+from orelens.llm.link_counts import link_counts
 from orelens.llm.neighbourhoods import connecting_edges
 from orelens.llm.shingles import shared_features, shingle_sets
 from orelens.llm.tasks import Batches, Store, id_and_text, map_batches, offsets_of, text_slices
@@ -54,6 +55,19 @@ def jaccard_components(
     return grouped.select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
 
 
+def jaccard_join(
+    documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256
+) -> DataFrame:
+    """As ``jaccard_components``, with ``n_links``: how many other rows each one links with.
+
+    Copies and repeated rows link with each other, and a text without words has 0 links. Counting
+    costs more than grouping, because loose near copies must be compared even once they are known
+    to belong together. Exact and close copies are counted by their number alone.
+    """
+    grouped = _grouped(documents, shingle_words, threshold, block_sets, count_links=True)
+    return grouped.selectExpr("doc_id", "n_shingles", "first.doc_id AS component_id", "n_links")
+
+
 def drop_near_duplicates(
     documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8, block_sets: int = 256
 ) -> DataFrame:
@@ -72,7 +86,9 @@ def drop_near_duplicates(
     return _one_per(rows, "key").join(kept, "key").select("row.*")
 
 
-def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int) -> DataFrame:
+def _grouped(
+    documents: DataFrame, size: int, threshold: float, block_sets: int, count_links: bool = False
+) -> DataFrame:
     """Each document's id and set size, and the ``first`` document of its component."""
     similarity = Fraction(threshold).limit_denominator(1_000_000)
     if not 0 < similarity <= 1:
@@ -98,10 +114,13 @@ def _grouped(documents: DataFrame, size: int, threshold: float, block_sets: int)
         rooted = store(rooted.select("set_id", F.coalesce("root", "set_id").alias("root"), "first"))
         firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
         of_set = join_lookup(rooted.drop("first"), firsts, ["root"]).drop("root")
-        result = join_lookup(profiles, of_set, ["set_id"], "left")
-        return materialize_large(
-            result.select("doc_id", "n_shingles", F.coalesce("first", "own").alias("first"))
-        )
+        columns = ["doc_id", "n_shingles", F.coalesce("first", "own").alias("first")]
+        if count_links:
+            copies = profiles.groupBy("set_id").agg(F.count("*").alias("copies"))
+            counts = link_counts(copies, members, shingles, similarity, block_sets, store)
+            of_set = of_set.join(counts, "set_id")
+            columns.append(F.coalesce("n_links", F.lit(0)).alias("n_links"))
+        return materialize_large(join_lookup(profiles, of_set, ["set_id"], "left").select(*columns))
 
 
 def _first_pass(texts: DataFrame, size: int) -> DataFrame:

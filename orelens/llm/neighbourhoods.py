@@ -32,25 +32,21 @@ def connecting_edges(
     ``members`` has ``hub``, ``set_id`` and ``n_shingles``, and ``shingles`` has every one of those
     sets. A block holds about ``block_sets`` sets, or fewer if they are long.
     """
-    needed = _blocks_for(F.col("n_shingles"), block_sets / _FIRST_BLOCKS_PER_BLOCK)
-    hubs = store(members.groupBy("hub").agg(needed.alias("blocks")))
-    large = hubs.where("blocks > 1")
-    counted = join_lookup(members, large, ["hub"], "left").fillna(1)
-    seats = counted.selectExpr("hub", "blocks", "pmod(xxhash64(set_id), blocks) AS block", "set_id")
-    seats = seats.union(hubs.selectExpr("hub", "blocks", "explode(sequence(0, blocks - 1))", "hub"))
+    hubs = store(blocks_per_hub(members, block_sets))
     within = store(
         map_groups(
-            join_lookup(seats, shingles, ["set_id"]),
+            first_seats(members, hubs, shingles),
             ["hub", "blocks", "block"],
             partial(_link_within, similarity),
             "hub binary, set_id binary, first binary, n_shingles long, difference binary",
         )
     )
     edges = within.select("set_id", "first")
-    if large.isEmpty():
+    if hubs.where("blocks > 1").isEmpty():
         return edges
+    divided = within.where("difference IS NOT NULL").withColumn("apart", F.expr("first != hub"))
     across = map_groups(
-        _second_seats(within.where("difference IS NOT NULL"), block_sets),
+        second_seats(divided, block_sets).drop("own", "first"),
         ["hub", "left", "right"],
         partial(_link_across, similarity),
         "set_id binary, first binary",
@@ -58,22 +54,42 @@ def connecting_edges(
     return edges.union(store(across.distinct()))
 
 
-def _second_seats(members: DataFrame, block_sets: int) -> DataFrame:
-    """Sets apart from the hub fill the ``open`` blocks, and each of those meets every block."""
-    apart, length = F.expr("first != hub"), F.length("difference") / 8
+def blocks_per_hub(members: DataFrame, block_sets: int) -> DataFrame:
+    """Each ``hub``, with the number of ``blocks`` that its members first fill."""
+    needed = _blocks_for(F.col("n_shingles"), block_sets / _FIRST_BLOCKS_PER_BLOCK)
+    return members.groupBy("hub").agg(needed.alias("blocks"))
+
+
+def first_seats(members: DataFrame, hubs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Each member in one ``block`` of its hub, and the hub in every one, with their shingles."""
+    counted = join_lookup(members, hubs.where("blocks > 1"), ["hub"], "left").fillna(1)
+    seats = counted.selectExpr("hub", "blocks", "pmod(xxhash64(set_id), blocks) AS block", "set_id")
+    seats = seats.union(hubs.selectExpr("hub", "blocks", "explode(sequence(0, blocks - 1))", "hub"))
+    return join_lookup(seats, shingles, ["set_id"])
+
+
+def second_seats(members: DataFrame, block_sets: int) -> DataFrame:
+    """Members that are ``apart`` fill the open blocks, and each of those meets every block.
+
+    A meeting is a ``hub`` with a ``left`` and a ``right`` block. A member's ``own`` block and its
+    other columns follow.
+    """
+    apart, length = F.col("apart"), F.length("difference") / 8
+    carried = members.drop("hub", "apart").columns
     layout = members.groupBy("hub").agg(
         _blocks_for(length, block_sets, apart).alias("open"),
         _blocks_for(length, block_sets, ~apart).alias("closed"),
     )
     return (
-        join_lookup(members.withColumn("apart", apart), layout.where("open > 0"), ["hub"])
+        join_lookup(members, layout.where("open > 0"), ["hub"])
         .selectExpr(
             "hub",
-            "struct(set_id, n_shingles, difference) AS member",
+            *carried,
             "if(apart, pmod(xxhash64(set_id), open), open + pmod(xxhash64(set_id), closed)) AS own",
             "explode(sequence(0, if(apart, open + closed, open) - 1)) AS other",
         )
-        .selectExpr("hub", "least(own, other) AS left", "greatest(own, other) AS right", "member.*")
+        .withColumns({"left": F.least("own", "other"), "right": F.greatest("own", "other")})
+        .select("hub", "left", "right", "own", *carried)
     )
 
 

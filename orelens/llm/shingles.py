@@ -33,16 +33,21 @@ def shared_features(sets: Sequence[np.ndarray]) -> np.ndarray:
     return repeats[_starts_run(repeats)]
 
 
-def linked_groups(sets: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
-    """For each set, the first one that it reaches through Jaccard similarities of the threshold.
+def link_matrix(sets: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """Which sets have a Jaccard similarity of at least the threshold. The diagonal means nothing.
 
     ``sizes`` are those of the sets. The arrays may instead hold how each differs from any one set,
     because that changes no difference between two of them.
     """
     held = np.array(list(map(len, sets)))
-    differences = held[:, None] + held - 2 * _intersection_sizes(sets, held)
+    differences = held[:, None] + held - 2 * intersection_sizes(sets)
     union = (sizes[:, None] + sizes + differences) // 2
-    linked = (union - differences) * threshold.denominator >= union * threshold.numerator
+    return (union - differences) * threshold.denominator >= union * threshold.numerator
+
+
+def linked_groups(sets: Sequence[np.ndarray], sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
+    """For each set, the first one that it reaches through the links of ``link_matrix``."""
+    linked = link_matrix(sets, sizes, threshold)
     first = np.full(len(sets), -1)
     for start in range(len(sets)):
         reached = [start] if first[start] < 0 else []
@@ -52,13 +57,13 @@ def linked_groups(sets: Sequence[np.ndarray], sizes: np.ndarray, threshold: Frac
     return first
 
 
-def _intersection_sizes(sets: Sequence[np.ndarray], sizes: np.ndarray) -> np.ndarray:
+def intersection_sizes(sets: Sequence[np.ndarray]) -> np.ndarray:
     """Products of the incidence matrix of the shared features. The diagonal means nothing."""
     features = np.concatenate(sets)
     order = np.argsort(features)
     is_first = _starts_run(features[order])
     is_shared = ~(is_first & np.append(is_first[1:], True))
-    owners = np.repeat(np.arange(len(sets)), sizes)[order[is_shared]]
+    owners = np.repeat(np.arange(len(sets)), list(map(len, sets)))[order[is_shared]]
     columns = np.cumsum(is_first[is_shared]) - 1
     common = np.zeros((len(sets), len(sets)), np.int64)
     cuts = np.flatnonzero(_starts_run(columns // _FEATURES_PER_PRODUCT))

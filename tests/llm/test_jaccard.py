@@ -10,9 +10,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from orelens.llm import partenum
+from orelens.llm import link_counts, partenum
 from orelens.llm.components import component_roots
-from orelens.llm.jaccard import drop_near_duplicates, jaccard_components
+from orelens.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join
 from orelens.llm.queries import near_copy_groups
 from orelens.scratch import materialize
 from tests.llm.corpus import documents, edited, prose, table
@@ -36,6 +36,15 @@ def components_by_hand(rows, size, percent):
     return Counter((r[0], len(s), min(i, default=None)) for r, s, i in zip(rows, sets, ids))
 
 
+def link_counts_by_hand(rows, size, percent):
+    sets = [shingles(text, size) for _, text in rows]
+    links = Counter()
+    for (a, one), (b, other) in combinations(enumerate(sets), 2):
+        if 100 * len(one & other) >= percent * len(one | other) > 0:
+            links.update((a, b))
+    return Counter((doc_id, links[number]) for number, (doc_id, _) in enumerate(rows))
+
+
 @pytest.mark.parametrize("threshold", ["1", "9/10", "4/5", "1/2", "1/5"])
 def test_sets_right_on_the_threshold_share_a_signature(threshold):
     threshold, generator = Fraction(threshold), np.random.default_rng(0)
@@ -99,8 +108,34 @@ def test_one_row_of_each_component_stays_with_its_columns(spark):
     assert Counter(kept.collect()) == Counter((*row, "key", "row", "copy") for row in expected)
 
 
-def test_no_documents_give_no_components(spark):
-    assert jaccard_components(documents(spark, [])).isEmpty()
+def test_link_counts_match_a_comparison_of_all_pairs(spark):
+    chance = random.Random(2)
+    popular, boilerplate = prose(chance, 150), prose(chance, 60)
+    texts = [edited(chance, popular, chance.randint(0, 5)) for _ in range(150)]
+    texts += [f"{boilerplate} {prose(chance, chance.randint(1, 25))}" for _ in range(60)]
+    texts.append(prose(chance, 300))
+    for _ in range(20):
+        texts.append(edited(chance, texts[-1], 2))
+    rows = [*enumerate(texts + chance.choices(texts, k=80), 100), *ODD_ROWS]
+    result = jaccard_join(documents(spark, rows, "n_links", "copies"), block_sets=16).collect()
+    assert Counter(row[:3] for row in result) == components_by_hand(rows, 5, 80)
+    assert Counter((row.doc_id, row.n_links) for row in result) == link_counts_by_hand(rows, 5, 80)
+
+
+def test_close_copies_are_counted_without_being_compared(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("two blocks met")
+
+    monkeypatch.setattr(link_counts, "_count_between_cliques", refuse)
+    text = prose(random.Random(3), 200)
+    rows = [(number, f"{text} copy{number}") for number in range(2_000)]
+    result = jaccard_join(documents(spark, rows)).select("component_id", "n_links")
+    assert Counter(result.collect()) == {(0, 1_999): 2_000}
+
+
+@pytest.mark.parametrize("join", [jaccard_components, jaccard_join])
+def test_no_documents_give_no_components(spark, join):
+    assert join(documents(spark, [])).isEmpty()
 
 
 def test_long_chains_and_wide_stars_find_their_smallest_node(spark):
