@@ -12,8 +12,6 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from orelens.sources.schemas import PLANT_TABLES, RESENDS
-
 RELATIVE_TOLERANCE = 1e-9
 ABSOLUTE_TOLERANCE = 1e-9
 
@@ -27,11 +25,9 @@ def duckdb_sql(query: Callable) -> str | None:
 def ask_duckdb(folder: str, sql: str) -> pa.Table:
     """Run SQL over a folder of Parquet exports, each known by its file's name."""
     with duckdb.connect() as connection:
-        for spec in (*PLANT_TABLES, RESENDS):
-            export = Path(folder, f"{spec.export_name}.parquet")
-            if export.exists():
-                files = export / "*.parquet" if export.is_dir() else export
-                connection.read_parquet(str(files)).create_view(spec.export_name)
+        for export in Path(folder).glob("*.parquet"):
+            files = export / "*.parquet" if export.is_dir() else export
+            connection.read_parquet(str(files)).create_view(export.stem)
         return connection.sql(sql).to_arrow_table()
 
 
