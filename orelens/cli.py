@@ -48,7 +48,13 @@ _PYTHON_ONLY = ("table", "keys", "rules")
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    parser = build_parser()
+    run_command(build_parser(), argv, spark)
+
+
+def run_command(
+    parser: argparse.ArgumentParser, argv: Sequence[str] | None, spark: SparkSession | None
+) -> None:
+    """Run the job that the arguments name, and print or save its rows."""
     arguments = vars(parser.parse_args(argv))
     job, show, save = (arguments.pop(name) for name in ("job", "show", "save"))
     logging.basicConfig(format="%(levelname)s %(message)s")
@@ -66,10 +72,14 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One command per query and job, whose arguments are those of its function."""
-    parser = argparse.ArgumentParser(prog="orelens", description="Plant telemetry on Spark.")
+    return parser_for([*_JOBS, *_queries()], "orelens", "Plant telemetry on Spark.")
+
+
+def parser_for(jobs: Sequence[Callable], program: str, purpose: str) -> argparse.ArgumentParser:
+    """One command per job, whose arguments are those of its function."""
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
-    for job in (*_JOBS, *_queries()):
+    for job in jobs:
         about = inspect.getdoc(job).replace("``", "").replace("%", "%%")
         command = commands.add_parser(
             job.__name__.replace("_", "-"), help=about.splitlines()[0], description=about
