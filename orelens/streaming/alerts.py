@@ -1,5 +1,7 @@
 """Live signs of trouble. Each job has a ``start_`` and a ``read_`` function."""
 
+from functools import partial, reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +19,7 @@ from orelens.functions.numbers import holds
 from orelens.operators.anomalies import score_against, sensor_baselines
 from orelens.operators.outages import EVENT_KEY, is_interval, running_during_downtime
 from orelens.operators.skew import Lookup, join_lookup
+from orelens.plans.concurrently import run_concurrently
 from orelens.sources.store import Batch, Store, Table
 from orelens.sources.updates import days_in, merge_into, not_yet_stored, stored_on
 from orelens.streaming.runner import start_stream
@@ -73,6 +76,7 @@ def start_downtime_conflicts(
     Instead both sides are stored by day, and a batch adds what it brings: its new times within any
     event, and the earlier times within its new events. It reads only the days that these reach.
     """
+    together = partial(run_concurrently, store.spark)
 
     def add_up(stored: DataFrame, new: DataFrame) -> DataFrame:
         return (
@@ -88,20 +92,23 @@ def start_downtime_conflicts(
     def publish(arrivals: DataFrame, batch: Batch) -> None:
         times, logged = store.table(SEEN_RUNNING_TABLE), store.table(SEEN_EVENTS_TABLE)
         dated = arrivals.select(day_of("reading_ts").alias("day"), *READING_KEY).dropna()
-        new_times = not_yet_stored(times, dated)
         filed = arrivals.select(*EVENT_KEY).dropna().withColumn("day", _filing_day())
-        new_events = not_yet_stored(logged, filed)
-
-        around = _events_around(logged, new_events, new_times)
-        conflicts = running_during_downtime(new_times, around)
-        if times.exists():
-            earlier = _times_within(times, new_events)
-            conflicts = conflicts.union(running_during_downtime(earlier, new_events))
-        conflicts = conflicts.withColumn("day", day_of("start_ts"))
+        new_times, new_events = together(
+            [partial(not_yet_stored, times, dated), partial(not_yet_stored, logged, filed)]
+        )
+
+        def of_new_times() -> DataFrame:
+            return running_during_downtime(new_times, _events_around(logged, new_events, new_times))
+
+        def of_earlier_times() -> DataFrame:
+            return running_during_downtime(_times_within(times, new_events), new_events)
+
+        found = together([of_new_times, of_earlier_times] if times.exists() else [of_new_times])
+        conflicts = reduce(DataFrame.union, found).withColumn("day", day_of("start_ts"))
         merge_into(store.table(CONFLICTS_TABLE), conflicts, add_up, batch)
         # Both sides are stored last, so a batch that is repeated finds them new again.
-        times.write(new_times, "append", batch=batch)
-        logged.write(new_events, "append", batch=batch)
+        sides = (times, new_times), (logged, new_events)
+        together(partial(table.write, rows, "append", batch=batch) for table, rows in sides)
 
     running = readings.where(has_key() & is_running()).select(*READING_KEY)
     intervals = events.where(is_interval()).select(*EVENT_KEY)
