@@ -18,6 +18,8 @@ from orelens.scratch import materialize
 
 MAX_GROUP_ROWS_SETTING = "spark.orelens.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
+TASK_ROWS_SETTING = "spark.orelens.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 # Sizes are estimated from about this many rows per full group, which is right to a few percent.
 _PROBES_PER_GROUP = 1_000
@@ -61,10 +63,15 @@ class LargeGroupLookup(_Measured):
 
 @dataclass(frozen=True)
 class LargeGroups:
-    """The groups that are too large for one task, known by a table of the hashes of their keys."""
+    """The groups that are too large for one task, known by a table of the hashes of their keys.
+
+    The counts estimate the rows of all ordinary groups and those of all large ones.
+    """
 
     keys: Sequence[str]
     hashes: LargeGroupLookup | None
+    ordinary_count: int
+    large_count: int
 
     def __bool__(self) -> bool:
         return self.hashes is not None
@@ -86,9 +93,26 @@ def find_large_groups(rows: DataFrame, keys: Sequence[str]) -> LargeGroups:
     limit = _max_group_rows(rows.sparkSession)
     probes_at_limit = min(limit, _PROBES_PER_GROUP)
     sizes = rows.sample(probes_at_limit / limit, seed=0).groupBy(_key_hash(keys).alias("_group"))
-    large = sizes.count().where(F.col("count") > probes_at_limit)
-    marks = large.selectExpr("_group", "true AS _large")
-    return LargeGroups(keys, None if marks.isEmpty() else LargeGroupLookup(marks, ["_group"]))
+    is_large = f"count > {probes_at_limit}"
+    probes = sizes.count().selectExpr("sum(count)", f"sum(if({is_large}, count, 0))").first()
+    total, large = ((found or 0) * limit // probes_at_limit for found in probes)
+    marks = sizes.count().where(is_large).selectExpr("_group", "true AS _large")
+    hashes = LargeGroupLookup(marks, ["_group"]) if large else None
+    return LargeGroups(keys, hashes, total - large, large)
+
+
+def tasks_for(spark: SparkSession, count: int) -> int:
+    """How many tasks give each about ``spark.orelens.rowsPerTask`` rows and leave no core idle."""
+    return max(-(-count // _task_rows(spark)), spark.sparkContext.defaultParallelism)
+
+
+def gathered(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """About ``count`` rows, shuffled by their keys into tasks that do not grow with the input.
+
+    Adaptive execution sizes tasks by compressed bytes and never exceeds the session's partitions.
+    Readings take dozens of times as much once hashed and sorted, so the number of tasks is stated.
+    """
+    return rows.repartition(*_stated_tasks(rows.sparkSession, count), *keys)
 
 
 def shuffled_once(
@@ -101,7 +125,7 @@ def shuffled_once(
     """
     large = find_large_groups(rows, keys)
     ordinary_rows, large_rows = large.split(rows)
-    result = steps(ordinary_rows.repartition(*keys))
+    result = steps(gathered(ordinary_rows, keys, large.ordinary_count))
     return result.unionByName(steps(large_rows)) if large else result
 
 
@@ -163,6 +187,15 @@ def _max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
+def _task_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS)))
+
+
+def _stated_tasks(spark: SparkSession, count: int) -> list[int]:
+    """Rows that fit one task are left to adaptive execution."""
+    return [tasks_for(spark, count)] if count > _task_rows(spark) else []
+
+
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(named, keys)) if keys else F.lit(0)
 
