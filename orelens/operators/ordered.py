@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from orelens.functions.numbers import ColumnLike
-from orelens.operators.skew import LargeGroupLookup, find_large_groups
+from orelens.operators.skew import LargeGroupLookup, find_large_groups, gathered, tasks_for
 from orelens.scratch import materialize_large
 
 
@@ -145,23 +145,22 @@ def per_group(
     The groups are sized on ``sized_by``, if a superset of the rows is cheaper to scan.
     """
     large = find_large_groups(rows if sized_by is None else sized_by, keys)
-    if not large:
-        return job(_gathered(rows, keys), _scan_whole)
-    slices = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ordinary_rows, large_rows = large.split(rows)
-    return job(_gathered(ordinary_rows, keys), _scan_whole).unionByName(
-        (large_job or job)(large_rows, partial(_scan_sliced, slices))
-    )
+    if keys:
+        ordinary_rows = gathered(ordinary_rows, keys, large.ordinary_count)
+    result = job(ordinary_rows, _scan_whole)
+    if not large:
+        return result
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(partitions, tasks_for(spark, large.large_count))
+    return result.unionByName((large_job or job)(large_rows, partial(_scan_sliced, slices)))
 
 
 def _add_skipping_nulls(left: Column, right: Column) -> Column:
     return F.coalesce(left + right, left, right)
 
 
-def _gathered(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.repartition(*keys) if keys else rows
-
-
 def _scan_whole(
     rows: DataFrame,
     keys: Sequence[str],

@@ -3,13 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orelens.operators import quality
+from orelens.operators import ordered, quality, runs
 from orelens.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.compare import assert_same_rows
 from tests.plant import frame, reading
 
 TIMELINES = [
     quality.cadence_gaps,
+    runs.status_runs,
 ]
 
 
@@ -26,3 +27,16 @@ def test_a_task_holds_few_machines_whatever_the_shuffle_partitions(fleet, config
     result = operator(fleet).withColumn("task", F.spark_partition_id()).toArrow()
     assert result.to_pandas().groupby("task").equipment_id.nunique().max() <= 20
     assert_same_rows(result.drop_columns("task"), expected)
+
+
+def test_a_longer_group_is_cut_into_more_slices(spark, as_if_huge, configure):
+    configure({TASK_ROWS_SETTING: "100", "spark.sql.shuffle.partitions": "2"})
+    steps = spark.range(2000).selectExpr("'busy' AS key", "id AS step")
+
+    def number(rows, scan):
+        return scan(rows, ["key"], ["step"], place=ordered.row_position())
+
+    numbered = ordered.per_group(steps, ["key"], number).withColumn("task", F.spark_partition_id())
+    result = numbered.toPandas()
+    assert result.sort_values("step").place.tolist() == list(range(1, 2001))
+    assert result.task.value_counts().max() <= 200
