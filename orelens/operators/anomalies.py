@@ -19,7 +19,7 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import varies, without_noise
 from orelens.operators.selection import per_sensor
-from orelens.operators.skew import join_lookup
+from orelens.operators.skew import Lookup, join_lookup
 from orelens.operators.sliding import coarse_and_fine, sliding_sums
 
 Z_LIMIT = 3.0
@@ -101,7 +101,8 @@ def rolling_zscore_anomalies(
         .select(*READING_KEY, "baseline_rows", "baseline_mean", "baseline_std")
     )
     return (
-        join_lookup(used, suspect_moments, READING_KEY)
+        Lookup(suspect_moments, READING_KEY)
+        .join_onto_few(used)
         .withColumn("z_score", score("temperature_c"))
         .where(F.abs(without_noise("z_score")) > z_limit)
     )

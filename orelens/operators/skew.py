@@ -25,6 +25,11 @@ DEFAULT_TASK_ROWS = 500_000
 _PROBES_PER_GROUP = 1_000
 _BYTES_PER_FIELD = 16
 
+# Eight keys to a word let about 4% of all others through. Past the most words, that share rises.
+_KEYS_PER_WORD = 8
+_MAX_SIEVE_WORDS = 1 << 20
+_BITS_OF_HASH = " | ".join(f"shiftleft(1L, int((_hash >> {low}) & 63))" for low in (40, 48, 56))
+
 
 class _Measured:
     """Entries that are computed once, and then measured against the broadcast threshold."""
@@ -129,6 +134,40 @@ def shuffled_once(
     return result.unionByName(steps(large_rows)) if large else result
 
 
+class KeySieve:
+    """A Bloom filter that tells, without a shuffle, which rows cannot have one of a table's keys.
+
+    It lets every row with such a key through, and a few others, so an exact step must follow. Its
+    size is bounded. Where broadcasts are switched off, it lets all rows through.
+    """
+
+    def __init__(self, entries: DataFrame, keys: Sequence[str]):
+        self._keys = keys
+        self._words = None
+        if _broadcast_threshold(entries.sparkSession) >= 0:
+            size = min(entries.count() // _KEYS_PER_WORD + 1, _MAX_SIEVE_WORDS)
+            self._word = F.pmod("_hash", F.lit(size))
+            hashes = entries.select(_key_hash(keys).alias("_hash"))
+            words = hashes.groupBy(self._word.alias("_word"))
+            self._words = materialize(words.agg(F.expr(f"bit_or({_BITS_OF_HASH}) AS _bits")))
+
+    def mark(self, rows: DataFrame, name: str) -> DataFrame:
+        """Flag the rows that are let through. Keys must have the same types; nulls match."""
+        if self._words is None:
+            return rows.withColumn(name, F.lit(True))
+        return (
+            rows.withColumn("_hash", _key_hash(self._keys))
+            .join(F.broadcast(self._words), self._word == F.col("_word"), "left")
+            .withColumn(name, F.expr(f"(({_BITS_OF_HASH}) & ~coalesce(_bits, 0)) = 0"))
+            .drop("_hash", "_word", "_bits")
+        )
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that have none of the keys, and those that may have one."""
+        marked = self.mark(rows, "_passes")
+        return marked.where("NOT _passes").drop("_passes"), marked.where("_passes").drop("_passes")
+
+
 class Lookup(_Measured):
     """A table with a row, or a few, per key, ready to be joined onto many rows per key.
 
@@ -152,6 +191,14 @@ class Lookup(_Measured):
         _, large_entries = large.split(self.entries)
         return joined.union(LargeGroupLookup(large_entries, self._keys).join_onto(large_rows, how))
 
+    def join_onto_few(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner or left join in which few rows have an entry. Only about those are shuffled."""
+        if self._fits_broadcast:
+            return self.join_onto(rows, how)
+        others, candidates = KeySieve(self.entries, self._keys).split(rows)
+        joined = self.join_onto(candidates, how)
+        return joined.unionByName(others, allowMissingColumns=True) if how == "left" else joined
+
 
 def join_lookup(
     rows: DataFrame, entries: DataFrame, keys: Sequence[str], how: str = "inner"
