@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from orelens.operators import ordered, quality, runs
+from orelens.operators import ordered, quality, runs, series
 from orelens.operators.skew import MAX_GROUP_ROWS_SETTING, TASK_ROWS_SETTING
 from tests.compare import assert_same_rows
 from tests.plant import frame, reading
@@ -11,6 +11,7 @@ from tests.plant import frame, reading
 TIMELINES = [
     quality.cadence_gaps,
     runs.status_runs,
+    series.rolling_hour_energy,
 ]
 
 
