@@ -120,6 +120,25 @@ def gathered(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
     return rows.repartition(*_stated_tasks(rows.sparkSession, count), *keys)
 
 
+def in_ranges(rows: DataFrame, keys: Sequence[str], count: int) -> DataFrame:
+    """As ``gathered``, but each task gets neighbouring keys, so it can write them as they are."""
+    return rows.repartitionByRange(*_stated_tasks(rows.sparkSession, count), *keys)
+
+
+def merged_in_ranges(
+    rows: DataFrame, keys: Sequence[str], merge: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """One row per key, laid out by ``in_ranges``, with a single shuffle for both.
+
+    ``merge`` groups by the keys and keeps the columns. Much repeated keys also go through it before
+    the shuffle, so it must leave its own result unchanged.
+    """
+    large = find_large_groups(rows, keys)
+    ordinary_rows, large_rows = large.split(rows)
+    thinned = ordinary_rows.unionByName(merge(large_rows)) if large else ordinary_rows
+    return merge(in_ranges(thinned, keys, large.ordinary_count))
+
+
 def shuffled_once(
     rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:

@@ -60,6 +60,13 @@ class Batch(NamedTuple):
     number: int = 0
 
 
+class Draft(NamedTuple):
+    """Rows whose files are written and can be read, but are not yet a part of their table."""
+
+    rows: DataFrame
+    folders: Sequence[str]
+
+
 class Table:
     """A stored table as it was when opened or last written through this object.
 
@@ -143,6 +150,17 @@ class Table:
         self._publish(schema, [*kept, *folders], batch, last_id)
         return written
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write rows of which each task holds few days, without shuffling or publishing them."""
+        folders = self._write_files(rows, (), arranged=True)
+        return Draft(self._scan(folders, rows.schema), folders)
+
+    def append_draft(self, draft: Draft, batch: Batch) -> None:
+        """Publish a draft of this table, unless the table already has the batch."""
+        if not self.has(batch):
+            folders = [*self.version.folders, *draft.folders]
+            self._publish(self._widened(draft.rows.schema), folders, batch)
+
     def remove_days(self, days: Collection[Day], batch: Batch) -> None:
         """Publish a version without these days. Their files stay until they are cleared."""
         self._publish(self._schema(), self._folders_outside(days), batch)
@@ -160,12 +178,14 @@ class Table:
                 unused.append(write)
         return [f"{self._data}/{folder}" for folder in unused]
 
-    def _write_files(self, rows: DataFrame, sort_by: Sequence[str]) -> list[str]:
+    def _write_files(
+        self, rows: DataFrame, sort_by: Sequence[str], arranged: bool = False
+    ) -> list[str]:
         folder = f"{_WRITE_COLUMN}=w{uuid4().hex}"
         target = self._data / folder
         by_day = ["day"] if "day" in rows.columns else []
         # Rebalancing gives a small day one file, and spreads a large day over many tasks.
-        rows = rows.hint("rebalance", *by_day)
+        rows = rows if arranged else rows.hint("rebalance", *by_day)
         if sort_by:
             rows = rows.sortWithinPartitions(*by_day, *sort_by)
         rows.write.partitionBy(*by_day).parquet(str(target))

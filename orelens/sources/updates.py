@@ -3,10 +3,12 @@
 from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orelens.operators.skew import merged_in_ranges
 from orelens.scratch import materialize
-from orelens.sources.store import Batch, Table, empty_rows
+from orelens.sources.store import Batch, Draft, Table, empty_rows
 
 
 def merge_into(
@@ -47,12 +49,20 @@ def stored_on(table: Table, days: Collection[str | None] | None, schema: StructT
     return table.read(days) if table.exists() else empty_rows(table.spark, schema)
 
 
-def not_yet_stored(table: Table, rows: DataFrame) -> DataFrame:
-    """The distinct rows that the table lacks on their days. Only ``day`` may be null."""
-    distinct = materialize(rows.distinct())
-    values = [name for name in rows.columns if name != "day"]
-    fresh = distinct.join(stored_beside(table, distinct), values, "left_anti")
-    return materialize(fresh.select(*rows.columns))
+def not_yet_stored(table: Table, rows: DataFrame) -> Draft:
+    """The distinct rows that the table lacks on their days, as a draft that it can append.
+
+    One shuffle serves to drop the repeats, to compare with the table and to lay out the files.
+    """
+    columns = ["day", *(name for name in rows.columns if name != "day")]
+
+    def merge(copies: DataFrame) -> DataFrame:
+        return copies.groupBy(*columns).agg(F.max("_stored").alias("_stored"))
+
+    stored = stored_beside(table, rows).select(*columns).withColumn("_stored", F.lit(True))
+    both = rows.withColumn("_stored", F.lit(False)).unionByName(stored)
+    fresh = merged_in_ranges(both, columns, merge).where(~F.col("_stored"))
+    return table.draft(fresh.select(*rows.columns))
 
 
 def days_in(rows: DataFrame) -> list[str | None]:

@@ -93,9 +93,10 @@ def start_downtime_conflicts(
         times, logged = store.table(SEEN_RUNNING_TABLE), store.table(SEEN_EVENTS_TABLE)
         dated = arrivals.select(day_of("reading_ts").alias("day"), *READING_KEY).dropna()
         filed = arrivals.select(*EVENT_KEY).dropna().withColumn("day", _filing_day())
-        new_times, new_events = together(
+        drafts = together(
             [partial(not_yet_stored, times, dated), partial(not_yet_stored, logged, filed)]
         )
+        new_times, new_events = (draft.rows for draft in drafts)
 
         def of_new_times() -> DataFrame:
             return running_during_downtime(new_times, _events_around(logged, new_events, new_times))
@@ -107,8 +108,8 @@ def start_downtime_conflicts(
         conflicts = reduce(DataFrame.union, found).withColumn("day", day_of("start_ts"))
         merge_into(store.table(CONFLICTS_TABLE), conflicts, add_up, batch)
         # Both sides are stored last, so a batch that is repeated finds them new again.
-        sides = (times, new_times), (logged, new_events)
-        together(partial(table.write, rows, "append", batch=batch) for table, rows in sides)
+        for table, draft in zip((times, logged), drafts, strict=True):
+            table.append_draft(draft, batch)
 
     running = readings.where(has_key() & is_running()).select(*READING_KEY)
     intervals = events.where(is_interval()).select(*EVENT_KEY)

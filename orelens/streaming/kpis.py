@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from orelens.functions.clock import day_of, minutes, period_start
+from orelens.functions.clock import day_of, minutes
 from orelens.functions.measures import (
     MACHINE,
     MACHINE_DAY,
@@ -82,17 +82,16 @@ def start_sliding_energy(
     def publish(arrivals: DataFrame, batch: Batch) -> None:
         seen = store.table(SEEN_RATES_TABLE)
         fresh = not_yet_stored(seen, arrivals)
-        counted = {"period_start": period_start("reading_ts", 15), "readings": F.lit(1)}
-        quarters = add_up(fresh.withColumns(counted))
-        hour = F.window("period_start", "1 hour", "15 minutes")
-        hours = quarters.withColumn("period_start", hour.start)
+        hour = F.window("reading_ts", "1 hour", "15 minutes")
+        hours = fresh.rows.withColumns({"period_start": hour.start, "readings": F.lit(1)})
         table = store.table(SLIDING_ENERGY_TABLE)
         merge_into(table, add_up(hours), lambda old, new: add_up(new.unionByName(old)), batch)
         # The readings are stored last, so a batch that is repeated finds them fresh again.
-        seen.write(fresh, "append", batch=batch)
+        seen.append_draft(fresh, batch)
 
     used = readings.where(has_key() & F.col("area").isNotNull() & is_valid(*RATES))
-    used = used.select(day_of("reading_ts").alias("day"), *READING_KEY, "area", *RATES)
+    # This order files an area's readings together, so its hours are added up before their shuffle.
+    used = used.select(day_of("reading_ts").alias("day"), "area", *READING_KEY, *RATES)
     return start_stream(used, store, SLIDING_ENERGY_TABLE, publish, every)
 
 

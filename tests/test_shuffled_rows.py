@@ -1,9 +1,13 @@
 """Readings that need no shuffle stay out of it, and the others are shuffled only once."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from orelens.operators import anomalies, skew
-from tests.compare import assert_same_rows
+from orelens.sources.schemas import TELEMETRY
+from orelens.sources.store import Batch, with_day
+from orelens.sources.updates import not_yet_stored
+from tests.compare import assert_same_rows, plan_of
 from tests.plant import at, frame, reading
 
 
@@ -21,6 +25,19 @@ def joined_rows(monkeypatch, configure):
     return counts
 
 
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of each Parquet write, by its path."""
+    plans, parquet = {}, DataFrameWriter.parquet
+
+    def recording(writer, path):
+        plans[path] = plan_of(writer._df)
+        parquet(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return plans
+
+
 @pytest.mark.parametrize("words", [1, 1000])
 def test_a_sieve_loses_no_match_however_full_it_is(spark, monkeypatch, words):
     monkeypatch.setattr(skew, "_MAX_SIEVE_WORDS", words)
@@ -36,3 +53,20 @@ def test_only_suspect_temperatures_are_joined_to_their_baselines(spark, joined_r
     found = anomalies.rolling_zscore_anomalies(frame(spark, readings))
     assert_same_rows(found.select("reading_ts", "baseline_rows"), [(at(500), 500)])
     assert max(joined_rows) < 50
+
+
+def test_new_readings_are_found_and_stored_with_one_shuffle(spark, store, written_plans):
+    seen = store.table("seen")
+    for number, (minutes, new) in enumerate([((0, 0, 5), (0, 5)), ((5, 10, 1440), (10, 1440))]):
+        draft = not_yet_stored(seen, with_day(frame(spark, [*map(reading, minutes)]), TELEMETRY))
+        assert_same_rows(draft.rows.select("reading_ts"), [(at(minute),) for minute in new])
+        assert store.table("seen").version.number == number
+        for _ in range(2):
+            seen.append_draft(draft, Batch("arrivals", number))
+    assert store.table("seen").read().count() == 4
+    assert [plan.count("Exchange") for plan in written_plans.values()] == [1, 1]
+
+
+def test_a_much_repeated_reading_is_new_once(spark, store, as_if_huge):
+    readings = with_day(frame(spark, [reading(0)] * 200 + [reading(5)]), TELEMETRY)
+    assert_same_rows(not_yet_stored(store.table("seen"), readings).rows, readings.distinct())
