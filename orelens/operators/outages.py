@@ -21,10 +21,13 @@ from orelens.operators.ordered import (
     running_min,
     running_sum,
 )
-from orelens.scratch import materialize_large
+from orelens.operators.skew import KeySieve
+from orelens.scratch import materialize, materialize_large
 
 EVENT_KEY = ("equipment_id", "start_ts", "end_ts")
 
+_MAX_LISTED_HOURS = 7 * 24
+
 
 def is_interval() -> Column:
     """Whether an event names a machine and ends after it starts."""
@@ -162,8 +165,9 @@ def running_during_downtime(running_times: DataFrame, events: DataFrame) -> Data
             .where(F.col("running_times") > 0)
         )
 
-    points = running_times.select("equipment_id", "reading_ts", F.col("reading_ts").alias("at"))
-    bounds = events.where(is_interval()).select(*EVENT_KEY, _event_bounds())
+    intervals = materialize(events.where(is_interval()).select(*EVENT_KEY))
+    points = _near_events(running_times, intervals).withColumn("at", F.col("reading_ts"))
+    bounds = intervals.select(*EVENT_KEY, _event_bounds())
     return per_group(points.unionByName(bounds, allowMissingColumns=True), MACHINE, compare_bounds)
 
 
@@ -222,3 +226,20 @@ def _merge_events(intervals: DataFrame, scan: Scan) -> DataFrame:
             F.sum("events").alias("events"),
         )
     )
+
+
+def _near_events(times: DataFrame, events: DataFrame) -> DataFrame:
+    """All times in a clock hour that an event of their machine touches, and few others.
+
+    An event too long to list its hours stands under a null hour, for all times of its machine.
+    """
+
+    def hour_of(time: str) -> Column:
+        return F.unix_date(day_of(time)).cast("long") * 24 + F.hour(time)
+
+    first, last = hour_of("start_ts"), hour_of("end_ts")
+    hours = F.explode_outer(F.when(last - first < _MAX_LISTED_HOURS, F.sequence(first, last)))
+    sieve = KeySieve(events.select(*MACHINE, hours.alias("hour")), [*MACHINE, "hour"])
+    marked = sieve.mark(times.withColumn("hour", hour_of("reading_ts")), "in_listed_hour")
+    marked = sieve.mark(marked.withColumn("hour", F.lit(None).cast("long")), "has_long_event")
+    return marked.where("in_listed_hour OR has_long_event").select(*MACHINE, "reading_ts")

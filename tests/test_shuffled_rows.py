@@ -3,12 +3,12 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from orelens.operators import anomalies, skew
-from orelens.sources.schemas import TELEMETRY
+from orelens.operators import anomalies, outages, skew
+from orelens.sources.schemas import DOWNTIME, TELEMETRY
 from orelens.sources.store import Batch, with_day
 from orelens.sources.updates import not_yet_stored
 from tests.compare import assert_same_rows, plan_of
-from tests.plant import at, frame, reading
+from tests.plant import at, event, frame, reading
 
 
 @pytest.fixture
@@ -25,6 +25,19 @@ def joined_rows(monkeypatch, configure):
     return counts
 
 
+@pytest.fixture
+def windowed_rows(monkeypatch):
+    """The number of rows that enter each window over groups."""
+    counts = []
+
+    def counting(rows, keys):
+        counts.append(rows.count())
+        return skew.find_large_groups(rows, keys)
+
+    monkeypatch.setattr("orelens.operators.ordered.find_large_groups", counting)
+    return counts
+
+
 @pytest.fixture
 def written_plans(monkeypatch):
     """The plan of each Parquet write, by its path."""
@@ -70,3 +83,13 @@ def test_new_readings_are_found_and_stored_with_one_shuffle(spark, store, writte
 def test_a_much_repeated_reading_is_new_once(spark, store, as_if_huge):
     readings = with_day(frame(spark, [reading(0)] * 200 + [reading(5)]), TELEMETRY)
     assert_same_rows(not_yet_stored(store.table("seen"), readings).rows, readings.distinct())
+
+
+def test_times_far_from_any_event_are_not_swept(spark, windowed_rows):
+    times = frame(spark, [*(reading(5 * n) for n in range(1000)), reading(0, "B"), reading(9, "B")])
+    events = frame(spark, [event(1435, 1505), event(-1e7, 4e9, "B")], DOWNTIME)
+    assert_same_rows(
+        outages.running_during_downtime(times, events).drop("start_ts", "end_ts"),
+        [("A", 14, at(1435), at(1500)), ("B", 2, at(0), at(9))],
+    )
+    assert max(windowed_rows) < 200
