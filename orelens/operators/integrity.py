@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orelens.functions.numbers import holds, named, outside
-from orelens.operators.skew import join_lookup
+from orelens.operators.skew import Lookup
 
 RangeRules = Mapping[str, tuple[float, float]]
 
@@ -24,7 +24,7 @@ def check_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 def mark_duplicates(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """All rows, with ``is_duplicate`` set on every copy of a repeated key, the first one too."""
     repeated = check_duplicates(rows, keys).withColumn("is_duplicate", F.lit(True))
-    marked = join_lookup(rows, repeated, keys, "left")
+    marked = Lookup(repeated, keys).join_onto_few(rows, "left")
     return marked.withColumn("is_duplicate", holds(F.col("is_duplicate")))
 
 

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from orelens.operators import anomalies, outages, skew
+from orelens.functions.measures import READING_KEY
+from orelens.operators import anomalies, integrity, outages, skew
 from orelens.sources.schemas import DOWNTIME, TELEMETRY
 from orelens.sources.store import Batch, with_day
 from orelens.sources.updates import not_yet_stored
@@ -93,3 +94,10 @@ def test_times_far_from_any_event_are_not_swept(spark, windowed_rows):
         [("A", 14, at(1435), at(1500)), ("B", 2, at(0), at(9))],
     )
     assert max(windowed_rows) < 200
+
+
+def test_single_readings_are_marked_without_being_joined(spark, joined_rows):
+    singles, copies = [*map(reading, range(1, 500))], [reading(0), reading(None, None)] * 2
+    marked = integrity.mark_duplicates(frame(spark, singles + copies), READING_KEY)
+    assert_same_rows(marked, [(*row.values(), row in copies) for row in singles + copies])
+    assert max(joined_rows) < 50
