@@ -3,6 +3,7 @@
 Every job here can be run again after a stop and then has the effect of a single run.
 """
 
+from functools import partial
 from hashlib import blake2s
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from orelens.functions.measures import READING_KEY, has_key, per_reading, specif
 from orelens.functions.numbers import finite
 from orelens.operators.quality import TIE_BREAKERS, best_per_key
 from orelens.operators.selection import without_nan
+from orelens.operators.skew import KeySieve, merged_in_ranges
 from orelens.scratch import materialize
 from orelens.sources.schemas import RESENDS, TELEMETRY
 from orelens.sources.store import Batch, Store, with_day
@@ -80,15 +82,15 @@ def merge_readings(store: Store, readings: DataFrame, merge_id: str) -> None:
     batch = Batch(f"merge {merge_id}")
     readings = without_nan(readings)
     store.table(UNKEYED_TABLE).write(readings.where(~has_key()), "append", batch=batch)
-    incoming = best_per_key(readings.where(has_key()), READING_KEY, ["load_ts", *TIE_BREAKERS])
-    incoming = with_day(incoming, TELEMETRY).withColumns(
-        {"merge_id": F.lit(merge_id), "outcome": F.lit("inserted")}
-    )
+    file_order = ["day", *TELEMETRY.sort_order]
+    latest = partial(best_per_key, keys=file_order, precedence=["load_ts", *TIE_BREAKERS])
+    incoming = merged_in_ranges(with_day(readings.where(has_key()), TELEMETRY), file_order, latest)
+    incoming = incoming.withColumns({"merge_id": F.lit(merge_id), "outcome": F.lit("inserted")})
     table = store.table(KEYED_TABLE)
     if table.exists():
         merge_into(table, incoming, _keep_latest, batch, TELEMETRY.sort_order)
     else:
-        table.write(incoming, batch=batch, sort_by=TELEMETRY.sort_order)
+        table.write(incoming, batch=batch, sort_by=TELEMETRY.sort_order, arranged=True)
 
 
 def read_merged(store: Store, merge_id: str) -> DataFrame:
@@ -131,13 +133,14 @@ def compact_telemetry(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _keep_latest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows only ever probe the incoming keys, so a small merge does not shuffle them."""
+    """Only the stored rows that may have an incoming key take part in the joins."""
     key = list(READING_KEY)
-    rivals = stored.join(incoming, key, "left_semi").selectExpr(*key, "load_ts AS rival_ts")
+    untouched, contested = KeySieve(incoming, key).split(stored)
+    rivals = contested.join(incoming, key, "left_semi").selectExpr(*key, "load_ts AS rival_ts")
     winners = materialize(
         incoming.join(rivals, key, "left")
         .where("rival_ts IS NULL OR load_ts > rival_ts")
         .withColumn("outcome", F.expr("if(rival_ts IS NULL, outcome, 'updated')"))
         .drop("rival_ts")
     )
-    return winners.unionByName(stored.join(winners, key, "left_anti"))
+    return winners.unionByName(contested.join(winners, key, "left_anti")).unionByName(untouched)

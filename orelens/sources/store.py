@@ -124,12 +124,14 @@ class Table:
         expect_rows: int | None = None,
         days: Collection[Day] = (),
         last_id: int | None = None,
+        arranged: bool = False,
     ) -> DataFrame:
         """Store the rows and return them as read back, so that counting them reads only footers.
 
         ``replace_days`` replaces the ``days``, even by nothing, and those that occur in ``rows``.
         A batch that the table already has stores nothing. New columns widen the table. A writer
-        that numbers its rows may leave the ``last_id`` for the next.
+        that numbers its rows may leave the ``last_id`` for the next. Rows that are ``arranged`` so
+        that each task holds few days are written without another shuffle.
         """
         if mode not in get_args(WriteMode):
             raise ValueError(f"unknown write mode {mode!r}")
@@ -141,7 +143,7 @@ class Table:
             raise TableExistsError(self.path)
         schema = rows.schema if mode == "replace" else self._widened(rows.schema)
 
-        folders = self._write_files(rows, sort_by)
+        folders = self._write_files(rows, sort_by, arranged)
         written = self._scan(folders, rows.schema)
         if expect_rows is not None and (found := written.count()) != expect_rows:
             raise RowCountError(f"{self.path}: wrote {found} rows, expected {expect_rows}")
@@ -178,9 +180,7 @@ class Table:
                 unused.append(write)
         return [f"{self._data}/{folder}" for folder in unused]
 
-    def _write_files(
-        self, rows: DataFrame, sort_by: Sequence[str], arranged: bool = False
-    ) -> list[str]:
+    def _write_files(self, rows: DataFrame, sort_by: Sequence[str], arranged: bool) -> list[str]:
         folder = f"{_WRITE_COLUMN}=w{uuid4().hex}"
         target = self._data / folder
         by_day = ["day"] if "day" in rows.columns else []

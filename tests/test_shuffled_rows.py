@@ -5,6 +5,7 @@ from pyspark.sql import DataFrameWriter
 
 from orelens.functions.measures import READING_KEY
 from orelens.operators import anomalies, integrity, outages, skew
+from orelens.plans import upkeep
 from orelens.sources.schemas import DOWNTIME, TELEMETRY
 from orelens.sources.store import Batch, with_day
 from orelens.sources.updates import not_yet_stored
@@ -101,3 +102,11 @@ def test_single_readings_are_marked_without_being_joined(spark, joined_rows):
     marked = integrity.mark_duplicates(frame(spark, singles + copies), READING_KEY)
     assert_same_rows(marked, [(*row.values(), row in copies) for row in singles + copies])
     assert max(joined_rows) < 50
+
+
+def test_the_keyed_table_is_built_with_one_shuffle(spark, store, written_plans):
+    readings = frame(spark, [reading(0, tph=1.0), reading(0, tph=2.0), reading(1440)])
+    upkeep.merge_readings(store, readings, "initial")
+    assert_same_rows(upkeep.read_merged(store, "initial").select("throughput_tph"), [(2,), (120,)])
+    (plan,) = (plan for path, plan in written_plans.items() if upkeep.KEYED_TABLE in path)
+    assert plan.count("Exchange") == 1
