@@ -12,8 +12,9 @@ from orelens.functions.clock import Day, utc_now
 from orelens.functions.measures import MACHINE, READING_KEY
 from orelens.operators import audits
 from orelens.operators.quality import assign_verdicts
+from orelens.operators.skew import in_ranges
 from orelens.plans.concurrently import run_concurrently
-from orelens.scratch import materialize, materialize_large
+from orelens.scratch import materialize
 from orelens.sources.schemas import (
     ASSAYS,
     AUDIT_LOG,
@@ -102,15 +103,16 @@ def telemetry_quarantine(
     Returns both tables together, each row with its verdict.
     """
     source, target = Store(spark, location), Store.for_output(spark, output, "quarantine")
-    verdicts = assign_verdicts(source.read(TELEMETRY), source.read(EQUIPMENT))
-    verdicts = with_day(materialize_large(verdicts), TELEMETRY)
+    readings, order = source.read(TELEMETRY), TELEMETRY.sort_order
+    verdicts = with_day(assign_verdicts(readings, source.read(EQUIPMENT)), TELEMETRY)
     is_clean = F.col("verdict") == "clean"
+    kept = in_ranges(verdicts.where(is_clean).drop("verdict"), ["day", *order], readings.count())
     clean, quarantine = target.table(CLEAN_TABLE), target.table(QUARANTINE_TABLE)
-    parts = {clean: verdicts.where(is_clean).drop("verdict"), quarantine: verdicts.where(~is_clean)}
-    run_concurrently(
-        spark,
-        (partial(table.write, rows, sort_by=TELEMETRY.sort_order) for table, rows in parts.items()),
+    writes = (
+        partial(clean.write, kept, sort_by=order, arranged=True),
+        partial(quarantine.write, verdicts.where(~is_clean), sort_by=order),
     )
+    run_concurrently(spark, writes)
     both = clean.read().withColumn("verdict", F.lit("clean")).unionByName(quarantine.read())
     return both.drop("day")
 

@@ -4,13 +4,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orelens.functions.measures import READING_KEY
-from orelens.operators import anomalies, integrity, outages, skew
+from orelens.operators import anomalies, integrity, outages, quality, skew
 from orelens.plans import upkeep
-from orelens.sources.schemas import DOWNTIME, TELEMETRY
+from orelens.sources.schemas import DOWNTIME, EQUIPMENT, TELEMETRY
 from orelens.sources.store import Batch, with_day
 from orelens.sources.updates import not_yet_stored
 from tests.compare import assert_same_rows, plan_of
-from tests.plant import at, event, frame, reading
+from tests.plant import at, event, frame, reading, registered
 
 
 @pytest.fixture
@@ -110,3 +110,13 @@ def test_the_keyed_table_is_built_with_one_shuffle(spark, store, written_plans):
     assert_same_rows(upkeep.read_merged(store, "initial").select("throughput_tph"), [(2,), (120,)])
     (plan,) = (plan for path, plan in written_plans.items() if upkeep.KEYED_TABLE in path)
     assert plan.count("Exchange") == 1
+
+
+def test_only_readings_whose_key_repeats_are_ranked(spark, windowed_rows):
+    readings = [*map(reading, range(500)), reading(0, tph=1.0), reading(1, tph=-1.0)]
+    readings += [reading(500, tph=-1.0), reading(None), reading(0, "Z")]
+    register = frame(spark, [registered()], EQUIPMENT)
+    verdicts = quality.assign_verdicts(frame(spark, readings), register)
+    refused = {"superseded": 1, "out_of_range": 2, "missing_key": 1, "unknown_equipment": 1}
+    assert dict(verdicts.groupBy("verdict").count().collect()) == {"clean": 500, **refused}
+    assert max(windowed_rows) < 50
