@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from orelens.functions.clock import TICK
 from orelens.functions.measures import MACHINE, READING_KEY
 from orelens.functions.numbers import ColumnLike, as_column
-from orelens.operators.ordered import Scan, per_group, running_sum
+from orelens.operators.moments import along_moments
+from orelens.operators.ordered import Scan, running_sum
 
 _GRID = 64
 
@@ -44,21 +45,19 @@ def sliding_sums(
     """
     own = own or {}
     per_moment = {**own, **{name: F.sum(value) for name, value in values.items()}}
+    figures = [figure.alias(name) for name, figure in per_moment.items()]
 
-    def moments(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*READING_KEY).agg(*(c.alias(name) for name, c in per_moment.items()))
-
-    def subtract_prefixes(rows: DataFrame, _: Scan) -> DataFrame:
+    def subtract_prefixes(moments: DataFrame, _: Scan) -> DataFrame:
         near = timedelta() if include_now else TICK
         sums = (f"{_prefix(v, near)} - {_prefix(v, near + period)} AS {v}" for v in values)
-        return moments(rows).selectExpr(*READING_KEY, *own, *sums)
+        return moments.selectExpr(*READING_KEY, *own, *sums)
 
-    def enter_and_leave(rows: DataFrame, scan: Scan) -> DataFrame:
+    def enter_and_leave(moments: DataFrame, scan: Scan) -> DataFrame:
         # The far end may lie in another slice, so each moment sends its own removal there.
         time, sign = F.col("reading_ts"), F.col("sign")
         moves = F.stack(F.lit(2), time, F.lit(1), time + F.lit(period), F.lit(-1))
         swept = scan(
-            moments(rows).select("*", moves.alias("at", "sign")),
+            moments.select("*", moves.alias("at", "sign")),
             MACHINE,
             ["at", sign.asc() if include_now else sign.desc()],
             **{f"{name}_held": running_sum(sign * F.col(name)) for name in values},
@@ -66,7 +65,7 @@ def sliding_sums(
         sums = (f"{v}_held - {0 if include_now else v} AS {v}" for v in values)
         return swept.where(sign == 1).selectExpr(*READING_KEY, *own, *sums)
 
-    return per_group(readings, MACHINE, subtract_prefixes, large_job=enter_and_leave)
+    return along_moments(readings, figures, subtract_prefixes, large_job=enter_and_leave)
 
 
 def _prefix(name: str, back: timedelta) -> str:

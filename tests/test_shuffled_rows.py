@@ -1,10 +1,12 @@
 """Readings that need no shuffle stay out of it, and the others are shuffled only once."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from orelens.functions.measures import READING_KEY
-from orelens.operators import anomalies, integrity, outages, quality, skew
+from orelens.operators import anomalies, integrity, outages, quality, series, skew
 from orelens.plans import upkeep
 from orelens.sources.schemas import DOWNTIME, EQUIPMENT, TELEMETRY
 from orelens.sources.store import Batch, with_day
@@ -12,6 +14,10 @@ from orelens.sources.updates import not_yet_stored
 from tests.compare import assert_same_rows, plan_of
 from tests.plant import at, event, frame, reading, registered
 
+MERGING_BY_TIME = [
+    series.rolling_hour_energy,
+]
+
 
 @pytest.fixture
 def joined_rows(monkeypatch, configure):
@@ -120,3 +126,23 @@ def test_only_readings_whose_key_repeats_are_ranked(spark, windowed_rows):
     refused = {"superseded": 1, "out_of_range": 2, "missing_key": 1, "unknown_equipment": 1}
     assert dict(verdicts.groupBy("verdict").count().collect()) == {"clean": 500, **refused}
     assert max(windowed_rows) < 50
+
+
+@pytest.mark.parametrize("operator", MERGING_BY_TIME)
+def test_a_fast_logger_is_merged_in_tasks_of_few_rows(spark, configure, written_plans, operator):
+    readings = frame(spark, [reading(n % 1900 / 4, tph=float(n % 7)) for n in range(2000)])
+    expected = operator(readings).toArrow()
+    configure({skew.MAX_GROUP_ROWS_SETTING: "1000", skew.TASK_ROWS_SETTING: "100"})
+    configure({"spark.sql.shuffle.partitions": "2"})
+    result = operator(readings)
+    plans = "".join([plan_of(result), *written_plans.values()])
+    assert set(re.findall(r"hashpartitioning\([^)]*reading_ts[^)]*, (\d+)\)", plans)) == {"20"}
+    assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("operator", MERGING_BY_TIME)
+def test_a_fast_logger_whose_clock_sticks_loses_no_reading(spark, configure, operator):
+    readings = frame(spark, [reading(min(n, 100), tph=float(n % 7)) for n in range(300)])
+    expected = operator(readings).toArrow()
+    configure({skew.MAX_GROUP_ROWS_SETTING: "50", skew.TASK_ROWS_SETTING: "50"})
+    assert_same_rows(operator(readings), expected)
