@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
-from orelens.functions.measures import MACHINE, READING_KEY
+from orelens.functions.clock import day_of
+from orelens.functions.measures import MACHINE, MACHINE_DAY, READING_KEY
 from orelens.operators.ordered import Job, Scan, per_group
 from orelens.operators.skew import shuffled_once
 
@@ -28,3 +29,21 @@ def along_moments(
         return (large_job or job)(shuffled_once(rows, READING_KEY, merge), scan)
 
     return per_group(readings, MACHINE, of_ordinary, of_large)
+
+
+def days_of_moments(
+    readings: DataFrame, figures: Sequence[Column], totals: Sequence[Column]
+) -> DataFrame:
+    """One row per day and machine, whose ``totals`` aggregate the ``figures`` of its moments."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("day", *READING_KEY).agg(*figures)
+
+    def of_ordinary(rows: DataFrame) -> DataFrame:
+        return merge(rows).groupBy(*MACHINE_DAY).agg(*totals)
+
+    def of_large(rows: DataFrame) -> DataFrame:
+        return shuffled_once(rows, READING_KEY, merge).groupBy(*MACHINE_DAY).agg(*totals)
+
+    dated = readings.withColumn("day", day_of("reading_ts"))
+    return shuffled_once(dated, MACHINE_DAY, of_ordinary, of_large)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orelens.functions.clock import day_of, minutes, minutes_between, period_start
+from orelens.functions.clock import minutes, minutes_between, period_start
 from orelens.functions.measures import (
     MACHINE,
     MACHINE_DAY,
@@ -20,6 +20,7 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import finite, nan_to_null, percent
 from orelens.operators.integrity import breaks_any_rule, check_duplicates
+from orelens.operators.moments import days_of_moments
 from orelens.operators.ordered import Scan, per_group, row_position
 from orelens.operators.selection import without_nan
 from orelens.operators.skew import KeySieve, Lookup, shuffled_once
@@ -40,28 +41,16 @@ def quality_scorecard(readings: DataFrame) -> DataFrame:
         "late_rows": F.col("load_ts") > F.col("reading_ts") + minutes(LATE_AFTER_MIN),
     }
     slot = F.floor((F.hour("reading_ts") * 60 + F.minute("reading_ts")) / READING_MINUTES)
-    slots_filled = _count_distinct_below(F.col("slot"), SLOTS_PER_DAY)
-
-    def tally(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("day", *READING_KEY)
-            .agg(
-                F.count("*").alias("copies"),
-                *(F.count_if(name).alias(name) for name in problems),
-            )
-            .withColumn("slot", slot.cast("int"))
-            .groupBy(*MACHINE_DAY)
-            .agg(
-                F.sum("copies").alias("readings"),
-                slots_filled.alias("slots_filled"),
-                percent(slots_filled, F.lit(SLOTS_PER_DAY)).alias("completeness_pct"),
-                F.sum(F.col("copies") - 1).alias("surplus_rows"),
-                *(F.sum(name).alias(name) for name in problems),
-            )
-        )
-
-    flagged = readings.where(has_key()).withColumns({"day": day_of("reading_ts"), **problems})
-    return shuffled_once(flagged, MACHINE_DAY, tally)
+    slots_filled = _count_distinct_below(slot.cast("int"), SLOTS_PER_DAY)
+    counts = [F.count("*").alias("copies"), *(F.count_if(name).alias(name) for name in problems)]
+    totals = [
+        F.sum("copies").alias("readings"),
+        slots_filled.alias("slots_filled"),
+        percent(slots_filled, F.lit(SLOTS_PER_DAY)).alias("completeness_pct"),
+        F.sum(F.col("copies") - 1).alias("surplus_rows"),
+        *(F.sum(name).alias(name) for name in problems),
+    ]
+    return days_of_moments(readings.where(has_key()).withColumns(problems), counts, totals)
 
 
 def cadence_gaps(readings: DataFrame) -> DataFrame:
@@ -95,17 +84,9 @@ def cleaned_kpi_comparison(readings: DataFrame) -> DataFrame:
         "clean_tons": F.avg(valid("throughput_tph")),
         "clean_kwh": F.avg(valid("power_kw")),
     }
-
-    def add_up(rows: DataFrame) -> DataFrame:
-        return (
-            rows.groupBy("day", *READING_KEY)
-            .agg(*(rate.alias(name) for name, rate in rates.items()))
-            .groupBy(*MACHINE_DAY)
-            .agg(*(per_reading(F.sum(name)).alias(name) for name in rates))
-        )
-
-    keyed = readings.where(has_key()).withColumn("day", day_of("reading_ts"))
-    return shuffled_once(keyed, MACHINE_DAY, add_up).select(
+    figures = [rate.alias(name) for name, rate in rates.items()]
+    totals = [per_reading(F.sum(name)).alias(name) for name in rates]
+    return days_of_moments(readings.where(has_key()), figures, totals).select(
         *MACHINE_DAY,
         "raw_tons",
         "raw_kwh",

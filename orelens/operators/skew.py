@@ -140,17 +140,21 @@ def merged_in_ranges(
 
 
 def shuffled_once(
-    rows: DataFrame, keys: Sequence[str], steps: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    keys: Sequence[str],
+    steps: Callable[[DataFrame], DataFrame],
+    large_steps: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Run steps that first aggregate finely within each group and then work on the whole group.
 
     The fine aggregate hardly shrinks an ordinary group, so both steps would shuffle all its rows.
     Such groups are gathered once instead. Large groups, which it does shrink, keep both shuffles.
+    Where it does not shrink them either, ``large_steps`` takes the place of the steps for them.
     """
     large = find_large_groups(rows, keys)
     ordinary_rows, large_rows = large.split(rows)
     result = steps(gathered(ordinary_rows, keys, large.ordinary_count))
-    return result.unionByName(steps(large_rows)) if large else result
+    return result.unionByName((large_steps or steps)(large_rows)) if large else result
 
 
 class KeySieve:
