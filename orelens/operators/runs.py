@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from orelens.functions.measures import MACHINE, READING_KEY, SENSORS, has_key, is_running
 from orelens.functions.numbers import finite
+from orelens.operators.moments import along_moments
 from orelens.operators.ordered import (
     Scan,
     following,
     last_before,
-    per_group,
     previous,
     row_position,
     running_sum,
@@ -20,9 +20,9 @@ from orelens.operators.selection import per_sensor
 def status_runs(readings: DataFrame) -> DataFrame:
     """Each machine's alternating running and stopped periods. At one time, running wins."""
 
-    def find_runs(rows: DataFrame, scan: Scan) -> DataFrame:
+    def find_runs(moments: DataFrame, scan: Scan) -> DataFrame:
         marked = scan(
-            rows.groupBy(*READING_KEY).agg(F.max("status").alias("status")),
+            moments,
             MACHINE,
             ["reading_ts"],
             position=row_position(),
@@ -51,8 +51,8 @@ def status_runs(readings: DataFrame) -> DataFrame:
             )
         )
 
-    signal = readings.where(has_key() & F.col("status").isin(0, 1))
-    return per_group(signal.select(*READING_KEY, "status"), MACHINE, find_runs)
+    signal = readings.where(has_key() & F.col("status").isin(0, 1)).select(*READING_KEY, "status")
+    return along_moments(signal, [F.max("status").alias("status")], find_runs)
 
 
 def stuck_sensors(readings: DataFrame, min_samples: int = 12) -> DataFrame:
@@ -69,8 +69,7 @@ def stuck_sensors(readings: DataFrame, min_samples: int = 12) -> DataFrame:
             F.col(f"{sensor}_position").alias("position"),
         ]
 
-    def find_runs(rows: DataFrame, scan: Scan) -> DataFrame:
-        moments = rows.groupBy(*READING_KEY).agg(*(F.max(finite(s)).alias(s) for s in SENSORS))
+    def find_runs(moments: DataFrame, scan: Scan) -> DataFrame:
         lookback = {}
         for sensor in SENSORS:
             has_value = F.isnotnull(sensor)
@@ -96,5 +95,5 @@ def stuck_sensors(readings: DataFrame, min_samples: int = 12) -> DataFrame:
         )
 
     running = readings.where(has_key() & is_running()).select(*READING_KEY, *SENSORS)
-    runs = per_group(running, MACHINE, find_runs)
+    runs = along_moments(running, [F.max(finite(s)).alias(s) for s in SENSORS], find_runs)
     return runs.where(F.col("samples") >= min_samples).drop("run")

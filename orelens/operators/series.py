@@ -19,6 +19,7 @@ from orelens.functions.measures import (
     valid,
 )
 from orelens.functions.numbers import finite, holds
+from orelens.operators.moments import along_moments
 from orelens.operators.ordered import Scan, following, per_group, trailing
 from orelens.operators.selection import only_registered, per_sensor
 from orelens.operators.skew import shuffled_once
@@ -102,8 +103,7 @@ def rolling_hour_energy(readings: DataFrame) -> DataFrame:
 def time_weighted_totals(readings: DataFrame) -> DataFrame:
     """Daily tons and energy where a sample lasts until the next one, but five minutes at most."""
 
-    def weigh(rows: DataFrame, scan: Scan) -> DataFrame:
-        samples = rows.groupBy(*READING_KEY).agg(*(F.avg(valid(r)).alias(r) for r in RATES))
+    def weigh(samples: DataFrame, scan: Scan) -> DataFrame:
         until_next = minutes_between("reading_ts", "next_ts")
         return (
             scan(samples, MACHINE, ["reading_ts"], next_ts=following("reading_ts"))
@@ -116,7 +116,8 @@ def time_weighted_totals(readings: DataFrame) -> DataFrame:
             )
         )
 
-    return per_group(readings.where(has_key()).select(*READING_KEY, *RATES), MACHINE, weigh)
+    means = [F.avg(valid(rate)).alias(rate) for rate in RATES]
+    return along_moments(readings.where(has_key()).select(*READING_KEY, *RATES), means, weigh)
 
 
 def resample_five_minutes(readings: DataFrame, max_fill_slots: int = 6) -> DataFrame:

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orelens.functions.measures import READING_KEY
-from orelens.operators import anomalies, integrity, outages, quality, series, skew
+from orelens.operators import anomalies, integrity, outages, quality, runs, series, skew
 from orelens.plans import upkeep
 from orelens.sources.schemas import DOWNTIME, EQUIPMENT, TELEMETRY
 from orelens.sources.store import Batch, with_day
@@ -18,6 +18,9 @@ MERGING_BY_TIME = [
     series.rolling_hour_energy,
     quality.quality_scorecard,
     quality.cleaned_kpi_comparison,
+    series.time_weighted_totals,
+    runs.status_runs,
+    runs.stuck_sensors,
 ]
 
 
