@@ -16,7 +16,9 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import finite, holds
 from orelens.operators.kpis import compare_with_targets, machine_days
+from orelens.operators.quality import best_per_key
 from orelens.operators.series import DASHBOARD_MIN_VALUES, ROLLING_ROWS
+from orelens.operators.skew import Lookup
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
 from orelens.sources.updates import merge_into, not_yet_stored, upsert_into
@@ -28,6 +30,9 @@ SLIDING_ENERGY_TABLE = "live_sliding_energy"
 SEEN_RATES_TABLE = "seen_rates"
 EQUIPMENT_STATE_TABLE = "live_equipment_state"
 
+# A checkpoint under the table's own name may hold a state store, which this stream cannot resume.
+_NEWEST_READINGS_STREAM = "newest_readings"
+
 
 def start_daily_kpis(
     readings: DataFrame, benchmarks: DataFrame, store: Store, every: str | None = None
@@ -113,20 +118,24 @@ def start_equipment_state(
 ) -> StreamingQuery:
     """Keep each machine's newest reading. A late, older reading never replaces it."""
 
-    def publish(states: DataFrame, batch: Batch) -> None:
-        upsert_into(store.table(EQUIPMENT_STATE_TABLE), states, MACHINE, batch)
+    def newest(rows: DataFrame) -> DataFrame:
+        return best_per_key(rows, MACHINE, ["last_ts", "load_ts", "status", *RATES])
 
-    newest = F.max(
-        F.struct(
-            F.col("reading_ts").alias("last_ts"),
-            "load_ts",
-            "status",
-            *(finite(rate).alias(rate) for rate in RATES),
-        )
+    def publish(rows: DataFrame, batch: Batch) -> None:
+        # Choosing among whole rows takes a sort, so only those at a machine's last time enter it.
+        last_times = rows.groupBy(*MACHINE).agg(F.max("last_ts").alias("last_ts"))
+        contenders = Lookup(last_times, last_times.columns).join_onto_few(rows)
+        table = store.table(EQUIPMENT_STATE_TABLE)
+        merge_into(table, newest(contenders), lambda old, new: newest(new.unionByName(old)), batch)
+
+    states = readings.where(has_key()).select(
+        *MACHINE,
+        F.col("reading_ts").alias("last_ts"),
+        "load_ts",
+        "status",
+        *(finite(rate).alias(rate) for rate in RATES),
     )
-    latest = readings.where(has_key()).groupBy(*MACHINE).agg(newest.alias("newest"))
-    latest = latest.select(*MACHINE, "newest.*")
-    return start_stream(latest, store, EQUIPMENT_STATE_TABLE, publish, every)
+    return start_stream(states, store, _NEWEST_READINGS_STREAM, publish, every)
 
 
 def read_equipment_state(

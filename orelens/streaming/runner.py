@@ -1,8 +1,8 @@
 """Starting a stream whose batches each change the store exactly once.
 
-No job sets a watermark, because readings arrive days late and must still count. State per machine
-is kept in RocksDB. State per reading is kept in stored tables, of which a batch reads only the days
-that it touches, so its cost does not grow with the history.
+No job sets a watermark, because readings arrive days late and must still count. The daily KPIs keep
+their sums in RocksDB. All other state is kept in stored tables, of which a batch reads only the
+days that it touches, so its cost does not grow with the history.
 """
 
 from collections.abc import Callable

@@ -9,6 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from orelens.operators.audits import audit_readings
+from orelens.operators.quality import best_per_key
 from orelens.queries.kpis import daily_kpis
 from orelens.sources.schemas import AUDIT_LOG, BENCHMARKS, DOWNTIME, EQUIPMENT, TELEMETRY
 from orelens.sources.store import Store, Table
@@ -146,6 +147,38 @@ def test_an_older_reading_never_replaces_a_machines_state(spark, feed, store):
     )
 
 
+@pytest.mark.parametrize("broadcast_threshold", ["10m", "1b"])
+def test_only_readings_at_a_machines_last_time_are_sorted(
+    feed, store, configure, monkeypatch, capsys, broadcast_threshold
+):
+    ranked = []
+
+    def counting(rows, *args):
+        ranked.append(rows.count())
+        return best_per_key(rows, *args)
+
+    monkeypatch.setattr(kpis, "best_per_key", counting, raising=False)
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_threshold})
+    ties = [reading(500, tph=tph) for tph in (None, 1.0, 2.0, float("inf"))]
+    feed.land([*map(reading, range(500)), *ties, reading(500, status=None), reading(0, "B")])
+    stream = kpis.start_equipment_state(feed.stream, store)
+    stream.awaitTermination()
+    stream.explain()
+    assert "Sort" not in capsys.readouterr().out
+    assert max(ranked) == 6
+    states = store.table(kpis.EQUIPMENT_STATE_TABLE).read().drop("load_ts")
+    assert_same_rows(states, [("A", at(500), 1, 2, 600), ("B", at(0), 1, 120, 600)])
+
+
+def test_a_machines_state_outlasts_a_crash_and_an_empty_batch(feed, store, crash_after_write):
+    start = partial(kpis.start_equipment_state, store=store)
+    feed.play(start, [reading(0), reading(5, "B")])
+    crash_after_write(feed.play, start, [reading(10), reading(0, "B")])
+    feed.play(start, [])
+    states = store.table(kpis.EQUIPMENT_STATE_TABLE).read()
+    assert_same_rows(states.select("equipment_id", "last_ts"), [("A", at(10)), ("B", at(5))])
+
+
 def test_a_late_reading_unites_two_stops_across_midnight(feed, store, crash_after_write):
     start = partial(alerts.start_stop_sessions, store=store)
     feed.play(start, [reading(minute, status=0) for minute in (1420, 1450, 1465.01)])
