@@ -18,7 +18,7 @@ from orelens.functions.numbers import finite, holds
 from orelens.operators.kpis import compare_with_targets, machine_days
 from orelens.operators.quality import best_per_key
 from orelens.operators.series import DASHBOARD_MIN_VALUES, ROLLING_ROWS
-from orelens.operators.skew import Lookup
+from orelens.operators.skew import KeySieve, Lookup
 from orelens.scratch import materialize
 from orelens.sources.store import Batch, Store
 from orelens.sources.updates import merge_into, not_yet_stored, upsert_into
@@ -62,7 +62,8 @@ def start_rolling_energy(
         return _rolling_state(new.unionByName(stored).select(*MACHINE_DAY, F.inline("last_rows")))
 
     def publish(rows: DataFrame, batch: Batch) -> None:
-        merge_into(store.table(ROLLING_ENERGY_TABLE), _rolling_state(rows), extend, batch)
+        table = store.table(ROLLING_ENERGY_TABLE)
+        merge_into(table, _rolling_state(_in_last_hours(rows)), extend, batch)
 
     rates = readings.where(has_key()).select(
         day_of("reading_ts").alias("day"), *READING_KEY, *(finite(r).alias(r) for r in RATES)
@@ -149,6 +150,21 @@ def read_equipment_state(
     return states.drop("load_ts").withColumn("is_silent", ~holds(is_heard))
 
 
+def _in_last_hours(rows: DataFrame) -> DataFrame:
+    """The readings of the hours that hold a machine's last twelve of a day, and a few others.
+
+    Hourly counts tell which hours these are, so the rest of the day is neither sorted nor shuffled.
+    """
+    keys = (*MACHINE_DAY, "hour")
+    newest_first = Window.partitionBy(*MACHINE_DAY).orderBy(F.desc("hour"))
+    later = F.sum("count").over(newest_first) - F.col("count")
+    timed = rows.withColumn("hour", F.hour("reading_ts"))
+    hours = timed.groupBy(*keys).count().withColumn("later", later)
+    last_hours = materialize(hours.where(F.col("later") < ROLLING_ROWS).select(*keys))
+    _, candidates = KeySieve(last_hours, keys).split(timed)
+    return candidates.drop("hour")
+
+
 def _rolling_state(rows: DataFrame) -> DataFrame:
     """One row per machine and day. Spark cuts each task's rows to twelve before the shuffle."""
     reading = ("reading_ts", *RATES)

@@ -124,6 +124,24 @@ def test_a_late_reading_takes_its_place_among_the_last_twelve(feed, store):
     assert_same_rows(kpis.read_rolling_energy(store), expected)
 
 
+def test_only_the_last_hours_of_a_day_are_sorted_for_its_last_twelve(feed, store, monkeypatch):
+    ranked, rolling_state = [], kpis._rolling_state
+
+    def counting(rows):
+        ranked.append(rows.count())
+        return rolling_state(rows)
+
+    monkeypatch.setattr(kpis, "_rolling_state", counting)
+    steady = [reading(5 * n, kw=2040.0 if n == 563 else 600.0) for n in range(575)]
+    sparse = [reading(100 * n, "B", kw=2040.0 if n < 2 else 600.0) for n in range(13)]
+    feed.play(partial(kpis.start_rolling_energy, store=store), steady + sparse)
+    assert_same_rows(
+        kpis.read_rolling_energy(store).drop("day"),
+        [("A", at(1435), 12, 5), ("A", at(2870), 12, 6), ("B", at(1200), 12, 6)],
+    )
+    assert max(ranked) < 150
+
+
 def test_sliding_hours_ignore_a_reading_sent_twice(feed, store, crash_after_write):
     start = partial(kpis.start_sliding_energy, store=store)
     feed.play(start, [reading(0, tph=0.0), reading(0, tph=0.0), reading(0, area=None)])
