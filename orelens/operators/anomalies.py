@@ -19,7 +19,7 @@ from orelens.functions.measures import (
 )
 from orelens.functions.numbers import varies, without_noise
 from orelens.operators.selection import per_sensor
-from orelens.operators.skew import Lookup, join_lookup
+from orelens.operators.skew import Lookup, join_lookup, join_stored
 from orelens.operators.sliding import coarse_and_fine, sliding_sums
 
 Z_LIMIT = 3.0
@@ -69,8 +69,9 @@ def score_against(
         ]
 
     running = readings.where(has_key() & is_running())
+    # Where the baselines are too many to broadcast, a task holds only them and not its readings.
     return (
-        join_lookup(running, baselines, MACHINE)
+        join_stored(running, baselines, "equipment_id", "inner", hashed=True)
         .withColumns(scores)
         .where(F.greatest(F.lit(0), *map(F.abs, scores)) > z_limit)
         .select("equipment_id", "reading_ts", per_sensor(sensors, fields))

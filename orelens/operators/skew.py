@@ -230,15 +230,18 @@ def join_lookup(
     return Lookup(entries, keys).join_onto(rows, how)
 
 
-def join_stored(rows: DataFrame, table: DataFrame, key: str, how: str) -> DataFrame:
+def join_stored(
+    rows: DataFrame, table: DataFrame, key: str, how: str, hashed: bool = False
+) -> DataFrame:
     """Join a stored table on a key whose nulls match nothing.
 
     If its files are within the broadcast threshold, that is left to Spark and no job measures it.
+    Otherwise it is joined as a ``Lookup``, ``hashed`` or not.
     """
     table = table.where(named(key).isNotNull())
     size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     if int(size) > _broadcast_threshold(table.sparkSession):
-        return join_lookup(rows, table, [key], how)
+        return Lookup(table, [key]).join_onto(rows, how, hashed)
     renamed = table.withColumnRenamed(key, "_key")
     return rows.join(renamed, named(key) == F.col("_key"), how).drop("_key")
 

@@ -151,3 +151,11 @@ def test_a_fast_logger_whose_clock_sticks_loses_no_reading(spark, configure, ope
     expected = operator(readings).toArrow()
     configure({skew.MAX_GROUP_ROWS_SETTING: "50", skew.TASK_ROWS_SETTING: "50"})
     assert_same_rows(operator(readings), expected)
+
+
+def test_readings_meet_baselines_too_many_to_broadcast_without_a_sort(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1b"})
+    readings = [reading(n, temperature_c=40.0 + n % 2) for n in range(50)]
+    found = anomalies.zscore_anomalies(frame(spark, [*readings, reading(50, temperature_c=90.0)]))
+    assert "Sort" not in plan_of(found)
+    assert_same_rows(found.select("reading_ts", "sensor"), [(at(50), "temperature_c")])
